@@ -1,0 +1,374 @@
+"""Reference SQL (DuckDB dialect) stating what the queries return.
+
+These statements are written independently of the Spark operators, row by
+row and with plain window functions, and are used by the tests to check the
+Spark results on small tables.  Each one reads the raw tables registered as
+views under their own names.  Days and windows are computed from epoch
+milliseconds so no session time zone is involved.
+"""
+
+from __future__ import annotations
+
+# Clean logs: distinct messages, Java-style URL decoding ('+' is a space, a
+# '%' without two hex digits fails), one JSON object, device and numeric time.
+_LOGS = r"""
+raw_lines AS (SELECT DISTINCT seq, line FROM app_log),
+decoded AS (
+  SELECT seq, line,
+         CASE WHEN contains(regexp_replace(line, '%[0-9A-Fa-f]{2}', '', 'g'), '%') THEN NULL
+              ELSE url_decode(replace(line, '+', ' ')) END AS txt
+  FROM raw_lines),
+parsed AS (
+  SELECT seq, line, txt,
+         CASE WHEN txt IS NOT NULL AND json_valid(txt) AND json_type(TRY_CAST(txt AS JSON)) = 'OBJECT'
+              THEN TRY_CAST(txt AS JSON) END AS j
+  FROM decoded),
+fields AS (
+  SELECT seq, line, txt, j,
+         json_extract_string(j, '$.common.mid') AS mid,
+         json_extract_string(j, '$.common.uid') AS uid,
+         json_extract_string(j, '$.common.vc') AS vc,
+         json_extract_string(j, '$.common.ch') AS ch,
+         json_extract_string(j, '$.common.ar') AS ar,
+         json_extract_string(j, '$.common.is_new') AS claim,
+         CASE WHEN json_type(j, '$.ts') IN ('UBIGINT', 'BIGINT', 'INTEGER', 'UINTEGER', 'HUGEINT')
+              THEN TRY_CAST(json_extract(j, '$.ts') AS BIGINT) END AS ts,
+         CASE WHEN json_type(j, '$.start') = 'OBJECT' AND len(json_keys(j, '$.start')) > 0
+              THEN 'start' ELSE 'page' END AS kind,
+         json_extract_string(j, '$.page.page_id') AS page_id,
+         json_extract_string(j, '$.page.last_page_id') AS last_page_id,
+         json_extract_string(j, '$.page.item') AS item,
+         json_extract_string(j, '$.page.item_type') AS item_type,
+         TRY_CAST(json_extract_string(j, '$.page.during_time') AS BIGINT) AS during_time,
+         json_extract_string(j, '$.start.entry') AS entry,
+         TRY_CAST(json_extract_string(j, '$.start.loading_time') AS BIGINT) AS loading_time,
+         TRY_CAST(json_extract_string(j, '$.start.open_ad_id') AS BIGINT) AS open_ad_id,
+         TRY_CAST(json_extract_string(j, '$.start.open_ad_ms') AS BIGINT) AS open_ad_ms,
+         TRY_CAST(json_extract_string(j, '$.start.open_ad_skip_ms') AS BIGINT) AS open_ad_skip_ms,
+         CASE WHEN json_type(j, '$.display') = 'ARRAY' THEN CAST(json_array_length(j, '$.display') AS INTEGER)
+              ELSE 0 END AS n_display
+  FROM parsed),
+graded AS (
+  SELECT *, CASE WHEN txt IS NULL THEN 'decode' WHEN j IS NULL THEN 'parse'
+                 WHEN mid IS NULL THEN 'no_mid' WHEN ts IS NULL THEN 'no_ts' END AS reason,
+         CAST(floor(ts / 86400000) AS BIGINT) AS day_n
+  FROM fields),
+first_claims AS (
+  SELECT mid, min(day_n) AS first_day FROM graded WHERE reason IS NULL AND claim = '1' GROUP BY mid),
+clean AS (
+  SELECT g.*, CASE WHEN g.claim = '1' AND g.day_n <> f.first_day THEN '0' ELSE g.claim END AS is_new
+  FROM graded g LEFT JOIN first_claims f USING (mid) WHERE g.reason IS NULL),
+pages AS (
+  SELECT seq, mid, uid, vc, ch, ar, is_new, page_id, last_page_id, item, item_type, during_time, ts,
+         make_timestamp(ts * 1000) AS event_time, day_n, j
+  FROM clean WHERE kind = 'page'),
+entries AS (SELECT * FROM pages WHERE last_page_id IS NULL OR last_page_id = ''),
+visits AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY mid, day_n ORDER BY ts, seq) AS rn FROM entries) WHERE rn = 1),
+nexts AS (
+  SELECT *, lead(seq) OVER w AS n_seq, lead(ts) OVER w AS n_ts, lead(page_id) OVER w AS n_page
+  FROM pages WINDOW w AS (PARTITION BY mid ORDER BY ts, seq)),
+entry_next AS (SELECT * FROM nexts WHERE last_page_id IS NULL OR last_page_id = ''),
+bounce_rows AS (SELECT * FROM entry_next WHERE n_seq IS NULL OR n_ts - ts >= 10000)
+"""
+
+_WINDOW = "make_timestamp(({t} - (({t}) % 10000 + 10000) % 10000) * 1000)"
+
+
+def _win(t: str) -> str:
+    return _WINDOW.format(t=t)
+
+
+def _with(*ctes: str) -> str:
+    return "WITH " + ",\n".join(c.strip().rstrip(",") for c in ctes) + "\n"
+
+
+LOG_REJECTS_SQL = _with(_LOGS) + "SELECT seq, line, reason FROM graded WHERE reason IS NOT NULL"
+
+LOG_CLEANING_SQL = _with(_LOGS) + """
+SELECT seq, mid, uid, vc, ch, ar, is_new, kind, page_id, last_page_id, item, item_type, during_time, ts, n_display
+FROM clean"""
+
+START_LOGS_SQL = _with(_LOGS) + """
+SELECT seq, mid, uid, vc, ch, ar, is_new, entry, loading_time, open_ad_id, open_ad_ms, open_ad_skip_ms, ts
+FROM clean WHERE kind = 'start'"""
+
+PAGE_LOGS_SQL = _with(_LOGS) + """
+SELECT seq, mid, uid, vc, ch, ar, is_new, page_id, last_page_id, item, item_type, during_time, ts, event_time
+FROM pages"""
+
+SESSION_ENTRIES_SQL = _with(_LOGS) + """
+SELECT seq, mid, uid, vc, ch, ar, is_new, page_id, last_page_id, item, item_type, during_time, ts, event_time
+FROM entries"""
+
+DISPLAY_LOGS_SQL = _with(_LOGS) + """
+SELECT p.seq, CAST(d.k AS INTEGER) AS pos, p.page_id, p.mid, p.is_new,
+       json_extract_string(d.v, '$.item') AS item, json_extract_string(d.v, '$.item_type') AS item_type,
+       json_extract_string(d.v, '$.display_type') AS display_type,
+       TRY_CAST(json_extract_string(d.v, '$.order') AS BIGINT) AS display_order,
+       TRY_CAST(json_extract_string(d.v, '$.pos_id') AS BIGINT) AS pos_id, p.ts
+FROM pages p, LATERAL (SELECT CAST(key AS BIGINT) AS k, value AS v FROM json_each(p.j, '$.display')) d
+WHERE json_type(p.j, '$.display') = 'ARRAY'"""
+
+REPAIR_NEW_FLAG_SQL = _with(_LOGS) + """
+SELECT mid, DATE '1970-01-01' + CAST(min(day_n) AS INTEGER) AS first_new_day, count(*) AS claims,
+       count(*) FILTER (WHERE day_n <> (SELECT first_day FROM first_claims f WHERE f.mid = graded.mid)) AS repaired
+FROM graded WHERE reason IS NULL AND claim = '1' GROUP BY mid"""
+
+UNIQUE_VISITS_SQL = _with(_LOGS) + """
+SELECT seq, mid, DATE '1970-01-01' + CAST(day_n AS INTEGER) AS day, uid, vc, ch, ar, is_new, page_id, ts, event_time
+FROM visits"""
+
+BOUNCES_SQL = _with(_LOGS) + """
+SELECT seq, mid, uid, vc, ch, ar, is_new, page_id, ts, event_time FROM bounce_rows"""
+
+SECOND_PAGES_SQL = _with(_LOGS) + """
+SELECT seq AS entry_seq, n_seq AS seq, mid, n_page AS page_id, n_ts AS ts FROM entry_next
+WHERE n_seq IS NOT NULL AND n_ts - ts < 10000 AND n_page IS NOT NULL AND n_page <> ''"""
+
+LATE_LOG_ROWS_SQL = _with(_LOGS) + """
+SELECT seq, mid, ts, newest - ts AS behind_ms FROM (
+  SELECT seq, mid, ts, max(ts) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS newest
+  FROM pages) WHERE newest - ts > 1000"""
+
+_VISITOR_EVENTS = f"""
+vis_events AS (
+  SELECT ts, vc, ch, ar, is_new, 1 AS uv, 0 AS pv, 0 AS sv, 0 AS uj, 0 AS dur FROM visits
+  UNION ALL SELECT ts, vc, ch, ar, is_new, 0, 1, 0, 0, coalesce(during_time, 0) FROM pages
+  UNION ALL SELECT ts, vc, ch, ar, is_new, 0, 0, 1, 0, 0 FROM entries
+  UNION ALL SELECT ts, vc, ch, ar, is_new, 0, 0, 0, 1, 0 FROM bounce_rows),
+vstats AS (
+  SELECT {_win('ts')} AS stt, {_win('ts')} + INTERVAL 10 SECOND AS edt, vc, ch, ar, is_new,
+         CAST(sum(uv) AS BIGINT) AS uv_ct, CAST(sum(pv) AS BIGINT) AS pv_ct, CAST(sum(sv) AS BIGINT) AS sv_ct,
+         CAST(sum(uj) AS BIGINT) AS uj_ct, CAST(sum(dur) AS BIGINT) AS dur_sum
+  FROM vis_events GROUP BY ALL)
+"""
+
+VISITOR_STATS_SQL = _with(_LOGS, _VISITOR_EVENTS) + "SELECT * FROM vstats"
+
+PAGE_STATS_SQL = _with(_LOGS) + f"""
+SELECT {_win('ts')} AS stt, {_win('ts')} + INTERVAL 10 SECOND AS edt, page_id, is_new, count(*) AS pv_ct,
+       CAST(CASE WHEN count(during_time) > 0 THEN floor(sum(during_time) / count(during_time)) END AS BIGINT) AS dur_avg
+FROM pages GROUP BY ALL"""
+
+WINDOW_VIEWS_SQL = _with(_LOGS) + f"""
+SELECT {_win('ts')} AS stt, {_win('ts')} + INTERVAL 10 SECOND AS edt, vc, ch, ar, is_new, count(*) AS pv_ct,
+       CAST(sum(coalesce(during_time, 0)) AS BIGINT) AS dur_sum,
+       CAST(sum(coalesce(during_time, 0)) AS DOUBLE) / count(*) AS dur_avg
+FROM pages GROUP BY ALL"""
+
+TOTAL_PV_SQL = _with(_LOGS, _VISITOR_EVENTS) + """
+SELECT CAST(coalesce(sum(pv_ct), 0) AS BIGINT) AS pv_ct FROM vstats
+WHERE stt >= TIMESTAMP '2024-03-06 00:00:00' AND stt < TIMESTAMP '2024-03-07 00:00:00'"""
+
+TOTAL_UV_SQL = _with(_LOGS, _VISITOR_EVENTS) + """
+SELECT CAST(coalesce(sum(uv_ct), 0) AS BIGINT) AS uv_ct FROM vstats
+WHERE stt >= TIMESTAMP '2024-03-06 00:00:00' AND stt < TIMESTAMP '2024-03-07 00:00:00'"""
+
+HOURLY_TRAFFIC_SQL = _with(_LOGS, _VISITOR_EVENTS) + """
+SELECT CAST(hour(stt) AS INTEGER) AS hr, CAST(sum(uv_ct) AS BIGINT) AS uv_ct, CAST(sum(pv_ct) AS BIGINT) AS pv_ct,
+       CAST(sum(uj_ct) AS BIGINT) AS uj_ct, CAST(coalesce(sum(uv_ct) FILTER (WHERE is_new = '1'), 0) AS BIGINT) AS new_uv
+FROM vstats WHERE stt >= TIMESTAMP '2024-03-06 00:00:00' AND stt < TIMESTAMP '2024-03-07 00:00:00'
+GROUP BY 1"""
+
+VISITORS_BY_TYPE_SQL = _with(_LOGS, _VISITOR_EVENTS) + """
+SELECT is_new, CAST(sum(uv_ct) AS BIGINT) AS uv_ct, CAST(sum(pv_ct) AS BIGINT) AS pv_ct,
+       CAST(sum(sv_ct) AS BIGINT) AS sv_ct, CAST(sum(uj_ct) AS BIGINT) AS uj_ct, CAST(sum(dur_sum) AS BIGINT) AS dur_sum
+FROM vstats WHERE stt >= TIMESTAMP '2024-03-06 00:00:00' AND stt < TIMESTAMP '2024-03-07 00:00:00'
+GROUP BY is_new"""
+
+# Half-up rounding with integer arithmetic: round(a / b, k) = (2 * a * 10^k + b) // (2 * b).
+VISITOR_RATIOS_SQL = _with(_LOGS, _VISITOR_EVENTS) + """
+SELECT is_new, uv_ct, pv_ct,
+  CAST(CASE WHEN uv_ct = 0 OR sv_ct = 0 THEN 0 ELSE (2 * uj_ct * 100 * 100 + sv_ct) // (2 * sv_ct) END / 100
+       AS DECIMAL(20,2)) AS bounce_rate,
+  CAST(CASE WHEN uv_ct = 0 OR sv_ct = 0 THEN 0
+            ELSE (2 * ((2 * dur_sum + sv_ct) // (2 * sv_ct)) * 10 + 1000) // 2000 END / 10 AS DECIMAL(20,1)) AS avg_seconds,
+  CAST(CASE WHEN uv_ct = 0 OR sv_ct = 0 THEN 0 ELSE (2 * pv_ct * 100 + sv_ct) // (2 * sv_ct) END / 100
+       AS DECIMAL(20,2)) AS pages_per_visit
+FROM (SELECT is_new, CAST(sum(uv_ct) AS BIGINT) AS uv_ct, CAST(sum(pv_ct) AS BIGINT) AS pv_ct,
+             CAST(sum(sv_ct) AS BIGINT) AS sv_ct, CAST(sum(uj_ct) AS BIGINT) AS uj_ct,
+             CAST(sum(dur_sum) AS BIGINT) AS dur_sum
+      FROM vstats WHERE stt >= TIMESTAMP '2024-03-06 00:00:00' AND stt < TIMESTAMP '2024-03-07 00:00:00'
+      GROUP BY is_new)"""
+
+# Change feed: distinct records, one JSON object with a table and a data object of 3+ fields.
+_CHANGES = r"""
+records AS (SELECT DISTINCT seq, value FROM db_changes),
+cparsed AS (
+  SELECT seq, value,
+         CASE WHEN json_valid(value) AND json_type(TRY_CAST(value AS JSON)) = 'OBJECT'
+              THEN TRY_CAST(value AS JSON) END AS j
+  FROM records),
+cfields AS (
+  SELECT seq, value, j, json_extract_string(j, '$.table') AS tbl,
+         CASE WHEN json_extract_string(j, '$.type') = 'bootstrap-insert' THEN 'insert'
+              ELSE json_extract_string(j, '$.type') END AS op,
+         CASE WHEN json_type(j, '$.data') = 'OBJECT' THEN len(json_keys(j, '$.data')) END AS n_fields
+  FROM cparsed),
+cgraded AS (
+  SELECT *, CASE WHEN j IS NULL THEN 'parse' WHEN tbl IS NULL THEN 'no_table'
+                 WHEN n_fields IS NULL OR n_fields < 3 THEN 'small_data' END AS reason
+  FROM cfields),
+rules AS (SELECT DISTINCT * FROM table_process),
+rule_keys AS (
+  SELECT source_table, operate_type, count(*) AS n_rules, any_value(sink_type) AS sink_type,
+         any_value(sink_table) AS sink_table, any_value(sink_columns) AS sink_columns,
+         coalesce(any_value(sink_pk), 'id') AS pk
+  FROM rules GROUP BY source_table, operate_type),
+usable AS (
+  SELECT *, CASE upper(sink_type) WHEN 'KAFKA' THEN 'fact' WHEN 'HBASE' THEN 'dim' END AS kind
+  FROM rule_keys WHERE n_rules = 1 AND upper(sink_type) IN ('KAFKA', 'HBASE')),
+routed AS (
+  SELECT c.seq, c.tbl AS source_table, c.op, u.kind, u.sink_table, u.pk, c.j
+  FROM cgraded c JOIN usable u ON c.tbl = u.source_table AND c.op = u.operate_type
+  WHERE c.reason IS NULL)
+"""
+
+CHANGE_REJECTS_SQL = _with(_CHANGES) + "SELECT seq, value, reason FROM cgraded WHERE reason IS NOT NULL"
+
+UNROUTED_CHANGES_SQL = _with(_CHANGES) + """
+SELECT c.tbl AS source_table, c.op, count(DISTINCT c.seq) AS changes,
+       CASE WHEN r.n_rules IS NULL THEN 'no_rule' WHEN r.n_rules > 1 THEN 'conflict' ELSE 'sink_type' END AS reason
+FROM cgraded c LEFT JOIN rule_keys r ON c.tbl = r.source_table AND c.op = r.operate_type
+WHERE c.reason IS NULL AND (r.n_rules IS NULL OR r.n_rules > 1 OR upper(r.sink_type) NOT IN ('KAFKA', 'HBASE'))
+GROUP BY ALL"""
+
+ENSURE_DIM_TABLES_SQL = _with(_CHANGES) + """
+SELECT sink_table, pk,
+       CASE WHEN sink_columns IS NULL OR sink_columns = '' THEN [pk] ELSE string_split(sink_columns, ',') END AS columns
+FROM usable WHERE operate_type = 'insert' AND kind = 'dim'"""
+
+
+def _num(field: str, dtype: str) -> str:
+    return f"TRY_CAST(json_extract_string(j, '$.data.{field}') AS {dtype}) AS {field}"
+
+
+def _txt(field: str) -> str:
+    return f"json_extract_string(j, '$.data.{field}') AS {field}"
+
+
+def _time(field: str) -> str:
+    return f"TRY_STRPTIME(json_extract_string(j, '$.data.{field}'), '%Y-%m-%d %H:%M:%S') AS {field}"
+
+
+def _fact_sql(sink: str, cols: list[tuple[str, str]]) -> str:
+    parts = []
+    for name, kind in cols:
+        if kind == "string":
+            parts.append(_txt(name))
+        elif kind == "timestamp":
+            parts.append(_time(name))
+        else:
+            parts.append(_num(name, kind))
+    return f"SELECT seq, {', '.join(parts)} FROM routed WHERE kind = 'fact' AND sink_table = '{sink}'"
+
+
+_M = "DECIMAL(16,2)"
+_FACTS = {
+    "dwd_order_info": [("id", "BIGINT"), ("user_id", "BIGINT"), ("province_id", "BIGINT"), ("order_status", "string"),
+                       ("total_amount", _M), ("activity_reduce_amount", _M), ("coupon_reduce_amount", _M),
+                       ("original_total_amount", _M), ("feight_fee", _M), ("create_time", "timestamp"),
+                       ("operate_time", "timestamp"), ("expire_time", "timestamp")],
+    "dwd_order_detail": [("id", "BIGINT"), ("order_id", "BIGINT"), ("sku_id", "BIGINT"), ("sku_name", "string"),
+                         ("order_price", _M), ("sku_num", "BIGINT"), ("split_total_amount", _M),
+                         ("split_activity_amount", _M), ("split_coupon_amount", _M), ("create_time", "timestamp")],
+    "dwd_payment_info": [("id", "BIGINT"), ("order_id", "BIGINT"), ("user_id", "BIGINT"), ("total_amount", _M),
+                         ("subject", "string"), ("payment_type", "string"), ("payment_time", "timestamp")],
+    "dwd_cart_info": [("id", "BIGINT"), ("user_id", "BIGINT"), ("sku_id", "BIGINT"), ("sku_num", "BIGINT"),
+                      ("create_time", "timestamp")],
+    "dwd_order_refund_info": [("id", "BIGINT"), ("user_id", "BIGINT"), ("order_id", "BIGINT"), ("sku_id", "BIGINT"),
+                              ("refund_type", "string"), ("refund_num", "BIGINT"), ("refund_amount", _M),
+                              ("refund_reason_type", "string"), ("create_time", "timestamp")],
+    "dwd_comment_info": [("id", "BIGINT"), ("user_id", "BIGINT"), ("sku_id", "BIGINT"), ("spu_id", "BIGINT"),
+                         ("order_id", "BIGINT"), ("appraise", "string"), ("create_time", "timestamp")],
+    "dwd_order_detail_activity": [("id", "BIGINT"), ("order_id", "BIGINT"), ("order_detail_id", "BIGINT"),
+                                  ("activity_id", "BIGINT"), ("activity_rule_id", "BIGINT"), ("sku_id", "BIGINT"),
+                                  ("create_time", "timestamp")],
+    "dwd_order_detail_coupon": [("id", "BIGINT"), ("order_id", "BIGINT"), ("order_detail_id", "BIGINT"),
+                                ("coupon_id", "BIGINT"), ("coupon_use_id", "BIGINT"), ("sku_id", "BIGINT"),
+                                ("create_time", "timestamp")],
+}
+
+_TYPED = f"""
+t_orders AS ({_fact_sql('dwd_order_info', _FACTS['dwd_order_info'])}),
+t_lines AS ({_fact_sql('dwd_order_detail', _FACTS['dwd_order_detail'])}),
+t_payments AS ({_fact_sql('dwd_payment_info', _FACTS['dwd_payment_info'])}),
+wide AS (
+  SELECT h.seq AS order_seq, l.seq AS line_seq, l.id AS detail_id, h.id AS order_id, l.sku_id, l.sku_name,
+         l.order_price, l.sku_num, l.split_total_amount, l.split_activity_amount, l.split_coupon_amount,
+         h.user_id, h.province_id, h.order_status, h.total_amount, h.activity_reduce_amount,
+         h.coupon_reduce_amount, h.original_total_amount, h.feight_fee, h.create_time, h.operate_time,
+         h.expire_time, CAST(h.create_time AS DATE) AS create_date, strftime(h.create_time, '%H') AS create_hour
+  FROM t_orders h JOIN t_lines l ON h.id = l.order_id
+   AND l.create_time BETWEEN h.create_time - INTERVAL 5 SECOND AND h.create_time + INTERVAL 5 SECOND)
+"""
+
+TYPED_ORDERS_SQL = _with(_CHANGES, _TYPED) + """
+SELECT *, CAST(create_time AS DATE) AS create_date, strftime(create_time, '%H') AS create_hour FROM t_orders"""
+TYPED_ORDER_LINES_SQL = _with(_CHANGES, _TYPED) + "SELECT * FROM t_lines"
+TYPED_PAYMENTS_SQL = _with(_CHANGES, _TYPED) + "SELECT * FROM t_payments"
+TYPED_CARTS_SQL = _with(_CHANGES) + _fact_sql("dwd_cart_info", _FACTS["dwd_cart_info"])
+TYPED_REFUNDS_SQL = _with(_CHANGES) + _fact_sql("dwd_order_refund_info", _FACTS["dwd_order_refund_info"])
+TYPED_COMMENTS_SQL = _with(_CHANGES) + _fact_sql("dwd_comment_info", _FACTS["dwd_comment_info"])
+TYPED_LINE_ACTIVITIES_SQL = _with(_CHANGES) + _fact_sql("dwd_order_detail_activity",
+                                                        _FACTS["dwd_order_detail_activity"])
+TYPED_LINE_COUPONS_SQL = _with(_CHANGES) + _fact_sql("dwd_order_detail_coupon", _FACTS["dwd_order_detail_coupon"])
+
+ORDER_WIDE_SQL = _with(_CHANGES, _TYPED) + "SELECT * FROM wide"
+
+PAYMENT_WIDE_SQL = _with(_CHANGES, _TYPED) + """
+SELECT p.seq AS payment_seq, w.order_seq, w.line_seq, p.id, p.order_id, p.user_id, p.total_amount, p.subject,
+       p.payment_type, p.payment_time, w.detail_id, w.sku_id, w.sku_name, w.order_price, w.sku_num,
+       w.split_total_amount, w.province_id, w.order_status, w.original_total_amount, w.feight_fee, w.create_time,
+       w.operate_time, w.expire_time, w.create_date, w.create_hour
+FROM t_payments p JOIN wide w ON p.order_id = w.order_id"""
+
+UNMATCHED_PAYMENTS_SQL = _with(_CHANGES, _TYPED) + """
+SELECT * FROM t_payments p WHERE p.order_id IS NULL OR p.order_id NOT IN (
+  SELECT order_id FROM wide WHERE order_id IS NOT NULL)"""
+
+ORDER_WIDE_STORE_SQL = _with(_CHANGES, _TYPED) + """
+SELECT detail_id, order_seq, line_seq, order_id, sku_id, sku_num, split_total_amount, province_id, user_id,
+       create_time, create_date
+FROM (SELECT *, row_number() OVER (PARTITION BY detail_id ORDER BY line_seq DESC, order_seq DESC) AS rn
+      FROM wide WHERE detail_id IS NOT NULL) WHERE rn = 1"""
+
+# Every reference statement by the query it states.
+BY_QUERY = {
+    "log_rejects": LOG_REJECTS_SQL,
+    "log_cleaning": LOG_CLEANING_SQL,
+    "start_logs": START_LOGS_SQL,
+    "page_logs": PAGE_LOGS_SQL,
+    "session_entries": SESSION_ENTRIES_SQL,
+    "display_logs": DISPLAY_LOGS_SQL,
+    "repair_new_flag": REPAIR_NEW_FLAG_SQL,
+    "unique_visits": UNIQUE_VISITS_SQL,
+    "bounces": BOUNCES_SQL,
+    "second_pages": SECOND_PAGES_SQL,
+    "late_log_rows": LATE_LOG_ROWS_SQL,
+    "visitor_stats": VISITOR_STATS_SQL,
+    "page_stats": PAGE_STATS_SQL,
+    "window_views": WINDOW_VIEWS_SQL,
+    "total_pv": TOTAL_PV_SQL,
+    "total_uv": TOTAL_UV_SQL,
+    "hourly_traffic": HOURLY_TRAFFIC_SQL,
+    "visitors_by_type": VISITORS_BY_TYPE_SQL,
+    "visitor_ratios": VISITOR_RATIOS_SQL,
+    "change_rejects": CHANGE_REJECTS_SQL,
+    "unrouted_changes": UNROUTED_CHANGES_SQL,
+    "ensure_dim_tables": ENSURE_DIM_TABLES_SQL,
+    "typed_orders": TYPED_ORDERS_SQL,
+    "typed_order_lines": TYPED_ORDER_LINES_SQL,
+    "typed_payments": TYPED_PAYMENTS_SQL,
+    "typed_carts": TYPED_CARTS_SQL,
+    "typed_refunds": TYPED_REFUNDS_SQL,
+    "typed_comments": TYPED_COMMENTS_SQL,
+    "typed_line_activities": TYPED_LINE_ACTIVITIES_SQL,
+    "typed_line_coupons": TYPED_LINE_COUPONS_SQL,
+    "order_wide": ORDER_WIDE_SQL,
+    "payment_wide": PAYMENT_WIDE_SQL,
+    "unmatched_payments": UNMATCHED_PAYMENTS_SQL,
+    "order_wide_store": ORDER_WIDE_STORE_SQL,
+}
