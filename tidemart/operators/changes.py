@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemart.operators.logs import is_json_object, parse_once
+
 MIN_FIELDS = 3  # a payload needs at least this many fields to be routed
 ROUTED_COLUMNS = ["seq", "source_table", "op", "kind", "sink_table", "pk", "data"]
 
@@ -18,17 +20,16 @@ ROUTED_COLUMNS = ["seq", "source_table", "op", "kind", "sink_table", "pk", "data
 def parse_changes(raw: DataFrame, min_fields: int = MIN_FIELDS) -> DataFrame:
     """Distinct change records with ``table, op, data`` and a reject ``reason``.
 
-    Rows sharing a ``seq`` are copies; the distinct runs as a hash aggregate.
+    Rows sharing a ``seq`` are copies; each record is parsed once (see
+    ``parse_once``).
     ``bootstrap-insert`` (a snapshot row) counts as ``insert``.
     """
-    rec = raw.select("seq", "value").distinct()
-    v = F.try_parse_json("value")
-    parsed = rec.withColumn("_v", v)
+    parsed = parse_once(raw, "value", F.try_parse_json("value"))
     data = F.try_variant_get(F.col("_v"), "$.data", "map<string,string>")
     typ = F.try_variant_get(F.col("_v"), "$.type", "string")
     out = parsed.select(
         "seq", "value",
-        (F.col("_v").isNotNull() & F.col("value").rlike(r"^\s*\{")).alias("_obj"),
+        is_json_object(F.col("_v")).alias("_obj"),
         F.try_variant_get(F.col("_v"), "$.table", "string").alias("table"),
         F.when(typ == "bootstrap-insert", F.lit("insert")).otherwise(typ).alias("op"),
         data.alias("data"),

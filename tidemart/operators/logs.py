@@ -26,22 +26,31 @@ def _get(v: Column, path: str, dtype: str = "string") -> Column:
     return F.try_variant_get(v, path, dtype)
 
 
-def _is_json_object(text: Column, parsed: Column) -> Column:
-    """The text parsed as JSON and its top level is an object."""
-    return parsed.isNotNull() & text.rlike(r"^\s*\{")
+def is_json_object(v: Column) -> Column:
+    """The parsed VARIANT is a JSON object (not an array, scalar or JSON null)."""
+    return F.try_variant_get(v, "$", "struct<>").isNotNull()
+
+
+def parse_once(raw: DataFrame, text_col: str, parse: Column) -> DataFrame:
+    """One row per ``seq`` with its text and the text parsed once into ``_v``.
+
+    Rows sharing a ``seq`` are copies of one message, so grouping by ``seq``
+    removes them.  The parse is computed inside the aggregate on purpose: its
+    result is an aggregate output, so filters on parsed fields stay above the
+    aggregate instead of being pushed into the scan, where Catalyst would
+    inline (and repeat) the parse once per referenced field.
+    """
+    return raw.groupBy("seq").agg(F.any_value(text_col).alias(text_col), F.any_value(parse).alias("_v"))
 
 
 def parse_lines(raw: DataFrame, decode: bool = True) -> DataFrame:
     """Parse distinct raw lines into typed log fields and a reject reason.
 
-    Rows sharing a ``seq`` are copies of one message, so the input is reduced
-    to distinct ``(seq, line)`` first; that is a hash aggregate whose partial
-    step runs before the shuffle.  Output columns: ``seq, line, reason`` (null
-    for clean logs) and the parsed fields used downstream.
+    Output columns: ``seq, line, reason`` (null for clean logs) and the parsed
+    fields used downstream.
     """
-    lines = raw.select("seq", "line").distinct()
     text = F.try_url_decode(F.col("line")) if decode else F.col("line")
-    parsed = lines.withColumn("_text", text).withColumn("_v", F.try_parse_json("_text"))
+    parsed = parse_once(raw, "line", F.try_parse_json(text))
     v = F.col("_v")
     ts_variant = F.try_variant_get(v, "$.ts", "variant")
     ts_type = F.schema_of_variant(ts_variant)
@@ -54,8 +63,8 @@ def parse_lines(raw: DataFrame, decode: bool = True) -> DataFrame:
     display = _get(v, "$.display", "array<variant>")
     out = parsed.select(
         "seq", "line",
-        F.col("_text").isNull().alias("_bad_decode"),
-        _is_json_object(F.col("_text"), v).alias("_is_obj"),
+        (v.isNull() & text.isNull()).alias("_bad_decode"),
+        is_json_object(v).alias("_is_obj"),
         _get(v, "$.common.mid").alias("mid"),
         _get(v, "$.common.uid").alias("uid"),
         _get(v, "$.common.vc").alias("vc"),
