@@ -112,16 +112,19 @@ def first_new_days(clean: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).alias("claims")))
 
 
-def repair_new_flag(parsed: DataFrame) -> DataFrame:
+def repair_new_flag(parsed: DataFrame, firsts: DataFrame | None = None) -> DataFrame:
     """Clean logs with ``is_new`` repaired: a '1' claim only counts on the first day.
 
-    Only claiming rows need the per-device first day, so only they go through
-    the join; the rest pass through untouched.  The join is planned by size at
-    run time (AQE broadcasts the per-device table when it is small and splits
-    skewed devices when it is not).
+    ``firsts`` (``mid, first_new_day``) gives each device's first day; by
+    default it is the least claiming day in ``parsed``.  Only claiming rows
+    need it, so only they go through the join; the rest pass through
+    untouched.  The join is planned by size at run time (AQE broadcasts the
+    per-device table when it is small and splits skewed devices when not).
     """
     clean = parsed.where(F.col("reason").isNull()).drop("reason", "line")
-    firsts = first_new_days(clean).select("mid", "first_new_day")
+    if firsts is None:
+        firsts = first_new_days(clean)
+    firsts = firsts.select("mid", "first_new_day")
     claims = clean.where(F.col("is_new_claim") == "1").join(firsts, "mid", "left")
     repaired = claims.withColumn(
         "is_new", F.when(utc_day_of_ms(F.col("ts")) == F.col("first_new_day"), F.lit("1")).otherwise(F.lit("0"))
@@ -131,6 +134,12 @@ def repair_new_flag(parsed: DataFrame) -> DataFrame:
     return repaired.unionByName(others).drop("is_new_claim")
 
 
+def first_claims_in_order(parsed: DataFrame) -> DataFrame:
+    """Per device, the UTC day of its first '1' claim in topic (``seq``) order."""
+    clean = parsed.where(F.col("reason").isNull() & (F.col("is_new_claim") == "1"))
+    return clean.groupBy("mid").agg(F.min_by(utc_day_of_ms(F.col("ts")), F.col("seq")).alias("first_new_day"))
+
+
 def repair_counts(parsed: DataFrame) -> DataFrame:
     """Per claiming device: first new day, claims, and claims turned into '0'."""
     clean = parsed.where(F.col("reason").isNull())
