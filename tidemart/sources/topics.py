@@ -55,7 +55,15 @@ def replay_as_topic(df: DataFrame, path: str, chunks: int = 8, order_col: str =
 
 
 def read_topic(spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int = 1) -> DataFrame:
-    """A streaming DataFrame over the chunk files below ``path``, oldest first."""
+    """A streaming DataFrame over the chunk files below ``path``, oldest first.
+
+    A folder that does not exist yet is created empty, so a stream can be
+    started before its first file lands.
+    """
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(jpath):
+        fs.mkdirs(jpath)
     return (spark.readStream.schema(schema)
             .option("maxFilesPerTrigger", files_per_batch)
             .option("recursiveFileLookup", "true")

@@ -37,7 +37,7 @@ def clean_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str)
         known = read_batches(spark, state_path, STATE_SCHEMA).where(F.col("batch_id") < batch_id) \
             .select("mid", "first_new_day")
         fresh = logs.first_claims_in_order(parsed).join(known, "mid", "left_anti")
-        write_batch(fresh, state_path, batch_id)
+        write_batch(fresh, state_path, batch_id, order_col=None)
         state = read_batches(spark, state_path, STATE_SCHEMA).where(F.col("batch_id") <= batch_id)
         repaired = logs.repair_new_flag(parsed, state.select("mid", "first_new_day"))
         pages = logs.page_logs(repaired)

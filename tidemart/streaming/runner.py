@@ -12,13 +12,20 @@ from pyspark.sql.streaming import StreamingQuery
 log = logging.getLogger(__name__)
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int, partition_cols: tuple[str, ...] = ()) -> None:
+def write_batch(df: DataFrame, path: str, batch_id: int, partition_cols: tuple[str, ...] = (),
+                order_col: str | None = "seq") -> None:
     """Write one micro-batch as the ``batch_id=<n>`` partitions of ``path``.
 
     Partitions are overwritten dynamically, so a batch replayed after a
     failure replaces its own earlier output and nothing else: together with
-    the stream checkpoint this makes the sink exactly-once.
+    the stream checkpoint this makes the sink exactly-once.  With
+    ``order_col`` each partition of the batch is one file sorted by it, so a
+    stream reading this table one file per trigger sees the rows in topic
+    order (the work before the write stays parallel; a micro-batch is small).
     """
+    if order_col:
+        df = df.repartition(1, *[F.col(c) for c in partition_cols]).sortWithinPartitions(order_col) \
+            if partition_cols else df.repartition(1).sortWithinPartitions(order_col)
     (df.withColumn("batch_id", F.lit(batch_id).cast("long"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_cols, "batch_id").parquet(path))
@@ -60,3 +67,31 @@ def run_to_end(query: StreamingQuery) -> list:
     if late:
         log.warning("stream %s dropped %d rows as late", query.name, late)
     return progress
+
+
+def stored_stream(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
+    """A table written by ``write_batch`` read back as a stream, one batch per trigger.
+
+    ``like`` is a frame with the table's columns (``batch_id`` is dropped).
+    """
+    from tidemart.sources.topics import read_topic
+
+    schema = T.StructType([f for f in like.schema.fields if f.name != "batch_id"])
+    return read_topic(spark, path, schema)
+
+
+def run_sink(df: DataFrame, name: str, root: str, order_col: str | None = None, output: str | None = None) -> list:
+    """Run a streaming frame to the end of its input into ``<root>/<output or name>``.
+
+    Stateful frames run in append mode, so each window or join row is
+    written once, when its watermark closes it.  Several writers may share
+    one output table: each writes below its own ``writer=<name>`` partition.
+    """
+    target = f"{root}/{output or name}"
+    parts = ("writer",) if output else ()
+    frame = df.withColumn("writer", F.lit(name)) if output else df
+    q = (frame.writeStream.queryName(name).outputMode("append")
+         .foreachBatch(lambda b, bid: write_batch(b, target, bid, parts, order_col=order_col))
+         .option("checkpointLocation", f"{root}/_checkpoints/{name}")
+         .trigger(availableNow=True).start())
+    return run_to_end(q)
