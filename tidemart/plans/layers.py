@@ -23,6 +23,12 @@ class Layers:
         self.raw = RawTables(spark, base_dir)
         self._over = tables or {}
 
+    def use(self, layer: str, df: DataFrame) -> None:
+        """Serve ``layer`` from ``df`` (e.g. the stored table) instead of building it."""
+        if not isinstance(getattr(type(self), layer, None), cached_property):
+            raise AttributeError(layer)
+        self.__dict__[layer] = df
+
     def table(self, name: str) -> DataFrame:
         """A raw table, or the frame given in its place."""
         return self._over[name] if name in self._over else getattr(self.raw, name)
