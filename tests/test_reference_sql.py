@@ -12,6 +12,7 @@ import pytest
 duckdb = pytest.importorskip("duckdb")
 
 from tidemart.plans import queries as q
+from tidemart.plans import stream_queries as sq
 from tidemart.plans.reference_sql import BY_QUERY
 from tidemart.sources.tables import SCHEMAS
 
@@ -37,6 +38,7 @@ def duck(data_root):
 @pytest.mark.parametrize("folder", FOLDERS)
 @pytest.mark.parametrize("name", sorted(BY_QUERY))
 def test_matches_reference_sql(spark, duck, data_root, folder, name):
-    got = getattr(q, name)(spark, f"{data_root}/{folder}").collect()
+    query = getattr(q, name, None) or getattr(sq, name)
+    got = query(spark, f"{data_root}/{folder}").collect()
     want = duck[folder].sql(BY_QUERY[name]).fetchall()
     assert as_bag(got) == as_bag(want), bag_diff(got, want)

@@ -84,12 +84,22 @@ def _with(*ctes: str) -> str:
     return "WITH " + ",\n".join(c.strip().rstrip(",") for c in ctes) + "\n"
 
 
+# The stream keeps, per device, the day of its first claim in arrival (seq)
+# order rather than the least claiming day.
+_STREAM_LOGS = _LOGS.replace("min(day_n) AS first_day", "arg_min(day_n, seq) AS first_day")
+
 LOG_REJECTS_SQL = _with(_LOGS) + "SELECT seq, line, reason FROM graded WHERE reason IS NOT NULL"
 
 LOG_CLEANING_SQL = _with(_LOGS) + """
 SELECT seq, mid, uid, vc, ch, ar, is_new, kind, page_id, last_page_id, item, item_type, during_time, ts, n_display
 FROM clean"""
 
+STREAM_LOG_CLEANING_SQL = _with(_STREAM_LOGS) + """
+SELECT seq, mid, uid, vc, ch, ar, is_new, kind, page_id, last_page_id, item, item_type, during_time, ts, n_display
+FROM clean"""
+
+RESTART_LOG_CLEANING_SQL = _with(_STREAM_LOGS) + "SELECT seq, mid, is_new, kind, page_id, ts FROM clean"
+
 START_LOGS_SQL = _with(_LOGS) + """
 SELECT seq, mid, uid, vc, ch, ar, is_new, entry, loading_time, open_ad_id, open_ad_ms, open_ad_skip_ms, ts
 FROM clean WHERE kind = 'start'"""
@@ -339,6 +349,8 @@ FROM (SELECT *, row_number() OVER (PARTITION BY detail_id ORDER BY line_seq DESC
 BY_QUERY = {
     "log_rejects": LOG_REJECTS_SQL,
     "log_cleaning": LOG_CLEANING_SQL,
+    "stream_log_cleaning": STREAM_LOG_CLEANING_SQL,
+    "restart_log_cleaning": RESTART_LOG_CLEANING_SQL,
     "start_logs": START_LOGS_SQL,
     "page_logs": PAGE_LOGS_SQL,
     "session_entries": SESSION_ENTRIES_SQL,
