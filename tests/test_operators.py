@@ -151,3 +151,9 @@ def test_ratio_rounds_half_up(spark):
     df = spark.createDataFrame([(1, 8), (1, 3), (2, 3), (0, 5)], "n long, d long")
     got = [r[0] for r in df.select(reports.ratio_half_up(F.col("n"), F.col("d"), 2)).collect()]
     assert got == [13, 33, 67, 0]
+
+
+def test_late_rows_on_another_key_and_time(spark):
+    df = spark.createDataFrame([(0, 5, 1000), (1, 6, 3000), (2, 7, 2999), (3, 8, 500)], "seq long, order_id long, t long")
+    got = {r["seq"]: r["behind_ms"] for r in visits.late_rows(df, 0, key_col="order_id", time_col="t").collect()}
+    assert got == {2: 1, 3: 2500}

@@ -85,14 +85,17 @@ def second_pages(pages: DataFrame, within_ms: int = BOUNCE_TIMEOUT_MS) -> DataFr
                            F.col("next_page_id").alias("page_id"), F.col("next_ts").alias("ts"))
 
 
-def late_rows(pages: DataFrame, delay_ms: int = 1_000, chunk: int = 1_000_000) -> DataFrame:
-    """Rows whose ``ts`` is more than ``delay_ms`` behind the newest ``ts`` of all smaller seqs.
+def late_rows(pages: DataFrame, delay_ms: int = 1_000, chunk: int = 1_000_000, key_col: str = "mid",
+              time_col: str = "ts") -> DataFrame:
+    """Rows whose ``time_col`` (epoch ms) is more than ``delay_ms`` behind the newest of all smaller seqs.
 
     The running maximum over the whole topic is built from fixed seq chunks:
     a per-chunk maximum, a prefix maximum over the (small) chunk table, and a
     running maximum inside each chunk.  No task ever holds more than one chunk.
+    Output: ``seq, <key_col>, ts, behind_ms``.
     """
-    rows = pages.select("seq", "mid", "ts").withColumn("_c", F.floor(F.col("seq") / F.lit(chunk)))
+    rows = pages.select("seq", key_col, F.col(time_col).alias("ts")) \
+        .withColumn("_c", F.floor(F.col("seq") / F.lit(chunk)))
     per_chunk = rows.groupBy("_c").agg(F.max("ts").alias("_cmax"))
     before = per_chunk.select(
         "_c", F.max("_cmax").over(Window.orderBy("_c").rowsBetween(Window.unboundedPreceding, -1)).alias("_prev"))
@@ -101,4 +104,4 @@ def late_rows(pages: DataFrame, delay_ms: int = 1_000, chunk: int = 1_000_000) -
     newest = F.greatest(F.col("_run"), F.col("_prev"))
     return (seen.withColumn("behind_ms", newest - F.col("ts"))
             .where(F.col("behind_ms") > F.lit(delay_ms))
-            .select("seq", "mid", "ts", "behind_ms"))
+            .select("seq", key_col, "ts", "behind_ms"))

@@ -146,6 +146,18 @@ def late_log_rows(spark: SparkSession, base_dir: str, delay_ms: int = 1_000) ->
     return visits.late_rows(Layers(spark, base_dir).page_logs, delay_ms)
 
 
+def late_order_rows(spark: SparkSession, base_dir: str, delay_ms: int = 0) -> DataFrame:
+    """Order headers that a watermark on ``create_time`` with ``delay_ms`` of allowance drops.
+
+    A header is late when its create time is more than ``delay_ms`` behind the
+    newest create time of all earlier changes; the default 0 is the allowance
+    of the order-wide stream.  Columns: ``seq, order_id, ts`` (epoch ms), ``behind_ms``.
+    """
+    heads = Layers(spark, base_dir).orders.where(F.col("create_time").isNotNull()).select(
+        "seq", F.col("id").alias("order_id"), F.unix_millis("create_time").alias("ts"))
+    return visits.late_rows(heads, delay_ms, key_col="order_id")
+
+
 # -- summaries -----------------------------------------------------------------
 def visitor_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     return Layers(spark, base_dir).visitor_stats

@@ -315,6 +315,12 @@ wide AS (
    AND l.create_time BETWEEN h.create_time - INTERVAL 5 SECOND AND h.create_time + INTERVAL 5 SECOND)
 """
 
+LATE_ORDER_ROWS_SQL = _with(_CHANGES, _TYPED) + """
+SELECT seq, order_id, ts, newest - ts AS behind_ms FROM (
+  SELECT seq, id AS order_id, epoch_ms(create_time) AS ts,
+         max(epoch_ms(create_time)) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS newest
+  FROM t_orders WHERE create_time IS NOT NULL) WHERE newest - ts > 0"""
+
 TYPED_ORDERS_SQL = _with(_CHANGES, _TYPED) + """
 SELECT *, CAST(create_time AS DATE) AS create_date, strftime(create_time, '%H') AS create_hour FROM t_orders"""
 TYPED_ORDER_LINES_SQL = _with(_CHANGES, _TYPED) + "SELECT * FROM t_lines"
@@ -360,6 +366,7 @@ BY_QUERY = {
     "bounces": BOUNCES_SQL,
     "second_pages": SECOND_PAGES_SQL,
     "late_log_rows": LATE_LOG_ROWS_SQL,
+    "late_order_rows": LATE_ORDER_ROWS_SQL,
     "visitor_stats": VISITOR_STATS_SQL,
     "page_stats": PAGE_STATS_SQL,
     "window_views": WINDOW_VIEWS_SQL,
