@@ -14,6 +14,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemart.operators import changes, dimensions, facts, keywords, logs, orders, stats, visits
+from tidemart.session import shared_dir
 from tidemart.sources.tables import RawTables
 
 
@@ -22,12 +23,29 @@ class Layers:
         self.spark = spark
         self.raw = RawTables(spark, base_dir)
         self._over = tables or {}
+        self._served: set[str] = set()
 
     def use(self, layer: str, df: DataFrame) -> None:
         """Serve ``layer`` from ``df`` (e.g. the stored table) instead of building it."""
         if not isinstance(getattr(type(self), layer, None), cached_property):
             raise AttributeError(layer)
         self.__dict__[layer] = df
+        self._served.add(layer)
+
+    def share(self) -> None:
+        """Checkpoint the layers that summaries read several times: repaired logs and routed changes.
+
+        A summary reads the page logs for views, visits, visit starts and
+        bounces, and the routed feed for five fact streams and the dimension
+        snapshot.  One reliable checkpoint of each (in the shared folder)
+        replaces that many re-parses and also cuts the lineage, so a lost
+        executor does not replay the parse.  Layers already served from
+        stored tables are left as they are.
+        """
+        shared_dir(self.spark)
+        for name in ("logs", "routed"):
+            if name not in self._served:
+                self.use(name, getattr(self, name).checkpoint(eager=True))
 
     def table(self, name: str) -> DataFrame:
         """A raw table, or the frame given in its place."""
@@ -118,10 +136,12 @@ class Layers:
     # -- summaries -----------------------------------------------------------
     @cached_property
     def visitor_stats(self) -> DataFrame:
+        self.share()
         return stats.visitor_stats(self.page_logs, self.unique_visits, self.bounces)
 
     @cached_property
     def product_stats(self) -> DataFrame:
+        self.share()
         events = stats.product_events(
             self.display_logs, self.page_logs, facts.typed_carts(self.routed), self.order_wide,
             self.payment_wide, facts.typed_refunds(self.routed), facts.typed_comments(self.routed))
@@ -130,6 +150,7 @@ class Layers:
 
     @cached_property
     def province_stats(self) -> DataFrame:
+        self.share()
         measured = stats.province_measures(self.order_wide)
         return dimensions.enrich_provinces(measured, self.snapshot).select(*stats.PROVINCE_COLUMNS)
 

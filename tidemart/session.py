@@ -41,6 +41,8 @@ def shared_dir(spark: SparkSession) -> str:
     """
     current = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if current:
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(current)
         return current.rstrip("/")
     master = spark.sparkContext.master or ""
     if not master.startswith("local"):
