@@ -157,3 +157,24 @@ def test_late_rows_on_another_key_and_time(spark):
     df = spark.createDataFrame([(0, 5, 1000), (1, 6, 3000), (2, 7, 2999), (3, 8, 500)], "seq long, order_id long, t long")
     got = {r["seq"]: r["behind_ms"] for r in visits.late_rows(df, 0, key_col="order_id", time_col="t").collect()}
     assert got == {2: 1, 3: 2500}
+
+
+def test_topic_values_are_json_rows(spark):
+    from tidemart.sources.topics import to_topic_values
+    df = spark.createDataFrame([(1, "a", None)], "id long, name string, note string")
+    assert [json.loads(r["value"]) for r in to_topic_values(df).collect()] == [{"id": 1, "name": "a"}]
+
+
+def test_dim_tables_created_once_with_key_first(spark, tmp_path):
+    from tidemart.streaming.change_job import ensure_dim_tables
+    rules = spark.createDataFrame(
+        [("base_trademark", "insert", "HBase", "dim_base_trademark", "tm_name,id", None, None),
+         ("sku_info", "insert", "hbase", "dim_sku_info", "id,sku_name", "id", None),
+         ("order_info", "insert", "kafka", "dwd_order_info", None, None, None)],
+        "source_table string, operate_type string, sink_type string, sink_table string, sink_columns string, "
+        "sink_pk string, sink_extend string")
+    root = str(tmp_path)
+    ensure_dim_tables(spark, rules, root)
+    ensure_dim_tables(spark, rules, root)
+    assert spark.read.parquet(f"{root}/dims/dim_base_trademark").columns == ["id", "tm_name"]
+    assert spark.read.parquet(f"{root}/dims/dim_sku_info").count() == 0

@@ -68,3 +68,13 @@ def read_topic(spark: SparkSession, path: str, schema: T.StructType, files_per_b
             .option("maxFilesPerTrigger", files_per_batch)
             .option("recursiveFileLookup", "true")
             .parquet(path))
+
+
+def to_topic_values(df: DataFrame) -> DataFrame:
+    """Rows as topic messages: one JSON ``value`` per row, fields by column name."""
+    return df.select(F.to_json(F.struct(*[F.col(c) for c in df.columns])).alias("value"))
+
+
+def write_topic(df: DataFrame, path: str) -> None:
+    """Append rows as JSON messages to the topic folder ``path``."""
+    to_topic_values(df).write.mode("append").text(path)

@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from tidemart.operators import changes, dimensions
 from tidemart.sources.tables import DB_CHANGES
 from tidemart.sources.topics import read_topic
-from tidemart.streaming.runner import run_to_end, write_batch
+from tidemart.streaming.runner import DRAIN, run_to_end, write_batch
 
 ROUTED_SCHEMA = T.StructType([
     T.StructField("seq", T.LongType()), T.StructField("source_table", T.StringType()),
@@ -49,13 +49,35 @@ def route_batch(batch: DataFrame, batch_id: int, root: str, load_rules) -> None:
         parsed.unpersist()
 
 
-def start_change_job(spark: SparkSession, topic: str, root: str, load_rules, files_per_batch: int = 1):
-    """Start the change stream; ``load_rules()`` returns the rule table when called."""
+def ensure_dim_tables(spark: SparkSession, rules: DataFrame, root: str) -> DataFrame:
+    """Create, once, an empty table for every dimension the insert rules require.
+
+    Columns are the rule's ``sink_columns`` as text with the key first.  A
+    table that exists is left alone (write mode ``ignore``).  The rule table is
+    configuration (a row per source table and operation), so its few specs
+    are read on the driver.  Returns the specs.
+    """
+    specs = changes.dim_table_specs(rules)
+    for row in specs.collect():
+        cols = [row["pk"], *[c for c in row["columns"] if c != row["pk"]]]
+        schema = T.StructType([T.StructField(c, T.StringType()) for c in cols])
+        spark.createDataFrame([], schema).write.mode("ignore").parquet(f"{root}/dims/{row['sink_table']}")
+    return specs
+
+
+def start_change_job(spark: SparkSession, topic: str, root: str, load_rules, files_per_batch: int = 1,
+                     trigger: dict | None = None):
+    """Start the change stream; ``load_rules()`` returns the rule table when called.
+
+    Run it with ``trigger=LIVE`` in production so the rules are re-read at
+    least every five seconds.
+    """
+    ensure_dim_tables(spark, load_rules(), root)
     raw = read_topic(spark, topic, DB_CHANGES, files_per_batch)
     return (raw.writeStream.queryName("change_routing")
             .foreachBatch(lambda df, bid: route_batch(df, bid, root, load_rules))
             .option("checkpointLocation", f"{root}/_checkpoints/change_routing")
-            .trigger(availableNow=True).start())
+            .trigger(**(trigger or DRAIN)).start())
 
 
 def run_change_job(spark: SparkSession, topic: str, root: str, load_rules) -> list:

@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 from tidemart.operators import logs
 from tidemart.sources.tables import APP_LOG
 from tidemart.sources.topics import read_topic
-from tidemart.streaming.runner import ensure_table, read_batches, run_to_end, write_batch
+from tidemart.streaming.runner import DRAIN, ensure_table, read_batches, run_to_end, write_batch
 
 STATE_SCHEMA = T.StructType([T.StructField("mid", T.StringType()), T.StructField("first_new_day", T.DateType()),
                              T.StructField("batch_id", T.LongType())])
@@ -50,14 +50,15 @@ def clean_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str)
         parsed.unpersist()
 
 
-def start_log_job(spark: SparkSession, topic: str, root: str, files_per_batch: int = 1):
+def start_log_job(spark: SparkSession, topic: str, root: str, files_per_batch: int = 1,
+                  trigger: dict | None = None):
     """Start the log stream over the raw log topic; outputs and checkpoint go below ``root``."""
     ensure_table(spark, f"{root}/new_visitor_state", STATE_SCHEMA, ("batch_id",))
     raw = read_topic(spark, topic, APP_LOG, files_per_batch)
     return (raw.writeStream.queryName("log_cleaning")
             .foreachBatch(lambda df, bid: clean_batch(spark, df, bid, root))
             .option("checkpointLocation", f"{root}/_checkpoints/log_cleaning")
-            .trigger(availableNow=True).start())
+            .trigger(**(trigger or DRAIN)).start())
 
 
 def run_log_job(spark: SparkSession, topic: str, root: str, files_per_batch: int = 1) -> list:

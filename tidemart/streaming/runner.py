@@ -11,6 +11,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 log = logging.getLogger(__name__)
 
+# Drain what is available, then stop: backfills, replays and tests.
+DRAIN = {"availableNow": True}
+# A long-running job: a micro-batch every five seconds, so rules and
+# dimensions read per batch are never older than that.
+LIVE = {"processingTime": "5 seconds"}
+
 
 def write_batch(df: DataFrame, path: str, batch_id: int, partition_cols: tuple[str, ...] = (),
                 order_col: str | None = "seq") -> None:
@@ -80,12 +86,16 @@ def stored_stream(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
     return read_topic(spark, path, schema)
 
 
-def run_sink(df: DataFrame, name: str, root: str, order_col: str | None = None, output: str | None = None) -> list:
+def run_sink(df: DataFrame, name: str, root: str, order_col: str | None = None, output: str | None = None,
+             trigger: dict | None = None):
     """Run a streaming frame to the end of its input into ``<root>/<output or name>``.
 
     Stateful frames run in append mode, so each window or join row is
     written once, when its watermark closes it.  Several writers may share
     one output table: each writes below its own ``writer=<name>`` partition.
+    With the default trigger the call returns the progress reports once the
+    input is drained; with another trigger (e.g. ``LIVE``) it returns the
+    running query.
     """
     target = f"{root}/{output or name}"
     parts = ("writer",) if output else ()
@@ -93,5 +103,5 @@ def run_sink(df: DataFrame, name: str, root: str, order_col: str | None = None,
     q = (frame.writeStream.queryName(name).outputMode("append")
          .foreachBatch(lambda b, bid: write_batch(b, target, bid, parts, order_col=order_col))
          .option("checkpointLocation", f"{root}/_checkpoints/{name}")
-         .trigger(availableNow=True).start())
-    return run_to_end(q)
+         .trigger(**(trigger or DRAIN)).start())
+    return run_to_end(q) if trigger in (None, DRAIN) else q
