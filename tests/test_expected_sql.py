@@ -1,6 +1,6 @@
-"""Every query that has reference SQL returns exactly the rows that SQL returns.
+"""Every query that has expected SQL returns exactly the rows that SQL returns.
 
-The reference statements run in DuckDB over the raw tables; the Spark plans
+The statements run in DuckDB over the raw tables; the Spark plans
 run over the same files.  Both the small scale and the folder with nulls,
 copies and repeated keys are checked.
 """
@@ -13,7 +13,7 @@ duckdb = pytest.importorskip("duckdb")
 
 from tidemart.plans import queries as q
 from tidemart.plans import stream_queries as sq
-from tidemart.plans.reference_sql import BY_QUERY
+from tidemart.plans.expected_sql import BY_QUERY
 from tidemart.sources.tables import SCHEMAS
 
 from ._compare import as_bag, bag_diff
@@ -37,7 +37,7 @@ def duck(data_root):
 
 @pytest.mark.parametrize("folder", FOLDERS)
 @pytest.mark.parametrize("name", sorted(BY_QUERY))
-def test_matches_reference_sql(spark, duck, data_root, folder, name):
+def test_matches_expected_sql(spark, duck, data_root, folder, name):
     query = getattr(q, name, None) or getattr(sq, name)
     got = query(spark, f"{data_root}/{folder}").collect()
     want = duck[folder].sql(BY_QUERY[name]).fetchall()

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the queries return.
+"""SQL (DuckDB dialect) stating what the queries return.
 
 These statements are written independently of the Spark operators, row by
 row and with plain window functions, and are used by the tests to check the
@@ -351,7 +351,7 @@ SELECT detail_id, order_seq, line_seq, order_id, sku_id, sku_num, split_total_am
 FROM (SELECT *, row_number() OVER (PARTITION BY detail_id ORDER BY line_seq DESC, order_seq DESC) AS rn
       FROM wide WHERE detail_id IS NOT NULL) WHERE rn = 1"""
 
-# Every reference statement by the query it states.
+# Every statement by the query it states.
 BY_QUERY = {
     "log_rejects": LOG_REJECTS_SQL,
     "log_cleaning": LOG_CLEANING_SQL,
