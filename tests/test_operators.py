@@ -178,3 +178,9 @@ def test_dim_tables_created_once_with_key_first(spark, tmp_path):
     ensure_dim_tables(spark, rules, root)
     assert spark.read.parquet(f"{root}/dims/dim_base_trademark").columns == ["id", "tm_name"]
     assert spark.read.parquet(f"{root}/dims/dim_sku_info").count() == 0
+
+
+def test_scale_conf_sizes_partitions_from_input():
+    from tidemart.session import scale_conf
+    assert scale_conf(10 << 20)["spark.sql.shuffle.partitions"] == "200"
+    assert scale_conf(100 * (1 << 40))["spark.sql.shuffle.partitions"] == str(100 * 4 * 1024)

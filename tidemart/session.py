@@ -21,6 +21,23 @@ DEFAULT_CONF = {
 }
 
 
+def scale_conf(input_bytes: int, target_partition_bytes: int = 256 << 20) -> dict[str, str]:
+    """Shuffle and scan sizes for an input of ``input_bytes``.
+
+    The shuffle gets one partition per ``target_partition_bytes`` of input
+    (at least 200), so the widest shuffle (the log parse and dedup) keeps each
+    task's share well inside executor memory; AQE then merges partitions that
+    turn out small and splits skewed ones.  Scan splits match the target.
+    """
+    partitions = max(200, -(-input_bytes // target_partition_bytes))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes // 2),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+    }
+
+
 def build_session(master: str | None = None, app_name: str = "tidemart",
                   extra: dict[str, str] | None = None) -> SparkSession:
     """Create (or reuse) a session with the package defaults applied."""
