@@ -188,6 +188,60 @@ SELECT is_new, CAST(sum(uv_ct) AS BIGINT) AS uv_ct, CAST(sum(pv_ct) AS BIGINT) A
 FROM vstats WHERE stt >= TIMESTAMP '2024-03-06 00:00:00' AND stt < TIMESTAMP '2024-03-07 00:00:00'
 GROUP BY is_new"""
 
+WINDOW_VISITS_SQL = _with(_LOGS) + f"""
+SELECT {_win('ts')} AS stt, {_win('ts')} + INTERVAL 10 SECOND AS edt, vc, ch, ar, is_new, count(*) AS uv_ct
+FROM visits GROUP BY ALL"""
+
+WINDOW_BOUNCES_SQL = _with(_LOGS) + f"""
+SELECT {_win('ts')} AS stt, {_win('ts')} + INTERVAL 10 SECOND AS edt, vc, ch, ar, is_new, count(*) AS uj_ct
+FROM bounce_rows GROUP BY ALL"""
+
+VISITOR_STATS_AVG_SQL = _with(_LOGS, _VISITOR_EVENTS) + f"""
+SELECT stt, edt, vc, ch, ar, is_new, uv_ct, pv_ct, uj_ct, dur_sum,
+       CAST(CASE WHEN pv_ct > 0 THEN floor(dur_sum / pv_ct) END AS BIGINT) AS dur_avg
+FROM (SELECT {_win('ts')} AS stt, {_win('ts')} + INTERVAL 10 SECOND AS edt, vc, ch, ar, is_new,
+             CAST(sum(uv) AS BIGINT) AS uv_ct, CAST(sum(pv) AS BIGINT) AS pv_ct, CAST(sum(uj) AS BIGINT) AS uj_ct,
+             CAST(sum(dur) AS BIGINT) AS dur_sum
+      FROM vis_events WHERE sv = 0 GROUP BY ALL)"""
+
+# The three separate aggregates and their join on window and dimensions (nulls match nulls).
+_METRIC_VIEWS = f"""
+wv AS (SELECT {_win('ts')} AS stt, vc, ch, ar, is_new, count(*) AS uv_ct FROM visits GROUP BY ALL),
+wp AS (SELECT {_win('ts')} AS stt, vc, ch, ar, is_new, count(*) AS pv_ct,
+              CAST(sum(coalesce(during_time, 0)) AS BIGINT) AS dur_sum FROM pages GROUP BY ALL),
+wb AS (SELECT {_win('ts')} AS stt, vc, ch, ar, is_new, count(*) AS uj_ct FROM bounce_rows GROUP BY ALL)
+"""
+
+
+def _same(a: str, b: str) -> str:
+    return " AND ".join(f"{a}.{c} IS NOT DISTINCT FROM {b}.{c}" for c in ("stt", "vc", "ch", "ar", "is_new"))
+
+
+def _metrics_sql(keys: str) -> str:
+    return _with(_LOGS, _METRIC_VIEWS, f"mkeys AS ({keys})") + f"""
+SELECT k.stt, k.stt + INTERVAL 10 SECOND AS edt, k.vc, k.ch, k.ar, k.is_new,
+       coalesce(wv.uv_ct, 0) AS uv_ct, coalesce(wp.pv_ct, 0) AS pv_ct, coalesce(wb.uj_ct, 0) AS uj_ct,
+       coalesce(wp.dur_sum, 0) AS dur_sum
+FROM mkeys k LEFT JOIN wv ON {_same('k', 'wv')} LEFT JOIN wp ON {_same('k', 'wp')} LEFT JOIN wb ON {_same('k', 'wb')}"""
+
+
+VISITOR_METRICS_FULL_JOIN_SQL = _metrics_sql(
+    "SELECT stt, vc, ch, ar, is_new FROM wv UNION SELECT stt, vc, ch, ar, is_new FROM wp "
+    "UNION SELECT stt, vc, ch, ar, is_new FROM wb")
+VISITOR_METRICS_INNER_JOIN_SQL = _metrics_sql(
+    f"SELECT wv.stt, wv.vc, wv.ch, wv.ar, wv.is_new FROM wv JOIN wp ON {_same('wv', 'wp')} "
+    f"JOIN wb ON {_same('wv', 'wb')}")
+VISITOR_METRICS_LEFT_JOIN_SQL = _metrics_sql("SELECT stt, vc, ch, ar, is_new FROM wp")
+
+HOURLY_TRAFFIC_FILLED_SQL = _with(_LOGS, _VISITOR_EVENTS) + """
+SELECT lpad(CAST(h.hr AS VARCHAR), 2, '0') AS hr, coalesce(t.uv_ct, 0) AS uv_ct, coalesce(t.pv_ct, 0) AS pv_ct,
+       coalesce(t.new_uv, 0) AS new_uv
+FROM (SELECT CAST(range AS INTEGER) AS hr FROM range(24)) h LEFT JOIN (
+  SELECT CAST(hour(stt) AS INTEGER) AS hr, CAST(sum(uv_ct) AS BIGINT) AS uv_ct, CAST(sum(pv_ct) AS BIGINT) AS pv_ct,
+         CAST(coalesce(sum(uv_ct) FILTER (WHERE is_new = '1'), 0) AS BIGINT) AS new_uv
+  FROM vstats WHERE stt >= TIMESTAMP '2024-03-06 00:00:00' AND stt < TIMESTAMP '2024-03-07 00:00:00'
+  GROUP BY 1) t USING (hr)"""
+
 # Half-up rounding with integer arithmetic: round(a / b, k) = (2 * a * 10^k + b) // (2 * b).
 VISITOR_RATIOS_SQL = _with(_LOGS, _VISITOR_EVENTS) + """
 SELECT is_new, uv_ct, pv_ct,
@@ -370,6 +424,13 @@ BY_QUERY = {
     "visitor_stats": VISITOR_STATS_SQL,
     "page_stats": PAGE_STATS_SQL,
     "window_views": WINDOW_VIEWS_SQL,
+    "window_visits": WINDOW_VISITS_SQL,
+    "window_bounces": WINDOW_BOUNCES_SQL,
+    "visitor_stats_avg": VISITOR_STATS_AVG_SQL,
+    "visitor_metrics_full_join": VISITOR_METRICS_FULL_JOIN_SQL,
+    "visitor_metrics_inner_join": VISITOR_METRICS_INNER_JOIN_SQL,
+    "visitor_metrics_left_join": VISITOR_METRICS_LEFT_JOIN_SQL,
+    "hourly_traffic_filled": HOURLY_TRAFFIC_FILLED_SQL,
     "total_pv": TOTAL_PV_SQL,
     "total_uv": TOTAL_UV_SQL,
     "hourly_traffic": HOURLY_TRAFFIC_SQL,
