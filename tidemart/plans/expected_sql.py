@@ -405,6 +405,63 @@ SELECT detail_id, order_seq, line_seq, order_id, sku_id, sku_num, split_total_am
 FROM (SELECT *, row_number() OVER (PARTITION BY detail_id ORDER BY line_seq DESC, order_seq DESC) AS rn
       FROM wide WHERE detail_id IS NOT NULL) WHERE rn = 1"""
 
+# The province dimension after the feed: landed rows as seq -1, then routed
+# changes (payload keys limited to sink_columns); per column the latest value
+# after the key's last delete wins; a key whose last change is a delete is gone.
+_PROVINCES = r"""
+prov_events AS (
+  SELECT id AS key, -1 AS seq, 'insert' AS op,
+         map(['id', 'name', 'region_id', 'area_code', 'iso_code', 'iso_3166_2'],
+             [id, name, region_id, area_code, iso_code, iso_3166_2]) AS cells
+  FROM dim_base_province
+  UNION ALL
+  SELECT json_extract_string(r.j, '$.data.' || r.pk), r.seq, r.op,
+         map_from_entries(list_filter(
+           [struct_pack(k := e.key, v := CASE WHEN json_type(e.value) = 'VARCHAR' THEN json_extract_string(e.value, '$')
+                                               WHEN json_type(e.value) = 'NULL' THEN NULL ELSE CAST(e.value AS VARCHAR) END)
+            FOR e IN json_each_list],
+           lambda x: u.sink_columns IS NULL OR u.sink_columns = '' OR list_contains(string_split(u.sink_columns, ','), x.k)))
+  FROM (SELECT routed.*, (SELECT list(struct_pack(key := key, value := value)) FROM json_each(routed.j, '$.data'))
+               AS json_each_list FROM routed) r
+  JOIN usable u ON u.source_table = r.source_table AND u.operate_type = r.op
+  WHERE r.kind = 'dim' AND r.sink_table = 'dim_base_province'
+    AND json_extract_string(r.j, '$.data.' || r.pk) IS NOT NULL),
+prov_keys AS (
+  SELECT key, max(seq) FILTER (WHERE op = 'delete') AS del_seq, max(seq) FILTER (WHERE op <> 'delete') AS up_seq
+  FROM prov_events GROUP BY key),
+prov_cells AS (
+  SELECT e.key, e.seq, c.k AS col, c.v AS val
+  FROM prov_events e JOIN prov_keys k USING (key),
+       LATERAL (SELECT unnest(map_keys(e.cells)) AS k, unnest(map_values(e.cells)) AS v) c
+  WHERE e.op <> 'delete' AND k.up_seq IS NOT NULL AND (k.del_seq IS NULL OR k.up_seq > k.del_seq)
+    AND (k.del_seq IS NULL OR e.seq > k.del_seq)),
+prov_latest AS (SELECT key, col, arg_max(val, seq) AS val FROM prov_cells GROUP BY key, col),
+prov_rows AS (
+  SELECT key, max(val) FILTER (WHERE col = 'id') AS id, max(val) FILTER (WHERE col = 'name') AS name,
+         max(val) FILTER (WHERE col = 'area_code') AS area_code, max(val) FILTER (WHERE col = 'iso_code') AS iso_code,
+         max(val) FILTER (WHERE col = 'iso_3166_2') AS iso_3166_2
+  FROM prov_latest GROUP BY key),
+provinces AS (
+  SELECT TRY_CAST(id AS BIGINT) AS province_id, arg_min(name, id) AS province_name,
+         arg_min(area_code, id) AS area_code, arg_min(iso_code, id) AS iso_code, arg_min(iso_3166_2, id) AS iso_3166_2
+  FROM prov_rows WHERE TRY_CAST(id AS BIGINT) IS NOT NULL GROUP BY 1),
+prov_orders AS (
+  SELECT make_timestamp((epoch_us(create_time) // 10000000) * 10000000) AS stt, province_id, order_id,
+         sum(coalesce(split_total_amount, 0)) AS amt
+  FROM wide WHERE province_id IS NOT NULL AND create_time IS NOT NULL GROUP BY ALL),
+pstats AS (
+  SELECT o.stt, o.stt + INTERVAL 10 SECOND AS edt, o.province_id, p.province_name, p.area_code, p.iso_code,
+         p.iso_3166_2, CAST(sum(o.amt) AS DECIMAL(26,2)) AS order_amount, count(order_id) AS order_count
+  FROM prov_orders o LEFT JOIN provinces p USING (province_id) GROUP BY ALL)
+"""
+
+PROVINCE_STATS_SQL = _with(_CHANGES, _TYPED, _PROVINCES) + "SELECT * FROM pstats"
+
+SALES_BY_PROVINCE_SQL = _with(_CHANGES, _TYPED, _PROVINCES) + """
+SELECT province_id, province_name, CAST(sum(order_amount) AS DECIMAL(38,2)) AS order_amount FROM pstats
+WHERE stt >= TIMESTAMP '2024-03-06 00:00:00' AND stt < TIMESTAMP '2024-03-07 00:00:00'
+GROUP BY province_id, province_name"""
+
 # Every statement by the query it states.
 BY_QUERY = {
     "log_rejects": LOG_REJECTS_SQL,
@@ -451,4 +508,6 @@ BY_QUERY = {
     "payment_wide": PAYMENT_WIDE_SQL,
     "unmatched_payments": UNMATCHED_PAYMENTS_SQL,
     "order_wide_store": ORDER_WIDE_STORE_SQL,
+    "province_stats": PROVINCE_STATS_SQL,
+    "sales_by_province": SALES_BY_PROVINCE_SQL,
 }
