@@ -462,6 +462,87 @@ SELECT province_id, province_name, CAST(sum(order_amount) AS DECIMAL(38,2)) AS o
 WHERE stt >= TIMESTAMP '2024-03-06 00:00:00' AND stt < TIMESTAMP '2024-03-07 00:00:00'
 GROUP BY province_id, province_name"""
 
+def _dim_sql(table: str, columns: list[str]) -> str:
+    """CTE ``<table>_rows``: one text row per key of ``table`` after the feed, as for provinces."""
+    t = table
+    cells = ", ".join(columns)
+    pivot = ",\n         ".join(f"max(val) FILTER (WHERE col = '{c}') AS {c}" for c in columns)
+    return f"""
+{t}_events AS (
+  SELECT {columns[0]} AS key, -1 AS seq, 'insert' AS op, map({columns!r}, [{cells}]) AS cells FROM {t}
+  UNION ALL
+  SELECT json_extract_string(r.j, '$.data.' || r.pk), r.seq, r.op,
+         map_from_entries(list_filter(
+           [struct_pack(k := e.key, v := CASE WHEN json_type(e.value) = 'VARCHAR' THEN json_extract_string(e.value, '$')
+                                               WHEN json_type(e.value) = 'NULL' THEN NULL ELSE CAST(e.value AS VARCHAR) END)
+            FOR e IN r.entries],
+           lambda x: u.sink_columns IS NULL OR u.sink_columns = '' OR list_contains(string_split(u.sink_columns, ','), x.k)))
+  FROM (SELECT routed.*, (SELECT list(struct_pack(key := key, value := value)) FROM json_each(routed.j, '$.data'))
+               AS entries FROM routed) r
+  JOIN usable u ON u.source_table = r.source_table AND u.operate_type = r.op
+  WHERE r.kind = 'dim' AND r.sink_table = '{t}' AND json_extract_string(r.j, '$.data.' || r.pk) IS NOT NULL),
+{t}_keys AS (
+  SELECT key, max(seq) FILTER (WHERE op = 'delete') AS del_seq, max(seq) FILTER (WHERE op <> 'delete') AS up_seq
+  FROM {t}_events GROUP BY key),
+{t}_latest AS (
+  SELECT e.key, c.k AS col, arg_max(c.v, e.seq) AS val
+  FROM {t}_events e JOIN {t}_keys k USING (key),
+       LATERAL (SELECT unnest(map_keys(e.cells)) AS k, unnest(map_values(e.cells)) AS v) c
+  WHERE e.op <> 'delete' AND k.up_seq IS NOT NULL AND (k.del_seq IS NULL OR k.up_seq > k.del_seq)
+    AND (k.del_seq IS NULL OR e.seq > k.del_seq)
+  GROUP BY e.key, c.k),
+{t}_rows AS (
+  SELECT key, {pivot}
+  FROM {t}_latest GROUP BY key)
+"""
+
+
+# Typed lookups: numeric ids, one row per id (the least text id wins).
+_PRODUCT_DIMS = (_dim_sql("dim_sku_info", ["id", "spu_id", "price", "sku_name", "sku_desc", "weight", "tm_id",
+                                           "category3_id", "create_time"])
+                 + "," + _dim_sql("dim_spu_info", ["id", "spu_name", "description", "category3_id", "tm_id"])
+                 + "," + _dim_sql("dim_base_trademark", ["id", "tm_name", "logo_url"])
+                 + "," + _dim_sql("dim_base_category3", ["id", "name", "category2_id"]) + """,
+skus AS (SELECT TRY_CAST(id AS BIGINT) AS sku_id, TRY_CAST(arg_min(spu_id, id) AS BIGINT) AS spu_id,
+                TRY_CAST(arg_min(tm_id, id) AS BIGINT) AS tm_id, TRY_CAST(arg_min(category3_id, id) AS BIGINT) AS category3_id
+         FROM dim_sku_info_rows WHERE TRY_CAST(id AS BIGINT) IS NOT NULL GROUP BY 1),
+spus AS (SELECT TRY_CAST(id AS BIGINT) AS spu_id, arg_min(spu_name, id) AS spu_name
+         FROM dim_spu_info_rows WHERE TRY_CAST(id AS BIGINT) IS NOT NULL GROUP BY 1),
+brands AS (SELECT TRY_CAST(id AS BIGINT) AS tm_id, arg_min(tm_name, id) AS tm_name
+           FROM dim_base_trademark_rows WHERE TRY_CAST(id AS BIGINT) IS NOT NULL GROUP BY 1),
+cats AS (SELECT TRY_CAST(id AS BIGINT) AS category3_id, arg_min(name, id) AS category3_name
+         FROM dim_base_category3_rows WHERE TRY_CAST(id AS BIGINT) IS NOT NULL GROUP BY 1),
+day_orders AS (
+  SELECT w.sku_id, w.order_id, make_timestamp((epoch_us(w.create_time) // 10000000) * 10000000) AS stt,
+         coalesce(w.split_total_amount, 0) AS amt, s.spu_id, s.tm_id, s.category3_id
+  FROM wide w LEFT JOIN skus s USING (sku_id)
+  WHERE w.sku_id IS NOT NULL AND w.create_time >= TIMESTAMP '2024-03-06 00:00:00'
+    AND w.create_time < TIMESTAMP '2024-03-07 00:00:00')
+""")
+
+
+def _top_sql(id_col: str, name_col: str, dim: str, n: int, extra: str = "") -> str:
+    return _with(_CHANGES, _TYPED, _PRODUCT_DIMS) + f"""
+SELECT CAST(row_number() OVER (ORDER BY order_amount DESC, {id_col} ASC NULLS LAST) AS INTEGER) AS rank,
+       {id_col}, {name_col}, order_amount{extra and ', ' + extra.split(' AS ')[-1]}
+FROM (SELECT o.{id_col}, d.{name_col}, CAST(sum(o.amt) AS DECIMAL(38,2)) AS order_amount{extra and ', ' + extra}
+      FROM day_orders o LEFT JOIN {dim} d USING ({id_col}) GROUP BY o.{id_col}, d.{name_col})
+WHERE order_amount > 0
+ORDER BY order_amount DESC, {id_col} ASC NULLS LAST LIMIT {n}"""
+
+
+GMV_FOR_DAY_SQL = _with(_CHANGES, _TYPED, _PRODUCT_DIMS) + """
+SELECT CAST(coalesce(sum(amt), 0) AS DECIMAL(38,2)) AS gmv FROM day_orders"""
+
+TOP_BRANDS_SQL = _top_sql("tm_id", "tm_name", "brands", 20)
+# The raw slice ranks brands straight from the wide rows: the same statement.
+BRAND_SALES_FROM_RAW_SQL = TOP_BRANDS_SQL
+TOP_CATEGORIES_SQL = _top_sql("category3_id", "category3_name", "cats", 4)
+# order_ct adds each SKU's distinct orders per window.
+TOP_SPUS_SQL = _top_sql("spu_id", "spu_name", "spus", 10,
+                        "CAST(count(DISTINCT (o.stt, o.sku_id, o.order_id)) FILTER (WHERE o.order_id IS NOT NULL) "
+                        "AS BIGINT) AS order_ct")
+
 # Every statement by the query it states.
 BY_QUERY = {
     "log_rejects": LOG_REJECTS_SQL,
@@ -510,4 +591,9 @@ BY_QUERY = {
     "order_wide_store": ORDER_WIDE_STORE_SQL,
     "province_stats": PROVINCE_STATS_SQL,
     "sales_by_province": SALES_BY_PROVINCE_SQL,
+    "gmv_for_day": GMV_FOR_DAY_SQL,
+    "top_brands": TOP_BRANDS_SQL,
+    "brand_sales_from_raw": BRAND_SALES_FROM_RAW_SQL,
+    "top_categories": TOP_CATEGORIES_SQL,
+    "top_spus": TOP_SPUS_SQL,
 }
