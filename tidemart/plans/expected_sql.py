@@ -535,6 +535,15 @@ GMV_FOR_DAY_SQL = _with(_CHANGES, _TYPED, _PRODUCT_DIMS) + """
 SELECT CAST(coalesce(sum(amt), 0) AS DECIMAL(38,2)) AS gmv FROM day_orders"""
 
 TOP_BRANDS_SQL = _top_sql("tm_id", "tm_name", "brands", 20)
+CURRENT_SKU_DIM_SQL = _with(_CHANGES, _dim_sql("dim_sku_info", [
+    "id", "spu_id", "price", "sku_name", "sku_desc", "weight", "tm_id", "category3_id", "create_time"])) + """
+SELECT TRY_CAST(id AS BIGINT) AS id, TRY_CAST(arg_min(spu_id, id) AS BIGINT) AS spu_id,
+       TRY_CAST(arg_min(price, id) AS DECIMAL(16,2)) AS price, arg_min(sku_name, id) AS sku_name,
+       arg_min(sku_desc, id) AS sku_desc, TRY_CAST(arg_min(weight, id) AS DECIMAL(16,2)) AS weight,
+       TRY_CAST(arg_min(tm_id, id) AS BIGINT) AS tm_id, TRY_CAST(arg_min(category3_id, id) AS BIGINT) AS category3_id,
+       TRY_STRPTIME(arg_min(create_time, id), '%Y-%m-%d %H:%M:%S') AS create_time
+FROM dim_sku_info_rows WHERE TRY_CAST(id AS BIGINT) IS NOT NULL GROUP BY 1"""
+
 # The raw slice ranks brands straight from the wide rows: the same statement.
 BRAND_SALES_FROM_RAW_SQL = TOP_BRANDS_SQL
 TOP_CATEGORIES_SQL = _top_sql("category3_id", "category3_name", "cats", 4)
@@ -592,6 +601,7 @@ BY_QUERY = {
     "province_stats": PROVINCE_STATS_SQL,
     "sales_by_province": SALES_BY_PROVINCE_SQL,
     "gmv_for_day": GMV_FOR_DAY_SQL,
+    "current_sku_dim": CURRENT_SKU_DIM_SQL,
     "top_brands": TOP_BRANDS_SQL,
     "brand_sales_from_raw": BRAND_SALES_FROM_RAW_SQL,
     "top_categories": TOP_CATEGORIES_SQL,
