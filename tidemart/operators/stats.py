@@ -152,8 +152,10 @@ def product_events(displays: DataFrame, pages: DataFrame, carts: DataFrame, wide
                          *[cols[m].alias(m) for m in PRODUCT_MEASURES])
 
     item = F.col("item").try_cast("bigint")
+    # A stream passes displays with a watermarked ``event_time``; batch frames carry ``ts`` only.
+    display_time = F.col("event_time") if "event_time" in displays.columns else F.timestamp_millis("ts")
     parts = [
-        part(displays.where(F.col("item_type") == "sku_id"), F.timestamp_millis("ts"), item, display_ct=one),
+        part(displays.where(F.col("item_type") == "sku_id"), display_time, item, display_ct=one),
         part(pages.where(F.col("page_id") == "good_detail"), F.col("event_time"), item, click_ct=one),
         part(carts, F.col("create_time"), F.col("sku_id"), cart_ct=one),
         part(wide, F.col("create_time"), F.col("sku_id"), F.col("order_id"),

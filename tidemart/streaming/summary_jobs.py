@@ -43,9 +43,21 @@ def visitor_stats_stream(pages: DataFrame, visits: DataFrame, bounce_rows: DataF
 def product_stats_stream(displays: DataFrame, pages: DataFrame, carts: DataFrame, wide: DataFrame,
                          pay_wide: DataFrame, refunds: DataFrame, comments: DataFrame, snapshot: DataFrame,
                          lateness: str = NO_DISORDER) -> DataFrame:
-    """Product summary over the event streams, names from the current dimensions."""
-    events = stats.product_events(displays, pages, carts, wide, pay_wide, refunds, comments)
-    measured = stats.product_measures(events.withWatermark("_t", lateness))
+    """Product summary over the event streams, names from the current dimensions.
+
+    Each input gets its own watermark on its own event time; Spark keeps the
+    least of them, so a fast stream (page views) cannot make a slow one
+    (payments, refunds) late.
+    """
+    events = stats.product_events(
+        displays.withColumn("event_time", F.timestamp_millis("ts")).withWatermark("event_time", lateness),
+        pages.withWatermark("event_time", lateness),
+        carts.withWatermark("create_time", lateness),
+        wide.withWatermark("create_time", lateness),
+        pay_wide.withWatermark("payment_time", lateness),
+        refunds.withWatermark("create_time", lateness),
+        comments.withWatermark("create_time", lateness))
+    measured = stats.product_measures(events)
     return dimensions.enrich_products(measured, snapshot).select(*stats.PRODUCT_COLUMNS)
 
 
