@@ -66,6 +66,21 @@ def apply_changes(base: DataFrame, changes: DataFrame) -> DataFrame:
     return rows.select("sink_table", F.col("key").alias("id"), "row")
 
 
+def snapshot_by_table(dims: dict[str, DataFrame], changes: DataFrame) -> DataFrame:
+    """``apply_changes`` run per dimension table, the results stacked.
+
+    Same rows as applying everything at once, but each table's keys and cells
+    stay in their own branch, so a lookup that filters one table prunes the
+    other tables' scans and aggregates entirely.
+    """
+    parts = [apply_changes(base_rows({name: df}), changes.where(F.col("sink_table") == name))
+             for name, df in dims.items()]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
 def dimension_table(snapshot: DataFrame, name: str, columns: list[str] | None = None) -> DataFrame:
     """One dimension table of a snapshot with its columns as text."""
     cols = columns or DIM_COLUMNS[name]

@@ -108,7 +108,7 @@ class Layers:
     @cached_property
     def snapshot(self) -> DataFrame:
         dims = {name: self.table(name) for name in self.raw.dims()}
-        return dimensions.apply_changes(dimensions.base_rows(dims), dimensions.dim_changes(self.routed))
+        return dimensions.snapshot_by_table(dims, dimensions.dim_changes(self.routed))
 
     def fact(self, name: str) -> DataFrame:
         return getattr(facts, name)(self.routed)
