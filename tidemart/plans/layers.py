@@ -108,6 +108,14 @@ class Layers:
     @cached_property
     def snapshot(self) -> DataFrame:
         dims = {name: self.table(name) for name in self.raw.dims()}
+        return dimensions.apply_changes(dimensions.base_rows(dims), dimensions.dim_changes(self.routed))
+
+    @cached_property
+    def lookup_snapshot(self) -> DataFrame:
+        """The snapshot as lookups read it: built per table, so one table's lookup reads only that table."""
+        if "snapshot" in self._served:
+            return self.snapshot
+        dims = {name: self.table(name) for name in self.raw.dims()}
         return dimensions.snapshot_by_table(dims, dimensions.dim_changes(self.routed))
 
     def fact(self, name: str) -> DataFrame:
@@ -146,13 +154,13 @@ class Layers:
             self.display_logs, self.page_logs, facts.typed_carts(self.routed), self.order_wide,
             self.payment_wide, facts.typed_refunds(self.routed), facts.typed_comments(self.routed))
         measured = stats.product_measures(events)
-        return dimensions.enrich_products(measured, self.snapshot).select(*stats.PRODUCT_COLUMNS)
+        return dimensions.enrich_products(measured, self.lookup_snapshot).select(*stats.PRODUCT_COLUMNS)
 
     @cached_property
     def province_stats(self) -> DataFrame:
         self.share()
         measured = stats.province_measures(self.order_wide)
-        return dimensions.enrich_provinces(measured, self.snapshot).select(*stats.PROVINCE_COLUMNS)
+        return dimensions.enrich_provinces(measured, self.lookup_snapshot).select(*stats.PROVINCE_COLUMNS)
 
     @cached_property
     def page_stats(self) -> DataFrame:

@@ -48,7 +48,7 @@ def dimension_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def current_sku_dim(spark: SparkSession, base_dir: str) -> DataFrame:
     """The current SKU dimension, typed."""
-    return dimensions.typed_sku(Layers(spark, base_dir).snapshot).select(
+    return dimensions.typed_sku(Layers(spark, base_dir).lookup_snapshot).select(
         "id", "spu_id", "price", "sku_name", "sku_desc", "weight", "tm_id", "category3_id", "create_time")
 
 
@@ -291,8 +291,8 @@ def brand_sales_from_raw(spark: SparkSession, base_dir: str, day: str = DAY, n:
     L.share()
     d = F.lit(day).cast("date")
     wide = L.order_wide.where((utc_day(F.col("create_time")) == d) & F.col("sku_id").isNotNull())
-    sku = dimensions.typed_sku(L.snapshot).select(F.col("id").alias("sku_id"), "tm_id")
-    tm = dimensions.typed_named(L.snapshot, "dim_base_trademark", "tm_name", "tm_name") \
+    sku = dimensions.typed_sku(L.lookup_snapshot).select(F.col("id").alias("sku_id"), "tm_id")
+    tm = dimensions.typed_named(L.lookup_snapshot, "dim_base_trademark", "tm_name", "tm_name") \
         .withColumnRenamed("id", "tm_id")
     rows = wide.join(sku, "sku_id", "left").join(tm, "tm_id", "left") \
         .select("tm_id", "tm_name", F.col("split_total_amount").alias("order_amount"))

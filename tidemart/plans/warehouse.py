@@ -75,7 +75,9 @@ def backfill(spark: SparkSession, base_dir: str, root: str) -> Warehouse:
     write_routed = routed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     write_routed.partitionBy("kind", "sink_table").parquet(wh.path("dwd_routed"))
     L.use("routed", wh.read("dwd_routed").select(*changes.ROUTED_COLUMNS))
-    L.use("snapshot", wh.store("dim_snapshot", L.snapshot))
+    # Stored by table, so a lookup of one dimension reads only its folder.
+    L.snapshot.write.mode("overwrite").partitionBy("sink_table").parquet(wh.path("dim_snapshot"))
+    L.use("snapshot", wh.read("dim_snapshot").select("sink_table", "id", "row"))
     # Derived detail.
     L.use("order_wide", wh.store("dwm_order_wide", L.order_wide, F.col("create_date")).drop("dt"))
     L.use("payment_wide", wh.store("dwm_payment_wide", L.payment_wide, utc_day(F.col("payment_time"))).drop("dt"))

@@ -94,7 +94,7 @@ def routed_rows(spark: SparkSession, root: str) -> DataFrame:
 def current_dimensions(spark: SparkSession, root: str, landed: dict[str, DataFrame]) -> DataFrame:
     """The dimension tables now: the landed tables with the change log applied."""
     log_rows = spark.read.schema(ROUTED_SCHEMA).parquet(f"{root}/dim_log")
-    return dimensions.apply_changes(dimensions.base_rows(landed), dimensions.dim_changes(log_rows))
+    return dimensions.snapshot_by_table(landed, dimensions.dim_changes(log_rows))
 
 
 def fact_stream(spark: SparkSession, root: str, sink_table: str) -> DataFrame:
