@@ -88,3 +88,16 @@ def test_stream_province_stats_within_batch_bounds(spark, small):
     bad = j.where(F.col("all_count").isNull() | (F.col("order_count") > F.col("all_count"))
                   | (F.col("order_amount") > F.col("all_amount")))
     assert bad.count() == 0
+
+
+def test_stream_product_stats_within_batch_bounds(spark, small):
+    got = sq.stream_product_stats(spark, small)
+    measures = ["display_ct", "click_ct", "cart_ct", "order_sku_num", "order_ct", "comment_ct"]
+    want = q.product_stats(spark, small).select("stt", "sku_id", *[F.col(m).alias(f"all_{m}") for m in measures])
+    j = got.join(want, ["stt", "sku_id"], "left")
+    over = F.lit(False)
+    for m in measures:
+        over = over | (F.col(m) > F.col(f"all_{m}"))
+    assert j.where(F.col("all_click_ct").isNull() | over).count() == 0
+    assert got.groupBy("stt", "sku_id").count().where("count > 1").count() == 0
+    assert got.count() > 0
