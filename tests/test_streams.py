@@ -101,3 +101,23 @@ def test_stream_product_stats_within_batch_bounds(spark, small):
     assert j.where(F.col("all_click_ct").isNull() | over).count() == 0
     assert got.groupBy("stt", "sku_id").count().where("count > 1").count() == 0
     assert got.count() > 0
+
+
+def test_change_stream_routes_each_batch_by_the_rules_of_that_time(spark, small):
+    root = run_dir(spark, "test_rule_change")
+    sq.replay_as_topic(read_table(spark, small, "db_changes"), f"{root}/topic", 4)
+    full = read_table(spark, small, "table_process")
+    # Made-up rule change for the test: the cart rule is withdrawn after the first micro-batch.
+    without_carts = full.where(F.col("source_table") != "cart_info")
+    calls = []
+
+    def load_rules():
+        calls.append(1)
+        return full if len(calls) <= 2 else without_carts   # table creation, then batch 0
+
+    change_job.run_change_job(spark, f"{root}/topic", root, load_rules)
+    facts = spark.read.parquet(f"{root}/facts")
+    carts = facts.where(F.col("sink_table") == "dwd_cart_info")
+    assert carts.count() > 0
+    assert {r["batch_id"] for r in carts.select("batch_id").distinct().collect()} == {0}
+    assert facts.where((F.col("batch_id") > 0) & (F.col("sink_table") == "dwd_order_info")).count() > 0
