@@ -121,3 +121,18 @@ def test_change_stream_routes_each_batch_by_the_rules_of_that_time(spark, small)
     assert carts.count() > 0
     assert {r["batch_id"] for r in carts.select("batch_id").distinct().collect()} == {0}
     assert facts.where((F.col("batch_id") > 0) & (F.col("sink_table") == "dwd_order_info")).count() > 0
+
+
+def test_stream_visitor_stats_within_batch_bounds(spark, small):
+    got = sq.stream_visitor_stats(spark, small)
+    keys = ["stt", "vc", "ch", "ar", "is_new"]
+    measures = ["uv_ct", "pv_ct", "sv_ct", "uj_ct", "dur_sum"]
+    want = q.visitor_stats(spark, small).select(*[F.col(k).alias(f"w_{k}") for k in keys],
+                                                *[F.col(m).alias(f"all_{m}") for m in measures])
+    # Visitor dimensions may be null, so keys match null-safely.
+    j = got.join(want, [got[k].eqNullSafe(want[f"w_{k}"]) for k in keys], "left")
+    over = F.lit(False)
+    for m in measures:
+        over = over | (F.col(m) > F.col(f"all_{m}"))
+    assert j.where(F.col("all_pv_ct").isNull() | over).count() == 0
+    assert got.count() > 0
