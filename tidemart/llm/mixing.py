@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemart.llm.terms import known_terms, labelled_terms, row_sums, text_terms
+from tidemart.llm.terms import gather, known_terms, labelled_terms, row_sums, term_counts, text_terms
 from tidemart.llm.words import portions, text_buffer, word_bounds
 from tidemart.session import shared_dir
 
@@ -44,15 +44,15 @@ class DomainClassifier:
         return x / x.sum(axis=1, keepdims=True)
 
 
-def fit_classifier(labels: np.ndarray, terms: np.ndarray, first: np.ndarray, passes: int = 100,
-                   rate: float = 0.3) -> DomainClassifier:
-    """Fit by gradient descent with adaptive steps over all rows; without rows there is one domain, ``unknown``."""
+def fit_classifier(vocabulary: np.ndarray, labels: np.ndarray, at: np.ndarray, first: np.ndarray,
+                   passes: int = 100, rate: float = 0.3) -> DomainClassifier:
+    """Fit to documents given as places in ``vocabulary``, by gradient descent with adaptive steps.
+
+    Without rows there is one domain, ``unknown``.
+    """
     domains, wanted = np.unique(labels.astype(str), return_inverse=True) if len(labels) else (np.array(["unknown"]), [])
-    vocabulary, seen = np.unique(terms, return_counts=True)
-    vocabulary = np.sort(vocabulary[np.argsort(-seen, kind="stable")[:TERMS]])
     n, k = len(vocabulary), len(domains)
     model = DomainClassifier(domains.tolist(), vocabulary, np.zeros(k), np.zeros((n, k)))
-    at, first = known_terms(vocabulary, terms, first)
     size = np.diff(first)
     scale, squares = np.repeat(1 / np.sqrt(np.maximum(size, 1)), size), np.full((n + 1, k), 1e-8)
     for _ in range(passes if k > 1 else 0):
@@ -71,6 +71,14 @@ def fit_classifier(labels: np.ndarray, terms: np.ndarray, first: np.ndarray, pas
     return model
 
 
+def learn_domains(docs: DataFrame, labels: DataFrame) -> DomainClassifier:
+    """A classifier of ``labels`` (doc_id, domain), on at most ``MAX_ROWS`` documents and their most frequent terms."""
+    sample = labelled_terms(docs, labels, "domain", MAX_ROWS)
+    most = term_counts(sample).groupBy("term").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "term").limit(TERMS)
+    vocabulary = np.sort(np.array(most.toArrow()["term"].to_pylist(), dtype=np.int64).view(np.uint64))
+    return fit_classifier(vocabulary, *gather(sample, vocabulary))
+
+
 def domain_shares(docs: DataFrame, model: DomainClassifier) -> DataFrame:
     """``doc_id``, ``n_tokens`` (words) and ``shares`` (one for each domain, 1 in all) of every whole text."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
@@ -119,21 +127,29 @@ def fit_steps(shares: DataFrame, domains: list[str], targets: Mapping[str, float
 
     ``targets`` are weights; domains without one have weight 0.  ``tokens`` is the size of the mix: by default as many
     as the documents have, and with 0 the fewest that let every targeted domain keep what it has.  Errors are measured
-    against what the documents can change (the Gram matrix of the shares), so few steps are needed.
+    against what the documents in use can change (the Gram matrix of their shares), so few steps are needed.
     """
     k = len(domains)
     weights = np.array([targets.get(d, 0.0) for d in domains])
     weights = weights / weights.sum() if weights.sum() > 0 else np.full(k, 1 / k)
-    gram = _totals(shares, k * k, lambda n, p: ((p * n[:, None]).T @ p).ravel()).reshape(k, k)
-    inverse, held = np.linalg.pinv(gram, rcond=1e-9, hermitian=True), gram.sum(axis=0)
-    if tokens == 0:
-        tokens = max(held[weights > 0] / weights[weights > 0], default=0.0)
-    target = weights * (held.sum() if tokens is None else tokens)
     steps: list[np.ndarray] = []
-    while len(steps) < STEPS and np.abs(held - target).sum() > CLOSE * max(target.sum(), 1):
-        steps.append(inverse @ (held - target))
-        held = _totals(shares, k, lambda n, p: (_rates(p, steps) * n) @ p)
-    return steps
+
+    def totals(n: np.ndarray, p: np.ndarray) -> np.ndarray:
+        rates = _rates(p, steps)
+        free = p * (n * (rates > 0))[:, None]  # a rate of 0 stays as it is for most small changes
+        return np.concatenate([(rates * n) @ p, (free.T @ p).ravel()])
+
+    while True:
+        sums = _totals(shares, k + k * k, totals)
+        held, gram = sums[:k], sums[k:].reshape(k, k)
+        if tokens is None:
+            tokens = held.sum()
+        elif tokens == 0:
+            tokens = max(held[weights > 0] / weights[weights > 0], default=0.0)
+        error = held - weights * tokens
+        if len(steps) == STEPS or np.abs(error).sum() <= CLOSE * max(tokens, 1):
+            return steps
+        steps.append(np.linalg.pinv(gram, rcond=1e-9, hermitian=True) @ error)
 
 
 def mixing_rates(docs: DataFrame, labels: DataFrame, targets: Mapping[str, float],
@@ -144,7 +160,7 @@ def mixing_rates(docs: DataFrame, labels: DataFrame, targets: Mapping[str, float
     guess.  Repeated rows have equal rates; an empty table gives no rows; other columns are ignored.
     """
     shared_dir(docs.sparkSession)
-    model = fit_classifier(*labelled_terms(docs, labels, "domain", MAX_ROWS))
+    model = learn_domains(docs, labels)
     shares = domain_shares(docs, model).checkpoint()
     steps, domains = fit_steps(shares, model.domains, targets, tokens), model.domains
 

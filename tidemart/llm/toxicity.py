@@ -14,8 +14,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemart.llm.terms import known_terms, labelled_terms, row_sums, text_terms
+from tidemart.llm.terms import gather, known_terms, labelled_terms, row_sums, term_counts, text_terms
 from tidemart.llm.words import portions
+from tidemart.session import shared_dir
 
 MAX_ROWS = 20_000  # labelled documents to learn from
 LEAST_CHI2 = 16.0  # how surely a term's share of toxic documents must differ from the rest (1 in 15,000 by chance)
@@ -40,30 +41,30 @@ class FactorizationMachine:
         return 1 / (1 + np.exp(-np.clip(self.logits(*known_terms(self.vocabulary, terms, first)), -40, 40)))
 
 
-def telling_terms(labels: np.ndarray, terms: np.ndarray, first: np.ndarray, least_chi2: float) -> np.ndarray:
-    """The terms whose documents are toxic more or less often than all documents, by the chi-squared test."""
-    vocabulary, which, seen = np.unique(terms, return_inverse=True, return_counts=True)
-    toxic = np.bincount(which, np.repeat(labels, np.diff(first)), len(vocabulary))
-    n, share = len(labels), labels.mean() if len(labels) else 0.0
-    spread = seen * share * (1 - share) * (1 - seen / max(n, 1))
-    return vocabulary[(toxic - seen * share) ** 2 > least_chi2 * np.maximum(spread, 1e-9)]
+def telling_terms(sample: DataFrame, least_chi2: float = LEAST_CHI2) -> np.ndarray:
+    """The terms whose documents are toxic more or less often than all documents, by the chi-squared test, sorted."""
+    n, share = sample.agg(F.count("*"), F.avg("label")).first()
+    share = share or 0.0
+    seen = term_counts(sample).groupBy("term").agg(F.sum("n").alias("seen"), F.sum(F.col("n") * F.col("label")).alias("toxic"))
+    spread = F.col("seen") * share * (1 - share) * (1 - F.col("seen") / max(n, 1))
+    surprise = F.pow(F.col("toxic") - F.col("seen") * share, F.lit(2))
+    found = seen.where(surprise > least_chi2 * F.greatest(spread, F.lit(1e-9))).select("term").toArrow()
+    return np.sort(np.array(found["term"].to_pylist(), dtype=np.int64).view(np.uint64))
 
 
-def fit(labels: np.ndarray, terms: np.ndarray, first: np.ndarray, rank: int = 4, epochs: int = 30, rate: float = 0.1,
-        sparsity: float = 1e-4, least_chi2: float = LEAST_CHI2, seed: int = 1) -> FactorizationMachine:
-    """Fit by logistic loss with adaptive steps; weights that stay below ``sparsity`` shrink to nothing.
+def fit(vocabulary: np.ndarray, labels: np.ndarray, at: np.ndarray, first: np.ndarray, rank: int = 4, epochs: int = 30,
+        rate: float = 0.1, sparsity: float = 1e-4, seed: int = 1) -> FactorizationMachine:
+    """Fit to documents given as places in ``vocabulary``, by logistic loss with adaptive steps; weights that stay below ``sparsity`` shrink to nothing.
 
     Without rows of both kinds the machine gives every text the same score: the share of label 1, or 0.
     """
     share = float(np.mean(labels)) if len(labels) else 0.0
-    vocabulary = telling_terms(labels, terms, first, least_chi2)
     n, random = len(vocabulary), np.random.default_rng(seed)
     bias = float(np.log(np.clip(share, 1e-9, 1 - 1e-9) / (1 - np.clip(share, 1e-9, 1 - 1e-9))))
     model = FactorizationMachine(vocabulary, bias, np.zeros(n), random.normal(0, 0.01, (n, rank)))
     if not n or share in (0, 1):
         model.factors[:] = 0
         return model
-    at, first = known_terms(vocabulary, terms, first)
     size, squares, bias_squares = np.diff(first), np.full((n, rank + 1), 1e-6), 1e-6
     for _ in range(epochs):
         order = random.permutation(len(labels))
@@ -90,7 +91,10 @@ def fit(labels: np.ndarray, terms: np.ndarray, first: np.ndarray, rank: int = 4,
 
 def learn(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_ROWS) -> FactorizationMachine:
     """A machine fitted to ``labels`` (doc_id, toxic) of ``docs``, on at most ``max_rows`` of them."""
-    return fit(*labelled_terms(docs, labels, "toxic", max_rows))
+    shared_dir(docs.sparkSession)
+    sample = labelled_terms(docs, labels, "toxic", max_rows)
+    vocabulary = telling_terms(sample)
+    return fit(vocabulary, *gather(sample, vocabulary))
 
 
 def score_texts(docs: DataFrame, model: FactorizationMachine) -> DataFrame:
