@@ -69,7 +69,7 @@ def with_next(docs: DataFrame, partitions: int) -> DataFrame:
     contact and no task has to hold more than the rows it streams.
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-    cuts = sorted(set(rows.approxQuantile("doc_id", [i / partitions for i in range(1, partitions)], 0.1 / partitions)))
+    cuts = sorted(set(rows.approxQuantile("doc_id", [i / partitions for i in range(1, partitions)], 0.1 / partitions))) or [0.0]
     ranges = Bucketizer(splits=[-float("inf"), *cuts, float("inf")], inputCol="at", outputCol="range",
                         handleInvalid="keep")  # nulls get a range of their own, above all others
     ranged = ranges.transform(rows.withColumn("at", F.col("doc_id").cast("double"))).drop("at")

@@ -99,11 +99,11 @@ def _matrix(column: pa.Array, rows: int) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).reshape(rows, -1)
 
 
-def _rates(shares: np.ndarray, steps: list[np.ndarray]) -> np.ndarray:
-    """A rate of 1 after all gradient steps so far, each projected onto the rates that aren't negative."""
+def _rates(shares: np.ndarray, steps: list[np.ndarray], least: float) -> np.ndarray:
+    """A rate of 1 after all gradient steps so far, each projected onto the rates of at least ``least``."""
     rate = np.ones(len(shares))
     for step in steps:
-        rate = np.maximum(0, rate - shares @ step)
+        rate = np.maximum(least, rate - shares @ step)
     return rate
 
 
@@ -122,7 +122,7 @@ def _totals(shares: DataFrame, columns: int, of) -> np.ndarray:
 
 
 def fit_steps(shares: DataFrame, domains: list[str], targets: Mapping[str, float],
-              tokens: float | None = None) -> list[np.ndarray]:
+              tokens: float | None = None, least: float = 0.0) -> list[np.ndarray]:
     """The gradient steps that lead from a rate of 1 everywhere to rates that meet the targets.
 
     ``targets`` are weights; domains without one have weight 0.  ``tokens`` is the size of the mix: by default as many
@@ -133,10 +133,11 @@ def fit_steps(shares: DataFrame, domains: list[str], targets: Mapping[str, float
     weights = np.array([targets.get(d, 0.0) for d in domains])
     weights = weights / weights.sum() if weights.sum() > 0 else np.full(k, 1 / k)
     steps: list[np.ndarray] = []
+    last = np.inf
 
     def totals(n: np.ndarray, p: np.ndarray) -> np.ndarray:
-        rates = _rates(p, steps)
-        free = p * (n * (rates > 0))[:, None]  # a rate of 0 stays as it is for most small changes
+        rates = _rates(p, steps, least)
+        free = p * (n * ((rates > least) | (not steps)))[:, None]  # the lowest rates stay as they are for most small changes
         return np.concatenate([(rates * n) @ p, (free.T @ p).ravel()])
 
     while True:
@@ -147,27 +148,30 @@ def fit_steps(shares: DataFrame, domains: list[str], targets: Mapping[str, float
         elif tokens == 0:
             tokens = max(held[weights > 0] / weights[weights > 0], default=0.0)
         error = held - weights * tokens
-        if len(steps) == STEPS or np.abs(error).sum() <= CLOSE * max(tokens, 1):
+        off = np.abs(error).sum()
+        if len(steps) == STEPS or off <= CLOSE * max(tokens, 1) or len(steps) > 3 and off > 0.99 * last:
             return steps
+        last = off
         steps.append(np.linalg.pinv(gram, rcond=1e-9, hermitian=True) @ error)
 
 
 def mixing_rates(docs: DataFrame, labels: DataFrame, targets: Mapping[str, float],
-                 tokens: float | None = None) -> DataFrame:
+                 tokens: float | None = None, least: float = 0.0) -> DataFrame:
     """``doc_id``, ``n_tokens``, ``domain`` (the likeliest), ``shares`` by domain and ``rate`` for every row of ``docs``.
 
-    ``labels`` has ``doc_id`` and ``domain``.  Null texts count as empty: they have no tokens and their domain is a
+    ``labels`` has ``doc_id`` and ``domain``.  No rate is below ``least``; where that leaves the targets out of reach, the
+    fit comes as near as it can.  Null texts count as empty: they have no tokens and their domain is a
     guess.  Repeated rows have equal rates; an empty table gives no rows; other columns are ignored.
     """
     shared_dir(docs.sparkSession)
     model = learn_domains(docs, labels)
     shares = domain_shares(docs, model).checkpoint()
-    steps, domains = fit_steps(shares, model.domains, targets, tokens), model.domains
+    steps, domains = fit_steps(shares, model.domains, targets, tokens, least), model.domains
 
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                yield batch.append_column("rate", pa.array(_rates(_matrix(batch["shares"], batch.num_rows), steps)))
+                yield batch.append_column("rate", pa.array(_rates(_matrix(batch["shares"], batch.num_rows), steps, least)))
 
     names = F.array(*[F.lit(d) for d in domains])
     best = F.array_position("shares", F.array_max("shares")).cast("int")
@@ -176,15 +180,15 @@ def mixing_rates(docs: DataFrame, labels: DataFrame, targets: Mapping[str, float
         "rate")
 
 
-def mix(docs: DataFrame, labels: DataFrame, targets: Mapping[str, float], tokens: float | None = 0) -> DataFrame:
+def mix(docs: DataFrame, labels: DataFrame, targets: Mapping[str, float]) -> DataFrame:
     """The documents, each as often as its rate says: the whole part, and once more with the chance of the rest.
 
-    By default every document of a targeted domain stays, and domains short of their weight are repeated.
+    Every document stays, and those of domains short of their weight are repeated.
     """
-    rates = (mixing_rates(docs, labels, targets, tokens).groupBy("doc_id").agg(F.max("rate").alias("rate"))
+    rates = (mixing_rates(docs, labels, targets, tokens=0, least=1.0).groupBy("doc_id").agg(F.max("rate").alias("rate"))
              .checkpoint())
     chance = F.pmod(F.xxhash64("doc_id", F.lit("mix")), F.lit(1 << 20)) / float(1 << 20)
-    copies = F.floor(F.col("rate") + 1e-3 + chance * (1 - 2e-3)).cast("int")
-    times = rates.select(F.col("doc_id").alias("id"), copies.alias("copies"))
-    return (docs.join(times, docs["doc_id"].eqNullSafe(F.col("id")))
-            .withColumn("copies", F.explode(F.array_repeat(F.lit(1), F.col("copies")))).select(docs.columns))
+    copies = F.floor(F.col("rate") + chance).cast("int")
+    times = rates.select(F.col("doc_id").alias("_id"), copies.alias("_copies"))
+    return (docs.join(times, docs["doc_id"].eqNullSafe(F.col("_id")))
+            .withColumn("_copy", F.explode(F.array_repeat(F.lit(1), F.col("_copies")))).select(docs.columns))

@@ -206,17 +206,19 @@ class Bins:
 
     def search(self, patience: int = PATIENCE) -> None:
         """Empty sequences by exchanges, the emptiest first, until the fewest possible or ``patience`` runs out."""
-        fewest, failed = -(-int(self.size.sum()) // self.limit), set()
-        while (self.free < self.limit).sum() > fewest and len(failed) < patience:
+        fewest, failed, tries = -(-int(self.size.sum()) // self.limit), set(), 0
+        while (self.free < self.limit).sum() > fewest and tries < patience:
             candidates = np.where(self.free < self.limit, self.free, -1)
             candidates[list(failed)] = -1
             source = int(candidates.argmax())
             if candidates[source] <= 0:
                 break
+            before = self.free[source]
             while self.free[source] < self.limit and self._improve(source):
                 pass
             if self.free[source] < self.limit:
-                failed.add(source)
+                failed = {source} if self.free[source] > before else failed | {source}
+                tries += 1
 
 
 def pack(lengths: np.ndarray, limit: int = LIMIT) -> tuple[np.ndarray, np.ndarray]:

@@ -172,17 +172,18 @@ def _redacted(text: str, spans: list[dict]) -> str:
 def _redactor(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts = [text.as_py() if spans is None else _redacted(text.as_py(), spans)
-                 for text, spans in zip(batch.column("text"), batch.column("spans").to_pylist(), strict=True)]
-        yield batch.drop_columns(["text", "spans"]).append_column("text", pa.array(texts, pa.string()))
+                 for text, spans in zip(batch.column("text"), batch.column("_spans").to_pylist(), strict=True)]
+        yield batch.drop_columns(["text", "_spans"]).append_column("text", pa.array(texts, pa.string()))
 
 
 def redact(docs: DataFrame) -> DataFrame:
     """The documents with every secret replaced by its kind in brackets and ``n_chars`` counted anew; all rows stay."""
-    found = scan(docs).where(F.size("spans") > 0).select("blob", "spans").distinct().checkpoint()
+    found = (scan(docs).where(F.size("spans") > 0)
+             .select(F.col("blob").alias("_blob"), F.col("spans").alias("_spans")).distinct().checkpoint())
     rest = [f for f in docs.schema if f.name != "text"]
     schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in rest), "text string"])
-    rows = (docs.withColumn("blob", F.sha2(F.coalesce("text", F.lit("")), 256)).join(found, "blob", "left")
-            .select(*[f.name for f in rest], "text", "spans").mapInArrow(_redactor, schema))
+    rows = (docs.withColumn("_blob", F.sha2(F.coalesce("text", F.lit("")), 256)).join(found, "_blob", "left")
+            .select(*[f.name for f in rest], "text", "_spans").mapInArrow(_redactor, schema))
     if "n_chars" in docs.columns:
         rows = rows.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return rows.select(docs.columns)

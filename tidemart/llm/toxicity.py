@@ -97,23 +97,23 @@ def learn(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_ROWS) -> Facto
     return fit(vocabulary, *gather(sample, vocabulary))
 
 
-def score_texts(docs: DataFrame, model: FactorizationMachine) -> DataFrame:
-    """All rows and columns of ``docs`` with ``score``, how likely the whole ``text`` is toxic (0 to 1).
+def score_texts(docs: DataFrame, model: FactorizationMachine, column: str = "score") -> DataFrame:
+    """All rows and columns of ``docs`` with ``column``, how likely the whole ``text`` is toxic (0 to 1).
 
-    Null and empty texts score as texts without known terms do.  A column named ``score`` is replaced.
+    Null and empty texts score as texts without known terms do.  A column of that name is replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)  # at most one entry per term of the bounded sample
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for batch in portions(whole):
-                yield batch.append_column("score", pa.array(shared.value.score(*text_terms(batch["text"]))))
+                yield batch.append_column(column, pa.array(shared.value.score(*text_terms(batch["text"]))))
 
-    docs = docs.drop("score")
+    docs = docs.drop(column)
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
-    return docs.mapInArrow(scored, f"{schema}, score double")
+    return docs.mapInArrow(scored, f"{schema}, `{column}` double")
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.5) -> DataFrame:
     """The documents that score below ``threshold``, with their columns."""
-    return score_texts(docs, learn(docs, labels)).where(F.col("score") < threshold).select(docs.columns)
+    return score_texts(docs, learn(docs, labels), "_toxic").where(F.col("_toxic") < threshold).select(docs.columns)
