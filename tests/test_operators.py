@@ -6,12 +6,14 @@ All rows here are made up for the tests.
 from __future__ import annotations
 
 import json
+import os
 import random
 
 from pyspark.sql import functions as F
 
 from tidemart.functions.tokens import tokens
 from tidemart.operators import keywords, logs, orders, reports, visits
+from tidemart.plans import queries
 from tidemart.sources.tables import APP_LOG
 
 
@@ -184,3 +186,20 @@ def test_scale_conf_sizes_partitions_from_input():
     from tidemart.session import scale_conf
     assert scale_conf(10 << 20)["spark.sql.shuffle.partitions"] == "200"
     assert scale_conf(100 * (1 << 40))["spark.sql.shuffle.partitions"] == str(100 * 4 * 1024)
+
+
+def test_a_message_must_be_one_json_object(spark):
+    good = _line("m1", 1000, page="home")
+    lines = [good, f"{good} {good}", f"{good},{good}", f"{good}xyz", f"{good}}}", f"{good}]", f"[{good}]", "5"]
+    got = {r.seq: r.reason for r in logs.parse_lines(_raw(spark, lines)).collect()}
+    assert got[0] is None and all(got[i] == "parse" for i in range(1, len(lines)))
+
+
+def test_summaries_read_only_their_own_feed(spark, data_root, tmp_path):
+    for name in os.listdir(f"{data_root}/sf0.001"):
+        for folder, absent in (("orders", "app_log.parquet"), ("visits", "db_changes.parquet")):
+            os.makedirs(tmp_path / folder, exist_ok=True)
+            if name != absent:
+                os.symlink(f"{data_root}/sf0.001/{name}", tmp_path / folder / name)
+    assert queries.province_stats(spark, str(tmp_path / "orders")).count() > 0
+    assert queries.visitor_stats(spark, str(tmp_path / "visits")).count() > 0

@@ -24,7 +24,7 @@ def parse_changes(raw: DataFrame, min_fields: int = MIN_FIELDS) -> DataFrame:
     ``parse_once``).
     ``bootstrap-insert`` (a snapshot row) counts as ``insert``.
     """
-    parsed = parse_once(raw, "value", F.try_parse_json("value"))
+    parsed = parse_once(raw, "value", F.col("value"))
     data = F.try_variant_get(F.col("_v"), "$.data", "map<string,string>")
     typ = F.try_variant_get(F.col("_v"), "$.type", "string")
     out = parsed.select(

@@ -31,16 +31,23 @@ def is_json_object(v: Column) -> Column:
     return F.try_variant_get(v, "$", "struct<>").isNotNull()
 
 
-def parse_once(raw: DataFrame, text_col: str, parse: Column) -> DataFrame:
-    """One row per ``seq`` with its text and the text parsed once into ``_v``.
+def parse_once(raw: DataFrame, text_col: str, text: Column) -> DataFrame:
+    """One row per ``seq`` with its text and the one JSON value in it, parsed once, as ``_v``; else null.
 
     Rows sharing a ``seq`` are copies of one message, so grouping by ``seq``
     removes them.  The parse is computed inside the aggregate on purpose: its
     result is an aggregate output, so filters on parsed fields stay above the
     aggregate instead of being pushed into the scan, where Catalyst would
     inline (and repeat) the parse once per referenced field.
+
+    The parser ignores what follows a value, so the text is read as the first
+    element of an array whose second must be the 0 put there: two messages on
+    one line, or text after the object, leave no value.
     """
-    return raw.groupBy("seq").agg(F.any_value(text_col).alias(text_col), F.any_value(parse).alias("_v"))
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(",0]")))
+    parsed = raw.groupBy("seq").agg(F.any_value(text_col).alias(text_col), F.any_value(listed).alias("_list"))
+    alone = (_get(F.col("_list"), "$[1]", "int") == 0) & _get(F.col("_list"), "$[2]", "variant").isNull()
+    return parsed.withColumn("_v", F.when(alone, _get(F.col("_list"), "$[0]", "variant"))).drop("_list")
 
 
 def parse_lines(raw: DataFrame, decode: bool = True) -> DataFrame:
@@ -50,7 +57,7 @@ def parse_lines(raw: DataFrame, decode: bool = True) -> DataFrame:
     fields used downstream.
     """
     text = F.try_url_decode(F.col("line")) if decode else F.col("line")
-    parsed = parse_once(raw, "line", F.try_parse_json(text))
+    parsed = parse_once(raw, "line", text)
     v = F.col("_v")
     ts_variant = F.try_variant_get(v, "$.ts", "variant")
     ts_type = F.schema_of_variant(ts_variant)

@@ -4,7 +4,7 @@
 detail (logs, routed facts, dimensions) -> derived detail (visits, bounces,
 wide facts) -> 10-second summaries.  Each layer is built once per ``Layers``
 object, so a query that uses a layer twice hands Spark the same plan twice
-and the shared shuffles are reused.  Nothing is computed until an action.
+and the shared shuffles are reused.  Only ``share`` runs jobs before an action.
 """
 
 from __future__ import annotations
@@ -32,18 +32,20 @@ class Layers:
         self.__dict__[layer] = df
         self._served.add(layer)
 
-    def share(self) -> None:
-        """Checkpoint the layers that summaries read several times: repaired logs and routed changes.
-
-        A summary reads the page logs for views, visits, visit starts and
-        bounces, and the routed feed for five fact streams and the dimension
-        snapshot.  One reliable checkpoint of each (in the shared folder)
-        replaces that many re-parses and also cuts the lineage, so a lost
-        executor does not replay the parse.  Layers already served from
-        stored tables are left as they are.
+    def share(self, *names: str) -> None:
+        """Checkpoint the layers that a summary reads several times: ``logs`` (repaired) or ``routed`` (changes).
+
+        A visitor summary reads the page logs for views, visits, visit starts
+        and bounces; an order summary reads the routed feed for fact streams
+        and dimensions.  One reliable checkpoint in the shared folder replaces
+        that many re-parses and cuts the lineage, so a lost executor does not
+        replay the parse.  Name only what the query reads: each runs as a job
+        of its own at once.  Layers served from stored tables, or shared
+        before, are left as they are.  Spark deletes the files once nothing
+        refers to them (``spark.cleaner.referenceTracking.cleanCheckpoints``).
         """
         shared_dir(self.spark)
-        for name in ("logs", "routed"):
+        for name in names:
             if name not in self._served:
                 self.use(name, getattr(self, name).checkpoint(eager=True))
 
@@ -144,12 +146,12 @@ class Layers:
     # -- summaries -----------------------------------------------------------
     @cached_property
     def visitor_stats(self) -> DataFrame:
-        self.share()
+        self.share("logs")
         return stats.visitor_stats(self.page_logs, self.unique_visits, self.bounces)
 
     @cached_property
     def product_stats(self) -> DataFrame:
-        self.share()
+        self.share("logs", "routed")
         events = stats.product_events(
             self.display_logs, self.page_logs, facts.typed_carts(self.routed), self.order_wide,
             self.payment_wide, facts.typed_refunds(self.routed), facts.typed_comments(self.routed))
@@ -158,7 +160,7 @@ class Layers:
 
     @cached_property
     def province_stats(self) -> DataFrame:
-        self.share()
+        self.share("routed")
         measured = stats.province_measures(self.order_wide)
         return dimensions.enrich_provinces(measured, self.lookup_snapshot).select(*stats.PROVINCE_COLUMNS)
 

@@ -165,7 +165,7 @@ def visitor_stats(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def visitor_stats_avg(spark: SparkSession, base_dir: str) -> DataFrame:
     L = Layers(spark, base_dir)
-    L.share()
+    L.share("logs")
     return stats.visitor_stats_avg(L.page_logs, L.unique_visits, L.bounces)
 
 
@@ -184,7 +184,7 @@ def window_bounces(spark: SparkSession, base_dir: str) -> DataFrame:
 def _visitor_metrics(how: str):
     def query(spark: SparkSession, base_dir: str) -> DataFrame:
         L = Layers(spark, base_dir)
-        L.share()
+        L.share("logs")
         return stats.join_visitor_metrics(stats.window_counts(L.unique_visits, "uv_ct"),
                                           stats.window_views(L.page_logs),
                                           stats.window_counts(L.bounces, "uj_ct"), how)
@@ -288,14 +288,14 @@ def total_uv(spark: SparkSession, base_dir: str, day: str = DAY) -> DataFrame:
 def brand_sales_from_raw(spark: SparkSession, base_dir: str, day: str = DAY, n: int = 20) -> DataFrame:
     """Brand ranking of a day straight from the change feed and the current dimensions."""
     L = Layers(spark, base_dir)
-    L.share()
+    L.share("routed")
     d = F.lit(day).cast("date")
     wide = L.order_wide.where((utc_day(F.col("create_time")) == d) & F.col("sku_id").isNotNull())
     sku = dimensions.typed_sku(L.lookup_snapshot).select(F.col("id").alias("sku_id"), "tm_id")
     tm = dimensions.typed_named(L.lookup_snapshot, "dim_base_trademark", "tm_name", "tm_name") \
         .withColumnRenamed("id", "tm_id")
-    rows = wide.join(sku, "sku_id", "left").join(tm, "tm_id", "left") \
-        .select("tm_id", "tm_name", F.col("split_total_amount").alias("order_amount"))
+    sold = wide.groupBy("sku_id").agg(F.sum("split_total_amount").alias("order_amount"))  # few rows, no hot SKU
+    rows = sold.join(sku, "sku_id", "left").join(tm, "tm_id", "left")
     agg = rows.groupBy("tm_id", "tm_name").agg(F.sum("order_amount").cast(reports.REPORT_SUM).alias("order_amount"))
     agg = agg.where(F.col("order_amount") > 0)
     out = reports._ranked(agg, [F.col("order_amount").desc(), F.col("tm_id").asc_nulls_last()], n)
@@ -306,7 +306,7 @@ def brand_sales_from_raw(spark: SparkSession, base_dir: str, day: str = DAY, n:
 def amount_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per day, order amounts of the order-wide, product and province layers side by side."""
     L = Layers(spark, base_dir)
-    L.share()
+    L.share("logs", "routed")
     money = F.lit(0).cast(reports.REPORT_SUM)
     w = L.order_wide.select(utc_day(F.col("create_time")).alias("day"), "sku_id", "province_id",
                             "split_total_amount")
@@ -328,7 +328,7 @@ def amount_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
 def visitor_invariant_check(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per day: uv <= sv <= pv, uj <= sv, and starts + pages = clean logs."""
     L = Layers(spark, base_dir)
-    L.share()
+    L.share("logs")
     zero, one = F.lit(0).cast("long"), F.lit(1).cast("long")
     day = utc_day_of_ms(F.col("ts")).alias("day")
 
