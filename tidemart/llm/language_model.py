@@ -20,9 +20,14 @@ PART = 512  # tokens of a text that are one lane in training
 RATE = 0.05
 
 
-def _log_softmax(x: np.ndarray) -> np.ndarray:
-    x = x - x.max(axis=1, keepdims=True)
-    return x - np.log(np.exp(x).sum(axis=1, keepdims=True))
+def _softmax(x: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, tuple]:
+    """Log probability of each row's wanted column; exponentials and their sums, for the gradient."""
+    if x.max(initial=0) > 60:  # else nothing can overflow
+        x = x - x.max(axis=1, keepdims=True)
+    chosen = x[np.arange(len(x)), wanted]
+    exps = np.exp(x)
+    total = exps.sum(axis=1)
+    return chosen - np.log(total), (exps, total)
 
 
 class Model:
@@ -67,10 +72,9 @@ class Model:
         """Log probability of each symbol given its state; with ``gradient``, also adds to it and returns the states'."""
         kinds, place = symbols // WIDTH, symbols % WIDTH
         p, rows = self.parts, np.arange(len(symbols))
-        logs = _log_softmax(states @ p["classes"] + p["class_bias"])
-        found = logs[rows, kinds]
+        found, (exps, total) = _softmax(states @ p["classes"] + p["class_bias"], kinds)
         if gradient is not None:
-            error = np.exp(logs)
+            error = exps / total[:, None]
             error[rows, kinds] -= 1
             gradient["classes"] += states.T @ error
             gradient["class_bias"] += error.sum(axis=0)
@@ -80,12 +84,11 @@ class Model:
         for k in np.flatnonzero(np.diff(edges)):
             own = order[edges[k]:edges[k + 1]]
             held, at = states[own], place[own]
-            logs = _log_softmax(held @ p["words"][k] + p["word_bias"][k])
-            some = np.arange(len(own))
-            found[own] += logs[some, at]
+            logs, (exps, total) = _softmax(held @ p["words"][k] + p["word_bias"][k], at)
+            found[own] += logs
             if gradient is not None:
-                error = np.exp(logs)
-                error[some, at] -= 1
+                error = exps / total[:, None]
+                error[np.arange(len(own)), at] -= 1
                 gradient["words"][k] += held.T @ error
                 gradient["word_bias"][k] += error.sum(axis=0)
                 back[own] += error @ p["words"][k].T

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemart.llm.language_model import GROUPS, SYMBOLS, Model, log_likelihood, train
-from tidemart.llm.words import portions, text_buffer, word_bounds, word_hashes
+from tidemart.llm.words import LOWER, mix, portions, text_buffer, word_bounds, word_hashes
 from tidemart.session import shared_dir
 
 COMMON = 1 << 17  # words whose counts every task holds; the counts of others are joined
@@ -29,14 +29,15 @@ def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each text's word hashes and an end, the groups they belong to (by their first two bytes) and first indexes."""
     data, offsets = text_buffer(texts)
     starts, stops, first = word_bounds(data, offsets)
-    groups = word_hashes(data, starts, np.minimum(stops, starts + 2)) % np.uint64(GROUPS)
+    second = np.where(stops - starts > 1, LOWER[data[np.minimum(starts + 1, max(len(data) - 1, 0))]], 0)
+    groups = mix(LOWER[data[starts]].astype(np.uint64) * np.uint64(256) + second.astype(np.uint64)) % np.uint64(GROUPS)
     words = np.insert(word_hashes(data, starts, stops), first[1:], END)
     return words, np.insert(groups, first[1:], np.uint64(0)).astype(np.int64), first + np.arange(len(first))
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for whole in batches:
-        for batch in portions(whole, size=16 << 20):
+        for batch in portions(whole):
             words, groups, _ = tokens(batch["text"])
             found, at, n = np.unique(words, return_index=True, return_counts=True)
             yield pa.RecordBatch.from_pydict({"word": found.view(np.int64), "part": groups[at], "n": n})
@@ -155,7 +156,7 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
         known, flat = shared.value
         model = Model(flat)
         for whole in batches:
-            for batch in portions(whole, size=16 << 20):
+            for batch in portions(whole):
                 words, groups, first = tokens(batch["text"])
                 symbols, seen = known.read(words, groups)
                 logs = np.where(seen >= 0, np.log10(np.maximum(seen, 0) + 1), 0.0)
