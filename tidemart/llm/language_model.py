@@ -26,7 +26,7 @@ def _softmax(x: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, tuple]:
         x = x - x.max(axis=1, keepdims=True)
     chosen = x[np.arange(len(x)), wanted]
     exps = np.exp(x)
-    total = exps.sum(axis=1)
+    total = exps @ np.ones(x.shape[1], dtype=x.dtype)
     return chosen - np.log(total), (exps, total)
 
 
@@ -55,47 +55,63 @@ class Model:
         model.parts["inputs"][:, :HIDDEN] -= 1  # open the gate slowly, so that the state remembers
         return model
 
-    def run(self, seen: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, list]:
-        """States after each of a window's symbols (step, lane, unit), and what the gradient needs."""
+    def run(self, seen: np.ndarray, state: np.ndarray, learning: bool = False) -> tuple[np.ndarray, list]:
+        """States after each of a window's symbols (step, lane, unit), and when learning what the gradient needs."""
         inputs, weights, kept = self.parts["inputs"], self.parts["state"], []
         states = np.empty((len(seen), *state.shape), dtype=np.float32)
         for t, symbols in enumerate(seen):
-            x, s = inputs[symbols], state @ weights
-            gates = 0.5 + 0.5 * np.tanh(0.5 * (x[:, :2 * HIDDEN] + s[:, :2 * HIDDEN]))
+            x, s = inputs.take(symbols, axis=0), state @ weights
+            gates = x[:, :2 * HIDDEN] + s[:, :2 * HIDDEN]
+            gates *= 0.5
+            np.tanh(gates, out=gates)
+            gates += 1
+            gates *= 0.5
             update, reset = gates[:, :HIDDEN], gates[:, HIDDEN:]
-            new = np.tanh(x[:, 2 * HIDDEN:] + reset * s[:, 2 * HIDDEN:])
-            kept.append((state, update, reset, new, s[:, 2 * HIDDEN:]))
-            state = states[t] = state + update * (new - state)
+            new = reset * s[:, 2 * HIDDEN:]
+            new += x[:, 2 * HIDDEN:]
+            np.tanh(new, out=new)
+            if learning:
+                kept.append((state, update, reset, new, s[:, 2 * HIDDEN:]))
+            moved = np.subtract(new, state, out=states[t])
+            moved *= update
+            moved += state
+            state = moved
         return states, kept
 
     def output(self, states: np.ndarray, symbols: np.ndarray, gradient: dict | None = None):
         """Log probability of each symbol given its state; with ``gradient``, also adds to it and returns the states'."""
+        order = np.argsort(symbols // WIDTH, kind="stable")  # so that each class is one run of rows
+        symbols, states = symbols[order], states.take(order, axis=0)
         kinds, place = symbols // WIDTH, symbols % WIDTH
-        p, rows = self.parts, np.arange(len(symbols))
+        edges = np.searchsorted(kinds, np.arange(CLASSES + 1))
+        p = self.parts
         found, (exps, total) = _softmax(states @ p["classes"] + p["class_bias"], kinds)
         if gradient is not None:
             error = exps / total[:, None]
-            error[rows, kinds] -= 1
+            error[np.arange(len(symbols)), kinds] -= 1
             gradient["classes"] += states.T @ error
             gradient["class_bias"] += error.sum(axis=0)
             back = error @ p["classes"].T
-        order = np.argsort(kinds, kind="stable")
-        edges = np.searchsorted(kinds[order], np.arange(CLASSES + 1))
         for k in np.flatnonzero(np.diff(edges)):
-            own = order[edges[k]:edges[k + 1]]
-            held, at = states[own], place[own]
-            logs, (exps, total) = _softmax(held @ p["words"][k] + p["word_bias"][k], at)
+            own = slice(edges[k], edges[k + 1])
+            logs, (exps, total) = _softmax(states[own] @ p["words"][k] + p["word_bias"][k], place[own])
             found[own] += logs
             if gradient is not None:
                 error = exps / total[:, None]
-                error[np.arange(len(own)), at] -= 1
-                gradient["words"][k] += held.T @ error
+                error[np.arange(len(error)), place[own]] -= 1
+                gradient["words"][k] += states[own].T @ error
                 gradient["word_bias"][k] += error.sum(axis=0)
                 back[own] += error @ p["words"][k].T
-        return found if gradient is None else (found, back)
-
-    def back(self, seen: np.ndarray, kept: list, errors: np.ndarray, gradient: dict) -> None:
-        """Carry the states' errors back through the window."""
+        logs = np.empty_like(found)
+        logs[order] = found
+        if gradient is None:
+            return logs
+        errors = np.empty_like(back)
+        errors[order] = back
+        return logs, errors
+
+    def back(self, seen: np.ndarray, kept: list, errors: np.ndarray, gradient: dict) -> np.ndarray:
+        """Carry the states' errors back through the window; returns the symbols whose inputs have a gradient."""
         weights, later = self.parts["state"], np.zeros_like(errors[0])
         into = np.empty((*seen.shape, 3 * HIDDEN), dtype=np.float32)
         for t in reversed(range(len(seen))):
@@ -111,7 +127,8 @@ class Model:
         flat, into = seen.ravel(), into.reshape(-1, 3 * HIDDEN)
         order = np.argsort(flat, kind="stable")
         symbols, first = np.unique(flat[order], return_index=True)
-        gradient["inputs"][symbols] += np.add.reduceat(into[order], first, axis=0)
+        gradient["inputs"][symbols] = np.add.reduceat(into.take(order, axis=0), first, axis=0)
+        return symbols
 
 
 def windows(symbols: np.ndarray, first: np.ndarray, end: int, size: int) -> Iterator[tuple]:
@@ -136,23 +153,25 @@ def train(model: Model, symbols: np.ndarray, first: np.ndarray, end: int, square
     lengths = np.diff(cuts)
     alike = np.argsort(lengths, kind="stable")
     groups = [alike[i:i + LANES] for i in range(0, len(alike), LANES)]
+    flat = np.zeros_like(model.flat)
+    gradient, inputs = Model(flat).parts, Model(squares).parts["inputs"]
+    others = slice(inputs.size, None)  # all parameters but the inputs, of which a window uses few
     for g in np.random.default_rng(len(symbols)).permutation(len(groups)):
         own = groups[g]
         lanes = np.concatenate([symbols[cuts[i]:cuts[i + 1]] for i in own])
         edges = np.concatenate([[0], np.cumsum(lengths[own])])
         state = np.zeros((len(own), HIDDEN), dtype=np.float32)
         for going, seen, wanted, real in windows(lanes, edges, end, WINDOW):
-            flat = np.zeros_like(model.flat)
-            gradient = Model(flat).parts
-            states, kept = model.run(seen, state[:len(going)])
+            flat[others] = 0
+            states, kept = model.run(seen, state[:len(going)], learning=True)
             errors = np.zeros_like(states)
             _, errors[real] = model.output(states[real], wanted[real], gradient)
-            model.back(seen, kept, errors, gradient)
-            flat /= max(1, int(real.sum()))
-            used = np.flatnonzero(flat)
-            step = flat[used]
-            squares[used] += step * step
-            model.flat[used] -= RATE * step / np.sqrt(squares[used])
+            used = model.back(seen, kept, errors, gradient)
+            for values, sums, slope, at in ((model.flat, squares, flat, others),
+                                            (model.parts["inputs"], inputs, gradient["inputs"], used)):
+                step = slope[at] / max(1, int(real.sum()))
+                sums[at] += step * step
+                values[at] -= RATE * step / np.sqrt(sums[at])
             state = states[-1]
 
 
