@@ -12,7 +12,7 @@ import random
 from pyspark.sql import functions as F
 
 from tidemart.functions.tokens import tokens
-from tidemart.operators import keywords, logs, orders, reports, visits
+from tidemart.operators import journeys, keywords, logs, orders, reports, sales, visits
 from tidemart.plans import queries
 from tidemart.sources.tables import APP_LOG
 
@@ -203,3 +203,34 @@ def test_summaries_read_only_their_own_feed(spark, data_root, tmp_path):
                 os.symlink(f"{data_root}/sf0.001/{name}", tmp_path / folder / name)
     assert queries.province_stats(spark, str(tmp_path / "orders")).count() > 0
     assert queries.visitor_stats(spark, str(tmp_path / "visits")).count() > 0
+
+
+def test_freight_shares_add_up_and_the_last_line_gets_the_rest(spark):
+    heads = spark.createDataFrame([(1, 1, "10.00"), (2, 2, "5.00"), (3, 3, None)], "seq long, id long, fee string") \
+        .select("seq", "id", F.col("fee").cast("decimal(16,2)").alias("feight_fee"))
+    rows = [(4, 11, 1, 1.0), (5, 12, 1, 1.0), (6, 13, 1, 9.0), (7, 13, 1, 1.0), (8, 21, 2, None), (9, 22, 2, 0.0),
+            (10, 31, 3, 1.0), (11, 41, None, 1.0), (12, 51, 99, 1.0)]
+    lines = spark.createDataFrame(rows, "seq long, id long, order_id long, price double").select(
+        "seq", "id", "order_id", F.lit(7).cast("long").alias("sku_id"), F.lit(1).cast("long").alias("sku_num"),
+        F.col("price").cast("decimal(16,2)").alias("order_price"), F.lit(2).cast("decimal(16,2)").alias("split_total_amount"))
+    got = {r.detail_id: r.split_feight_fee and float(r.split_feight_fee) for r in sales.split_freight(heads, lines).collect()}
+    assert got == {11: 3.33, 12: 3.33, 13: 3.34, 21: 0, 22: 5.0, 31: None, 41: None, 51: None}
+
+
+def test_pairs_of_skus_and_their_lift(spark):
+    baskets = [(1, 1), (1, 2), (1, 2), (2, 1), (2, 2), (2, 3), (3, 3), (None, 1), (4, None)]
+    got = {tuple(r) for r in sales.bought_together(spark.createDataFrame(baskets, "order_id long, sku_id long")).collect()}
+    assert got == {(1, 2, 2, 2, 2, 1.5), (1, 3, 1, 2, 2, 0.75), (2, 3, 1, 2, 2, 0.75)}
+
+
+def test_visits_go_on_over_slices_and_days(spark):
+    """Random pages of few devices, some silent for hours inside a visit, against a plain loop."""
+    rng = random.Random(3)
+    rows = [(i, rng.choice("ab"), rng.choice([None, "", "home", "home", "home"]), rng.choice([5, 60_000, 90_000_000]) *
+             rng.randrange(4)) for i in range(300)]
+    want, current = {}, {}
+    for seq, mid, last, _ in sorted(rows, key=lambda r: (r[3], r[0])):
+        current[mid] = seq if not last else current.get(mid, seq)
+        want[seq] = current[mid]
+    got = journeys.with_visits(spark.createDataFrame(rows, "seq long, mid string, last_page_id string, ts long"))
+    assert {r.seq: r.visit_seq for r in got.collect()} == want

@@ -18,7 +18,7 @@ ROUTED_COLUMNS = ["seq", "source_table", "op", "kind", "sink_table", "pk", "data
 
 
 def parse_changes(raw: DataFrame, min_fields: int = MIN_FIELDS) -> DataFrame:
-    """Distinct change records with ``table, op, data`` and a reject ``reason``.
+    """Distinct change records with ``table, op, data, ts`` (seconds) and a reject ``reason``.
 
     Rows sharing a ``seq`` are copies; each record is parsed once (see
     ``parse_once``).
@@ -27,12 +27,14 @@ def parse_changes(raw: DataFrame, min_fields: int = MIN_FIELDS) -> DataFrame:
     parsed = parse_once(raw, "value", F.col("value"))
     data = F.try_variant_get(F.col("_v"), "$.data", "map<string,string>")
     typ = F.try_variant_get(F.col("_v"), "$.type", "string")
+    time = F.try_variant_get(F.col("_v"), "$.ts", "variant")
     out = parsed.select(
         "seq", "value",
         is_json_object(F.col("_v")).alias("_obj"),
         F.try_variant_get(F.col("_v"), "$.table", "string").alias("table"),
         F.when(typ == "bootstrap-insert", F.lit("insert")).otherwise(typ).alias("op"),
         data.alias("data"),
+        F.when(F.schema_of_variant(time) == "BIGINT", time.cast("bigint")).alias("ts"),
     )
     # An object with at least three fields is always longer than three
     # characters as compact JSON, so the field count decides alone.

@@ -22,9 +22,14 @@ DEFAULT_DAY = "2024-03-06"
 REPORT_SUM = "decimal(38,2)"
 
 
+def report_day(day: str | _dt.date | int | None = DEFAULT_DAY) -> Column:
+    """The UTC day a report is about; ``0`` or ``None`` means today."""
+    return F.current_date() if day in (0, None) else F.lit(str(day)).cast("date")
+
+
 def for_day(stats: DataFrame, day: str | _dt.date | int | None = DEFAULT_DAY) -> DataFrame:
     """Summary rows whose window starts on ``day`` (UTC); ``0`` or ``None`` means today."""
-    d = F.current_date() if day in (0, None) else F.lit(str(day)).cast("date")
+    d = report_day(day)
     if "dt" in stats.columns:
         return stats.where(F.col("dt") == d)
     return stats.where(on_day(F.col("stt"), d))

@@ -188,13 +188,21 @@ def product_measures(events: DataFrame, size_ms: int = WINDOW_MS) -> DataFrame:
                       *[F.col(m).cast(SUM_AMOUNT).alias(m) if m in money else F.col(m) for m in PRODUCT_MEASURES])
 
 
+def product_sales(wide: DataFrame, size_ms: int = WINDOW_MS) -> DataFrame:
+    """The order amount and distinct orders of ``product_measures``, for reports that need no other measure."""
+    return _sales(wide, "sku_id", "order_ct", size_ms)
+
+
 def province_measures(wide: DataFrame, size_ms: int = WINDOW_MS) -> DataFrame:
     """Order amount and distinct orders per window and province (before lookups)."""
-    ev = (wide.where(F.col("province_id").isNotNull() & F.col("create_time").isNotNull())
+    return _sales(wide, "province_id", "order_count", size_ms)
+
+
+def _sales(wide: DataFrame, key: str, count: str, size_ms: int) -> DataFrame:
+    ev = (wide.where(F.col(key).isNotNull() & F.col("create_time").isNotNull())
           .withColumn("win", tumble(F.col("create_time"), size_ms)))
-    per_order = ev.groupBy("win", "province_id", "order_id").agg(
+    per_order = ev.groupBy("win", key, "order_id").agg(
         F.sum(F.coalesce(F.col("split_total_amount"), F.lit(0).cast(AMOUNT))).alias("amt"))
-    agg = per_order.groupBy("win", "province_id").agg(
-        F.sum("amt").alias("order_amount"), F.count("order_id").alias("order_count"))
-    return agg.select(*window_bounds(), "province_id", F.col("order_amount").cast(SUM_AMOUNT).alias("order_amount"),
-                      "order_count")
+    agg = per_order.groupBy("win", key).agg(
+        F.sum("amt").alias("order_amount"), F.count("order_id").alias(count))
+    return agg.select(*window_bounds(), key, F.col("order_amount").cast(SUM_AMOUNT).alias("order_amount"), count)

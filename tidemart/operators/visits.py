@@ -86,22 +86,23 @@ def second_pages(pages: DataFrame, within_ms: int = BOUNCE_TIMEOUT_MS) -> DataFr
 
 
 def late_rows(pages: DataFrame, delay_ms: int = 1_000, chunk: int = 1_000_000, key_col: str = "mid",
-              time_col: str = "ts") -> DataFrame:
+              time_col: str = "ts", within: tuple[str, ...] = ()) -> DataFrame:
     """Rows whose ``time_col`` (epoch ms) is more than ``delay_ms`` behind the newest of all smaller seqs.
 
     The running maximum over the whole topic is built from fixed seq chunks:
     a per-chunk maximum, a prefix maximum over the (small) chunk table, and a
     running maximum inside each chunk.  No task ever holds more than one chunk.
+    With ``within``, only rows that agree in those columns are compared.
     Output: ``seq, <key_col>, ts, behind_ms``.
     """
-    rows = pages.select("seq", key_col, F.col(time_col).alias("ts")) \
+    rows = pages.select("seq", *dict.fromkeys([key_col, *within]), F.col(time_col).alias("ts")) \
         .withColumn("_c", F.floor(F.col("seq") / F.lit(chunk)))
-    per_chunk = rows.groupBy("_c").agg(F.max("ts").alias("_cmax"))
+    per_chunk = rows.groupBy(*within, "_c").agg(F.max("ts").alias("_cmax"))
     before = per_chunk.select(
-        "_c", F.max("_cmax").over(Window.orderBy("_c").rowsBetween(Window.unboundedPreceding, -1)).alias("_prev"))
-    inner = Window.partitionBy("_c").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
-    seen = rows.withColumn("_run", F.max("ts").over(inner)).join(before, "_c", "left")
+        *within, "_c", F.max("_cmax").over(Window.partitionBy(*within).orderBy("_c").rowsBetween(Window.unboundedPreceding, -1)).alias("_prev"))
+    inner = Window.partitionBy(*within, "_c").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
+    seen = rows.withColumn("_run", F.max("ts").over(inner)).join(before, [*within, "_c"], "left")
     newest = F.greatest(F.col("_run"), F.col("_prev"))
     return (seen.withColumn("behind_ms", newest - F.col("ts"))
             .where(F.col("behind_ms") > F.lit(delay_ms))
-            .select("seq", key_col, "ts", "behind_ms"))
+            .select("seq", *dict.fromkeys([key_col, *within]), "ts", "behind_ms"))

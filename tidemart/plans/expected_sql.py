@@ -258,6 +258,24 @@ FROM (SELECT is_new, CAST(sum(uv_ct) AS BIGINT) AS uv_ct, CAST(sum(pv_ct) AS BIG
       GROUP BY is_new)"""
 
 # Change feed: distinct records, one JSON object with a table and a data object of 3+ fields.
+_ACTIVE_DAYS = """
+active AS (SELECT DISTINCT mid, DATE '1970-01-01' + CAST(day_n AS INTEGER) AS day FROM clean),
+firsts AS (SELECT mid, min(day) AS first_day FROM active GROUP BY mid),
+sizes AS (SELECT first_day, count(*) AS devices FROM firsts GROUP BY first_day)"""
+
+DEVICE_RETENTION_SQL = _with(_LOGS, _ACTIVE_DAYS) + """
+SELECT first_day, date_diff('day', first_day, day) AS days_after, devices, count(*) AS active, count(*) / devices AS rate
+FROM active JOIN firsts USING (mid) JOIN sizes USING (first_day) GROUP BY first_day, day, devices"""
+
+VISIT_SUMMARY_SQL = _with(_LOGS) + """
+SELECT first(seq ORDER BY ts, seq) AS visit_seq, mid, first(ch ORDER BY ts, seq) AS ch, first(vc ORDER BY ts, seq) AS vc,
+       first(ar ORDER BY ts, seq) AS ar, n > 0 AS has_entry, make_timestamp(min(ts) * 1000) AS start_time, count(*) AS pages,
+       CAST(coalesce(sum(during_time), 0) AS BIGINT) AS dwell_ms, first(page_id ORDER BY ts, seq) AS first_page,
+       last(page_id ORDER BY ts, seq) AS last_page, count(DISTINCT item) FILTER (WHERE page_id = 'good_detail') AS skus,
+       coalesce(bool_or(page_id = 'payment'), false) AS reached_payment
+FROM (SELECT *, count(*) FILTER (WHERE coalesce(last_page_id, '') = '') OVER (PARTITION BY mid ORDER BY ts, seq) AS n
+      FROM clean WHERE kind = 'page') GROUP BY mid, n"""
+
 _CHANGES = r"""
 records AS (SELECT DISTINCT seq, value FROM db_changes),
 cparsed AS (
@@ -375,6 +393,54 @@ SELECT seq, order_id, ts, newest - ts AS behind_ms FROM (
          max(epoch_ms(create_time)) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS newest
   FROM t_orders WHERE create_time IS NOT NULL) WHERE newest - ts > 0"""
 
+LATE_CHANGE_ROWS_SQL = _with(_CHANGES) + """
+SELECT seq, tbl AS source_table, op, ts, newest - ts AS behind_s FROM (
+  SELECT *, max(ts) OVER (PARTITION BY tbl ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS newest
+  FROM (SELECT seq, tbl, op, CASE WHEN json_type(j, '$.ts') IN ('UBIGINT', 'BIGINT')
+                                  THEN TRY_CAST(json_extract(j, '$.ts') AS BIGINT) END AS ts
+        FROM cgraded WHERE reason IS NULL) WHERE ts IS NOT NULL) WHERE newest > ts"""
+
+_LATEST = """
+orders1 AS (SELECT * FROM t_orders WHERE id IS NOT NULL QUALIFY row_number() OVER (PARTITION BY id ORDER BY seq DESC) = 1),
+lines1 AS (SELECT *, coalesce(order_price * sku_num, 0) AS weight FROM t_lines WHERE id IS NOT NULL
+           QUALIFY row_number() OVER (PARTITION BY id ORDER BY seq DESC) = 1),
+payments1 AS (SELECT * FROM t_payments WHERE id IS NOT NULL
+              QUALIFY row_number() OVER (PARTITION BY id ORDER BY seq DESC) = 1)"""
+
+# The last line of an order gets what the others leave.
+ORDER_FREIGHT_SPLIT_SQL = _with(_CHANGES, _TYPED, _LATEST) + """
+SELECT id AS detail_id, order_id, sku_id, split_total_amount, share AS split_feight_fee,
+       split_total_amount + share AS line_amount
+FROM (SELECT *, CAST(CASE WHEN id = last_id THEN fee - coalesce(sum(part) FILTER (WHERE id <> last_id)
+                                                                OVER (PARTITION BY order_id), 0)
+                          ELSE part END AS DECIMAL(16,2)) AS share
+      FROM (SELECT l.*, o.feight_fee AS fee, max(l.id) OVER (PARTITION BY l.order_id) AS last_id,
+                   CASE WHEN sum(weight) OVER (PARTITION BY l.order_id) = 0 THEN 0 ELSE
+                     CAST(CAST(o.feight_fee * 100 AS HUGEINT) * CAST(weight * 100 AS HUGEINT)
+                          // CAST(sum(weight) OVER (PARTITION BY l.order_id) * 100 AS HUGEINT) AS DECIMAL(18,2)) / 100 END
+                     ::DECIMAL(16,2) AS part
+            FROM lines1 l LEFT JOIN orders1 o ON l.order_id = o.id))"""
+
+ORDER_SETTLEMENT_SQL = _with(_CHANGES, _TYPED, _LATEST) + """
+SELECT coalesce(o.id, p.order_id) AS order_id, o.total_amount AS order_amount, coalesce(paid, 0) AS paid_amount,
+       coalesce(n, 0) AS payments, first_paid,
+       CASE WHEN o.id IS NULL THEN 'no_order' WHEN n IS NULL THEN 'unpaid'
+            WHEN paid IS DISTINCT FROM o.total_amount THEN 'wrong_amount'
+            WHEN first_paid > o.expire_time THEN 'late' ELSE 'settled' END AS state
+FROM orders1 o FULL JOIN (
+  SELECT order_id, sum(coalesce(total_amount, 0)) AS paid, count(*) AS n, min(payment_time) AS first_paid
+  FROM payments1 WHERE order_id IS NOT NULL GROUP BY order_id) p ON o.id = p.order_id"""
+
+_BASKETS = """
+items AS (SELECT DISTINCT order_id, sku_id FROM t_lines WHERE order_id IS NOT NULL AND sku_id IS NOT NULL),
+sold AS (SELECT sku_id, count(*) AS n FROM items GROUP BY sku_id)"""
+
+BOUGHT_TOGETHER_SQL = _with(_CHANGES, _TYPED, _BASKETS) + """
+SELECT x.sku_id AS sku_a, y.sku_id AS sku_b, count(*) AS orders_both, a.n AS orders_a, b.n AS orders_b,
+       count(*)::DOUBLE * (SELECT count(DISTINCT order_id) FROM items) / (a.n::DOUBLE * b.n) AS lift
+FROM items x JOIN items y ON x.order_id = y.order_id AND x.sku_id < y.sku_id
+JOIN sold a ON a.sku_id = x.sku_id JOIN sold b ON b.sku_id = y.sku_id GROUP BY x.sku_id, y.sku_id, a.n, b.n"""
+
 TYPED_ORDERS_SQL = _with(_CHANGES, _TYPED) + """
 SELECT *, CAST(create_time AS DATE) AS create_date, strftime(create_time, '%H') AS create_hour FROM t_orders"""
 TYPED_ORDER_LINES_SQL = _with(_CHANGES, _TYPED) + "SELECT * FROM t_lines"
@@ -606,4 +672,10 @@ BY_QUERY = {
     "brand_sales_from_raw": BRAND_SALES_FROM_RAW_SQL,
     "top_categories": TOP_CATEGORIES_SQL,
     "top_spus": TOP_SPUS_SQL,
+    "device_retention": DEVICE_RETENTION_SQL,
+    "visit_summary": VISIT_SUMMARY_SQL,
+    "late_change_rows": LATE_CHANGE_ROWS_SQL,
+    "order_freight_split": ORDER_FREIGHT_SPLIT_SQL,
+    "order_settlement": ORDER_SETTLEMENT_SQL,
+    "bought_together": BOUGHT_TOGETHER_SQL,
 }

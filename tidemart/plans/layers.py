@@ -11,9 +11,11 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tidemart.operators import changes, dimensions, facts, keywords, logs, orders, stats, visits
+from tidemart.functions.timecols import MS_PER_DAY, day_start
+from tidemart.operators import changes, dimensions, facts, keywords, logs, orders, reports, stats, visits
 from tidemart.session import shared_dir
 from tidemart.sources.tables import RawTables
 
@@ -24,6 +26,15 @@ class Layers:
         self.raw = RawTables(spark, base_dir)
         self._over = tables or {}
         self._served: set[str] = set()
+        self._day: Column | None = None
+
+    def of_day(self, day) -> Layers:
+        """Keep to what reports of one UTC day read: its logs (and those that can follow a visit start) and orders.
+
+        The new flag is still repaired from the logs of all days.  Summaries of other days are not complete then.
+        """
+        self._day = day_start(reports.report_day(day))
+        return self
 
     def use(self, layer: str, df: DataFrame) -> None:
         """Serve ``layer`` from ``df`` (e.g. the stored table) instead of building it."""
@@ -60,7 +71,11 @@ class Layers:
 
     @cached_property
     def logs(self) -> DataFrame:
-        return logs.repair_new_flag(self.parsed_logs)
+        found = logs.repair_new_flag(self.parsed_logs)
+        if self._day is None:
+            return found
+        start = F.unix_millis(self._day)
+        return found.where((F.col("ts") >= start) & (F.col("ts") < start + MS_PER_DAY + visits.BOUNCE_TIMEOUT_MS))
 
     @cached_property
     def clean_logs(self) -> DataFrame:
@@ -158,10 +173,22 @@ class Layers:
         measured = stats.product_measures(events)
         return dimensions.enrich_products(measured, self.lookup_snapshot).select(*stats.PRODUCT_COLUMNS)
 
+    def _reported_orders(self) -> DataFrame:
+        if self._day is None:
+            return self.order_wide
+        made = F.col("create_time")
+        return self.order_wide.where((made >= self._day) & (made < self._day + F.expr("INTERVAL 1 DAY")))
+
+    @cached_property
+    def product_sales(self) -> DataFrame:
+        """The order measures of ``product_stats`` with names, without reading the clickstream."""
+        self.share("routed")
+        return dimensions.enrich_products(stats.product_sales(self._reported_orders()), self.lookup_snapshot)
+
     @cached_property
     def province_stats(self) -> DataFrame:
         self.share("routed")
-        measured = stats.province_measures(self.order_wide)
+        measured = stats.province_measures(self._reported_orders())
         return dimensions.enrich_provinces(measured, self.lookup_snapshot).select(*stats.PROVINCE_COLUMNS)
 
     @cached_property

@@ -1,8 +1,8 @@
 """Every named query as a function of ``(spark, base_dir)``.
 
 Each function reads the raw tables of ``base_dir``, wires the operators and
-returns a lazy DataFrame; nothing runs until the caller acts on it.  Report
-queries take the day and the list length as keyword arguments with the
+returns a lazy DataFrame.  Only queries that read a parsed feed several times
+run a job at once, to checkpoint it.  Report queries take the day and the list length as keyword arguments with the
 dashboard defaults.
 """
 
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemart.functions.timecols import utc_day, utc_day_of_ms
-from tidemart.operators import changes, dimensions, facts, keywords, logs, orders, reports, stats, visits
+from tidemart.operators import changes, dimensions, facts, journeys, keywords, logs, orders, reports, sales, stats, visits
 from tidemart.plans.layers import Layers
 from tidemart.sources.tables import read_table
 
@@ -234,55 +234,55 @@ def keyword_stats(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # -- reports -------------------------------------------------------------------
 def gmv_for_day(spark: SparkSession, base_dir: str, day: str = DAY) -> DataFrame:
-    return reports.gmv(Layers(spark, base_dir).product_stats, day)
+    return reports.gmv(Layers(spark, base_dir).of_day(day).product_sales, day)
 
 
 def top_spus(spark: SparkSession, base_dir: str, day: str = DAY, n: int = 10) -> DataFrame:
-    return reports.top_spus(Layers(spark, base_dir).product_stats, day, n)
+    return reports.top_spus(Layers(spark, base_dir).of_day(day).product_sales, day, n)
 
 
 def top_categories(spark: SparkSession, base_dir: str, day: str = DAY, n: int = 4) -> DataFrame:
-    return reports.top_categories(Layers(spark, base_dir).product_stats, day, n)
+    return reports.top_categories(Layers(spark, base_dir).of_day(day).product_sales, day, n)
 
 
 def top_brands(spark: SparkSession, base_dir: str, day: str = DAY, n: int = 20) -> DataFrame:
-    return reports.top_brands(Layers(spark, base_dir).product_stats, day, n)
+    return reports.top_brands(Layers(spark, base_dir).of_day(day).product_sales, day, n)
 
 
 def top_keywords(spark: SparkSession, base_dir: str, day: str = DAY, n: int = 20) -> DataFrame:
-    return reports.top_keywords(Layers(spark, base_dir).keyword_stats, day, n)
+    return reports.top_keywords(Layers(spark, base_dir).of_day(day).keyword_stats, day, n)
 
 
 def sales_by_province(spark: SparkSession, base_dir: str, day: str = DAY) -> DataFrame:
-    return reports.sales_by_province(Layers(spark, base_dir).province_stats, day)
+    return reports.sales_by_province(Layers(spark, base_dir).of_day(day).province_stats, day)
 
 
 def visitors_by_type(spark: SparkSession, base_dir: str, day: str = DAY) -> DataFrame:
-    return reports.visitors_by_type(Layers(spark, base_dir).visitor_stats, day)
+    return reports.visitors_by_type(Layers(spark, base_dir).of_day(day).visitor_stats, day)
 
 
 def visitor_ratios(spark: SparkSession, base_dir: str, day: str = DAY) -> DataFrame:
-    return reports.visitor_ratios(Layers(spark, base_dir).visitor_stats, day)
+    return reports.visitor_ratios(Layers(spark, base_dir).of_day(day).visitor_stats, day)
 
 
 def new_vs_returning(spark: SparkSession, base_dir: str, day: str = DAY) -> DataFrame:
-    return reports.new_vs_returning(Layers(spark, base_dir).visitor_stats, day)
+    return reports.new_vs_returning(Layers(spark, base_dir).of_day(day).visitor_stats, day)
 
 
 def hourly_traffic(spark: SparkSession, base_dir: str, day: str = DAY) -> DataFrame:
-    return reports.hourly_traffic(Layers(spark, base_dir).visitor_stats, day)
+    return reports.hourly_traffic(Layers(spark, base_dir).of_day(day).visitor_stats, day)
 
 
 def hourly_traffic_filled(spark: SparkSession, base_dir: str, day: str = DAY) -> DataFrame:
-    return reports.hourly_traffic_filled(Layers(spark, base_dir).visitor_stats, day)
+    return reports.hourly_traffic_filled(Layers(spark, base_dir).of_day(day).visitor_stats, day)
 
 
 def total_pv(spark: SparkSession, base_dir: str, day: str = DAY) -> DataFrame:
-    return reports.total_pv(Layers(spark, base_dir).visitor_stats, day)
+    return reports.total_pv(Layers(spark, base_dir).of_day(day).visitor_stats, day)
 
 
 def total_uv(spark: SparkSession, base_dir: str, day: str = DAY) -> DataFrame:
-    return reports.total_uv(Layers(spark, base_dir).visitor_stats, day)
+    return reports.total_uv(Layers(spark, base_dir).of_day(day).visitor_stats, day)
 
 
 def brand_sales_from_raw(spark: SparkSession, base_dir: str, day: str = DAY, n: int = 20) -> DataFrame:
@@ -302,6 +302,45 @@ def brand_sales_from_raw(spark: SparkSession, base_dir: str, day: str = DAY, n:
     return out.select("rank", "tm_id", "tm_name", "order_amount")
 
 
+# -- orders and visits as a whole ------------------------------------------------
+def order_freight_split(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Order lines with their share of the order's freight, adding up to what the customer paid."""
+    L = Layers(spark, base_dir)
+    return sales.split_freight(L.orders, L.order_lines)
+
+
+def order_settlement(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Orders against payments: settled, unpaid, late, a wrong amount, or a payment without an order."""
+    L = Layers(spark, base_dir)
+    return sales.settle_orders(L.orders, L.payments)
+
+
+def bought_together(spark: SparkSession, base_dir: str) -> DataFrame:
+    """SKU pairs bought in the same order and their lift, the base of product recommendations."""
+    L = Layers(spark, base_dir)
+    L.share("routed")
+    return sales.bought_together(L.order_lines)
+
+
+def late_change_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Valid changes behind the newest change time of their source table, to size a stream's allowance."""
+    valid = Layers(spark, base_dir).parsed_changes.where("reason is null and ts is not null")
+    late = visits.late_rows(valid, 0, key_col="op", within=("table",))
+    return late.select("seq", F.col("table").alias("source_table"), "op", "ts", F.col("behind_ms").alias("behind_s"))
+
+
+def device_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Of the devices first seen on a day, how many come back after one, two or more days."""
+    return journeys.device_retention(Layers(spark, base_dir).parsed_logs.where("reason is null"))
+
+
+def visit_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Visits with their start, length, dwell time, first and last page, SKUs seen and payment."""
+    L = Layers(spark, base_dir)
+    L.share("logs")
+    return journeys.visit_summary(L.page_logs)
+
+
 # -- checks --------------------------------------------------------------------
 def amount_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per day, order amounts of the order-wide, product and province layers side by side."""

@@ -24,8 +24,12 @@ from tidemart.session import run_dir
 
 
 def write_by_day(df: DataFrame, path: str, day: Column | None) -> None:
-    """Write ``df`` partitioned by ``dt = day``, replacing only the days it carries."""
-    out = df.withColumn("dt", day) if day is not None else df
+    """Write ``df`` partitioned by ``dt = day``, replacing only the days it carries.
+
+    Rows are brought together by day first, so files follow the size of a day and not the number of tasks; Spark splits
+    large days over several tasks.
+    """
+    out = df.withColumn("dt", day).hint("rebalance", "dt") if day is not None else df
     writer = out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     (writer.partitionBy("dt") if day is not None else writer).parquet(path)
 
@@ -72,7 +76,7 @@ def backfill(spark: SparkSession, base_dir: str, root: str) -> Warehouse:
     parsed_changes = L.parsed_changes
     wh.store("ods_change_rejects", changes.change_rejects(parsed_changes))
     routed = L.routed
-    write_routed = routed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    write_routed = routed.hint("rebalance", "kind", "sink_table").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     write_routed.partitionBy("kind", "sink_table").parquet(wh.path("dwd_routed"))
     L.use("routed", wh.read("dwd_routed").select(*changes.ROUTED_COLUMNS))
     # Stored by table, so a lookup of one dimension reads only its folder.
@@ -160,6 +164,6 @@ def summary_replay_idempotence(spark: SparkSession, base_dir: str, day: str = re
     by_stt = utc_day(F.col("stt"))
     wh.store("dws_visitor_stats", Layers(spark, base_dir).visitor_stats, by_stt)
     # The retried batch is recomputed from raw, as a failed job's rerun would be.
-    retried = Layers(spark, base_dir).visitor_stats.where(by_stt == F.lit(day).cast("date"))
+    retried = Layers(spark, base_dir).of_day(day).visitor_stats.where(by_stt == F.lit(day).cast("date"))
     wh.store("dws_visitor_stats", retried, by_stt)
     return wh.read("dws_visitor_stats").drop("dt")
