@@ -20,14 +20,16 @@ PART = 512  # tokens of a text that are one lane in training
 RATE = 0.05
 
 
-def _softmax(x: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, tuple]:
+def _softmax(states: np.ndarray, weights: np.ndarray, bias: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, tuple]:
     """Log probability of each row's wanted column; exponentials and their sums, for the gradient."""
+    x = states @ weights
+    x += bias
     if x.max(initial=0) > 60:  # else nothing can overflow
-        x = x - x.max(axis=1, keepdims=True)
+        x -= x.max(axis=1, keepdims=True)
     chosen = x[np.arange(len(x)), wanted]
-    exps = np.exp(x)
-    total = exps @ np.ones(x.shape[1], dtype=x.dtype)
-    return chosen - np.log(total), (exps, total)
+    np.exp(x, out=x)
+    total = x @ np.ones(x.shape[1], dtype=x.dtype)
+    return chosen - np.log(total), (x, total)
 
 
 class Model:
@@ -85,19 +87,19 @@ class Model:
         kinds, place = symbols // WIDTH, symbols % WIDTH
         edges = np.searchsorted(kinds, np.arange(CLASSES + 1))
         p = self.parts
-        found, (exps, total) = _softmax(states @ p["classes"] + p["class_bias"], kinds)
+        found, (exps, total) = _softmax(states, p["classes"], p["class_bias"], kinds)
         if gradient is not None:
-            error = exps / total[:, None]
+            error = np.divide(exps, total[:, None], out=exps)
             error[np.arange(len(symbols)), kinds] -= 1
             gradient["classes"] += states.T @ error
             gradient["class_bias"] += error.sum(axis=0)
             back = error @ p["classes"].T
         for k in np.flatnonzero(np.diff(edges)):
             own = slice(edges[k], edges[k + 1])
-            logs, (exps, total) = _softmax(states[own] @ p["words"][k] + p["word_bias"][k], place[own])
+            logs, (exps, total) = _softmax(states[own], p["words"][k], p["word_bias"][k], place[own])
             found[own] += logs
             if gradient is not None:
-                error = exps / total[:, None]
+                error = np.divide(exps, total[:, None], out=exps)
                 error[np.arange(len(error)), place[own]] -= 1
                 gradient["words"][k] += states[own].T @ error
                 gradient["word_bias"][k] += error.sum(axis=0)

@@ -18,7 +18,7 @@ from tidemart.llm.language_model import GROUPS, SYMBOLS, Model, log_likelihood,
 from tidemart.llm.words import LOWER, mix, portions, text_buffer, word_bounds, word_hashes
 from tidemart.session import shared_dir
 
-COMMON = 1 << 17  # words whose counts every task holds; the counts of others are joined
+COMMON = 1 << 17  # at most so many words' counts are held by every task; the counts of others are joined
 # Training texts (by hash of the text) that each round takes, of PARTS: a third in all, each once, ever more.
 ROUNDS, PARTS = ((0, 1), (1, 3), (3, 7), (7, 15)), 45
 END = np.uint64(1)  # stands for the end of a text, among the words' hashes
@@ -60,7 +60,12 @@ class Vocabulary:
     @classmethod
     def of(cls, counts: DataFrame) -> Vocabulary:
         total = counts.groupBy("part").agg(F.sum("n").alias("n"), F.count("*").alias("v")).toPandas()  # GROUPS rows
-        top = counts.orderBy(F.desc("n"), "word").limit(COMMON).toPandas()
+        size = F.floor(F.log2("n") * 64)
+        sizes = counts.groupBy(size.alias("size")).agg(F.count("*").alias("v")).toPandas()  # at most 64 * 63 rows
+        sizes = sizes.sort_values("size", ascending=False)
+        held = sizes["size"][sizes["v"].cumsum() <= COMMON]
+        top = (counts.where(size >= int(held.min()) if len(held) else F.lit(False)).toPandas()
+               .sort_values(["n", "word"], ascending=[False, True], ignore_index=True))
         own = SYMBOLS - GROUPS
         ended = top.index[top["word"] == int(END)]
         if len(ended) and ended[0] >= own:  # the end of a text always has its own symbol
