@@ -11,11 +11,14 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from tidemart.operators import dimensions
 from tidemart.plans import queries as q
 from tidemart.plans import stream_queries as sq
 from tidemart.session import run_dir
 from tidemart.sources.tables import DIM_COLUMNS, read_table
-from tidemart.streaming import change_job
+from tidemart.sources.topics import replay_as_topic
+from tidemart.streaming import change_job, log_job, order_jobs, visit_jobs
+from tidemart.streaming.runner import read_stored, run_sink, write_batch
 
 from ._compare import as_bag, bag_diff
 
@@ -38,7 +41,7 @@ def test_change_stream_routes_like_batch_and_keeps_dimensions(spark, small):
 
 def test_change_stream_refuses_empty_rules(spark, small):
     root = run_dir(spark, "test_empty_rules")
-    sq.replay_as_topic(read_table(spark, small, "db_changes"), f"{root}/topic", 2)
+    replay_as_topic(read_table(spark, small, "db_changes"), f"{root}/topic", 2)
     empty = read_table(spark, small, "table_process").limit(0)
     with pytest.raises(Exception, match="rule table is empty"):
         change_job.run_change_job(spark, f"{root}/topic", root, lambda: empty)
@@ -105,7 +108,7 @@ def test_stream_product_stats_within_batch_bounds(spark, small):
 
 def test_change_stream_routes_each_batch_by_the_rules_of_that_time(spark, small):
     root = run_dir(spark, "test_rule_change")
-    sq.replay_as_topic(read_table(spark, small, "db_changes"), f"{root}/topic", 4)
+    replay_as_topic(read_table(spark, small, "db_changes"), f"{root}/topic", 4)
     full = read_table(spark, small, "table_process")
     # Made-up rule change for the test: the cart rule is withdrawn after the first micro-batch.
     without_carts = full.where(F.col("source_table") != "cart_info")
@@ -115,7 +118,7 @@ def test_change_stream_routes_each_batch_by_the_rules_of_that_time(spark, small)
         calls.append(1)
         return full if len(calls) <= 2 else without_carts   # table creation, then batch 0
 
-    change_job.run_change_job(spark, f"{root}/topic", root, load_rules)
+    change_job.run_change_job(spark, f"{root}/topic", root, load_rules, files_per_batch=1)
     facts = spark.read.parquet(f"{root}/facts")
     carts = facts.where(F.col("sink_table") == "dwd_cart_info")
     assert carts.count() > 0
@@ -136,3 +139,69 @@ def test_stream_visitor_stats_within_batch_bounds(spark, small):
         over = over | (F.col(m) > F.col(f"all_{m}"))
     assert j.where(F.col("all_pv_ct").isNull() | over).count() == 0
     assert got.count() > 0
+
+
+def test_small_batches_with_late_lines_equal_the_batch_result(spark, small):
+    root = run_dir(spark, "test_small_batches")
+    replay_as_topic(read_table(spark, small, "app_log"), f"{root}/topic", files=6)
+    log_job.run_log_job(spark, f"{root}/topic", root, files_per_batch=2)
+    run_sink(visit_jobs.bounce_stream(visit_jobs.page_stream(spark, root, 1)), "bounces", root, "seq")
+    want = q.bounces(spark, small)
+    newest = q.page_logs(spark, small).agg(F.max("event_time")).first()[0]
+    closed = F.col("event_time") < F.lit(newest) - F.expr("INTERVAL 5 HOURS 20 SECONDS")
+    got = as_bag(read_stored(spark, root, "bounces").where(closed).select("seq").collect())
+    assert got == as_bag(want.where(closed).select("seq").collect())
+    assert got
+
+
+def test_a_copy_in_a_later_batch_counts_once(spark, small):
+    root = run_dir(spark, "test_copies")
+    raw = read_table(spark, small, "app_log")
+    copied = raw.where("seq % 5 = 0")  # deliberately sent a second time, for the test
+    for part, rows in (("first", raw), ("again", copied)):
+        replay_as_topic(rows, f"{root}/topic", files=1, part=part)
+    log_job.run_log_job(spark, f"{root}/topic", root, files_per_batch=1)
+    got = log_job.output(spark, root, "clean_logs")
+    assert got.count() == got.select("seq").distinct().count() == q.log_cleaning(spark, small).count()
+
+
+def test_a_batch_written_again_is_not_seen_twice(spark):
+    path = run_dir(spark, "test_written_again")
+    rows = spark.range(1000).withColumnRenamed("id", "seq").repartition(4)
+    for _ in range(2):
+        write_batch(rows, path, 0)
+    write_batch(rows.withColumn("seq", F.col("seq") + 1000), path, 1)
+    found = spark.read.parquet(path)
+    assert found.count() == found.select("seq").distinct().count() == 2000
+
+
+def test_files_follow_the_topic_order(spark, tmp_path):
+    replay_as_topic(spark.range(5000).withColumnRenamed("id", "seq").repartition(7), str(tmp_path), files=5)
+    files = sorted(tmp_path.glob("part-*"), key=lambda f: f.stat().st_mtime_ns)
+    ranges = [tuple(spark.read.parquet(str(f)).agg(F.min("seq"), F.max("seq")).first()) for f in files]
+    assert len(ranges) > 1 and ranges == sorted(ranges)
+    assert all(a[1] < b[0] for a, b in zip(ranges, ranges[1:], strict=False))
+
+
+def test_payments_wait_for_their_order(spark, small):
+    root = run_dir(spark, "test_early_payments")
+    sq._change_stream(spark, small, root)
+    order_jobs.run_payment_wide(spark, root)  # no order-wide rows yet
+    assert read_stored(spark, root, "payment_wide").count() == 0
+    order_jobs.run_order_wide(spark, root)
+    order_jobs.run_payment_wide(spark, root)
+    keys = ["payment_seq", "order_seq", "line_seq"]
+    wide = read_stored(spark, root, "order_wide").select("order_seq", "line_seq")
+    want = q.payment_wide(spark, small).select(*keys).join(wide, ["order_seq", "line_seq"]).select(*keys)
+    got = as_bag(read_stored(spark, root, "payment_wide").select(*keys).collect())
+    assert got == as_bag(want.collect())
+    assert got
+
+
+def test_dimension_tables_that_only_the_rules_name_are_kept(spark, small):
+    landed = {name: read_table(spark, small, name) for name in DIM_COLUMNS}
+    new = spark.createDataFrame([("dim_activity_info", "1", 5, "insert", {"id": "1", "activity_name": "made-up sale"})],
+                                "sink_table string, key string, seq long, op string, data map<string,string>")
+    rows = dimensions.snapshot_by_table(landed, new)
+    assert rows.where("sink_table = 'dim_activity_info'").collect()[0]["row"]["activity_name"] == "made-up sale"
+    assert rows.where("sink_table = 'dim_base_province'").count() == landed["dim_base_province"].count()

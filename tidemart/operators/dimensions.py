@@ -75,8 +75,9 @@ def snapshot_by_table(dims: dict[str, DataFrame], changes: DataFrame) -> DataFra
     """
     parts = [apply_changes(base_rows({name: df}), changes.where(F.col("sink_table") == name))
              for name, df in dims.items()]
-    out = parts[0]
-    for part in parts[1:]:
+    none = base_rows(dict([next(iter(dims.items()))])).limit(0)
+    out = apply_changes(none, changes.where(~F.col("sink_table").isin(*dims)))  # tables that only the rules name
+    for part in parts:
         out = out.unionByName(part)
     return out
 

@@ -72,9 +72,18 @@ def next_page(pages: DataFrame, within_ms: int = BOUNCE_TIMEOUT_MS) -> DataFrame
 def bounces(pages: DataFrame, within_ms: int = BOUNCE_TIMEOUT_MS) -> DataFrame:
     """Visit starts not followed by another page of the same device within the timeout.
 
-    A follower with an empty page id neither matches nor bounces the entry.
+    Only the last page of a device in a slice of ``within_ms`` can be a bounce,
+    and only the first page of the next slice can follow it in time.  So each
+    page counts for the window that starts with its slice and for the one
+    before, and one aggregate, the same in batch and in a stream, finds both.
     """
-    return next_page(pages, within_ms).where(F.col("next_seq").isNull()).select(*BOUNCE_COLUMNS)
+    both = F.window("event_time", f"{2 * within_ms} milliseconds", f"{within_ms} milliseconds")
+    own = F.unix_millis("_w.start") + within_ms > F.col("ts")
+    rest = [c for c in BOUNCE_COLUMNS if c not in ("ts", "seq", "mid")]
+    ends = pages.withColumn("_w", both).groupBy("mid", "_w").agg(
+        F.max(F.when(own, F.struct("ts", "seq", *rest, "last_page_id"))).alias("_e"), F.min(F.when(~own, F.col("ts"))).alias("_next"))
+    alone = F.col("_next").isNull() | (F.col("_next") - F.col("_e.ts") >= within_ms)
+    return session_entries(ends.where(F.col("_e").isNotNull() & alone).select("mid", "_e.*")).select(*BOUNCE_COLUMNS)
 
 
 def second_pages(pages: DataFrame, within_ms: int = BOUNCE_TIMEOUT_MS) -> DataFrame:

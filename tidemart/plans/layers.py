@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tidemart.functions.timecols import MS_PER_DAY, day_start
 from tidemart.operators import changes, dimensions, facts, keywords, logs, orders, reports, stats, visits
 from tidemart.session import shared_dir
-from tidemart.sources.tables import RawTables
+from tidemart.sources.tables import DIM_COLUMNS, RawTables
 
 
 class Layers:
@@ -124,7 +124,7 @@ class Layers:
 
     @cached_property
     def snapshot(self) -> DataFrame:
-        dims = {name: self.table(name) for name in self.raw.dims()}
+        dims = {name: self.table(name) for name in DIM_COLUMNS}
         return dimensions.apply_changes(dimensions.base_rows(dims), dimensions.dim_changes(self.routed))
 
     @cached_property
@@ -132,7 +132,7 @@ class Layers:
         """The snapshot as lookups read it: built per table, so one table's lookup reads only that table."""
         if "snapshot" in self._served:
             return self.snapshot
-        dims = {name: self.table(name) for name in self.raw.dims()}
+        dims = {name: self.table(name) for name in DIM_COLUMNS}
         return dimensions.snapshot_by_table(dims, dimensions.dim_changes(self.routed))
 
     def fact(self, name: str) -> DataFrame:

@@ -18,15 +18,13 @@ from tidemart.session import run_dir
 from tidemart.sources.tables import DIM_COLUMNS, read_table
 from tidemart.sources.topics import replay_as_topic, seq_bounds
 from tidemart.streaming import change_job, log_job, order_jobs, summary_jobs, visit_jobs
-from tidemart.streaming.runner import run_sink, stored_stream
-
-TOPIC_CHUNKS = 8
+from tidemart.streaming.runner import read_stored, run_sink, stored_stream
 
 
 def _log_stream(spark: SparkSession, base_dir: str, name: str) -> str:
     """Replay app_log as a topic and run the log stream; returns the run folder."""
     root = run_dir(spark, name)
-    replay_as_topic(read_table(spark, base_dir, "app_log"), f"{root}/topics/app_log", TOPIC_CHUNKS)
+    replay_as_topic(read_table(spark, base_dir, "app_log"), f"{root}/topics/app_log")
     log_job.run_log_job(spark, f"{root}/topics/app_log", root)
     return root
 
@@ -48,28 +46,20 @@ def restart_log_cleaning(spark: SparkSession, base_dir: str) -> DataFrame:
     topic = f"{root}/topics/app_log"
     median = seq_bounds(raw, 2)
     cut = F.col("seq") < F.lit(median[0]) if median else F.lit(True)
-    first = replay_as_topic(raw.where(cut), topic, TOPIC_CHUNKS // 2)
+    replay_as_topic(raw.where(cut), topic, part="first")
     log_job.run_log_job(spark, topic, root)
-    replay_as_topic(raw.where(~cut), topic, TOPIC_CHUNKS // 2, first_chunk=len(first))
+    replay_as_topic(raw.where(~cut), topic, part="rest")
     log_job.run_log_job(spark, topic, root)
     return log_job.output(spark, root, "clean_logs").select("seq", "mid", "is_new", "kind", "page_id", "ts")
 
 
 def _change_stream(spark: SparkSession, base_dir: str, root: str) -> None:
     """Replay db_changes as a topic and run the change stream, re-reading the rules per batch."""
-    replay_as_topic(read_table(spark, base_dir, "db_changes"), f"{root}/topics/db_changes", TOPIC_CHUNKS)
+    replay_as_topic(read_table(spark, base_dir, "db_changes"), f"{root}/topics/db_changes")
     change_job.run_change_job(spark, f"{root}/topics/db_changes", root,
                               lambda: read_table(spark, base_dir, "table_process"))
 
 
-def _read(spark: SparkSession, root: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{root}/{name}").drop("batch_id")
-
-
-def _stored(spark: SparkSession, root: str, name: str) -> DataFrame:
-    return stored_stream(spark, f"{root}/{name}", spark.read.parquet(f"{root}/{name}"))
-
-
 def stream_change_routing(spark: SparkSession, base_dir: str) -> DataFrame:
     """Routed rows written by the change stream (facts and dimension changes)."""
     root = run_dir(spark, "stream_change_routing")
@@ -80,16 +70,15 @@ def stream_change_routing(spark: SparkSession, base_dir: str) -> DataFrame:
 def stream_unique_visits(spark: SparkSession, base_dir: str) -> DataFrame:
     """One visit per device and UTC day from the streamed page logs."""
     root = _log_stream(spark, base_dir, "stream_unique_visits")
-    run_sink(visit_jobs.unique_visit_stream(visit_jobs.page_stream(spark, root)), "unique_visits", root, "seq")
-    return _read(spark, root, "unique_visits").select("mid", "day", "seq", "ts")
+    run_sink(visit_jobs.unique_visit_stream(spark, root), "unique_visits", root, "seq")
+    return read_stored(spark, root, "unique_visits").select("mid", "day", "seq", "ts")
 
 
 def stream_bounces(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Bounces found by the streaming interval join with a 10-second timeout."""
+    """Bounces found when the 10 seconds after a visit start and the allowance for late lines have passed."""
     root = _log_stream(spark, base_dir, "stream_bounces")
-    run_sink(visit_jobs.bounce_stream(visit_jobs.page_stream(spark, root), visit_jobs.page_stream(spark, root)),
-             "bounces", root, "seq")
-    return _read(spark, root, "bounces").select(*BOUNCE_COLUMNS)
+    run_sink(visit_jobs.bounce_stream(visit_jobs.page_stream(spark, root)), "bounces", root, "seq")
+    return read_stored(spark, root, "bounces").select(*BOUNCE_COLUMNS)
 
 
 def stream_order_wide(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -97,22 +86,24 @@ def stream_order_wide(spark: SparkSession, base_dir: str) -> DataFrame:
     root = run_dir(spark, "stream_order_wide")
     _change_stream(spark, base_dir, root)
     order_jobs.run_order_wide(spark, root)
-    return order_jobs.order_wide_rows(spark, root).select(
+    return read_stored(spark, root, "order_wide").select(
         "order_seq", "line_seq", "detail_id", "order_id", "sku_id", "sku_num", "split_total_amount", "province_id",
         "create_time")
 
 
 def stream_payment_wide(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Payments looked up in the stored order-wide rows, one micro-batch at a time."""
+    """Payments joined to the order-wide rows of their order, whichever arrives first."""
     root = run_dir(spark, "stream_payment_wide")
     _change_stream(spark, base_dir, root)
     order_jobs.run_order_wide(spark, root)
     order_jobs.run_payment_wide(spark, root)
-    return _read(spark, root, "payment_wide")
+    return read_stored(spark, root, "payment_wide")
 
 
-def _landed_dims(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
-    return {name: read_table(spark, base_dir, name) for name in DIM_COLUMNS}
+def _named(spark: SparkSession, base_dir: str, root: str, add_names):
+    """``add_names(rows, dimensions)`` as a step for each micro-batch, with the dimensions as they are then."""
+    landed = {name: read_table(spark, base_dir, name) for name in DIM_COLUMNS}
+    return lambda rows: add_names(rows, change_job.current_dimensions(spark, root, landed))
 
 
 def stream_province_stats(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -120,40 +111,38 @@ def stream_province_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     root = run_dir(spark, "stream_province_stats")
     _change_stream(spark, base_dir, root)
     order_jobs.run_order_wide(spark, root)
-    snapshot = change_job.current_dimensions(spark, root, _landed_dims(spark, base_dir))
-    run_sink(summary_jobs.province_stats_stream(_stored(spark, root, "order_wide"), snapshot),
-             "province_stats", root)
-    return _read(spark, root, "province_stats").select(
+    run_sink(summary_jobs.province_stats_stream(stored_stream(spark, root, "order_wide")), "province_stats", root, "stt",
+             finish=_named(spark, base_dir, root, summary_jobs.name_provinces))
+    return read_stored(spark, root, "province_stats").select(
         "stt", "edt", "province_id", "province_name", "order_amount", "order_count")
 
 
 def stream_page_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Page windows emitted when they close."""
     root = _log_stream(spark, base_dir, "stream_page_stats")
-    run_sink(summary_jobs.page_stats_stream(visit_jobs.page_stream(spark, root)), "page_stats", root)
-    return _read(spark, root, "page_stats")
+    run_sink(summary_jobs.page_stats_stream(visit_jobs.page_stream(spark, root)), "page_stats", root, "stt")
+    return read_stored(spark, root, "page_stats")
 
 
 def stream_search_keyword_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Search keyword windows emitted when they close."""
     root = _log_stream(spark, base_dir, "stream_search_keyword_stats")
-    run_sink(summary_jobs.search_keyword_stream(visit_jobs.page_stream(spark, root)), "search_keyword_stats", root)
-    return _read(spark, root, "search_keyword_stats").select(*keywords.KEYWORD_COLUMNS)
+    run_sink(summary_jobs.search_keyword_stream(visit_jobs.page_stream(spark, root)), "search_keyword_stats", root, "stt")
+    return read_stored(spark, root, "search_keyword_stats").select(*keywords.KEYWORD_COLUMNS)
 
 
 def _visit_streams(spark: SparkSession, root: str) -> None:
-    run_sink(visit_jobs.unique_visit_stream(visit_jobs.page_stream(spark, root)), "unique_visits", root, "seq")
-    run_sink(visit_jobs.bounce_stream(visit_jobs.page_stream(spark, root), visit_jobs.page_stream(spark, root)),
-             "bounces", root, "seq")
+    run_sink(visit_jobs.unique_visit_stream(spark, root), "unique_visits", root, "seq")
+    run_sink(visit_jobs.bounce_stream(visit_jobs.page_stream(spark, root)), "bounces", root, "seq")
 
 
 def stream_visitor_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Visitor windows over the page, visit and bounce streams."""
     root = _log_stream(spark, base_dir, "stream_visitor_stats")
     _visit_streams(spark, root)
-    run_sink(summary_jobs.visitor_stats_stream(visit_jobs.page_stream(spark, root), _stored(spark, root, "unique_visits"),
-                                               _stored(spark, root, "bounces")), "visitor_stats", root)
-    return _read(spark, root, "visitor_stats")
+    run_sink(summary_jobs.visitor_stats_stream(visit_jobs.page_stream(spark, root), stored_stream(spark, root, "unique_visits"),
+                                               stored_stream(spark, root, "bounces")), "visitor_stats", root, "stt")
+    return read_stored(spark, root, "visitor_stats")
 
 
 def _product_streams(spark: SparkSession, base_dir: str, name: str) -> str:
@@ -161,30 +150,30 @@ def _product_streams(spark: SparkSession, base_dir: str, name: str) -> str:
     _change_stream(spark, base_dir, root)
     order_jobs.run_order_wide(spark, root)
     order_jobs.run_payment_wide(spark, root)
-    snapshot = change_job.current_dimensions(spark, root, _landed_dims(spark, base_dir))
+
     def fact(sink: str) -> DataFrame:
         return change_job.fact_stream(spark, root, sink)
 
     frame = summary_jobs.product_stats_stream(
-        _stored(spark, root, "display_logs"), visit_jobs.page_stream(spark, root),
-        facts.typed_carts(fact("dwd_cart_info")), _stored(spark, root, "order_wide"),
-        _stored(spark, root, "payment_wide"), facts.typed_refunds(fact("dwd_order_refund_info")),
-        facts.typed_comments(fact("dwd_comment_info")), snapshot)
-    run_sink(frame, "product_stats", root)
+        stored_stream(spark, root, "display_logs"), visit_jobs.page_stream(spark, root),
+        facts.typed_carts(fact("dwd_cart_info")), stored_stream(spark, root, "order_wide"),
+        stored_stream(spark, root, "payment_wide"), facts.typed_refunds(fact("dwd_order_refund_info")),
+        facts.typed_comments(fact("dwd_comment_info")))
+    run_sink(frame, "product_stats", root, "stt", finish=_named(spark, base_dir, root, summary_jobs.name_products))
     return root
 
 
 def stream_product_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Product windows over six event streams with current dimension names."""
     root = _product_streams(spark, base_dir, "stream_product_stats")
-    return _read(spark, root, "product_stats")
+    return read_stored(spark, root, "product_stats")
 
 
 def stream_keyword_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Search and product keyword streams written by two writers into one table."""
     root = _product_streams(spark, base_dir, "stream_keyword_stats")
-    run_sink(summary_jobs.search_keyword_stream(visit_jobs.page_stream(spark, root)), "search_keywords", root,
+    run_sink(summary_jobs.search_keyword_stream(visit_jobs.page_stream(spark, root)), "search_keywords", root, "stt",
              output="keyword_stats")
-    run_sink(summary_jobs.product_keyword_stream(_stored(spark, root, "product_stats")), "product_keywords", root,
+    run_sink(summary_jobs.product_keyword_stream(stored_stream(spark, root, "product_stats")), "product_keywords", root, "stt",
              output="keyword_stats")
-    return _read(spark, root, "keyword_stats").select(*keywords.KEYWORD_COLUMNS)
+    return read_stored(spark, root, "keyword_stats").select(*keywords.KEYWORD_COLUMNS)

@@ -1,19 +1,81 @@
-"""Topics as folders of files: replay a landed table in order, read it as a stream.
+"""Topics as folders of files: written in order by many tasks, read as a stream in that order.
 
-A topic here is a folder of parquet chunk files, each holding a contiguous
-range of topic positions (``seq``).  Chunks are written one after another, so
-their modification times follow topic order and a file-stream source with a
-bounded ``maxFilesPerTrigger`` reads them as ordered micro-batches.  The
-same reader works for any folder that collectors (or another stream) keep
+A topic here is a folder of parquet files, each with a contiguous range of
+topic positions (``seq``) and with modification times that follow these
+ranges.  A file-stream source takes files by modification time, so whatever
+number of files a trigger takes, it reads on from where the last one ended.
+The same reader works for any folder that collectors (or another stream) keep
 appending files to.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+ROWS_PER_FILE = 1_000_000
+LEAST_FILES = 4  # of a replayed topic, however small
+
+
+def _file_system(spark: SparkSession, path: str):
+    """The file system of ``path`` and a function that makes its paths."""
+    new = spark._jvm.org.apache.hadoop.fs.Path
+    return new(path).getFileSystem(spark._jsc.hadoopConfiguration()), new
+
+
+def ensure_folder(spark: SparkSession, path: str) -> str:
+    """``path``, created empty if it does not exist, so that it can be read before its first file lands."""
+    fs, new = _file_system(spark, path)
+    fs.mkdirs(new(path))
+    return path
+
+
+def append_in_order(df: DataFrame, path: str, part: str, order_col: str = "seq", files: int | None = None,
+                    partition_cols: tuple[str, ...] = (), leave_out: tuple[str, ...] = ()) -> None:
+    """Append ``df`` to the folder ``path`` once, as files that follow ``order_col`` in name and time.
+
+    Tasks write the files side by side into a folder that readers ignore; then
+    they are moved to ``path`` in order.  A repeated call for the same ``part``
+    (a micro-batch that runs again after a failure) goes on where the last one
+    stopped and never writes rows a second time, so readers that follow the
+    folder see each row once.  By default a file holds about ``ROWS_PER_FILE``
+    rows.  The columns in ``leave_out`` only serve the order.
+    """
+    fs, new = _file_system(df.sparkSession, path)
+    done = new(f"{path}/_parts/{part}")
+    if fs.exists(done):
+        return
+    complete = fs.globStatus(new(f"{path}/_staged/{part}/*/_complete"))
+    if complete:
+        folder = complete[0].getPath().getParent()
+    else:
+        folder = new(f"{path}/_staged/{part}/{uuid.uuid4().hex}")
+        rows = df if files else df.persist()
+        ranges = files or max(1, -(-rows.count() // ROWS_PER_FILE))
+        (rows.repartitionByRange(ranges, order_col).sortWithinPartitions(order_col).drop(*leave_out)
+         .write.partitionBy(*partition_cols).parquet(folder.toString()))
+        if not files:
+            rows.unpersist()
+        fs.mkdirs(new(folder, "_complete"))
+    prefix, found = fs.makeQualified(folder).toString(), []
+    listing = fs.listFiles(folder, True)
+    while listing.hasNext():
+        file = listing.next().getPath()
+        if file.getName().startswith("part-"):
+            found.append((file.getName(), file.toString()))
+    now = int(time.time() * 1000)
+    for i, (_, file) in enumerate(sorted(found)):
+        target = new(path + file[len(prefix):])
+        fs.mkdirs(target.getParent())
+        fs.setTimes(new(file), now + i, -1)
+        if not fs.rename(new(file), target):
+            raise OSError(f"cannot move {file} to {target.toString()}")
+    fs.mkdirs(done)
+
 
 def seq_bounds(df: DataFrame, chunks: int, order_col: str = "seq") -> list[int]:
     """``chunks - 1`` approximate quantiles of ``order_col``: the chunk boundaries.
@@ -27,47 +89,35 @@ def seq_bounds(df: DataFrame, chunks: int, order_col: str = "seq") -> list[int]:
     return sorted(set(int(x) for x in (row["q"] or [])))
 
 
-def replay_as_topic(df: DataFrame, path: str, chunks: int = 8, order_col: str = "seq",
-                    first_chunk: int = 0) -> list[str]:
-    """Write ``df`` to ``path`` as ordered chunk folders ``chunk-<first_chunk>, ...``.
+def replay_as_topic(df: DataFrame, path: str, files: int | None = None, order_col: str = "seq", part: str = "0") -> None:
+    """Append a landed table to the topic folder ``path`` in one pass.
 
-    Each chunk is its own write, so chunk files carry increasing modification
-    times.  Rows with equal ``order_col`` always land in the same chunk.
-    Appending to a topic that is being read continues the numbering with
-    ``first_chunk``.  Returns the chunk folders in order.
+    Rows with equal ``order_col`` always land in the same file.  ``part`` names
+    the piece of the topic, when it is written in several calls.
     """
-    bounds = seq_bounds(df, chunks, order_col)
-    edges = [None, *bounds, None]
-    written = []
-    c = F.col(order_col)
-    for i in range(len(edges) - 1):
-        lo, hi = edges[i], edges[i + 1]
-        cond = F.lit(True)
-        if lo is not None:
-            cond = cond & (c >= F.lit(lo))
-        if hi is not None:
-            cond = cond & (c < F.lit(hi))
-        folder = f"{path.rstrip('/')}/chunk-{first_chunk + len(written):05d}"
-        # One file per chunk: its rows stay in topic order inside the file.
-        df.where(cond).repartition(1).sortWithinPartitions(order_col).write.mode("errorifexists").parquet(folder)
-        written.append(folder)
-    return written
-
-
-def read_topic(spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int = 1) -> DataFrame:
-    """A streaming DataFrame over the chunk files below ``path``, oldest first.
-
-    A folder that does not exist yet is created empty, so a stream can be
-    started before its first file lands.
+    files = files or max(LEAST_FILES, -(-df.count() // ROWS_PER_FILE))
+    append_in_order(df, path.rstrip("/"), part, order_col, files)
+
+
+def read_topic(spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int | None = None) -> DataFrame:
+    """A streaming DataFrame over the files below ``path``, in topic order.
+
+    A trigger takes ``files_per_batch`` files, by default one for each core.  A
+    folder that does not exist yet is created empty, so a stream can be started
+    before its first file lands.
     """
-    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(jpath):
-        fs.mkdirs(jpath)
     return (spark.readStream.schema(schema)
-            .option("maxFilesPerTrigger", files_per_batch)
+            .option("maxFilesPerTrigger", files_per_batch or spark.sparkContext.defaultParallelism)
             .option("recursiveFileLookup", "true")
-            .parquet(path))
+            .parquet(ensure_folder(spark, path)))
+
+
+def once_per_seq(topic: DataFrame, within: str = "1 hour") -> DataFrame:
+    """Drop copies of a message that follow it ``within`` this time, also in later micro-batches.
+
+    ``recv_time`` is given by the topic when a message is appended, so it never falls back and no message is late.
+    """
+    return topic.withWatermark("recv_time", within).dropDuplicatesWithinWatermark(["seq"])
 
 
 def to_topic_values(df: DataFrame) -> DataFrame:

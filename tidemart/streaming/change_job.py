@@ -3,8 +3,9 @@
 The routing rules are a small configuration table and are re-read for every
 micro-batch (run with a trigger interval of at most five seconds, the rules
 never lag more than that); an empty rule table stops the job.  Fact rows are
-written per sink table (``facts/topic=<sink_table>``), dimension changes to
-the dimension change log; both per batch id, so replays are idempotent.  The
+written per sink table (``facts/topic=<sink_table>``) and, as their payload
+alone, to ``topics/topic=<SINK_TABLE>`` for other systems; dimension changes go
+to the dimension change log; all once per batch id, so replays are idempotent.  The
 current dimension tables are the landed tables with the change log applied
 (``current_dimensions``): the upsert of a micro-batch is the append of its
 changes, and applying the log is the same aggregate the batch job uses.
@@ -18,7 +19,7 @@ from pyspark.sql import types as T
 
 from tidemart.operators import changes, dimensions
 from tidemart.sources.tables import DB_CHANGES
-from tidemart.sources.topics import read_topic
+from tidemart.sources.topics import ensure_folder, once_per_seq, read_topic
 from tidemart.streaming.runner import DRAIN, run_to_end, write_batch
 
 ROUTED_SCHEMA = T.StructType([
@@ -42,6 +43,8 @@ def route_batch(batch: DataFrame, batch_id: int, root: str, load_rules) -> None:
         routed = changes.route_changes(changes.valid_changes(parsed), rules).persist()
         facts = routed.where(F.col("kind") == "fact").withColumn("topic", F.col("sink_table"))
         write_batch(facts, f"{root}/facts", batch_id, ("topic",))
+        payloads = facts.select("seq", F.upper("sink_table").alias("topic"), F.to_json("data").alias("value"))
+        write_batch(payloads, f"{root}/topics", batch_id, ("topic",), leave_out=("seq",))
         write_batch(routed.where(F.col("kind") == "dim"), f"{root}/dim_log", batch_id)
         write_batch(changes.change_rejects(parsed), f"{root}/change_rejects", batch_id)
         routed.unpersist()
@@ -65,7 +68,7 @@ def ensure_dim_tables(spark: SparkSession, rules: DataFrame, root: str) -> DataF
     return specs
 
 
-def start_change_job(spark: SparkSession, topic: str, root: str, load_rules, files_per_batch: int = 1,
+def start_change_job(spark: SparkSession, topic: str, root: str, load_rules, files_per_batch: int | None = None,
                      trigger: dict | None = None):
     """Start the change stream; ``load_rules()`` returns the rule table when called.
 
@@ -74,29 +77,28 @@ def start_change_job(spark: SparkSession, topic: str, root: str, load_rules, fil
     """
     ensure_dim_tables(spark, load_rules(), root)
     raw = read_topic(spark, topic, DB_CHANGES, files_per_batch)
-    return (raw.writeStream.queryName("change_routing")
+    return (once_per_seq(raw).writeStream.queryName("change_routing")
             .foreachBatch(lambda df, bid: route_batch(df, bid, root, load_rules))
             .option("checkpointLocation", f"{root}/_checkpoints/change_routing")
             .trigger(**(trigger or DRAIN)).start())
 
 
-def run_change_job(spark: SparkSession, topic: str, root: str, load_rules) -> list:
-    return run_to_end(start_change_job(spark, topic, root, load_rules))
+def run_change_job(spark: SparkSession, topic: str, root: str, load_rules, files_per_batch: int | None = None) -> list:
+    return run_to_end(start_change_job(spark, topic, root, load_rules, files_per_batch))
 
 
 def routed_rows(spark: SparkSession, root: str) -> DataFrame:
     """Every routed row the stream wrote: facts and dimension changes."""
-    facts = spark.read.parquet(f"{root}/facts").select(*changes.ROUTED_COLUMNS)
-    dims = spark.read.parquet(f"{root}/dim_log").select(*changes.ROUTED_COLUMNS)
-    return facts.unionByName(dims)
+    folders = [ensure_folder(spark, f"{root}/{name}") for name in ("facts", "dim_log")]
+    return spark.read.schema(ROUTED_SCHEMA).option("recursiveFileLookup", "true").parquet(*folders)
 
 
 def current_dimensions(spark: SparkSession, root: str, landed: dict[str, DataFrame]) -> DataFrame:
     """The dimension tables now: the landed tables with the change log applied."""
-    log_rows = spark.read.schema(ROUTED_SCHEMA).parquet(f"{root}/dim_log")
+    log_rows = spark.read.schema(ROUTED_SCHEMA).parquet(ensure_folder(spark, f"{root}/dim_log"))
     return dimensions.snapshot_by_table(landed, dimensions.dim_changes(log_rows))
 
 
 def fact_stream(spark: SparkSession, root: str, sink_table: str) -> DataFrame:
-    """The routed rows of one fact table as a stream, one upstream batch per trigger."""
+    """The routed rows of one fact table as a stream, in topic order."""
     return read_topic(spark, f"{root}/facts/topic={sink_table}", ROUTED_SCHEMA)

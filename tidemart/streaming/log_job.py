@@ -5,12 +5,12 @@ operators.  The new-visitor state is one row per device that ever claimed to
 be new: the UTC day of its first claim in topic order.  It lives in a keyed
 table partitioned by the batch that added the row, so a micro-batch reads the
 state of all earlier batches only and a replayed batch sees exactly what it
-saw the first time.  Outputs are written per batch id (overwrite of the
-batch's own partitions), which with the stream checkpoint makes every output
-exactly-once.
+saw the first time.  Outputs are written once per batch id, which with the
+stream checkpoint makes every output exactly-once.  Copies of a message are dropped, also across micro-batches.
 
 Output tables below ``root``: ``clean_logs``, ``start_logs``, ``page_logs``,
-``display_logs``, ``log_rejects`` and the state table ``new_visitor_state``.
+``display_logs``, ``log_rejects``, ``first_visits`` (the batch's first visit start
+of each device and day) and the state table ``new_visitor_state``.
 """
 
 from __future__ import annotations
@@ -19,14 +19,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemart.operators import logs
+from tidemart.operators import logs, visits
 from tidemart.sources.tables import APP_LOG
-from tidemart.sources.topics import read_topic
-from tidemart.streaming.runner import DRAIN, ensure_table, read_batches, run_to_end, write_batch
+from tidemart.sources.topics import ensure_folder, once_per_seq, read_topic
+from tidemart.streaming.runner import DRAIN, read_stored, run_to_end, write_batch
 
 STATE_SCHEMA = T.StructType([T.StructField("mid", T.StringType()), T.StructField("first_new_day", T.DateType()),
                              T.StructField("batch_id", T.LongType())])
-OUTPUTS = ("clean_logs", "start_logs", "page_logs", "display_logs", "log_rejects")
+
+
+def _state(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(STATE_SCHEMA).parquet(ensure_folder(spark, path))
 
 
 def clean_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str) -> None:
@@ -34,38 +37,37 @@ def clean_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str)
     state_path = f"{root}/new_visitor_state"
     parsed = logs.parse_lines(batch).persist()
     try:
-        known = read_batches(spark, state_path, STATE_SCHEMA).where(F.col("batch_id") < batch_id) \
-            .select("mid", "first_new_day")
+        known = _state(spark, state_path).where(F.col("batch_id") < batch_id)
         fresh = logs.first_claims_in_order(parsed).join(known, "mid", "left_anti")
-        write_batch(fresh, state_path, batch_id, order_col=None)
-        state = read_batches(spark, state_path, STATE_SCHEMA).where(F.col("batch_id") <= batch_id)
+        write_batch(fresh, state_path, batch_id, order_col="mid")
+        state = _state(spark, state_path).where(F.col("batch_id") <= batch_id)
         repaired = logs.repair_new_flag(parsed, state.select("mid", "first_new_day"))
         pages = logs.page_logs(repaired)
         write_batch(logs.clean_logs(repaired), f"{root}/clean_logs", batch_id)
         write_batch(logs.start_logs(repaired), f"{root}/start_logs", batch_id)
         write_batch(pages.select(*logs.PAGE_COLUMNS), f"{root}/page_logs", batch_id)
+        write_batch(visits.unique_visits(pages), f"{root}/first_visits", batch_id)
         write_batch(logs.display_logs(pages), f"{root}/display_logs", batch_id)
         write_batch(logs.log_rejects(parsed), f"{root}/log_rejects", batch_id)
     finally:
         parsed.unpersist()
 
 
-def start_log_job(spark: SparkSession, topic: str, root: str, files_per_batch: int = 1,
+def start_log_job(spark: SparkSession, topic: str, root: str, files_per_batch: int | None = None,
                   trigger: dict | None = None):
     """Start the log stream over the raw log topic; outputs and checkpoint go below ``root``."""
-    ensure_table(spark, f"{root}/new_visitor_state", STATE_SCHEMA, ("batch_id",))
     raw = read_topic(spark, topic, APP_LOG, files_per_batch)
-    return (raw.writeStream.queryName("log_cleaning")
+    return (once_per_seq(raw).writeStream.queryName("log_cleaning")
             .foreachBatch(lambda df, bid: clean_batch(spark, df, bid, root))
             .option("checkpointLocation", f"{root}/_checkpoints/log_cleaning")
             .trigger(**(trigger or DRAIN)).start())
 
 
-def run_log_job(spark: SparkSession, topic: str, root: str, files_per_batch: int = 1) -> list:
+def run_log_job(spark: SparkSession, topic: str, root: str, files_per_batch: int | None = None) -> list:
     """Run the log stream until the topic is drained."""
     return run_to_end(start_log_job(spark, topic, root, files_per_batch))
 
 
 def output(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """An output table of the log stream, without the batch id column."""
-    return spark.read.parquet(f"{root}/{name}").drop("batch_id")
+    """All rows of an output table of the log stream."""
+    return read_stored(spark, root, name)

@@ -3,12 +3,17 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from tidemart.plans.layers import Layers
+from tidemart.sources.tables import SCHEMAS
+from tidemart.sources.topics import append_in_order, ensure_folder, read_topic
+
 log = logging.getLogger(__name__)
 
 # Drain what is available, then stop: backfills, replays and tests.
@@ -19,35 +24,38 @@ LIVE = {"processingTime": "5 seconds"}
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int, partition_cols: tuple[str, ...] = (),
-                order_col: str | None = "seq") -> None:
-    """Write one micro-batch as the ``batch_id=<n>`` partitions of ``path``.
-
-    Partitions are overwritten dynamically, so a batch replayed after a
-    failure replaces its own earlier output and nothing else: together with
-    the stream checkpoint this makes the sink exactly-once.  With
-    ``order_col`` each partition of the batch is one file sorted by it, so a
-    stream reading this table one file per trigger sees the rows in topic
-    order (the work before the write stays parallel; a micro-batch is small).
+                order_col: str = "seq", leave_out: tuple[str, ...] = ()) -> None:
+    """Write one micro-batch as the ``batch_id=<n>`` partitions of ``path``, in ``order_col`` order.
+
+    A batch that runs again after a failure is written once only, so together
+    with the stream checkpoint the sink is exactly-once, also for streams that
+    follow ``path``.  Files follow the size of the batch.
     """
-    if order_col:
-        df = df.repartition(1, *[F.col(c) for c in partition_cols]).sortWithinPartitions(order_col) \
-            if partition_cols else df.repartition(1).sortWithinPartitions(order_col)
-    (df.withColumn("batch_id", F.lit(batch_id).cast("long"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_cols, "batch_id").parquet(path))
+    append_in_order(df.withColumn("batch_id", F.lit(batch_id).cast("long")), path, str(batch_id), order_col,
+                    partition_cols=(*partition_cols, "batch_id"), leave_out=leave_out)
+
 
+def layer_schema(spark: SparkSession, layer: str) -> T.StructType:
+    """The schema of a warehouse layer, worked out from the raw tables' schemas without reading anything."""
+    tables = Layers(spark, "", {name: spark.createDataFrame([], schema) for name, schema in SCHEMAS.items()})
+    tables.use("logs", tables.logs)
+    tables.use("routed", tables.routed)
+    return getattr(tables, layer).schema
 
-def ensure_table(spark: SparkSession, path: str, schema: T.StructType, partition_cols: tuple[str, ...] = ()) -> None:
-    """Create an empty partitioned table at ``path`` if nothing is there yet."""
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(jvm_path):
-        spark.createDataFrame([], schema).write.partitionBy(*partition_cols).parquet(path)
 
+def read_stored(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """All rows that streams have written to the table ``name``, a warehouse layer; none if it has no files yet."""
+    return (spark.read.schema(layer_schema(spark, name)).option("recursiveFileLookup", "true")
+            .parquet(ensure_folder(spark, f"{root}/{name}")))
 
-def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a table written by ``write_batch`` (``schema`` includes ``batch_id``)."""
-    return spark.read.schema(schema).parquet(path)
+
+def stored_stream(spark: SparkSession, root: str, name: str, files_per_batch: int | None = None,
+                  layer: str | None = None) -> DataFrame:
+    """The table ``name`` that another stream writes, as a stream in the order it was written.
+
+    It has the columns of the warehouse layer of that name, or of ``layer``.
+    """
+    return read_topic(spark, f"{root}/{name}", layer_schema(spark, layer or name), files_per_batch)
 
 
 def _get(obj, name):
@@ -75,33 +83,21 @@ def run_to_end(query: StreamingQuery) -> list:
     return progress
 
 
-def stored_stream(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
-    """A table written by ``write_batch`` read back as a stream, one batch per trigger.
-
-    ``like`` is a frame with the table's columns (``batch_id`` is dropped).
-    """
-    from tidemart.sources.topics import read_topic
-
-    schema = T.StructType([f for f in like.schema.fields if f.name != "batch_id"])
-    return read_topic(spark, path, schema)
-
-
-def run_sink(df: DataFrame, name: str, root: str, order_col: str | None = None, output: str | None = None,
-             trigger: dict | None = None):
+def run_sink(df: DataFrame, name: str, root: str, order_col: str, output: str | None = None,
+             trigger: dict | None = None, finish: Callable[[DataFrame], DataFrame] | None = None):
     """Run a streaming frame to the end of its input into ``<root>/<output or name>``.
 
     Stateful frames run in append mode, so each window or join row is
     written once, when its watermark closes it.  Several writers may share
-    one output table: each writes below its own ``writer=<name>`` partition.
-    With the default trigger the call returns the progress reports once the
-    input is drained; with another trigger (e.g. ``LIVE``) it returns the
-    running query.
+    one output table: each writes below its own ``writer=<name>`` folder.
+    ``finish`` is applied to every micro-batch, e.g. to look up the dimensions
+    as they are then.  With the default trigger the call returns the progress
+    reports once the input is drained; with another trigger (e.g. ``LIVE``) it
+    returns the running query.
     """
-    target = f"{root}/{output or name}"
-    parts = ("writer",) if output else ()
-    frame = df.withColumn("writer", F.lit(name)) if output else df
-    q = (frame.writeStream.queryName(name).outputMode("append")
-         .foreachBatch(lambda b, bid: write_batch(b, target, bid, parts, order_col=order_col))
+    target = f"{root}/{output}/writer={name}" if output else f"{root}/{name}"
+    q = (df.writeStream.queryName(name).outputMode("append")
+         .foreachBatch(lambda b, bid: write_batch(finish(b) if finish else b, target, bid, order_col=order_col))
          .option("checkpointLocation", f"{root}/_checkpoints/{name}")
          .trigger(**(trigger or DRAIN)).start())
     return run_to_end(q) if trigger in (None, DRAIN) else q

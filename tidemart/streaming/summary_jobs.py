@@ -3,9 +3,10 @@
 Every summary is the batch operator applied to watermarked streams: Spark
 runs the grouped aggregate with state per open window and, in append mode,
 writes each window once when the watermark closes it.  Rows older than the
-watermark are dropped as late and counted in the query progress.  Dimension
-names are added after aggregation by stream-static joins with the current
-dimension tables.
+watermark are dropped as late and counted in the query progress.  Province and
+product summaries are measured here; names are added to every micro-batch of
+closed windows from the dimension tables as they are then (``name_provinces``,
+``name_products``).
 """
 
 from __future__ import annotations
@@ -16,11 +17,14 @@ from pyspark.sql import functions as F
 from tidemart.operators import dimensions, keywords, stats
 
 NO_DISORDER = "0 seconds"
-VISITOR_DISORDER = "1 second"
+DISORDER = "5 hours"  # collectors deliver some lines up to four hours late
 
 
-def province_stats_stream(wide: DataFrame, snapshot: DataFrame, lateness: str = NO_DISORDER) -> DataFrame:
-    measured = stats.province_measures(wide.withWatermark("create_time", lateness))
+def province_stats_stream(wide: DataFrame, lateness: str = NO_DISORDER) -> DataFrame:
+    return stats.province_measures(wide.withWatermark("create_time", lateness))
+
+
+def name_provinces(measured: DataFrame, snapshot: DataFrame) -> DataFrame:
     return dimensions.enrich_provinces(measured, snapshot).select(*stats.PROVINCE_COLUMNS)
 
 
@@ -33,7 +37,7 @@ def search_keyword_stream(pages: DataFrame, lateness: str = NO_DISORDER) -> Data
 
 
 def visitor_stats_stream(pages: DataFrame, visits: DataFrame, bounce_rows: DataFrame,
-                         lateness: str = VISITOR_DISORDER) -> DataFrame:
+                         lateness: str = DISORDER) -> DataFrame:
     """Visitor summary over three streams, each with its own watermark."""
     return stats.visitor_stats(pages.withWatermark("event_time", lateness),
                                visits.withWatermark("event_time", lateness),
@@ -41,9 +45,8 @@ def visitor_stats_stream(pages: DataFrame, visits: DataFrame, bounce_rows: DataF
 
 
 def product_stats_stream(displays: DataFrame, pages: DataFrame, carts: DataFrame, wide: DataFrame,
-                         pay_wide: DataFrame, refunds: DataFrame, comments: DataFrame, snapshot: DataFrame,
-                         lateness: str = NO_DISORDER) -> DataFrame:
-    """Product summary over the event streams, names from the current dimensions.
+                         pay_wide: DataFrame, refunds: DataFrame, comments: DataFrame, lateness: str = DISORDER) -> DataFrame:
+    """Product measures over the event streams.
 
     Each input gets its own watermark on its own event time; Spark keeps the
     least of them, so a fast stream (page views) cannot make a slow one
@@ -57,7 +60,10 @@ def product_stats_stream(displays: DataFrame, pages: DataFrame, carts: DataFrame
         pay_wide.withWatermark("payment_time", lateness),
         refunds.withWatermark("create_time", lateness),
         comments.withWatermark("create_time", lateness))
-    measured = stats.product_measures(events)
+    return stats.product_measures(events)
+
+
+def name_products(measured: DataFrame, snapshot: DataFrame) -> DataFrame:
     return dimensions.enrich_products(measured, snapshot).select(*stats.PRODUCT_COLUMNS)
 
 
