@@ -59,10 +59,10 @@ class Model:
 
     def run(self, seen: np.ndarray, state: np.ndarray, learning: bool = False) -> tuple[np.ndarray, list]:
         """States after each of a window's symbols (step, lane, unit), and when learning what the gradient needs."""
-        inputs, weights, kept = self.parts["inputs"], self.parts["state"], []
+        weights, kept = self.parts["state"], []
         states = np.empty((len(seen), *state.shape), dtype=np.float32)
-        for t, symbols in enumerate(seen):
-            x, s = inputs.take(symbols, axis=0), state @ weights
+        for t, x in enumerate(self.parts["inputs"].take(seen, axis=0)):
+            s = state @ weights
             gates = x[:, :2 * HIDDEN] + s[:, :2 * HIDDEN]
             gates *= 0.5
             np.tanh(gates, out=gates)
@@ -133,19 +133,25 @@ class Model:
         return symbols
 
 
-def windows(symbols: np.ndarray, first: np.ndarray, end: int, size: int) -> Iterator[tuple]:
-    """Lanes side by side, the longest first: (lanes still going, symbols seen, symbols to predict, which are real)."""
+def windows(symbols: np.ndarray, first: np.ndarray, end: int, size: int, least: int = 0) -> Iterator[tuple]:
+    """Lanes side by side, the longest first: (lanes still going, symbols seen, symbols to predict, which are real).
+
+    Where few lanes go on, windows are longer than ``size``, so that each holds about ``least`` symbols.
+    """
     length = np.diff(first)
     order = np.argsort(-length, kind="stable")
     first, length = first[:-1][order], length[order]
-    for at in range(0, int(length.max(initial=0)), size):
+    at, longest = 0, int(length.max(initial=0))
+    while at < longest:
         n = int(np.searchsorted(-length, -at))
-        place = at + np.arange(size)[:, None]
+        steps = min(max(size, least // n), longest - at)
+        place = at + np.arange(steps)[:, None]
         real = place < length[:n]
         index = np.where(real, first[:n] + place, 0)
         wanted = symbols[index]
         seen = np.where(real & (place > 0), symbols[np.maximum(index - 1, 0)], end)
         yield order[:n], seen, wanted, real
+        at += steps
 
 
 def train(model: Model, symbols: np.ndarray, first: np.ndarray, end: int, squares: np.ndarray) -> None:
@@ -177,11 +183,12 @@ def train(model: Model, symbols: np.ndarray, first: np.ndarray, end: int, square
             state = states[-1]
 
 
-def log_likelihood(model: Model, symbols: np.ndarray, first: np.ndarray, end: int, size: int = 32) -> np.ndarray:
+def log_likelihood(model: Model, symbols: np.ndarray, first: np.ndarray, end: int, size: int = 32,
+                   least: int = 16384) -> np.ndarray:
     """Natural log probability of each whole text's symbols."""
     total = np.zeros(len(first) - 1)
     state = np.zeros((len(total), HIDDEN), dtype=np.float32)
-    for going, seen, wanted, real in windows(symbols, first, end, size):
+    for going, seen, wanted, real in windows(symbols, first, end, size, least):
         states, _ = model.run(seen, state[:len(going)])
         logs = np.zeros(real.shape)
         logs[real] = model.output(states[real], wanted[real])
