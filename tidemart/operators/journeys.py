@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tidemart.functions.timecols import utc_day_of_ms
 
 SLICE_MS = 60_000
+FUNNEL = {"viewed": "good_detail", "carted": "cart", "checked_out": "trade", "paid": "payment"}  # steps and their pages
 
 
 def device_retention(clean: DataFrame) -> DataFrame:
@@ -62,3 +63,23 @@ def visit_summary(pages: DataFrame) -> DataFrame:
         "visit_seq", "mid", "f.ch", "f.vc", "f.ar", (F.coalesce("f.last_page_id", F.lit("")) == "").alias("has_entry"),
         F.col("f.event_time").alias("start_time"), "pages", "dwell_ms", F.col("f.page_id").alias("first_page"),
         F.col("l.page_id").alias("last_page"), "skus", "reached_payment")
+
+
+def purchase_funnel(pages: DataFrame) -> DataFrame:
+    """Per day and channel of the visits' first pages, how many visits reach each step of ``FUNNEL`` in this order.
+
+    A step is reached by its first page after the page that reached the step before; other pages may come between.
+    Each step keeps one row per visit and reads the pages of its own kind only, however long a visit is.
+    """
+    rows = with_visits(pages).select("visit_seq", "page_id", "ch", F.struct("ts", "seq").alias("at"))
+    found = rows.groupBy("visit_seq").agg(F.min(F.struct("at", "ch")).alias("first"))
+    reached = None
+    for step, page in FUNNEL.items():
+        own = rows.where(F.col("page_id") == page).select("visit_seq", "at")
+        if reached is not None:
+            own = own.join(reached, "visit_seq").where(F.col("at") > F.col("before"))
+        reached = own.groupBy("visit_seq").agg(F.min("at").alias("before"))
+        found = found.join(reached.select("visit_seq", F.lit(1).alias(step)), "visit_seq", "left")
+    per_day = found.groupBy(utc_day_of_ms(F.col("first.at.ts")).alias("day"), F.col("first.ch").alias("ch"))
+    return (per_day.agg(F.count("*").alias("visits"), *[F.count(step).alias(step) for step in FUNNEL])
+            .withColumn("paid_rate", F.col("paid") / F.col("visits")))

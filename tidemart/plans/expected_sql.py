@@ -276,6 +276,17 @@ SELECT first(seq ORDER BY ts, seq) AS visit_seq, mid, first(ch ORDER BY ts, seq)
 FROM (SELECT *, count(*) FILTER (WHERE coalesce(last_page_id, '') = '') OVER (PARTITION BY mid ORDER BY ts, seq) AS n
       FROM clean WHERE kind = 'page') GROUP BY mid, n"""
 
+# Each visit's pages as letters in order, so that a step is reached where a pattern matches.
+PURCHASE_FUNNEL_SQL = _with(_LOGS) + """
+SELECT day, ch, count(*) AS visits, count(*) FILTER (WHERE way LIKE '%v%') AS viewed,
+       count(*) FILTER (WHERE way LIKE '%v%c%') AS carted, count(*) FILTER (WHERE way LIKE '%v%c%t%') AS checked_out,
+       count(*) FILTER (WHERE way LIKE '%v%c%t%p%') AS paid, paid / visits AS paid_rate
+FROM (SELECT CAST(make_timestamp(min(ts) * 1000) AS DATE) AS day, first(ch ORDER BY ts, seq) AS ch,
+             string_agg(CASE page_id WHEN 'good_detail' THEN 'v' WHEN 'cart' THEN 'c' WHEN 'trade' THEN 't'
+                                     WHEN 'payment' THEN 'p' ELSE '-' END, '' ORDER BY ts, seq) AS way
+      FROM (SELECT *, count(*) FILTER (WHERE coalesce(last_page_id, '') = '') OVER (PARTITION BY mid ORDER BY ts, seq) AS n
+            FROM clean WHERE kind = 'page') GROUP BY mid, n) GROUP BY day, ch"""
+
 _CHANGES = r"""
 records AS (SELECT DISTINCT seq, value FROM db_changes),
 cparsed AS (
@@ -674,6 +685,7 @@ BY_QUERY = {
     "top_spus": TOP_SPUS_SQL,
     "device_retention": DEVICE_RETENTION_SQL,
     "visit_summary": VISIT_SUMMARY_SQL,
+    "purchase_funnel": PURCHASE_FUNNEL_SQL,
     "late_change_rows": LATE_CHANGE_ROWS_SQL,
     "order_freight_split": ORDER_FREIGHT_SPLIT_SQL,
     "order_settlement": ORDER_SETTLEMENT_SQL,

@@ -341,6 +341,13 @@ def visit_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return journeys.visit_summary(L.page_logs)
 
 
+def purchase_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per day and channel, how many visits go on from a product page to the cart, to checkout and to payment."""
+    L = Layers(spark, base_dir)
+    L.share("logs")
+    return journeys.purchase_funnel(L.page_logs)
+
+
 # -- checks --------------------------------------------------------------------
 def amount_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per day, order amounts of the order-wide, product and province layers side by side."""
