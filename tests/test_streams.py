@@ -15,7 +15,7 @@ from tidemart.operators import dimensions
 from tidemart.plans import queries as q
 from tidemart.plans import stream_queries as sq
 from tidemart.session import run_dir
-from tidemart.sources.tables import DIM_COLUMNS, read_table
+from tidemart.sources.tables import DIM_COLUMNS, SCHEMAS, read_table
 from tidemart.sources.topics import replay_as_topic
 from tidemart.streaming import change_job, log_job, order_jobs, visit_jobs
 from tidemart.streaming.runner import read_stored, run_sink, write_batch
@@ -205,3 +205,15 @@ def test_dimension_tables_that_only_the_rules_name_are_kept(spark, small):
     rows = dimensions.snapshot_by_table(landed, new)
     assert rows.where("sink_table = 'dim_activity_info'").collect()[0]["row"]["activity_name"] == "made-up sale"
     assert rows.where("sink_table = 'dim_base_province'").count() == landed["dim_base_province"].count()
+
+
+def test_dimension_tables_are_created_once_with_the_columns_of_all_rules(spark, tmp_path):
+    # Made-up rules: two sources fill one table, with a name listed twice, an empty one and two that differ in case.
+    rules = spark.createDataFrame(
+        [("a", "insert", "hbase", "dim_x", "id,name,name,", "id", None), ("b", "insert", "hbase", "dim_x", "Name, note", "code", None)],
+        SCHEMAS["table_process"])
+    stored = change_job.ensure_dim_tables(spark, rules, str(tmp_path))
+    assert stored["dim_x"].names == ["code", "id", " note", "Name", "name"]
+    assert spark.read.schema("id string").parquet(f"{tmp_path}/dims/dim_x").count() == 0
+    more = rules.withColumn("sink_columns", F.lit("id,other"))
+    assert change_job.ensure_dim_tables(spark, more, str(tmp_path)) == stored

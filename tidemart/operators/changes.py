@@ -132,3 +132,15 @@ def dim_table_specs(rules: DataFrame) -> DataFrame:
     spec = ins.select("sink_table", "pk", cols.alias("columns"), "source_table")
     return (spec.groupBy("sink_table").agg(F.min_by(F.struct("pk", "columns"), "source_table").alias("s"))
             .select("sink_table", "s.pk", "s.columns"))
+
+
+def dim_table_columns(rules: DataFrame) -> DataFrame:
+    """The columns of the dimension tables that the insert rules require, and which are keys.
+
+    A table has the columns of all usable insert rules that name it and their keys.  Names stay as they are listed.
+    """
+    ins = usable_rules(rules).where((F.col("operate_type") == "insert") & (F.col("kind") == "dim"))
+    listed = F.split(F.coalesce("sink_columns", F.lit("")), ",")
+    names = ins.select("sink_table", "pk", F.explode(F.array_append(listed, F.col("pk"))).alias("column_name"))
+    return (names.where(F.col("column_name") != "").groupBy("sink_table", "column_name")
+            .agg(F.max(F.col("column_name") == F.col("pk")).alias("is_key")))

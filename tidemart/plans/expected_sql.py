@@ -333,6 +333,12 @@ SELECT sink_table, pk,
        CASE WHEN sink_columns IS NULL OR sink_columns = '' THEN [pk] ELSE string_split(sink_columns, ',') END AS columns
 FROM usable WHERE operate_type = 'insert' AND kind = 'dim'"""
 
+DIM_TABLE_CREATION_SQL = _with(_CHANGES) + """
+SELECT sink_table, name AS column_name, 'string' AS column_type, bool_or(name = pk) AS is_key
+FROM (SELECT sink_table, pk, unnest(string_split(coalesce(sink_columns, ''), ',') || [pk]) AS name
+      FROM usable WHERE operate_type = 'insert' AND kind = 'dim')
+WHERE name <> '' GROUP BY ALL"""
+
 
 def _num(field: str, dtype: str) -> str:
     return f"TRY_CAST(json_extract_string(j, '$.data.{field}') AS {dtype}) AS {field}"
@@ -663,6 +669,7 @@ BY_QUERY = {
     "change_rejects": CHANGE_REJECTS_SQL,
     "unrouted_changes": UNROUTED_CHANGES_SQL,
     "ensure_dim_tables": ENSURE_DIM_TABLES_SQL,
+    "dim_table_creation": DIM_TABLE_CREATION_SQL,
     "typed_orders": TYPED_ORDERS_SQL,
     "typed_order_lines": TYPED_ORDER_LINES_SQL,
     "typed_payments": TYPED_PAYMENTS_SQL,

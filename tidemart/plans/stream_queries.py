@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemart.operators import facts, keywords, logs
+from tidemart.operators import changes, facts, keywords, logs
 from tidemart.operators.visits import BOUNCE_COLUMNS
 from tidemart.session import run_dir
 from tidemart.sources.tables import DIM_COLUMNS, read_table
@@ -67,6 +67,16 @@ def stream_change_routing(spark: SparkSession, base_dir: str) -> DataFrame:
     return change_job.routed_rows(spark, root)
 
 
+def dim_table_creation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The columns of the empty dimension tables that the change stream creates before it stores a change."""
+    rules = read_table(spark, base_dir, "table_process")
+    stored = change_job.ensure_dim_tables(spark, rules, run_dir(spark, "dim_table_creation"))
+    found = spark.createDataFrame([(table, f.name, f.dataType.simpleString()) for table, schema in stored.items() for f in schema],
+                                  "sink_table string, column_name string, column_type string")
+    keys = changes.dim_table_columns(rules)
+    return found.join(keys, ["sink_table", "column_name"]).select("sink_table", "column_name", "column_type", "is_key")
+
+
 def stream_unique_visits(spark: SparkSession, base_dir: str) -> DataFrame:
     """One visit per device and UTC day from the streamed page logs."""
     root = _log_stream(spark, base_dir, "stream_unique_visits")

@@ -52,20 +52,24 @@ def route_batch(batch: DataFrame, batch_id: int, root: str, load_rules) -> None:
         parsed.unpersist()
 
 
-def ensure_dim_tables(spark: SparkSession, rules: DataFrame, root: str) -> DataFrame:
-    """Create, once, an empty table for every dimension the insert rules require.
+def ensure_dim_tables(spark: SparkSession, rules: DataFrame, root: str) -> dict[str, T.StructType]:
+    """Create, once, an empty table for every dimension the insert rules require; returns the stored tables' schemas.
 
-    Columns are the rule's ``sink_columns`` as text with the key first.  A
-    table that exists is left alone (write mode ``ignore``).  The rule table is
-    configuration (a row per source table and operation), so its few specs
-    are read on the driver.  Returns the specs.
+    All columns are text, keys first.  A table that exists is left alone (write
+    mode ``ignore``).  The rule table is configuration (a row per source table
+    and operation), so its few columns are read on the driver.
     """
-    specs = changes.dim_table_specs(rules)
-    for row in specs.collect():
-        cols = [row["pk"], *[c for c in row["columns"] if c != row["pk"]]]
-        schema = T.StructType([T.StructField(c, T.StringType()) for c in cols])
-        spark.createDataFrame([], schema).write.mode("ignore").parquet(f"{root}/dims/{row['sink_table']}")
-    return specs
+    exact = spark.newSession()  # names that differ only in case are different columns
+    exact.conf.set("spark.sql.caseSensitive", "true")
+    columns: dict[str, list[tuple]] = {}
+    for row in changes.dim_table_columns(rules).collect():
+        columns.setdefault(row["sink_table"], []).append((not row["is_key"], row["column_name"]))
+    stored = {}
+    for table, names in sorted(columns.items()):
+        schema = T.StructType([T.StructField(name, T.StringType()) for _, name in sorted(names)])
+        exact.createDataFrame([], schema).write.mode("ignore").parquet(f"{root}/dims/{table}")
+        stored[table] = exact.read.parquet(f"{root}/dims/{table}").schema
+    return stored
 
 
 def start_change_job(spark: SparkSession, topic: str, root: str, load_rules, files_per_batch: int | None = None,
