@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from tidemart.operators import changes, dimensions
 from tidemart.sources.tables import DB_CHANGES
 from tidemart.sources.topics import ensure_folder, once_per_seq, read_topic
-from tidemart.streaming.runner import DRAIN, run_to_end, write_batch
+from tidemart.streaming.runner import DRAIN, run_to_end, start_sized, write_batch
 
 ROUTED_SCHEMA = T.StructType([
     T.StructField("seq", T.LongType()), T.StructField("source_table", T.StringType()),
@@ -81,10 +81,10 @@ def start_change_job(spark: SparkSession, topic: str, root: str, load_rules, fil
     """
     ensure_dim_tables(spark, load_rules(), root)
     raw = read_topic(spark, topic, DB_CHANGES, files_per_batch)
-    return (once_per_seq(raw).writeStream.queryName("change_routing")
+    return start_sized(spark, once_per_seq(raw).writeStream.queryName("change_routing")
             .foreachBatch(lambda df, bid: route_batch(df, bid, root, load_rules))
             .option("checkpointLocation", f"{root}/_checkpoints/change_routing")
-            .trigger(**(trigger or DRAIN)).start())
+            .trigger(**(trigger or DRAIN)))
 
 
 def run_change_job(spark: SparkSession, topic: str, root: str, load_rules, files_per_batch: int | None = None) -> list:

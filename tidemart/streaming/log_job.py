@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 from tidemart.operators import logs, visits
 from tidemart.sources.tables import APP_LOG
 from tidemart.sources.topics import ensure_folder, once_per_seq, read_topic
-from tidemart.streaming.runner import DRAIN, read_stored, run_to_end, write_batch
+from tidemart.streaming.runner import DRAIN, read_stored, run_to_end, start_sized, write_batch
 
 STATE_SCHEMA = T.StructType([T.StructField("mid", T.StringType()), T.StructField("first_new_day", T.DateType()),
                              T.StructField("batch_id", T.LongType())])
@@ -57,10 +57,10 @@ def start_log_job(spark: SparkSession, topic: str, root: str, files_per_batch: i
                   trigger: dict | None = None):
     """Start the log stream over the raw log topic; outputs and checkpoint go below ``root``."""
     raw = read_topic(spark, topic, APP_LOG, files_per_batch)
-    return (once_per_seq(raw).writeStream.queryName("log_cleaning")
+    return start_sized(spark, once_per_seq(raw).writeStream.queryName("log_cleaning")
             .foreachBatch(lambda df, bid: clean_batch(spark, df, bid, root))
             .option("checkpointLocation", f"{root}/_checkpoints/log_cleaning")
-            .trigger(**(trigger or DRAIN)).start())
+            .trigger(**(trigger or DRAIN)))
 
 
 def run_log_job(spark: SparkSession, topic: str, root: str, files_per_batch: int | None = None) -> list:

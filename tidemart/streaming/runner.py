@@ -8,7 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tidemart.plans.layers import Layers
 from tidemart.sources.tables import SCHEMAS
@@ -83,6 +83,20 @@ def run_to_end(query: StreamingQuery) -> list:
     return progress
 
 
+def start_sized(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+    """Start a stream with at most two shuffle partitions for each core, as a trigger takes one file for each.
+
+    A stream keeps the settings it starts with, so the session's own are put back at once.
+    """
+    key = "spark.sql.shuffle.partitions"
+    own = spark.conf.get(key)
+    spark.conf.set(key, min(int(own), 2 * spark.sparkContext.defaultParallelism))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(key, own)
+
+
 def run_sink(df: DataFrame, name: str, root: str, order_col: str, output: str | None = None,
              trigger: dict | None = None, finish: Callable[[DataFrame], DataFrame] | None = None):
     """Run a streaming frame to the end of its input into ``<root>/<output or name>``.
@@ -96,8 +110,8 @@ def run_sink(df: DataFrame, name: str, root: str, order_col: str, output: str |
     returns the running query.
     """
     target = f"{root}/{output}/writer={name}" if output else f"{root}/{name}"
-    q = (df.writeStream.queryName(name).outputMode("append")
+    q = start_sized(df.sparkSession, df.writeStream.queryName(name).outputMode("append")
          .foreachBatch(lambda b, bid: write_batch(finish(b) if finish else b, target, bid, order_col=order_col))
          .option("checkpointLocation", f"{root}/_checkpoints/{name}")
-         .trigger(**(trigger or DRAIN)).start())
+         .trigger(**(trigger or DRAIN)))
     return run_to_end(q) if trigger in (None, DRAIN) else q
