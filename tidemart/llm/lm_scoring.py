@@ -19,8 +19,8 @@ from tidemart.llm.words import LOWER, mix, portions, text_buffer, word_bounds, w
 from tidemart.session import shared_dir
 
 COMMON = 1 << 17  # at most so many words' counts are held by every task; the counts of others are joined
-# Training texts (by hash of the text) that each round takes, of PARTS: a third in all, each once, ever more.
-ROUNDS, PARTS = ((0, 1), (1, 3), (3, 7), (7, 15)), 45
+# Training texts (by hash of the text) that each round takes, of PARTS: all of them, each once, ever more.
+ROUNDS, PARTS = ((0, 1), (1, 3), (3, 7), (7, 15)), 15
 END = np.uint64(1)  # stands for the end of a text, among the words' hashes
 BLOCKS = 64  # runs of parameters that are averaged apart
 
@@ -106,7 +106,7 @@ def _average(table: pa.Table) -> pa.Table:
 
 
 def fit(texts: DataFrame, vocabulary: Vocabulary) -> Model:
-    """A model fitted to a third of the texts, chosen by hash, in rounds of parallel training and averaging."""
+    """A model fitted to all texts, each learned from once, in rounds of parallel training and averaging."""
     context = texts.sparkSession.sparkContext
     shared = context.broadcast(vocabulary)
     model = Model.new(vocabulary.symbol_counts)
