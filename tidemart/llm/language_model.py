@@ -16,7 +16,6 @@ CLASSES, WIDTH = 64, 64  # classes and symbols in each
 GROUPS = 128  # symbols for groups of less frequent words
 SYMBOLS = CLASSES * WIDTH
 HIDDEN, WINDOW, LANES = 32, 16, 256
-PART = 512  # tokens of a text that are one lane in training
 RATE = 0.05
 
 
@@ -155,10 +154,8 @@ def windows(symbols: np.ndarray, first: np.ndarray, end: int, size: int, least:
 
 
 def train(model: Model, symbols: np.ndarray, first: np.ndarray, end: int, squares: np.ndarray) -> None:
-    """One pass over texts given as symbols and first indexes, with adaptive steps kept in ``squares``."""
-    cuts = np.unique(np.concatenate([first, *[np.arange(a, b, PART) for a, b in zip(first[:-1], first[1:], strict=True)
-                                              if b - a > PART]]))
-    lengths = np.diff(cuts)
+    """One pass over whole texts given as symbols and first indexes, with adaptive steps kept in ``squares``."""
+    lengths = np.diff(first)
     alike = np.argsort(lengths, kind="stable")
     groups = [alike[i:i + LANES] for i in range(0, len(alike), LANES)]
     flat = np.zeros_like(model.flat)
@@ -166,10 +163,10 @@ def train(model: Model, symbols: np.ndarray, first: np.ndarray, end: int, square
     others = slice(inputs.size, None)  # all parameters but the inputs, of which a window uses few
     for g in np.random.default_rng(len(symbols)).permutation(len(groups)):
         own = groups[g]
-        lanes = np.concatenate([symbols[cuts[i]:cuts[i + 1]] for i in own])
+        lanes = np.concatenate([symbols[first[i]:first[i + 1]] for i in own])
         edges = np.concatenate([[0], np.cumsum(lengths[own])])
         state = np.zeros((len(own), HIDDEN), dtype=np.float32)
-        for going, seen, wanted, real in windows(lanes, edges, end, WINDOW):
+        for going, seen, wanted, real in windows(lanes, edges, end, WINDOW, WINDOW * LANES):
             flat[others] = 0
             states, kept = model.run(seen, state[:len(going)], learning=True)
             errors = np.zeros_like(states)
