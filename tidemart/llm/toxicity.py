@@ -19,7 +19,7 @@ from tidemart.llm.words import portions
 from tidemart.session import shared_dir
 
 MAX_ROWS = 20_000  # labelled documents to learn from
-LEAST_CHI2 = 16.0  # how surely a term's share of toxic documents must differ from the rest (1 in 15,000 by chance)
+LEAST_DOCS = 10  # labelled documents that must hold a term for it to be learned
 THRESHOLD = 0.3
 
 
@@ -41,24 +41,23 @@ class FactorizationMachine:
         return 1 / (1 + np.exp(-np.clip(self.logits(*known_terms(self.vocabulary, terms, first)), -40, 40)))
 
 
-def telling_terms(sample: DataFrame, least_chi2: float = LEAST_CHI2) -> np.ndarray:
-    """The terms whose documents are toxic more or less often than all documents, by the chi-squared test, sorted."""
-    n, share = sample.agg(F.count("*"), F.avg("label")).first()
-    share = share or 0.0
-    seen = term_counts(sample).groupBy("term").agg(F.sum("n").alias("seen"), F.sum(F.col("n") * F.col("label")).alias("toxic"))
-    spread = F.col("seen") * share * (1 - share) * (1 - F.col("seen") / max(n, 1))
-    surprise = F.pow(F.col("toxic") - F.col("seen") * share, F.lit(2))
-    found = seen.where(surprise > least_chi2 * F.greatest(spread, F.lit(1e-9))).select("term").toArrow()
-    return np.sort(np.array(found["term"].to_pylist(), dtype=np.int64).view(np.uint64))
+def frequent_terms(sample: DataFrame, least_docs: int = LEAST_DOCS) -> np.ndarray:
+    """The terms that enough documents hold, sorted, whether or not they tell anything alone."""
+    found = (term_counts(sample).groupBy("term").agg(F.sum("n").alias("n")).where(F.col("n") >= least_docs)
+             .select("term").toArrow())
+    return np.sort(found["term"].to_numpy().astype(np.int64).view(np.uint64))
 
 
 def fit(vocabulary: np.ndarray, labels: np.ndarray, at: np.ndarray, first: np.ndarray, rank: int = 4, epochs: int = 30,
-        rate: float = 0.1, sparsity: float = 1e-4, seed: int = 1) -> FactorizationMachine:
-    """Fit to documents given as places in ``vocabulary``, by logistic loss with adaptive steps; weights that stay below ``sparsity`` shrink to nothing.
+        rate: float = 0.1, penalty: float = 6.0, seed: int = 1) -> FactorizationMachine:
+    """Fit to documents given as places in ``vocabulary``, by logistic loss with adaptive steps.
+
+    The sum of all documents' losses is weighed against ``penalty`` times the size of the weights, so that few documents
+    can't make many terms count.
 
     Without rows of both kinds the machine gives every text the same score: the share of label 1, or 0.
     """
-    share = float(np.mean(labels)) if len(labels) else 0.0
+    share, sparsity = float(np.mean(labels)) if len(labels) else 0.0, penalty / max(1, len(labels))
     n, random = len(vocabulary), np.random.default_rng(seed)
     bias = float(np.log(np.clip(share, 1e-9, 1 - 1e-9) / (1 - np.clip(share, 1e-9, 1 - 1e-9))))
     model = FactorizationMachine(vocabulary, bias, np.zeros(n), random.normal(0, 0.01, (n, rank)))
@@ -93,7 +92,7 @@ def learn(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_ROWS) -> Facto
     """A machine fitted to ``labels`` (doc_id, toxic) of ``docs``, on at most ``max_rows`` of them."""
     shared_dir(docs.sparkSession)
     sample = labelled_terms(docs, labels, "toxic", max_rows)
-    vocabulary = telling_terms(sample)
+    vocabulary = frequent_terms(sample)
     return fit(vocabulary, *gather(sample, vocabulary))
 
 
