@@ -66,6 +66,17 @@ def test_classes_equal_brute_force(spark, edited_texts, block):
     assert all(r.kept == (r.doc_id == r.class_id) for r in found)
 
 
+def test_copies_with_a_repeated_line_are_found(spark):
+    # Made-up texts: of each pair, one copy repeats a line of its own 200 times.
+    rows = []
+    for i in range(40):
+        text, line = [" ".join(f"{kind}{i}x{k}" for k in range(n)) for kind, n in (("t", 124), ("l", 16))]
+        rows += [(2 * i, text), (2 * i + 1, f"{text} {' '.join([line] * 200)}")]
+        assert jaccard(*(five_word_sets(t) for _, t in rows[-2:])) >= 0.8
+    found = duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.class_id for r in found} == {i: i - i % 2 for i in range(80)}
+
+
 def test_drop_duplicates_keeps_one_row_of_each_class(spark):
     docs = spark.createDataFrame([(1, "a b c d e f", 0), (1, "a b c d e f", 0), (2, "a b c d e f", 1), (3, None, 2)],
                                  "doc_id long, text string, kept int")

@@ -1,6 +1,7 @@
 """Near-duplicate documents: ProbMinHash signatures of weighted word shingles, banding, exact verification.
 
-Signatures estimate the probability Jaccard similarity, in which a shingle counts by how often it occurs.  Texts
+Signatures estimate the probability Jaccard similarity, in which a shingle counts by how often it occurs.  Texts that
+repeat shingles have a second signature in which all count alike, so that repeated lines don't hide a copy.  Texts
 that share a band are compared exactly, by the Jaccard similarity of their sets of five-word shingles.
 """
 
@@ -63,12 +64,24 @@ def bands(signature: np.ndarray, rows: int = ROWS) -> np.ndarray:
     return keys
 
 
+def band_keys(hashes: np.ndarray, counts: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The bands of each row, and the rows' first indexes; rows with repeated shingles have those of both signatures."""
+    sizes = np.diff(first)
+    row = np.repeat(np.arange(len(sizes)), sizes)
+    repeats = np.bincount(row[counts > 1], minlength=len(sizes)) > 0
+    own = repeats[row]
+    keys = bands(signatures(hashes, counts, first))
+    plain = bands(signatures(hashes[own], np.ones(own.sum()), np.concatenate([[0], np.cumsum(sizes[repeats])])))
+    order = np.argsort(np.concatenate([np.arange(len(sizes)), np.flatnonzero(repeats)]), kind="stable")
+    return np.concatenate([keys, plain])[order].ravel(), np.concatenate([[0], np.cumsum(1 + repeats)]) * keys.shape[1]
+
+
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for whole in batches:
         for batch in portions(whole):
             found, counts, first = distinct_per_row(*shingles(*hashed_words(batch["text"])))
-            keys = bands(signatures(found, counts, first)).view(np.int64)
-            keys = pa.ListArray.from_arrays(np.arange(0, keys.size + 1, keys.shape[1], dtype=np.int32), keys.ravel())
+            keys, edges = band_keys(found, counts, first)
+            keys = pa.ListArray.from_arrays(edges.astype(np.int32), keys.view(np.int64))
             yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["node"], pa.array(np.diff(first)), keys],
                                              ["doc_id", "node", "size", "keys"])
 
@@ -143,7 +156,7 @@ def similar_texts(texts: DataFrame, representatives: DataFrame, least: float = S
     A band's texts are compared in blocks of about ``block``, each with the band's first text.  Where blocks remain
     unconnected, the texts outside the band's largest connected part are then compared with all others.
     """
-    keyed = representatives.select("node", F.explode("keys").alias("band"))
+    keyed = representatives.select("node", F.explode(F.array_distinct("keys")).alias("band"))
     grouped = (keyed.groupBy("band").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("node")).alias("members"),
                                          F.min("node").alias("head")).where("n > 1"))
     kept = (grouped.groupBy("n", "members", "head").agg(F.min("band").alias("band"))  # equal bands once
