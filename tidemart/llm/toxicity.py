@@ -113,6 +113,6 @@ def score_texts(docs: DataFrame, model: FactorizationMachine, column: str = "sco
     return docs.mapInArrow(scored, f"{schema}, `{column}` double")
 
 
-def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.5) -> DataFrame:
+def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """The documents that score below ``threshold``, with their columns."""
     return score_texts(docs, learn(docs, labels), "_toxic").where(F.col("_toxic") < threshold).select(docs.columns)
