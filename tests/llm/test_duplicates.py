@@ -84,6 +84,13 @@ def test_drop_duplicates_keeps_one_row_of_each_class(spark):
     assert drop_duplicates(docs.limit(0)).collect() == []
 
 
+def test_drop_duplicates_keeps_different_texts_with_one_id_or_none(spark):
+    docs = spark.createDataFrame([(None, "a b c"), (None, "d e f"), (None, "d e f"), (1, "g h i"), (1, "j k l"), (2, "j k l"),
+                                  (None, "g h i"), (0, " "), (3, None)], "doc_id long, text string")
+    found = sorted(map(tuple, drop_duplicates(docs).collect()), key=str)
+    assert found == [(0, " "), (1, "g h i"), (1, "j k l"), (None, "a b c"), (None, "d e f")]
+
+
 def test_rows_without_ids_join_the_class_of_an_equal_text(spark):
     docs = spark.createDataFrame([(None, "a b c"), (5, "a b c"), (None, "d e f")], "doc_id long, text string")
     found = {(r.doc_id, r.class_id, r.kept) for r in duplicate_classes(docs).collect()}

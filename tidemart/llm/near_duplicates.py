@@ -191,26 +191,31 @@ def similar_texts(texts: DataFrame, representatives: DataFrame, least: float = S
     return edges.unionByName(_linked(crossed.select("node", "probe", "cell"), sets, least))
 
 
-def duplicate_classes(docs: DataFrame, least: float = SIMILARITY, block: int = BLOCK) -> DataFrame:
-    """``doc_id``, ``class_id`` (the smallest id of its class) and ``kept`` (the two are equal) for every row.
-
-    A class holds the texts connected by a similarity of at least ``least``.  Texts without words (null, empty,
-    blank) are alike, and shorter texts than a shingle are one shingle.  Rows that repeat an id repeat in the
-    result.  Rows without an id belong to the class of an equal text with an id, else to class null, and are not
-    kept.  Other columns are ignored.
-    """
+def _text_components(docs: DataFrame, least: float, block: int) -> tuple[DataFrame, DataFrame]:
+    """Every row's ``doc_id``, ``hash`` of its text and ``node``; every node's ``first`` id and ``component``."""
     shared_dir(docs.sparkSession)
     text = F.coalesce("text", F.lit(""))
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"), F.xxhash64(text).alias("node"))
     signed = texts.mapInArrow(_sign, "doc_id long, node long, size long, keys array<long>").checkpoint()
     blank = F.when(F.col("size") > 0, F.col("node")).otherwise(0)  # all texts without words are one node
-    nodes = signed.select("doc_id", blank.alias("node"))
+    nodes = signed.select("doc_id", F.col("node").alias("hash"), blank.alias("node"))
     firsts = nodes.groupBy("node").agg(F.min("doc_id").alias("first")).checkpoint()
     single = (signed.where("size > 0").join(firsts, "node").where(F.col("doc_id").eqNullSafe(F.col("first")))
               .select("node", "first", "keys").dropDuplicates(["node"]).checkpoint())
     classes = components(similar_texts(texts, single, least, block))
-    joined = (firsts.join(classes, F.col("node") == F.col("id"), "left")
-              .select("node", "first", F.coalesce("component", "node").alias("component")).checkpoint())
+    return nodes, (firsts.join(classes, F.col("node") == F.col("id"), "left")
+                   .select("node", "first", F.coalesce("component", "node").alias("component")).checkpoint())
+
+
+def duplicate_classes(docs: DataFrame, least: float = SIMILARITY, block: int = BLOCK) -> DataFrame:
+    """``doc_id``, ``class_id`` (the smallest id of its class) and ``kept`` (the two are equal) for every row.
+
+    A class holds the texts connected by a similarity of at least ``least``.  Texts without words (null, empty,
+    blank) are alike, and shorter texts than a shingle are one shingle.  Rows that repeat an id repeat in the
+    result.  Rows without an id belong to the class of an equal text with an id, else to class null, and are not
+    kept.  Other columns are ignored.
+    """
+    nodes, joined = _text_components(docs, least, block)
     smallest = joined.groupBy("component").agg(F.min("first").alias("class_id")).checkpoint()
     named = joined.join(smallest, "component").select("node", "class_id").checkpoint()
     return nodes.join(named, "node").select(
@@ -218,9 +223,15 @@ def duplicate_classes(docs: DataFrame, least: float = SIMILARITY, block: int = B
 
 
 def drop_duplicates(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
-    """One document of each class: the first row with the class id.  Rows without any id in their class are gone.
+    """One document of each class, with all columns: the one with the smallest id, or any if none has an id.
 
-    All columns are kept.
+    Rows are told apart by their texts, so different texts with the same id or without one all stay.
     """
-    kept = duplicate_classes(docs, least).where("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    nodes, joined = _text_components(docs, least, BLOCK)
+    smallest = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "hash"))  # ids before nulls
+    heads = nodes.groupBy("node").agg(smallest.alias("head")).join(joined, "node")
+    kept = (heads.groupBy("component").agg(F.min("head").alias("head"))
+            .select(F.col("head.doc_id").alias("_kept_id"), F.col("head.hash").alias("_kept_hash")).checkpoint())
+    same = (F.col("_hash") == F.col("_kept_hash")) & F.col("doc_id").cast("long").eqNullSafe(F.col("_kept_id"))
+    return (docs.withColumn("_hash", F.xxhash64(F.coalesce("text", F.lit("")))).join(kept, same, "left_semi")
+            .dropDuplicates(["_hash"]).select(docs.columns))
