@@ -7,7 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemart.llm import embeddings, fingerprints, lm_scoring, mixing, packing, secrets, toxicity
+from tidemart.llm import (
+    decontamination, embeddings, fingerprints, lm_scoring, merkle, mixing, packing, search, secrets, toxicity,
+)
 from tidemart.llm import near_duplicates as near_duplicate
 
 
@@ -72,3 +74,30 @@ def mixing_rates(spark: SparkSession, base_dir: str) -> DataFrame:
     labels = table(spark, base_dir, "labels").join(docs.select("doc_id", "lang"), "doc_id").select(
         "doc_id", domain.alias("domain"))
     return mixing.mixing_rates(docs.select("doc_id", "text"), labels, MIX)
+
+
+def manifest_proofs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's Merkle proof, checked against a table in which half of the documents lost their line breaks."""
+    docs = table(spark, base_dir, "documents").select("doc_id", "source", "lang", "n_chars", "text")
+    changed = F.when(remainder("doc_id", 2) == 0, F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
+    *fields, text = [F.col(c) for c in docs.columns]
+    leaves = docs.select("doc_id", "source", merkle.row_digest([*fields, text]).alias("leaf"),
+                         merkle.row_digest([*fields, changed]).alias("now"))
+    folded = merkle.fold(F.col("now"), F.col("steps"))
+    return (merkle.prove(leaves, "source", "doc_id", "leaf").withColumn("folded_root", folded)
+            .select("doc_id", "leaf", "subroot", "root", merkle.proof_digest(F.col("steps")).alias("proof_sha256"), "folded_root",
+                    (F.col("folded_root") == F.col("root")).alias("verified")))
+
+
+def contaminated_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many words of every document stand in a passage of a benchmark item, and which items those are."""
+    docs = table(spark, base_dir, "documents").select("doc_id", "text")
+    found = decontamination.find_passages(docs, table(spark, base_dir, "benchmark"))
+    hit = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["last"] - s["first"])
+    return found.select("doc_id", "n_words", hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (hit > 0).alias("contaminated"))
+
+
+def benchmark_search(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return search.search(table(spark, base_dir, "documents").select("doc_id", "text"), table(spark, base_dir, "benchmark"))
