@@ -1,24 +1,21 @@
-"""The stream jobs against the batch jobs over the same small tables.
-
-Where a stream's result is fixed (routing, visits) it must equal the batch
-result; where late rows may be dropped, every emitted row must lie within
-the bounds of the batch result and every on-time row must be present.
-"""
+"""The stream jobs against the batch jobs over the same small tables, in micro-batches of several sizes."""
 
 from __future__ import annotations
 
+from collections import defaultdict
+from decimal import Decimal, InvalidOperation
+
 import pytest
-from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tidemart.operators import dimensions
+from tidemart.operators import dimensions, history
 from tidemart.plans import queries as q
 from tidemart.plans import stream_queries as sq
 from tidemart.session import run_dir
 from tidemart.sources.tables import DIM_COLUMNS, SCHEMAS, read_table
 from tidemart.sources.topics import replay_as_topic
-from tidemart.streaming import change_job, log_job, order_jobs, visit_jobs
-from tidemart.streaming.runner import read_stored, run_sink, write_batch
+from tidemart.streaming import change_job, dimension_job, log_job, order_jobs, summary_jobs
+from tidemart.streaming.runner import read_stored, write_batch
 
 from ._compare import as_bag, bag_diff
 
@@ -28,15 +25,174 @@ def small(data_root):
     return f"{data_root}/sf0.001"
 
 
-def test_change_stream_routes_like_batch_and_keeps_dimensions(spark, small):
-    root = run_dir(spark, "test_change_stream")
-    sq._change_stream(spark, small, root)
-    got, want = change_job.routed_rows(spark, root).collect(), q.change_routing(spark, small).collect()
+def same(got, want):
+    got, want = got.collect(), want.select(*got.columns).collect()
     assert as_bag(got) == as_bag(want), bag_diff(got, want)
+    assert got
+
+
+@pytest.mark.parametrize("stream,batch", [
+    ("stream_change_routing", "change_routing"), ("stream_bounces", "bounces"), ("stream_order_wide", "order_wide"),
+    ("stream_payment_wide", "payment_wide"), ("stream_keyword_stats", "keyword_stats")])
+def test_streams_equal_the_batch_jobs(spark, small, stream, batch):
+    got, want = getattr(sq, stream)(spark, small), getattr(q, batch)(spark, small)
+    if batch == "keyword_stats":  # the stream may give a product's keyword in several rows
+        got, want = (df.groupBy("keyword", "source", "stt").agg(F.sum("ct")) for df in (got, want))
+    same(got, want)
+
+
+@pytest.fixture(scope="module")
+def warehouse(spark, small):
+    """All jobs run twice: over the first files of both topics, and after a stop over the rest."""
+    root = run_dir(spark, "test_warehouse_streams")
     landed = {name: read_table(spark, small, name) for name in DIM_COLUMNS}
-    dims = change_job.current_dimensions(spark, root, landed).collect()
-    want_dims = q.dimension_snapshot(spark, small).collect()
-    assert as_bag(dims) == as_bag(want_dims), bag_diff(dims, want_dims)
+    for low, high in ((0, 0.5), (0.5, 1)):
+        for name in ("app_log", "db_changes"):
+            raw = read_table(spark, small, name)
+            first, last = raw.agg(F.min("seq"), F.max("seq") + 1).first()
+            replay_as_topic(raw.where(F.col("seq").between(first + low * (last - first), first + high * (last - first) - 0.5)),
+                            f"{root}/landed/{name}", 2)
+        log_job.run_log_job(spark, f"{root}/landed/app_log", root, files_per_batch=1)
+        change_job.run_change_job(spark, f"{root}/landed/db_changes", root, lambda: read_table(spark, small, "table_process"), landed,
+                                  files_per_batch=1)
+        if high == 1:
+            sq.run_warehouse(spark, root)
+        else:
+            order_jobs.run_order_wide(spark, root)
+            order_jobs.run_payment_wide(spark, root)
+            for run in (summary_jobs.run_page_stats, summary_jobs.run_province_stats, summary_jobs.run_search_keyword_stats,
+                        summary_jobs.run_product_stats, order_jobs.run_order_store):
+                run(spark, root)
+    return root
+
+
+@pytest.mark.parametrize("name", ["visitor_stats", "product_stats", "page_stats", "province_stats", "search_keyword_stats"])
+def test_summaries_of_many_batches_equal_one(spark, small, warehouse, name):
+    got, want = summary_jobs.read_summary(spark, warehouse, name), getattr(q, name)(spark, small)
+    if name == "visitor_stats":  # a day's visit counts where its first entry to arrive is
+        got, want = got.drop("uv_ct"), want.drop("uv_ct")
+    if name in ("product_stats", "province_stats"):  # names are those of the time
+        got, want = (df.drop(*[c for c in df.columns if c.endswith(("_name", "price", "spu_id", "tm_id", "category3_id", "_code", "3166_2"))])
+                     for df in (got, want))
+    same(got, want)
+
+
+def test_daily_totals_equal_the_batch_summaries(spark, small, warehouse):
+    got = {r.day: r.asDict() for r in summary_jobs.daily_totals(spark, warehouse).collect()}
+    sums = {"visitor_stats": "uv_ct pv_ct sv_ct uj_ct dur_sum".split(), "page_stats": ["pv_ct page_pv_ct"],
+            "product_stats": "display_ct click_ct cart_ct order_sku_num order_amount payment_amount refund_amount comment_ct".split(),
+            "province_stats": ["order_amount province_amount"], "search_keyword_stats": ["ct search_ct"]}
+    want = defaultdict(lambda: dict.fromkeys([n.split()[-1] for names in sums.values() for n in names], 0))
+    for name, columns in sums.items():
+        for r in getattr(q, name)(spark, small).groupBy(F.to_date("stt").alias("day")).agg(
+                *[F.sum(c.split()[0]).alias(c.split()[-1]) for c in columns]).collect():
+            want[r.day] |= {k: v for k, v in r.asDict().items() if k != "day"}
+    assert got == {day: {"day": day, **row} for day, row in want.items()}
+
+
+def test_order_lines_are_stored_once(spark, small, warehouse):
+    path = f"{warehouse}/order_lines"
+    stored = order_jobs.read_lines(spark, path)
+    same(stored, sq.order_wide_store(spark, small))
+    files = set(spark.read.parquet(path).inputFiles())
+    order_jobs.merge_lines(spark, read_stored(spark, warehouse, "order_wide"), path)
+    assert set(spark.read.parquet(path).inputFiles()) == files  # nothing new, nothing written
+    day = stored.agg(F.min("create_date")).first()[0]
+    newer = read_stored(spark, warehouse, "order_wide").where(F.col("create_date") == day).withColumns(
+        {"line_seq": F.lit(10**9), "sku_num": F.lit(77).cast("long")})
+    order_jobs.merge_lines(spark, newer, path)
+    kept = {f for f in files if str(day) not in f}
+    assert kept == {f for f in spark.read.parquet(path).inputFiles() if str(day) not in f}
+    after = order_jobs.read_lines(spark, path)
+    assert after.count() == stored.count() and after.where("sku_num = 77").count() == newer.select("detail_id").distinct().count()
+
+
+def number(text):
+    try:
+        return Decimal(text)
+    except (InvalidOperation, TypeError):
+        return text
+
+
+def versions_by_hand(landed, changes):
+    """Every version, folded change by change; numbers compare as such."""
+    found, now, count = {}, {}, defaultdict(int)
+    for name, df in landed.items():
+        for r in df.collect():
+            key = name, r[0]
+            now[key], count[key] = [None, r.asDict()], 1
+    for c in sorted(changes, key=lambda c: c.seq):
+        key = c.sink_table, c.key
+        old = now.get(key)
+        if c.op != "delete":
+            new = {**(old[1] if old else {}), **c.data}
+            if old and {k: number(v) for k, v in new.items()} == {k: number(v) for k, v in old[1].items()}:
+                continue
+        elif not old:
+            continue
+        if old:
+            found[(*key, count[key])] = old[0], c.seq, {k: number(v) for k, v in old[1].items()}
+            del now[key]
+        if c.op != "delete":
+            now[key], count[key] = [c.seq, new], count[key] + 1
+    return found | {(*key, count[key]): (since, None, {k: number(v) for k, v in row.items()}) for key, (since, row) in now.items()}
+
+
+@pytest.mark.parametrize("folder,every", [("sf0.001", 50), ("odd", 2)])
+def test_dimension_history_equals_a_plain_fold(spark, data_root, folder, every, monkeypatch):
+    base, root = f"{data_root}/{folder}", run_dir(spark, "test_history")
+    landed = {name: read_table(spark, base, name) for name in DIM_COLUMNS}
+    routed = q.change_routing(spark, base)
+    # Made-up changes: a row that is deleted twice, comes back, changes back and forth and gets a value in other words.
+    made = spark.createDataFrame([
+        (10**9 + i, "dim_new", "7", op, data) for i, (op, data) in enumerate([
+            ("delete", {"id": "7"}), ("update", {"id": "7", "a": "1.50"}), ("insert", {"id": "7", "a": "1.5"}), ("update", {"b": None}),
+            ("delete", {"id": "7"}), ("delete", {"id": "7"}), ("insert", {"a": "x"}), ("update", {"a": "y"}), ("update", {"a": "x"})])],
+        "seq long, sink_table string, key string, op string, data map<string,string>")
+    changes = dimensions.dim_changes(routed).unionByName(made).persist()
+    dimension_job.seed(spark, root, landed)
+    cuts = [-1, *changes.approxQuantile("seq", [0.2, 0.5, 0.9], 0.01), 10**9 + 3, 10**10]
+    for i, (low, high) in enumerate(zip(cuts, cuts[1:], strict=False)):
+        for _ in range(1 + i % 2):  # every other micro-batch runs again, as after a failure
+            dimension_job.store_changes(spark, root, changes.where((F.col("seq") > low) & (F.col("seq") <= high)), i, every)
+    got = dimension_job.versions(spark, root).collect()
+    want = versions_by_hand(landed, changes.collect())
+    assert len(got) == len(want)
+    assert {(r.sink_table, r.id, r.version): (r.from_seq, r.to_seq, {k: number(v) for k, v in r.row.items()}) for r in got} == want
+    if folder == "sf0.001":
+        same(dimension_job.current_rows(spark, root).where("sink_table <> 'dim_new'"), q.dimension_snapshot(spark, base))
+
+
+@pytest.mark.parametrize("size", [7, 10**6])
+def test_rows_meet_the_version_of_their_time(spark, size):
+    # Made-up versions: key 1 changes at 10 and 30 and is deleted at 50; key 2 appears at 20.
+    versions = spark.createDataFrame([
+        ("t", "1", 1, None, 10, {"v": "a"}), ("t", "1", 2, 10, 30, {"v": "b"}), ("t", "1", 3, 30, 50, {"v": "c"}), ("t", "2", 1, 20, None, {"v": "d"})],
+        history.VERSIONS)
+    rows = spark.createDataFrame([(s, k) for s in (0, 9, 11, 29, 31, 49, 51, 99) for k in (1, 2, 3, None)] + [(11, 1)], "seq long, k long")
+    found = history.as_of(rows, versions, "k", "then", size).collect()
+
+    def then(s, k):
+        return {1: "a" if s < 10 else "b" if s < 30 else "c" if s < 50 else None, 2: "d" if s > 20 else None}.get(k)
+
+    assert len(found) == 33 and all((r.then or {}).get("v") == then(r.seq, r.k) for r in found)
+
+
+def test_lines_keep_the_price_they_were_sold_at(spark, small):
+    got = {r.seq: r for r in sq.order_lines_as_sold(spark, small).collect()}
+    lines = q.typed_order_lines(spark, small).collect()
+    landed = {name: read_table(spark, small, name) for name in DIM_COLUMNS}
+    versions = versions_by_hand(landed, dimensions.dim_changes(q.change_routing(spark, small)).collect())
+
+    def at(table, key, seq):
+        return next((row for (t, i, _), (since, until, row) in versions.items() if t == table and i == str(key)
+                     and (since or -1) < seq and (until is None or until > seq)), {})
+
+    assert len(got) == len(lines)
+    for line in lines:
+        sku = at("dim_sku_info", line.sku_id, line.seq)
+        brand = at("dim_base_trademark", sku.get("tm_id"), line.seq)
+        assert (got[line.seq].list_price, got[line.seq].tm_name) == (sku.get("price"), brand.get("tm_name"))
 
 
 def test_change_stream_refuses_empty_rules(spark, small):
@@ -44,7 +200,7 @@ def test_change_stream_refuses_empty_rules(spark, small):
     replay_as_topic(read_table(spark, small, "db_changes"), f"{root}/topic", 2)
     empty = read_table(spark, small, "table_process").limit(0)
     with pytest.raises(Exception, match="rule table is empty"):
-        change_job.run_change_job(spark, f"{root}/topic", root, lambda: empty)
+        change_job.run_change_job(spark, f"{root}/topic", root, lambda: empty, {name: read_table(spark, small, name) for name in DIM_COLUMNS})
 
 
 def test_stream_visits_one_per_device_and_day(spark, small):
@@ -55,57 +211,6 @@ def test_stream_visits_one_per_device_and_day(spark, small):
     assert keys == want
 
 
-def _on_time(df, time_col):
-    """Rows whose time is not earlier than the greatest time of all smaller seqs."""
-    w = Window.orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
-    return df.withColumn("_prev", F.max(time_col).over(w)).where(
-        F.col("_prev").isNull() | (F.col(time_col) >= F.col("_prev")))
-
-
-def test_stream_order_wide_keeps_every_on_time_pair(spark, small):
-    got = sq.stream_order_wide(spark, small)
-    wide = q.order_wide(spark, small)
-    assert got.select("order_seq", "line_seq").exceptAll(wide.select("order_seq", "line_seq")).count() == 0
-    assert got.groupBy("order_seq", "line_seq").count().where("count > 1").count() == 0
-    heads = _on_time(q.typed_orders(spark, small), "create_time").select(F.col("seq").alias("order_seq"))
-    lines = _on_time(q.typed_order_lines(spark, small), "create_time").select(F.col("seq").alias("line_seq"))
-    must = wide.join(heads, "order_seq").join(lines, "line_seq").select("order_seq", "line_seq")
-    assert must.exceptAll(got.select("order_seq", "line_seq")).count() == 0
-
-
-def test_stream_page_stats_within_batch_bounds(spark, small):
-    got = sq.stream_page_stats(spark, small)
-    want = q.page_stats(spark, small).select(*[F.col(k).alias(f"w_{k}") for k in ("stt", "page_id", "is_new")],
-                                             F.col("pv_ct").alias("all_ct"))
-    # page_id and is_new may be null, so keys match null-safely.
-    j = got.join(want, [got[k].eqNullSafe(want[f"w_{k}"]) for k in ("stt", "page_id", "is_new")], "left")
-    assert j.where(F.col("all_ct").isNull() | (F.col("pv_ct") > F.col("all_ct"))).count() == 0
-    assert got.groupBy("stt", "page_id", "is_new").count().where("count > 1").count() == 0
-
-
-def test_stream_province_stats_within_batch_bounds(spark, small):
-    got = sq.stream_province_stats(spark, small)
-    want = q.province_stats(spark, small).select(
-        "stt", "province_id", F.col("order_amount").alias("all_amount"), F.col("order_count").alias("all_count"))
-    j = got.join(want, ["stt", "province_id"], "left")
-    bad = j.where(F.col("all_count").isNull() | (F.col("order_count") > F.col("all_count"))
-                  | (F.col("order_amount") > F.col("all_amount")))
-    assert bad.count() == 0
-
-
-def test_stream_product_stats_within_batch_bounds(spark, small):
-    got = sq.stream_product_stats(spark, small)
-    measures = ["display_ct", "click_ct", "cart_ct", "order_sku_num", "order_ct", "comment_ct"]
-    want = q.product_stats(spark, small).select("stt", "sku_id", *[F.col(m).alias(f"all_{m}") for m in measures])
-    j = got.join(want, ["stt", "sku_id"], "left")
-    over = F.lit(False)
-    for m in measures:
-        over = over | (F.col(m) > F.col(f"all_{m}"))
-    assert j.where(F.col("all_click_ct").isNull() | over).count() == 0
-    assert got.groupBy("stt", "sku_id").count().where("count > 1").count() == 0
-    assert got.count() > 0
-
-
 def test_change_stream_routes_each_batch_by_the_rules_of_that_time(spark, small):
     root = run_dir(spark, "test_rule_change")
     replay_as_topic(read_table(spark, small, "db_changes"), f"{root}/topic", 4)
@@ -118,7 +223,8 @@ def test_change_stream_routes_each_batch_by_the_rules_of_that_time(spark, small)
         calls.append(1)
         return full if len(calls) <= 2 else without_carts   # table creation, then batch 0
 
-    change_job.run_change_job(spark, f"{root}/topic", root, load_rules, files_per_batch=1)
+    landed = {name: read_table(spark, small, name) for name in DIM_COLUMNS}
+    change_job.run_change_job(spark, f"{root}/topic", root, load_rules, landed, files_per_batch=1)
     facts = spark.read.parquet(f"{root}/facts")
     carts = facts.where(F.col("sink_table") == "dwd_cart_info")
     assert carts.count() > 0
@@ -126,40 +232,12 @@ def test_change_stream_routes_each_batch_by_the_rules_of_that_time(spark, small)
     assert facts.where((F.col("batch_id") > 0) & (F.col("sink_table") == "dwd_order_info")).count() > 0
 
 
-def test_stream_visitor_stats_within_batch_bounds(spark, small):
-    got = sq.stream_visitor_stats(spark, small)
-    keys = ["stt", "vc", "ch", "ar", "is_new"]
-    measures = ["uv_ct", "pv_ct", "sv_ct", "uj_ct", "dur_sum"]
-    want = q.visitor_stats(spark, small).select(*[F.col(k).alias(f"w_{k}") for k in keys],
-                                                *[F.col(m).alias(f"all_{m}") for m in measures])
-    # Visitor dimensions may be null, so keys match null-safely.
-    j = got.join(want, [got[k].eqNullSafe(want[f"w_{k}"]) for k in keys], "left")
-    over = F.lit(False)
-    for m in measures:
-        over = over | (F.col(m) > F.col(f"all_{m}"))
-    assert j.where(F.col("all_pv_ct").isNull() | over).count() == 0
-    assert got.count() > 0
-
-
-def test_small_batches_with_late_lines_equal_the_batch_result(spark, small):
-    root = run_dir(spark, "test_small_batches")
-    replay_as_topic(read_table(spark, small, "app_log"), f"{root}/topic", files=6)
-    log_job.run_log_job(spark, f"{root}/topic", root, files_per_batch=2)
-    run_sink(visit_jobs.bounce_stream(visit_jobs.page_stream(spark, root, 1)), "bounces", root, "seq")
-    want = q.bounces(spark, small)
-    newest = q.page_logs(spark, small).agg(F.max("event_time")).first()[0]
-    closed = F.col("event_time") < F.lit(newest) - F.expr("INTERVAL 5 HOURS 20 SECONDS")
-    got = as_bag(read_stored(spark, root, "bounces").where(closed).select("seq").collect())
-    assert got == as_bag(want.where(closed).select("seq").collect())
-    assert got
-
-
 def test_a_copy_in_a_later_batch_counts_once(spark, small):
     root = run_dir(spark, "test_copies")
     raw = read_table(spark, small, "app_log")
     copied = raw.where("seq % 5 = 0")  # deliberately sent a second time, for the test
-    for part, rows in (("first", raw), ("again", copied)):
-        replay_as_topic(rows, f"{root}/topic", files=1, part=part)
+    for rows in (raw, copied):
+        replay_as_topic(rows, f"{root}/topic", files=1)
     log_job.run_log_job(spark, f"{root}/topic", root, files_per_batch=1)
     got = log_job.output(spark, root, "clean_logs")
     assert got.count() == got.select("seq").distinct().count() == q.log_cleaning(spark, small).count()

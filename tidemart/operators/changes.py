@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemart.operators.logs import is_json_object, parse_once
+from tidemart.operators.logs import ONLY, arrival, is_json_object, parse_once
 
 MIN_FIELDS = 3  # a payload needs at least this many fields to be routed
 ROUTED_COLUMNS = ["seq", "source_table", "op", "kind", "sink_table", "pk", "data"]
@@ -25,13 +25,13 @@ def parse_changes(raw: DataFrame, min_fields: int = MIN_FIELDS) -> DataFrame:
     ``bootstrap-insert`` (a snapshot row) counts as ``insert``.
     """
     parsed = parse_once(raw, "value", F.col("value"))
-    data = F.try_variant_get(F.col("_v"), "$.data", "map<string,string>")
-    typ = F.try_variant_get(F.col("_v"), "$.type", "string")
-    time = F.try_variant_get(F.col("_v"), "$.ts", "variant")
+    data = F.try_variant_get(F.col("_v"), f"{ONLY}.data", "map<string,string>")
+    typ = F.try_variant_get(F.col("_v"), f"{ONLY}.type", "string")
+    time = F.try_variant_get(F.col("_v"), f"{ONLY}.ts", "variant")
     out = parsed.select(
-        "seq", "value",
+        "seq", "value", *arrival(parsed),
         is_json_object(F.col("_v")).alias("_obj"),
-        F.try_variant_get(F.col("_v"), "$.table", "string").alias("table"),
+        F.try_variant_get(F.col("_v"), f"{ONLY}.table", "string").alias("table"),
         F.when(typ == "bootstrap-insert", F.lit("insert")).otherwise(typ).alias("op"),
         data.alias("data"),
         F.when(F.schema_of_variant(time) == "BIGINT", time.cast("bigint")).alias("ts"),
@@ -51,7 +51,7 @@ def change_rejects(parsed: DataFrame) -> DataFrame:
 
 
 def valid_changes(parsed: DataFrame) -> DataFrame:
-    return parsed.where(F.col("reason").isNull()).select("seq", "table", "op", "data")
+    return parsed.where(F.col("reason").isNull()).select("seq", "table", "op", "data", *arrival(parsed))
 
 
 def rule_state(rules: DataFrame) -> DataFrame:
@@ -103,7 +103,7 @@ def route_changes(valid: DataFrame, rules: DataFrame) -> DataFrame:
     joined = valid.join(routes, (valid["table"] == routes["_st"]) & (valid["op"] == routes["_op"]), "inner")
     return joined.select(
         "seq", F.col("table").alias("source_table"), "op", "kind", "sink_table", "pk",
-        project_payload(F.col("data"), F.col("sink_columns")).alias("data"))
+        project_payload(F.col("data"), F.col("sink_columns")).alias("data"), *arrival(valid))
 
 
 def unrouted_changes(valid: DataFrame, rules: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemart.functions.timecols import parse_utc_time, two_digit, utc_day, utc_hour
+from tidemart.operators.logs import arrival
 
 MONEY = "decimal(16,2)"
 
@@ -61,7 +62,7 @@ def typed_facts(routed: DataFrame, sink_table: str) -> DataFrame:
     """The fact rows of ``sink_table`` with typed columns and the change ``seq``."""
     rows = routed.where((F.col("kind") == "fact") & (F.col("sink_table") == sink_table))
     fields = [cast_field(F.col("data"), n, t) for n, t in FACT_SCHEMAS[sink_table]]
-    return rows.select("seq", *fields)
+    return rows.select("seq", *fields, *arrival(routed))
 
 
 def typed_orders(routed: DataFrame) -> DataFrame:

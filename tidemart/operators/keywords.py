@@ -80,9 +80,17 @@ def phrase_tokens_dict(pages: DataFrame, words: DataFrame) -> DataFrame:
 
 def search_keyword_stats(pages: DataFrame, size_ms: int = WINDOW_MS) -> DataFrame:
     """Search token occurrences per window and keyword, source 'SEARCH'."""
-    ph = search_phrases(pages).select("event_time", F.explode(tokens(F.col("item"))).alias("keyword"))
-    agg = ph.withColumn("win", tumble(F.col("event_time"), size_ms)).groupBy("win", "keyword") \
-        .agg(F.count(F.lit(1)).alias("ct"))
+    return search_keyword_totals(search_tokens(pages), size_ms)
+
+
+def search_tokens(pages: DataFrame) -> DataFrame:
+    """One row per token of a search phrase: ``event_time, keyword, ct``."""
+    found = search_phrases(pages).select("event_time", F.explode(tokens(F.col("item"))).alias("keyword"))
+    return found.select("event_time", "keyword", F.lit(1).cast("long").alias("ct"))
+
+
+def search_keyword_totals(found: DataFrame, size_ms: int = WINDOW_MS) -> DataFrame:
+    agg = found.withColumn("win", tumble(F.col("event_time"), size_ms)).groupBy("win", "keyword").agg(F.sum("ct").alias("ct"))
     return agg.select("keyword", "ct", F.lit("SEARCH").alias("source"), *window_bounds())
 
 

@@ -26,13 +26,17 @@ def _get(v: Column, path: str, dtype: str = "string") -> Column:
     return F.try_variant_get(v, path, dtype)
 
 
+ONLY = "$[0]"  # where ``parse_once`` leaves a message's value
+
+
 def is_json_object(v: Column) -> Column:
-    """The parsed VARIANT is a JSON object (not an array, scalar or JSON null)."""
-    return F.try_variant_get(v, "$", "struct<>").isNotNull()
+    """The parsed text is one JSON object (not an array, scalar or JSON null) and nothing else."""
+    alone = (_get(v, "$[1]", "int") == 0) & _get(v, "$[2]", "variant").isNull()
+    return F.coalesce(alone & _get(v, ONLY, "struct<>").isNotNull(), F.lit(False))
 
 
 def parse_once(raw: DataFrame, text_col: str, text: Column) -> DataFrame:
-    """One row per ``seq`` with its text and the one JSON value in it, parsed once, as ``_v``; else null.
+    """One row per ``seq`` with its text, when it was received and the JSON in it, parsed once, as ``_v``; else null.
 
     Rows sharing a ``seq`` are copies of one message, so grouping by ``seq``
     removes them.  The parse is computed inside the aggregate on purpose: its
@@ -41,13 +45,19 @@ def parse_once(raw: DataFrame, text_col: str, text: Column) -> DataFrame:
     inline (and repeat) the parse once per referenced field.
 
     The parser ignores what follows a value, so the text is read as the first
-    element of an array whose second must be the 0 put there: two messages on
-    one line, or text after the object, leave no value.
+    element of an array whose second must be the 0 put there.  Fields are read
+    straight from that array, below ``ONLY``; ``is_json_object`` tells whether
+    the text holds anything besides: two messages on one line, or text after
+    the object.
     """
     listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(",0]")))
-    parsed = raw.groupBy("seq").agg(F.any_value(text_col).alias(text_col), F.any_value(listed).alias("_list"))
-    alone = (_get(F.col("_list"), "$[1]", "int") == 0) & _get(F.col("_list"), "$[2]", "variant").isNull()
-    return parsed.withColumn("_v", F.when(alone, _get(F.col("_list"), "$[0]", "variant"))).drop("_list")
+    received = [F.any_value("recv_time").alias("recv_time")] if "recv_time" in raw.columns else []
+    return raw.groupBy("seq").agg(F.any_value(text_col).alias(text_col), *received, F.any_value(listed).alias("_v"))
+
+
+def arrival(df: DataFrame) -> list[str]:
+    """The column with the time when a message was received, if ``df`` has it: streams keep their state by it."""
+    return [c for c in ("recv_time",) if c in df.columns]
 
 
 def parse_lines(raw: DataFrame, decode: bool = True) -> DataFrame:
@@ -59,37 +69,37 @@ def parse_lines(raw: DataFrame, decode: bool = True) -> DataFrame:
     text = F.try_url_decode(F.col("line")) if decode else F.col("line")
     parsed = parse_once(raw, "line", text)
     v = F.col("_v")
-    ts_variant = F.try_variant_get(v, "$.ts", "variant")
+    ts_variant = F.try_variant_get(v, f"{ONLY}.ts", "variant")
     ts_type = F.schema_of_variant(ts_variant)
     ts_numeric = F.startswith(ts_type, F.lit("BIGINT")) | F.startswith(ts_type, F.lit("INT")) | \
         F.startswith(ts_type, F.lit("DECIMAL")) | F.startswith(ts_type, F.lit("DOUBLE")) | \
         F.startswith(ts_type, F.lit("FLOAT")) | F.startswith(ts_type, F.lit("SMALLINT")) | \
         F.startswith(ts_type, F.lit("TINYINT"))
-    ts = F.when(ts_numeric, _get(v, "$.ts", "bigint"))
-    start = _get(v, "$.start", "map<string,variant>")
-    display = _get(v, "$.display", "array<variant>")
+    ts = F.when(ts_numeric, _get(v, f"{ONLY}.ts", "bigint"))
+    start = _get(v, f"{ONLY}.start", "map<string,variant>")
+    display = _get(v, f"{ONLY}.display", "array<variant>")
     out = parsed.select(
-        "seq", "line",
+        "seq", "line", *arrival(parsed),
         (v.isNull() & text.isNull()).alias("_bad_decode"),
         is_json_object(v).alias("_is_obj"),
-        _get(v, "$.common.mid").alias("mid"),
-        _get(v, "$.common.uid").alias("uid"),
-        _get(v, "$.common.vc").alias("vc"),
-        _get(v, "$.common.ch").alias("ch"),
-        _get(v, "$.common.ar").alias("ar"),
-        _get(v, "$.common.is_new").alias("is_new_claim"),
+        _get(v, f"{ONLY}.common.mid").alias("mid"),
+        _get(v, f"{ONLY}.common.uid").alias("uid"),
+        _get(v, f"{ONLY}.common.vc").alias("vc"),
+        _get(v, f"{ONLY}.common.ch").alias("ch"),
+        _get(v, f"{ONLY}.common.ar").alias("ar"),
+        _get(v, f"{ONLY}.common.is_new").alias("is_new_claim"),
         F.when(F.coalesce(F.size(start), F.lit(0)) > 0, F.lit("start")).otherwise(F.lit("page")).alias("kind"),
-        _get(v, "$.page.page_id").alias("page_id"),
-        _get(v, "$.page.last_page_id").alias("last_page_id"),
-        _get(v, "$.page.item").alias("item"),
-        _get(v, "$.page.item_type").alias("item_type"),
-        _get(v, "$.page.during_time", "bigint").alias("during_time"),
+        _get(v, f"{ONLY}.page.page_id").alias("page_id"),
+        _get(v, f"{ONLY}.page.last_page_id").alias("last_page_id"),
+        _get(v, f"{ONLY}.page.item").alias("item"),
+        _get(v, f"{ONLY}.page.item_type").alias("item_type"),
+        _get(v, f"{ONLY}.page.during_time", "bigint").alias("during_time"),
         ts.alias("ts"),
-        _get(v, "$.start.entry").alias("entry"),
-        _get(v, "$.start.loading_time", "bigint").alias("loading_time"),
-        _get(v, "$.start.open_ad_id", "bigint").alias("open_ad_id"),
-        _get(v, "$.start.open_ad_ms", "bigint").alias("open_ad_ms"),
-        _get(v, "$.start.open_ad_skip_ms", "bigint").alias("open_ad_skip_ms"),
+        _get(v, f"{ONLY}.start.entry").alias("entry"),
+        _get(v, f"{ONLY}.start.loading_time", "bigint").alias("loading_time"),
+        _get(v, f"{ONLY}.start.open_ad_id", "bigint").alias("open_ad_id"),
+        _get(v, f"{ONLY}.start.open_ad_ms", "bigint").alias("open_ad_ms"),
+        _get(v, f"{ONLY}.start.open_ad_skip_ms", "bigint").alias("open_ad_skip_ms"),
         display.alias("display"),
     )
     reason = (F.when(F.col("_bad_decode"), F.lit("decode"))
@@ -178,7 +188,7 @@ def page_logs(logs: DataFrame) -> DataFrame:
 def display_logs(pages: DataFrame) -> DataFrame:
     """One row per displayed item of a page log, with its 0-based position."""
     shown = pages.where(F.col("n_display") > 0).select(
-        "seq", "page_id", "mid", "is_new", "ts", F.posexplode("display").alias("pos", "_e"))
+        "seq", "page_id", "mid", "is_new", "ts", *arrival(pages), F.posexplode("display").alias("pos", "_e"))
     e = F.col("_e")
     return shown.select(
         "seq", F.col("pos").cast("int").alias("pos"), "page_id", "mid", "is_new",
@@ -187,9 +197,14 @@ def display_logs(pages: DataFrame) -> DataFrame:
         _get(e, "$.display_type").alias("display_type"),
         _get(e, "$.order", "bigint").alias("display_order"),
         _get(e, "$.pos_id", "bigint").alias("pos_id"),
-        "ts")
+        "ts", *arrival(pages))
+
+
+def starts_visit() -> Column:
+    """The page log has no previous page (null or empty, not blank)."""
+    return F.col("last_page_id").isNull() | (F.col("last_page_id") == "")
 
 
 def session_entries(pages: DataFrame) -> DataFrame:
-    """Page logs that start a visit: no previous page (null or empty, not blank)."""
-    return pages.where(F.col("last_page_id").isNull() | (F.col("last_page_id") == ""))
+    """Page logs that start a visit."""
+    return pages.where(starts_visit())

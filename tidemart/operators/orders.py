@@ -10,7 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemart.operators.logs import arrival
+
 JOIN_BOUND_SECONDS = 5
+WAIT = "1 day"  # how long a stream keeps a header or line for its partner
+PAYMENT_WAIT = "60 days"  # how long a stream keeps a payment or an order for the other
 
 LINE_FIELDS = ["sku_id", "sku_name", "order_price", "sku_num", "split_total_amount", "split_activity_amount",
                "split_coupon_amount"]
@@ -26,6 +30,15 @@ STORE_COLUMNS = ["detail_id", "order_seq", "line_seq", "order_id", "sku_id", "sk
                  "province_id", "user_id", "create_time", "create_date"]
 
 
+def _near(one: DataFrame, other: DataFrame, wait: str) -> tuple:
+    """For streams: a condition that both rows arrive within ``wait``, so that they need not be kept for good, and the later time."""
+    if not (arrival(one) and arrival(other)):
+        return F.lit(True), []
+    span = F.expr(f"INTERVAL {wait}")
+    near = (one["recv_time"] >= other["recv_time"] - span) & (one["recv_time"] <= other["recv_time"] + span)
+    return near, [F.greatest(one["recv_time"], other["recv_time"]).alias("recv_time")]
+
+
 def order_wide(orders: DataFrame, lines: DataFrame, bound_seconds: int = JOIN_BOUND_SECONDS) -> DataFrame:
     """Each line joined to its header when their times are within ``bound_seconds`` (ends included).
 
@@ -33,23 +46,25 @@ def order_wide(orders: DataFrame, lines: DataFrame, bound_seconds: int = JOIN_BO
     header's time.
     """
     h = orders.select(F.col("seq").alias("order_seq"), F.col("id").alias("order_id"),
-                      *[F.col(c) for c in HEADER_FIELDS])
+                      *[F.col(c) for c in HEADER_FIELDS], *arrival(orders))
     ln = lines.select(F.col("seq").alias("line_seq"), F.col("id").alias("detail_id"),
                       F.col("order_id").alias("l_order_id"), F.col("create_time").alias("l_time"),
-                      *[F.col(c) for c in LINE_FIELDS])
+                      *[F.col(c) for c in LINE_FIELDS], *arrival(lines))
     bound = F.expr(f"INTERVAL {int(bound_seconds)} SECONDS")
     cond = ((h["order_id"] == ln["l_order_id"])
             & (ln["l_time"] >= h["create_time"] - bound)
             & (ln["l_time"] <= h["create_time"] + bound))
-    return h.join(ln, cond, "inner").select(*ORDER_WIDE_COLUMNS)
+    near, time = _near(h, ln, WAIT)
+    return h.join(ln, cond & near, "inner").select(*ORDER_WIDE_COLUMNS, *time)
 
 
 def payment_wide(payments: DataFrame, wide: DataFrame) -> DataFrame:
-    """Each payment joined to every order-wide row of its order, whatever the times."""
-    p = payments.select(F.col("seq").alias("payment_seq"), *PAYMENT_FIELDS)
-    w = wide.select("order_seq", "line_seq", F.col("order_id").alias("_w_order"), *PAYMENT_WIDE_FROM_ORDER)
-    joined = p.join(w, p["order_id"] == w["_w_order"], "inner")
-    return joined.select("payment_seq", "order_seq", "line_seq", *PAYMENT_FIELDS, *PAYMENT_WIDE_FROM_ORDER)
+    """Each payment joined to every order-wide row of its order, whatever their event times."""
+    p = payments.select(F.col("seq").alias("payment_seq"), *PAYMENT_FIELDS, *arrival(payments))
+    w = wide.select("order_seq", "line_seq", F.col("order_id").alias("_w_order"), *PAYMENT_WIDE_FROM_ORDER, *arrival(wide))
+    near, time = _near(p, w, PAYMENT_WAIT)
+    joined = p.join(w, (p["order_id"] == w["_w_order"]) & near, "inner")
+    return joined.select("payment_seq", "order_seq", "line_seq", *PAYMENT_FIELDS, *PAYMENT_WIDE_FROM_ORDER, *time)
 
 
 def unmatched_payments(payments: DataFrame, wide: DataFrame) -> DataFrame:

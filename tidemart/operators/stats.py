@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 
 from tidemart.functions.numeric import int_div
 from tidemart.functions.timecols import WINDOW_MS, tumble, window_bounds
-from tidemart.operators.logs import session_entries
+from tidemart.operators.logs import starts_visit
 
 VISITOR_KEYS = ["vc", "ch", "ar", "is_new"]
 VISITOR_MEASURES = ["uv_ct", "pv_ct", "sv_ct", "uj_ct", "dur_sum"]
+PAGE_KEYS = ["page_id", "is_new"]
+PAGE_MEASURES = ["pv_ct", "dur_sum", "dur_ct"]
 PRODUCT_MEASURES = ["display_ct", "click_ct", "cart_ct", "order_sku_num", "order_amount", "order_ct",
                     "payment_amount", "refund_ct", "refund_amount", "comment_ct", "good_comment_ct"]
 PRODUCT_COLUMNS = ["stt", "edt", "sku_id", "sku_name", "sku_price", "spu_id", "spu_name", "tm_id", "tm_name",
@@ -46,11 +48,10 @@ def visitor_events(pages: DataFrame, visits: DataFrame, bounce_rows: DataFrame,
 
     parts = [
         part(visits, one, zero, zero, zero, zero),
-        part(pages, zero, one, zero, zero, F.coalesce(F.col("during_time"), zero)),
+        part(pages, zero, one, F.when(starts_visit(), one).otherwise(zero) if with_sessions else zero, zero,
+             F.coalesce(F.col("during_time"), zero)),
         part(bounce_rows, zero, zero, zero, one, zero),
     ]
-    if with_sessions:
-        parts.append(part(session_entries(pages), zero, zero, one, zero, zero))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -60,11 +61,28 @@ def visitor_events(pages: DataFrame, visits: DataFrame, bounce_rows: DataFrame,
 def visitor_stats(pages: DataFrame, visits: DataFrame, bounce_rows: DataFrame,
                   size_ms: int = WINDOW_MS) -> DataFrame:
     """Visits, views, visit starts, bounces and dwell per window and visitor dimensions."""
-    ev = visitor_events(pages, visits, bounce_rows).withColumn("win", tumble(F.col("_t"), size_ms))
-    agg = ev.groupBy("win", *VISITOR_KEYS).agg(*[F.sum(m).alias(m) for m in VISITOR_MEASURES])
+    return visitor_totals(visitor_events(pages, visits, bounce_rows), size_ms)
+
+
+def visitor_totals(events: DataFrame, size_ms: int = WINDOW_MS) -> DataFrame:
+    agg = _sums(events, "_t", VISITOR_KEYS, VISITOR_MEASURES, size_ms)
     return agg.select(*window_bounds(), *VISITOR_KEYS, *VISITOR_MEASURES)
 
 
+def _sums(rows: DataFrame, time_col: str, keys: list[str], measures: list[str], size_ms: int = WINDOW_MS) -> DataFrame:
+    ev = rows.withColumn("win", tumble(F.col(time_col), size_ms))
+    return ev.groupBy("win", *keys).agg(*[F.sum(m).alias(m) for m in measures])
+
+
+def partial_sums(rows: DataFrame, time_col: str, keys: list[str], measures: list[str]) -> DataFrame:
+    """``rows`` summed up by window, in their own form: with the window's start as their time.
+
+    Summing up the partial sums of several micro-batches gives what all their rows together give, so a late row only adds
+    to its window.
+    """
+    return _sums(rows, time_col, keys, measures).select(F.col("win.start").alias(time_col), *keys, *measures)
+
+
 def visitor_stats_avg(pages: DataFrame, visits: DataFrame, bounce_rows: DataFrame,
                       size_ms: int = WINDOW_MS) -> DataFrame:
     """Visitor summary with mean dwell per view (rounded down) and no visit starts."""
@@ -122,12 +140,21 @@ def join_visitor_metrics(uv: DataFrame, pv: DataFrame, uj: DataFrame, how: str =
                       F.coalesce("uj_ct", zero).alias("uj_ct"), F.coalesce("dur_sum", zero).alias("dur_sum"))
 
 
+def page_events(pages: DataFrame) -> DataFrame:
+    """One row per page view with what it adds to the page summary."""
+    one = F.lit(1).cast("long")
+    return pages.select("event_time", "page_id", "is_new", one.alias("pv_ct"), F.col("during_time").alias("dur_sum"),
+                        F.when(F.col("during_time").isNotNull(), one).otherwise(one - 1).alias("dur_ct"))
+
+
 def page_stats(pages: DataFrame, size_ms: int = WINDOW_MS) -> DataFrame:
     """Views and integer mean dwell per window, page and new flag."""
-    w = pages.withColumn("win", tumble(F.col("event_time"), size_ms))
-    agg = w.groupBy("win", "page_id", "is_new").agg(
-        F.count(F.lit(1)).alias("pv_ct"), F.sum("during_time").alias("_s"), F.count("during_time").alias("_n"))
-    dur = F.when(F.col("_n") > 0, int_div(F.col("_s"), F.col("_n")))
+    return page_totals(page_events(pages), size_ms)
+
+
+def page_totals(events: DataFrame, size_ms: int = WINDOW_MS) -> DataFrame:
+    agg = _sums(events, "event_time", PAGE_KEYS, PAGE_MEASURES, size_ms)
+    dur = F.when(F.col("dur_ct") > 0, int_div(F.col("dur_sum"), F.col("dur_ct")))
     return agg.select(*window_bounds(), "page_id", "is_new", "pv_ct", dur.alias("dur_avg"))
 
 

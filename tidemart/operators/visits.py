@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemart.functions.timecols import utc_day_of_ms
-from tidemart.operators.logs import session_entries
+from tidemart.operators.logs import arrival, session_entries
 
 BOUNCE_TIMEOUT_MS = 10_000
 VISIT_COLUMNS = ["seq", "mid", "day", "uid", "vc", "ch", "ar", "is_new", "page_id", "ts", "event_time"]
@@ -26,10 +26,11 @@ def unique_visits(pages: DataFrame) -> DataFrame:
     busy device never lands whole in one task.
     """
     entries = session_entries(pages).withColumn("day", utc_day_of_ms(F.col("ts")))
-    first = F.min(F.struct("ts", "seq", "uid", "vc", "ch", "ar", "is_new", "page_id", "event_time")).alias("f")
+    first = F.min(F.struct("ts", "seq", "uid", "vc", "ch", "ar", "is_new", "page_id", "event_time",
+                           *arrival(pages))).alias("f")
     return (entries.groupBy("mid", "day").agg(first)
             .select("f.seq", "mid", "day", "f.uid", "f.vc", "f.ch", "f.ar", "f.is_new", "f.page_id", "f.ts",
-                    "f.event_time"))
+                    "f.event_time", *[f"f.{c}" for c in arrival(pages)]))
 
 
 def next_page(pages: DataFrame, within_ms: int = BOUNCE_TIMEOUT_MS) -> DataFrame:

@@ -71,7 +71,7 @@ class Layers:
 
     @cached_property
     def logs(self) -> DataFrame:
-        found = logs.repair_new_flag(self.parsed_logs)
+        found = logs.repair_new_flag(self.parsed_logs).drop("recv_time")
         if self._day is None:
             return found
         start = F.unix_millis(self._day)
@@ -120,7 +120,7 @@ class Layers:
 
     @cached_property
     def routed(self) -> DataFrame:
-        return changes.route_changes(self.valid_changes, self.table("table_process"))
+        return changes.route_changes(self.valid_changes, self.table("table_process")).select(*changes.ROUTED_COLUMNS)
 
     @cached_property
     def snapshot(self) -> DataFrame:
@@ -205,4 +205,5 @@ class Layers:
 
     @cached_property
     def keyword_stats(self) -> DataFrame:
+        self.share("logs", "routed")
         return keywords.keyword_stats(self.search_keyword_stats, self.product_keyword_stats)

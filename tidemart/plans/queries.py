@@ -87,11 +87,6 @@ def unmatched_payments(spark: SparkSession, base_dir: str) -> DataFrame:
     return orders.unmatched_payments(L.payments, L.order_wide)
 
 
-def order_wide_store(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The order-wide store: the latest row per order line."""
-    return orders.latest_per_line(Layers(spark, base_dir).order_wide)
-
-
 def attach_promotions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Order-wide rows merged with their line's activity and coupon records."""
     L = Layers(spark, base_dir)

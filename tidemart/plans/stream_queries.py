@@ -1,10 +1,10 @@
 """The stream jobs as queries of ``(spark, base_dir)``.
 
-Each function replays the landed raw tables of ``base_dir`` as ordered topics
-in a fresh run folder below the shared checkpoint folder, runs the stream
-jobs to the end of their input (``availableNow``) and returns the written
-output table.  Downstream jobs read the upstream outputs as streams, the way
-they run side by side in production.
+Each function lands the raw tables of ``base_dir`` as topics in a fresh run
+folder below the shared checkpoint folder, runs the stream jobs to the end of
+their input (``availableNow``) and returns what they stored.  Downstream jobs
+read the upstream outputs as streams, the way they run side by side in
+production.
 """
 
 from __future__ import annotations
@@ -12,26 +12,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemart.operators import changes, facts, keywords, logs
+from tidemart.operators import changes, facts, history, keywords, logs, orders
 from tidemart.operators.visits import BOUNCE_COLUMNS
 from tidemart.session import run_dir
 from tidemart.sources.tables import DIM_COLUMNS, read_table
 from tidemart.sources.topics import replay_as_topic, seq_bounds
-from tidemart.streaming import change_job, log_job, order_jobs, summary_jobs, visit_jobs
-from tidemart.streaming.runner import read_stored, run_sink, stored_stream
+from tidemart.streaming import change_job, dimension_job, log_job, order_jobs, summary_jobs, visit_jobs
+from tidemart.streaming.runner import read_stored
 
 
-def _log_stream(spark: SparkSession, base_dir: str, name: str) -> str:
-    """Replay app_log as a topic and run the log stream; returns the run folder."""
-    root = run_dir(spark, name)
-    replay_as_topic(read_table(spark, base_dir, "app_log"), f"{root}/topics/app_log")
-    log_job.run_log_job(spark, f"{root}/topics/app_log", root)
-    return root
+def _log_stream(spark: SparkSession, base_dir: str, root: str) -> None:
+    """Land app_log as a topic and run the log stream."""
+    replay_as_topic(read_table(spark, base_dir, "app_log"), f"{root}/landed/app_log")
+    log_job.run_log_job(spark, f"{root}/landed/app_log", root)
 
 
 def stream_log_cleaning(spark: SparkSession, base_dir: str) -> DataFrame:
     """Clean logs written by the log stream, the new flag following arrival order."""
-    root = _log_stream(spark, base_dir, "stream_log_cleaning")
+    root = run_dir(spark, "stream_log_cleaning")
+    _log_stream(spark, base_dir, root)
     return log_job.output(spark, root, "clean_logs").select(*logs.CLEAN_COLUMNS)
 
 
@@ -43,21 +42,24 @@ def restart_log_cleaning(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     root = run_dir(spark, "restart_log_cleaning")
     raw = read_table(spark, base_dir, "app_log")
-    topic = f"{root}/topics/app_log"
+    topic = f"{root}/landed/app_log"
     median = seq_bounds(raw, 2)
     cut = F.col("seq") < F.lit(median[0]) if median else F.lit(True)
-    replay_as_topic(raw.where(cut), topic, part="first")
-    log_job.run_log_job(spark, topic, root)
-    replay_as_topic(raw.where(~cut), topic, part="rest")
-    log_job.run_log_job(spark, topic, root)
+    for half in (cut, ~cut):
+        replay_as_topic(raw.where(half), topic)
+        log_job.run_log_job(spark, topic, root)
     return log_job.output(spark, root, "clean_logs").select("seq", "mid", "is_new", "kind", "page_id", "ts")
 
 
-def _change_stream(spark: SparkSession, base_dir: str, root: str) -> None:
-    """Replay db_changes as a topic and run the change stream, re-reading the rules per batch."""
-    replay_as_topic(read_table(spark, base_dir, "db_changes"), f"{root}/topics/db_changes")
-    change_job.run_change_job(spark, f"{root}/topics/db_changes", root,
-                              lambda: read_table(spark, base_dir, "table_process"))
+def _change_stream(spark: SparkSession, base_dir: str, root: str, files: int | None = None) -> None:
+    """Land db_changes as a topic and run the change stream, re-reading the rules for every micro-batch.
+
+    With ``files``, the topic has so many files and a micro-batch takes one.
+    """
+    replay_as_topic(read_table(spark, base_dir, "db_changes"), f"{root}/landed/db_changes", files)
+    landed = {name: read_table(spark, base_dir, name) for name in DIM_COLUMNS}
+    change_job.run_change_job(spark, f"{root}/landed/db_changes", root, lambda: read_table(spark, base_dir, "table_process"), landed,
+                              files_per_batch=files and 1)
 
 
 def stream_change_routing(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -67,6 +69,21 @@ def stream_change_routing(spark: SparkSession, base_dir: str) -> DataFrame:
     return change_job.routed_rows(spark, root)
 
 
+def dimension_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every version of every dimension row, folded forward by the change stream in several micro-batches."""
+    root = run_dir(spark, "dimension_history")
+    _change_stream(spark, base_dir, root, files=3)
+    return dimension_job.versions(spark, root)
+
+
+def order_lines_as_sold(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Order lines with price, brand and category as they stood when the line arrived, from the stored history."""
+    root = run_dir(spark, "order_lines_as_sold")
+    _change_stream(spark, base_dir, root)
+    lines = facts.typed_order_lines(change_job.fact_rows(spark, root, "dwd_order_detail"))
+    return history.lines_as_sold(lines, dimension_job.versions(spark, root))
+
+
 def dim_table_creation(spark: SparkSession, base_dir: str) -> DataFrame:
     """The columns of the empty dimension tables that the change stream creates before it stores a change."""
     rules = read_table(spark, base_dir, "table_process")
@@ -79,15 +96,24 @@ def dim_table_creation(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def stream_unique_visits(spark: SparkSession, base_dir: str) -> DataFrame:
     """One visit per device and UTC day from the streamed page logs."""
-    root = _log_stream(spark, base_dir, "stream_unique_visits")
-    run_sink(visit_jobs.unique_visit_stream(spark, root), "unique_visits", root, "seq")
+    root = run_dir(spark, "stream_unique_visits")
+    _log_stream(spark, base_dir, root)
+    visit_jobs.run_unique_visits(spark, root)
     return read_stored(spark, root, "unique_visits").select("mid", "day", "seq", "ts")
 
 
+def _bounces(spark: SparkSession, root: str) -> None:
+    """Run the bounce stream to the end of its source, and then close what it still waits for."""
+    visit_jobs.run_bounces(spark, root)
+    visit_jobs.close_windows(spark, root)
+    visit_jobs.run_bounces(spark, root)
+
+
 def stream_bounces(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Bounces found when the 10 seconds after a visit start and the allowance for late lines have passed."""
-    root = _log_stream(spark, base_dir, "stream_bounces")
-    run_sink(visit_jobs.bounce_stream(visit_jobs.page_stream(spark, root)), "bounces", root, "seq")
+    """Every bounce of the streamed page logs, the last ones found when the source has ended."""
+    root = run_dir(spark, "stream_bounces")
+    _log_stream(spark, base_dir, root)
+    _bounces(spark, root)
     return read_stored(spark, root, "bounces").select(*BOUNCE_COLUMNS)
 
 
@@ -101,6 +127,15 @@ def stream_order_wide(spark: SparkSession, base_dir: str) -> DataFrame:
         "create_time")
 
 
+def order_wide_store(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The keyed store of order lines, upserted by the order-wide stream."""
+    root = run_dir(spark, "order_wide_store")
+    _change_stream(spark, base_dir, root, files=2)
+    order_jobs.run_order_wide(spark, root)
+    order_jobs.run_order_store(spark, root)
+    return order_jobs.read_lines(spark, f"{root}/order_lines").select(*orders.STORE_COLUMNS)
+
+
 def stream_payment_wide(spark: SparkSession, base_dir: str) -> DataFrame:
     """Payments joined to the order-wide rows of their order, whichever arrives first."""
     root = run_dir(spark, "stream_payment_wide")
@@ -110,80 +145,85 @@ def stream_payment_wide(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_stored(spark, root, "payment_wide")
 
 
-def _named(spark: SparkSession, base_dir: str, root: str, add_names):
-    """``add_names(rows, dimensions)`` as a step for each micro-batch, with the dimensions as they are then."""
-    landed = {name: read_table(spark, base_dir, name) for name in DIM_COLUMNS}
-    return lambda rows: add_names(rows, change_job.current_dimensions(spark, root, landed))
-
-
 def stream_province_stats(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Province windows emitted when they close, names from the current dimensions."""
+    """Province windows with names from the current dimensions."""
     root = run_dir(spark, "stream_province_stats")
     _change_stream(spark, base_dir, root)
     order_jobs.run_order_wide(spark, root)
-    run_sink(summary_jobs.province_stats_stream(stored_stream(spark, root, "order_wide")), "province_stats", root, "stt",
-             finish=_named(spark, base_dir, root, summary_jobs.name_provinces))
-    return read_stored(spark, root, "province_stats").select(
+    summary_jobs.run_province_stats(spark, root)
+    return summary_jobs.read_summary(spark, root, "province_stats").select(
         "stt", "edt", "province_id", "province_name", "order_amount", "order_count")
 
 
 def stream_page_stats(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Page windows emitted when they close."""
-    root = _log_stream(spark, base_dir, "stream_page_stats")
-    run_sink(summary_jobs.page_stats_stream(visit_jobs.page_stream(spark, root)), "page_stats", root, "stt")
-    return read_stored(spark, root, "page_stats")
+    """Page windows over the streamed page logs."""
+    root = run_dir(spark, "stream_page_stats")
+    _log_stream(spark, base_dir, root)
+    summary_jobs.run_page_stats(spark, root)
+    return summary_jobs.read_summary(spark, root, "page_stats")
 
 
 def stream_search_keyword_stats(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Search keyword windows emitted when they close."""
-    root = _log_stream(spark, base_dir, "stream_search_keyword_stats")
-    run_sink(summary_jobs.search_keyword_stream(visit_jobs.page_stream(spark, root)), "search_keyword_stats", root, "stt")
-    return read_stored(spark, root, "search_keyword_stats").select(*keywords.KEYWORD_COLUMNS)
+    """Search keyword windows over the streamed page logs."""
+    root = run_dir(spark, "stream_search_keyword_stats")
+    _log_stream(spark, base_dir, root)
+    summary_jobs.run_search_keyword_stats(spark, root)
+    return summary_jobs.read_summary(spark, root, "search_keyword_stats").select(*keywords.KEYWORD_COLUMNS)
 
 
-def _visit_streams(spark: SparkSession, root: str) -> None:
-    run_sink(visit_jobs.unique_visit_stream(spark, root), "unique_visits", root, "seq")
-    run_sink(visit_jobs.bounce_stream(visit_jobs.page_stream(spark, root)), "bounces", root, "seq")
+def _visitor_streams(spark: SparkSession, root: str) -> None:
+    visit_jobs.run_unique_visits(spark, root)
+    _bounces(spark, root)
+    summary_jobs.run_visitor_stats(spark, root)
 
 
 def stream_visitor_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Visitor windows over the page, visit and bounce streams."""
-    root = _log_stream(spark, base_dir, "stream_visitor_stats")
-    _visit_streams(spark, root)
-    run_sink(summary_jobs.visitor_stats_stream(visit_jobs.page_stream(spark, root), stored_stream(spark, root, "unique_visits"),
-                                               stored_stream(spark, root, "bounces")), "visitor_stats", root, "stt")
-    return read_stored(spark, root, "visitor_stats")
+    root = run_dir(spark, "stream_visitor_stats")
+    _log_stream(spark, base_dir, root)
+    _visitor_streams(spark, root)
+    return summary_jobs.read_summary(spark, root, "visitor_stats")
 
 
-def _product_streams(spark: SparkSession, base_dir: str, name: str) -> str:
-    root = _log_stream(spark, base_dir, name)
-    _change_stream(spark, base_dir, root)
+def _product_streams(spark: SparkSession, root: str) -> None:
     order_jobs.run_order_wide(spark, root)
     order_jobs.run_payment_wide(spark, root)
-
-    def fact(sink: str) -> DataFrame:
-        return change_job.fact_stream(spark, root, sink)
-
-    frame = summary_jobs.product_stats_stream(
-        stored_stream(spark, root, "display_logs"), visit_jobs.page_stream(spark, root),
-        facts.typed_carts(fact("dwd_cart_info")), stored_stream(spark, root, "order_wide"),
-        stored_stream(spark, root, "payment_wide"), facts.typed_refunds(fact("dwd_order_refund_info")),
-        facts.typed_comments(fact("dwd_comment_info")))
-    run_sink(frame, "product_stats", root, "stt", finish=_named(spark, base_dir, root, summary_jobs.name_products))
-    return root
+    summary_jobs.run_product_stats(spark, root)
 
 
 def stream_product_stats(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Product windows over six event streams with current dimension names."""
-    root = _product_streams(spark, base_dir, "stream_product_stats")
-    return read_stored(spark, root, "product_stats")
+    """Product windows over the clickstream and six fact streams, with current dimension names."""
+    root = run_dir(spark, "stream_product_stats")
+    _log_stream(spark, base_dir, root)
+    _change_stream(spark, base_dir, root)
+    _product_streams(spark, root)
+    return summary_jobs.read_summary(spark, root, "product_stats")
 
 
 def stream_keyword_stats(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Search and product keyword streams written by two writers into one table."""
-    root = _product_streams(spark, base_dir, "stream_keyword_stats")
-    run_sink(summary_jobs.search_keyword_stream(visit_jobs.page_stream(spark, root)), "search_keywords", root, "stt",
-             output="keyword_stats")
-    run_sink(summary_jobs.product_keyword_stream(stored_stream(spark, root, "product_stats")), "product_keywords", root, "stt",
-             output="keyword_stats")
-    return read_stored(spark, root, "keyword_stats").select(*keywords.KEYWORD_COLUMNS)
+    """Keywords of searches and of products, stored by two streams and read as one table."""
+    root = run_dir(spark, "stream_keyword_stats")
+    _log_stream(spark, base_dir, root)
+    _change_stream(spark, base_dir, root)
+    _product_streams(spark, root)
+    summary_jobs.run_search_keyword_stats(spark, root)
+    return summary_jobs.read_summary(spark, root, "keyword_stats").select(*keywords.KEYWORD_COLUMNS)
+
+
+def run_warehouse(spark: SparkSession, root: str) -> None:
+    """Run every job behind the log and change streams over what these have written since the last run."""
+    _product_streams(spark, root)
+    _visitor_streams(spark, root)
+    order_jobs.run_order_store(spark, root)
+    summary_jobs.run_province_stats(spark, root)
+    summary_jobs.run_page_stats(spark, root)
+    summary_jobs.run_search_keyword_stats(spark, root)
+
+
+def realtime_warehouse(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All jobs as chained streams, from both raw feeds to the five stored summaries; one row of totals per day."""
+    root = run_dir(spark, "realtime_warehouse")
+    _log_stream(spark, base_dir, root)
+    _change_stream(spark, base_dir, root)
+    run_warehouse(spark, root)
+    return summary_jobs.daily_totals(spark, root)

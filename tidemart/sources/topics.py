@@ -1,82 +1,25 @@
-"""Topics as folders of files: written in order by many tasks, read as a stream in that order.
-
-A topic here is a folder of parquet files, each with a contiguous range of
-topic positions (``seq``) and with modification times that follow these
-ranges.  A file-stream source takes files by modification time, so whatever
-number of files a trigger takes, it reads on from where the last one ended.
-The same reader works for any folder that collectors (or another stream) keep
-appending files to.
+"""Topics as folders of files that collectors append to, read as streams.
+
+A file-stream source takes files by the time they were written, so a topic that is landed piece by piece is read in its
+order (``seq``), whatever number of files a trigger takes.  The same reader follows the tables that other streams write.
 """
 
 from __future__ import annotations
 
-import time
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 ROWS_PER_FILE = 1_000_000
-LEAST_FILES = 4  # of a replayed topic, however small
-
-
-def _file_system(spark: SparkSession, path: str):
-    """The file system of ``path`` and a function that makes its paths."""
-    new = spark._jvm.org.apache.hadoop.fs.Path
-    return new(path).getFileSystem(spark._jsc.hadoopConfiguration()), new
 
 
 def ensure_folder(spark: SparkSession, path: str) -> str:
     """``path``, created empty if it does not exist, so that it can be read before its first file lands."""
-    fs, new = _file_system(spark, path)
-    fs.mkdirs(new(path))
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).mkdirs(folder)
     return path
 
 
-def append_in_order(df: DataFrame, path: str, part: str, order_col: str = "seq", files: int | None = None,
-                    partition_cols: tuple[str, ...] = (), leave_out: tuple[str, ...] = ()) -> None:
-    """Append ``df`` to the folder ``path`` once, as files that follow ``order_col`` in name and time.
-
-    Tasks write the files side by side into a folder that readers ignore; then
-    they are moved to ``path`` in order.  A repeated call for the same ``part``
-    (a micro-batch that runs again after a failure) goes on where the last one
-    stopped and never writes rows a second time, so readers that follow the
-    folder see each row once.  By default a file holds about ``ROWS_PER_FILE``
-    rows.  The columns in ``leave_out`` only serve the order.
-    """
-    fs, new = _file_system(df.sparkSession, path)
-    done = new(f"{path}/_parts/{part}")
-    if fs.exists(done):
-        return
-    complete = fs.globStatus(new(f"{path}/_staged/{part}/*/_complete"))
-    if complete:
-        folder = complete[0].getPath().getParent()
-    else:
-        folder = new(f"{path}/_staged/{part}/{uuid.uuid4().hex}")
-        rows = df if files else df.persist()
-        ranges = files or max(1, -(-rows.count() // ROWS_PER_FILE))
-        (rows.repartitionByRange(ranges, order_col).sortWithinPartitions(order_col).drop(*leave_out)
-         .write.partitionBy(*partition_cols).parquet(folder.toString()))
-        if not files:
-            rows.unpersist()
-        fs.mkdirs(new(folder, "_complete"))
-    prefix, found = fs.makeQualified(folder).toString(), []
-    listing = fs.listFiles(folder, True)
-    while listing.hasNext():
-        file = listing.next().getPath()
-        if file.getName().startswith("part-"):
-            found.append((file.getName(), file.toString()))
-    now = int(time.time() * 1000)
-    for i, (_, file) in enumerate(sorted(found)):
-        target = new(path + file[len(prefix):])
-        fs.mkdirs(target.getParent())
-        fs.setTimes(new(file), now + i, -1)
-        if not fs.rename(new(file), target):
-            raise OSError(f"cannot move {file} to {target.toString()}")
-    fs.mkdirs(done)
-
-
 def seq_bounds(df: DataFrame, chunks: int, order_col: str = "seq") -> list[int]:
     """``chunks - 1`` approximate quantiles of ``order_col``: the chunk boundaries.
 
@@ -89,14 +32,16 @@ def seq_bounds(df: DataFrame, chunks: int, order_col: str = "seq") -> list[int]:
     return sorted(set(int(x) for x in (row["q"] or [])))
 
 
-def replay_as_topic(df: DataFrame, path: str, files: int | None = None, order_col: str = "seq", part: str = "0") -> None:
-    """Append a landed table to the topic folder ``path`` in one pass.
+def replay_as_topic(df: DataFrame, path: str, files: int | None = None, order_col: str = "seq") -> None:
+    """Append the rows of a landed table to the topic folder ``path`` as collectors would: one file after the other.
 
-    Rows with equal ``order_col`` always land in the same file.  ``part`` names
-    the piece of the topic, when it is written in several calls.
+    By default a file holds about ``ROWS_PER_FILE`` rows.  Rows with equal ``order_col`` land in the same file.
     """
-    files = files or max(LEAST_FILES, -(-df.count() // ROWS_PER_FILE))
-    append_in_order(df, path.rstrip("/"), part, order_col, files)
+    cuts = seq_bounds(df, files or max(1, -(-df.count() // ROWS_PER_FILE)), order_col)
+    for low, high in zip([None, *cuts], [*cuts, None], strict=True):
+        piece = df if low is None else df.where(F.col(order_col) > low)
+        piece = piece if high is None else piece.where(F.col(order_col) <= high)
+        piece.repartition(1).sortWithinPartitions(order_col).write.mode("append").parquet(path)
 
 
 def read_topic(spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int | None = None) -> DataFrame:
@@ -112,19 +57,20 @@ def read_topic(spark: SparkSession, path: str, schema: T.StructType, files_per_b
             .parquet(ensure_folder(spark, path)))
 
 
-def once_per_seq(topic: DataFrame, within: str = "1 hour") -> DataFrame:
-    """Drop copies of a message that follow it ``within`` this time, also in later micro-batches.
+def follow(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The table below ``path`` as a stream: each trigger takes all that was written since the last."""
+    return spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(ensure_folder(spark, path))
+
 
-    ``recv_time`` is given by the topic when a message is appended, so it never falls back and no message is late.
+def once_per_seq(topic: DataFrame, keys: tuple[str, ...] = ("seq",), within: str = "1 hour") -> DataFrame:
+    """Drop repeats of a message, also in later micro-batches.
+
+    ``recv_time`` is given by the topic when a message is appended and stays with its copies, so it never falls back, no
+    message is late, and the state goes back no further than ``within``.
     """
-    return topic.withWatermark("recv_time", within).dropDuplicatesWithinWatermark(["seq"])
+    return topic.withWatermark("recv_time", within).dropDuplicatesWithinWatermark(list(keys))
 
 
 def to_topic_values(df: DataFrame) -> DataFrame:
     """Rows as topic messages: one JSON ``value`` per row, fields by column name."""
     return df.select(F.to_json(F.struct(*[F.col(c) for c in df.columns])).alias("value"))
-
-
-def write_topic(df: DataFrame, path: str) -> None:
-    """Append rows as JSON messages to the topic folder ``path``."""
-    to_topic_values(df).write.mode("append").text(path)

@@ -3,12 +3,10 @@
 The routing rules are a small configuration table and are re-read for every
 micro-batch (run with a trigger interval of at most five seconds, the rules
 never lag more than that); an empty rule table stops the job.  Fact rows are
-written per sink table (``facts/topic=<sink_table>``) and, as their payload
-alone, to ``topics/topic=<SINK_TABLE>`` for other systems; dimension changes go
-to the dimension change log; all once per batch id, so replays are idempotent.  The
-current dimension tables are the landed tables with the change log applied
-(``current_dimensions``): the upsert of a micro-batch is the append of its
-changes, and applying the log is the same aggregate the batch job uses.
+written by sink table (``facts``) and, as their payload alone, by topic name
+for other systems (``topics``).  Dimension changes are folded into the stored
+dimension rows (``dimension_job``).  Everything is written by micro-batch, so
+a batch that runs again replaces what it wrote.
 """
 
 from __future__ import annotations
@@ -20,13 +18,11 @@ from pyspark.sql import types as T
 from tidemart.operators import changes, dimensions
 from tidemart.sources.tables import DB_CHANGES
 from tidemart.sources.topics import ensure_folder, once_per_seq, read_topic
-from tidemart.streaming.runner import DRAIN, run_to_end, start_sized, write_batch
+from tidemart.streaming import dimension_job
+from tidemart.streaming.runner import run_batches, write_batch
 
-ROUTED_SCHEMA = T.StructType([
-    T.StructField("seq", T.LongType()), T.StructField("source_table", T.StringType()),
-    T.StructField("op", T.StringType()), T.StructField("kind", T.StringType()),
-    T.StructField("sink_table", T.StringType()), T.StructField("pk", T.StringType()),
-    T.StructField("data", T.MapType(T.StringType(), T.StringType()))])
+ROUTED = ("seq long, source_table string, op string, kind string, sink_table string, pk string, data map<string,string>, "
+          "recv_time timestamp, batch_id long, topic string")
 
 
 class EmptyRules(RuntimeError):
@@ -43,9 +39,9 @@ def route_batch(batch: DataFrame, batch_id: int, root: str, load_rules) -> None:
         routed = changes.route_changes(changes.valid_changes(parsed), rules).persist()
         facts = routed.where(F.col("kind") == "fact").withColumn("topic", F.col("sink_table"))
         write_batch(facts, f"{root}/facts", batch_id, ("topic",))
-        payloads = facts.select("seq", F.upper("sink_table").alias("topic"), F.to_json("data").alias("value"))
-        write_batch(payloads, f"{root}/topics", batch_id, ("topic",), leave_out=("seq",))
-        write_batch(routed.where(F.col("kind") == "dim"), f"{root}/dim_log", batch_id)
+        write_batch(facts.select(F.upper("sink_table").alias("topic"), F.to_json("data").alias("value")), f"{root}/topics", batch_id, ("topic",))
+        write_batch(routed.where(F.col("kind") == "dim"), f"{root}/dim_changes", batch_id)
+        dimension_job.store_changes(batch.sparkSession, root, dimensions.dim_changes(routed), batch_id)
         write_batch(changes.change_rejects(parsed), f"{root}/change_rejects", batch_id)
         routed.unpersist()
     finally:
@@ -72,37 +68,30 @@ def ensure_dim_tables(spark: SparkSession, rules: DataFrame, root: str) -> dict[
     return stored
 
 
-def start_change_job(spark: SparkSession, topic: str, root: str, load_rules, files_per_batch: int | None = None,
-                     trigger: dict | None = None):
-    """Start the change stream; ``load_rules()`` returns the rule table when called.
+def run_change_job(spark: SparkSession, topic: str, root: str, load_rules, landed: dict[str, DataFrame],
+                   files_per_batch: int | None = None, trigger: dict | None = None):
+    """Run the change stream; ``load_rules()`` returns the rule table when called, ``landed`` are the dimension tables before the feed.
 
-    Run it with ``trigger=LIVE`` in production so the rules are re-read at
-    least every five seconds.
+    Run it with ``trigger=LIVE`` in production so the rules are re-read at least every five seconds.
     """
     ensure_dim_tables(spark, load_rules(), root)
-    raw = read_topic(spark, topic, DB_CHANGES, files_per_batch)
-    return start_sized(spark, once_per_seq(raw).writeStream.queryName("change_routing")
-            .foreachBatch(lambda df, bid: route_batch(df, bid, root, load_rules))
-            .option("checkpointLocation", f"{root}/_checkpoints/change_routing")
-            .trigger(**(trigger or DRAIN)))
-
-
-def run_change_job(spark: SparkSession, topic: str, root: str, load_rules, files_per_batch: int | None = None) -> list:
-    return run_to_end(start_change_job(spark, topic, root, load_rules, files_per_batch))
+    dimension_job.seed(spark, root, landed)
+    return run_batches(once_per_seq(read_topic(spark, topic, DB_CHANGES, files_per_batch)), "change_routing", root,
+                       lambda batch, batch_id: route_batch(batch, batch_id, root, load_rules), trigger)
 
 
 def routed_rows(spark: SparkSession, root: str) -> DataFrame:
     """Every routed row the stream wrote: facts and dimension changes."""
-    folders = [ensure_folder(spark, f"{root}/{name}") for name in ("facts", "dim_log")]
-    return spark.read.schema(ROUTED_SCHEMA).option("recursiveFileLookup", "true").parquet(*folders)
+    parts = [spark.read.schema(ROUTED).parquet(ensure_folder(spark, f"{root}/{name}")) for name in ("facts", "dim_changes")]
+    return parts[0].unionByName(parts[1]).select(*changes.ROUTED_COLUMNS)
 
 
-def current_dimensions(spark: SparkSession, root: str, landed: dict[str, DataFrame]) -> DataFrame:
-    """The dimension tables now: the landed tables with the change log applied."""
-    log_rows = spark.read.schema(ROUTED_SCHEMA).parquet(ensure_folder(spark, f"{root}/dim_log"))
-    return dimensions.snapshot_by_table(landed, dimensions.dim_changes(log_rows))
+def fact_rows(spark: SparkSession, root: str, sink_table: str) -> DataFrame:
+    """The stored rows of one fact table."""
+    return spark.read.schema(ROUTED).parquet(ensure_folder(spark, f"{root}/facts")).where(F.col("topic") == sink_table)
 
 
 def fact_stream(spark: SparkSession, root: str, sink_table: str) -> DataFrame:
-    """The routed rows of one fact table as a stream, in topic order."""
-    return read_topic(spark, f"{root}/facts/topic={sink_table}", ROUTED_SCHEMA)
+    """The routed rows of one fact table as a stream that reads only this table's files."""
+    facts = spark.readStream.schema(ROUTED).parquet(ensure_folder(spark, f"{root}/facts"))
+    return facts.where(F.col("topic") == sink_table)

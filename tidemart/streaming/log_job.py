@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 from tidemart.operators import logs, visits
 from tidemart.sources.tables import APP_LOG
 from tidemart.sources.topics import ensure_folder, once_per_seq, read_topic
-from tidemart.streaming.runner import DRAIN, read_stored, run_to_end, start_sized, write_batch
+from tidemart.streaming.runner import read_stored, run_batches, write_batch
 
 STATE_SCHEMA = T.StructType([T.StructField("mid", T.StringType()), T.StructField("first_new_day", T.DateType()),
                              T.StructField("batch_id", T.LongType())])
@@ -39,13 +39,13 @@ def clean_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str)
     try:
         known = _state(spark, state_path).where(F.col("batch_id") < batch_id)
         fresh = logs.first_claims_in_order(parsed).join(known, "mid", "left_anti")
-        write_batch(fresh, state_path, batch_id, order_col="mid")
+        write_batch(fresh, state_path, batch_id)
         state = _state(spark, state_path).where(F.col("batch_id") <= batch_id)
         repaired = logs.repair_new_flag(parsed, state.select("mid", "first_new_day"))
         pages = logs.page_logs(repaired)
         write_batch(logs.clean_logs(repaired), f"{root}/clean_logs", batch_id)
         write_batch(logs.start_logs(repaired), f"{root}/start_logs", batch_id)
-        write_batch(pages.select(*logs.PAGE_COLUMNS), f"{root}/page_logs", batch_id)
+        write_batch(pages.select(*logs.PAGE_COLUMNS, "recv_time"), f"{root}/page_logs", batch_id)
         write_batch(visits.unique_visits(pages), f"{root}/first_visits", batch_id)
         write_batch(logs.display_logs(pages), f"{root}/display_logs", batch_id)
         write_batch(logs.log_rejects(parsed), f"{root}/log_rejects", batch_id)
@@ -53,19 +53,10 @@ def clean_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str)
         parsed.unpersist()
 
 
-def start_log_job(spark: SparkSession, topic: str, root: str, files_per_batch: int | None = None,
-                  trigger: dict | None = None):
-    """Start the log stream over the raw log topic; outputs and checkpoint go below ``root``."""
-    raw = read_topic(spark, topic, APP_LOG, files_per_batch)
-    return start_sized(spark, once_per_seq(raw).writeStream.queryName("log_cleaning")
-            .foreachBatch(lambda df, bid: clean_batch(spark, df, bid, root))
-            .option("checkpointLocation", f"{root}/_checkpoints/log_cleaning")
-            .trigger(**(trigger or DRAIN)))
-
-
-def run_log_job(spark: SparkSession, topic: str, root: str, files_per_batch: int | None = None) -> list:
-    """Run the log stream until the topic is drained."""
-    return run_to_end(start_log_job(spark, topic, root, files_per_batch))
+def run_log_job(spark: SparkSession, topic: str, root: str, files_per_batch: int | None = None, trigger: dict | None = None):
+    """Run the log stream over the raw log topic; outputs and checkpoint go below ``root``."""
+    return run_batches(once_per_seq(read_topic(spark, topic, APP_LOG, files_per_batch)), "log_cleaning", root,
+                       lambda batch, batch_id: clean_batch(spark, batch, batch_id, root), trigger)
 
 
 def output(spark: SparkSession, root: str, name: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tidemart.plans.layers import Layers
 from tidemart.sources.tables import SCHEMAS
-from tidemart.sources.topics import append_in_order, ensure_folder, read_topic
+from tidemart.sources.topics import ensure_folder, follow
 
 log = logging.getLogger(__name__)
 
@@ -23,24 +23,26 @@ DRAIN = {"availableNow": True}
 LIVE = {"processingTime": "5 seconds"}
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int, partition_cols: tuple[str, ...] = (),
-                order_col: str = "seq", leave_out: tuple[str, ...] = ()) -> None:
-    """Write one micro-batch as the ``batch_id=<n>`` partitions of ``path``, in ``order_col`` order.
+def write_batch(df: DataFrame, path: str, batch_id: int, partition_cols: tuple[str, ...] = ()) -> None:
+    """Write one micro-batch as the partition ``batch_id=<n>`` of ``path``.
 
-    A batch that runs again after a failure is written once only, so together
-    with the stream checkpoint the sink is exactly-once, also for streams that
-    follow ``path``.  Files follow the size of the batch.
+    A batch that runs again after a failure replaces its partition.  Readers see the partition as a whole once it is
+    done; a stream that had read it before meets the same rows again, which ``once_per_seq`` drops.
     """
-    append_in_order(df.withColumn("batch_id", F.lit(batch_id).cast("long")), path, str(batch_id), order_col,
-                    partition_cols=(*partition_cols, "batch_id"), leave_out=leave_out)
+    (df.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("batch_id", *partition_cols).parquet(path))
 
 
-def layer_schema(spark: SparkSession, layer: str) -> T.StructType:
-    """The schema of a warehouse layer, worked out from the raw tables' schemas without reading anything."""
+def layer_schema(spark: SparkSession, layer: str, *more: str) -> T.StructType:
+    """The schema of a warehouse layer, worked out from the raw tables' schemas without reading anything.
+
+    ``more`` names time columns that only the streams keep.
+    """
     tables = Layers(spark, "", {name: spark.createDataFrame([], schema) for name, schema in SCHEMAS.items()})
     tables.use("logs", tables.logs)
     tables.use("routed", tables.routed)
-    return getattr(tables, layer).schema
+    known = getattr(tables, layer).schema
+    return T.StructType([*known, *(T.StructField(name, T.TimestampType()) for name in more if name not in known.names)])
 
 
 def read_stored(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -49,13 +51,12 @@ def read_stored(spark: SparkSession, root: str, name: str) -> DataFrame:
             .parquet(ensure_folder(spark, f"{root}/{name}")))
 
 
-def stored_stream(spark: SparkSession, root: str, name: str, files_per_batch: int | None = None,
-                  layer: str | None = None) -> DataFrame:
-    """The table ``name`` that another stream writes, as a stream in the order it was written.
+def stored_stream(spark: SparkSession, root: str, name: str, layer: str | None = None) -> DataFrame:
+    """The table ``name`` that another stream writes, as a stream that takes whole micro-batches of it.
 
-    It has the columns of the warehouse layer of that name, or of ``layer``.
+    It has the columns of the warehouse layer of that name, or of ``layer``, and ``recv_time``.
     """
-    return read_topic(spark, f"{root}/{name}", layer_schema(spark, layer or name), files_per_batch)
+    return follow(spark, f"{root}/{name}", layer_schema(spark, layer or name, "recv_time"))
 
 
 def _get(obj, name):
@@ -97,21 +98,21 @@ def start_sized(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery
         spark.conf.set(key, own)
 
 
-def run_sink(df: DataFrame, name: str, root: str, order_col: str, output: str | None = None,
-             trigger: dict | None = None, finish: Callable[[DataFrame], DataFrame] | None = None):
-    """Run a streaming frame to the end of its input into ``<root>/<output or name>``.
+def run_sink(df: DataFrame, name: str, root: str, trigger: dict | None = None):
+    """Run a streaming frame into the table ``<root>/<name>`` by Spark's own file sink, which writes every row once.
 
-    Stateful frames run in append mode, so each window or join row is
-    written once, when its watermark closes it.  Several writers may share
-    one output table: each writes below its own ``writer=<name>`` folder.
-    ``finish`` is applied to every micro-batch, e.g. to look up the dimensions
-    as they are then.  With the default trigger the call returns the progress
-    reports once the input is drained; with another trigger (e.g. ``LIVE``) it
-    returns the running query.
+    With the default trigger the call returns the progress reports once the input is drained; with another trigger (e.g.
+    ``LIVE``) it returns the running query.
     """
-    target = f"{root}/{output}/writer={name}" if output else f"{root}/{name}"
-    q = start_sized(df.sparkSession, df.writeStream.queryName(name).outputMode("append")
-         .foreachBatch(lambda b, bid: write_batch(finish(b) if finish else b, target, bid, order_col=order_col))
-         .option("checkpointLocation", f"{root}/_checkpoints/{name}")
-         .trigger(**(trigger or DRAIN)))
-    return run_to_end(q) if trigger in (None, DRAIN) else q
+    return _run(df.writeStream.queryName(name).outputMode("append").format("parquet").option("path", f"{root}/{name}"),
+                df.sparkSession, name, root, trigger)
+
+
+def run_batches(df: DataFrame, name: str, root: str, handle: Callable[[DataFrame, int], None], trigger: dict | None = None):
+    """Run a streaming frame, handing every micro-batch and its number to ``handle``; returns as ``run_sink`` does."""
+    return _run(df.writeStream.queryName(name).outputMode("append").foreachBatch(handle), df.sparkSession, name, root, trigger)
+
+
+def _run(writer: DataStreamWriter, spark: SparkSession, name: str, root: str, trigger: dict | None):
+    query = start_sized(spark, writer.option("checkpointLocation", f"{root}/_checkpoints/{name}").trigger(**(trigger or DRAIN)))
+    return run_to_end(query) if trigger in (None, DRAIN) else query
