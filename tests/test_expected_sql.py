@@ -13,6 +13,7 @@ duckdb = pytest.importorskip("duckdb")
 
 from tidemart.plans import queries as q
 from tidemart.plans import stream_queries as sq
+from tidemart.plans import warehouse as wh
 from tidemart.plans.expected_sql import BY_QUERY
 from tidemart.sources.tables import SCHEMAS
 
@@ -38,7 +39,7 @@ def duck(data_root):
 @pytest.mark.parametrize("folder", FOLDERS)
 @pytest.mark.parametrize("name", sorted(BY_QUERY))
 def test_matches_expected_sql(spark, duck, data_root, folder, name):
-    query = getattr(q, name, None) or getattr(sq, name)
+    query = next(getattr(module, name) for module in (q, sq, wh) if hasattr(module, name))
     got = query(spark, f"{data_root}/{folder}").collect()
     want = duck[folder].sql(BY_QUERY[name]).fetchall()
     assert as_bag(got) == as_bag(want), bag_diff(got, want)

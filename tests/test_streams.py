@@ -6,9 +6,10 @@ from collections import defaultdict
 from decimal import Decimal, InvalidOperation
 
 import pytest
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
-from tidemart.operators import dimensions, history
+from tidemart.operators import changes, dimensions, history
 from tidemart.plans import queries as q
 from tidemart.plans import stream_queries as sq
 from tidemart.session import run_dir
@@ -92,7 +93,7 @@ def test_daily_totals_equal_the_batch_summaries(spark, small, warehouse):
 
 def test_order_lines_are_stored_once(spark, small, warehouse):
     path = f"{warehouse}/order_lines"
-    stored = order_jobs.read_lines(spark, path)
+    stored = order_jobs.read_lines(spark, path).checkpoint()
     same(stored, sq.order_wide_store(spark, small))
     files = set(spark.read.parquet(path).inputFiles())
     order_jobs.merge_lines(spark, read_stored(spark, warehouse, "order_wide"), path)
@@ -139,7 +140,7 @@ def versions_by_hand(landed, changes):
 
 
 @pytest.mark.parametrize("folder,every", [("sf0.001", 50), ("odd", 2)])
-def test_dimension_history_equals_a_plain_fold(spark, data_root, folder, every, monkeypatch):
+def test_dimension_history_equals_a_plain_fold(spark, data_root, folder, every):
     base, root = f"{data_root}/{folder}", run_dir(spark, "test_history")
     landed = {name: read_table(spark, base, name) for name in DIM_COLUMNS}
     routed = q.change_routing(spark, base)
@@ -149,20 +150,59 @@ def test_dimension_history_equals_a_plain_fold(spark, data_root, folder, every,
             ("delete", {"id": "7"}), ("update", {"id": "7", "a": "1.50"}), ("insert", {"id": "7", "a": "1.5"}), ("update", {"b": None}),
             ("delete", {"id": "7"}), ("delete", {"id": "7"}), ("insert", {"a": "x"}), ("update", {"a": "y"}), ("update", {"a": "x"})])],
         "seq long, sink_table string, key string, op string, data map<string,string>")
-    changes = dimensions.dim_changes(routed).unionByName(made).persist()
+    fed = dimensions.dim_changes(routed).unionByName(made).persist()
     dimension_job.seed(spark, root, landed)
-    cuts = [-1, *changes.approxQuantile("seq", [0.2, 0.5, 0.9], 0.01), 10**9 + 3, 10**10]
-    for i, (low, high) in enumerate(zip(cuts, cuts[1:], strict=False)):
+    cuts = [-1, *routed.approxQuantile("seq", [0.2, 0.5, 0.9], 0.01), 10**9 + 3, 10**10]
+    for i, (low, high) in enumerate([*zip(cuts, cuts[1:], strict=False), (-1, 10**10)]):  # in the end all changes again
         for _ in range(1 + i % 2):  # every other micro-batch runs again, as after a failure
-            dimension_job.store_changes(spark, root, changes.where((F.col("seq") > low) & (F.col("seq") <= high)), i, every)
+            dimension_job.store_changes(spark, root, fed.where((F.col("seq") > low) & (F.col("seq") <= high)), i, every)
     got = dimension_job.versions(spark, root).collect()
-    want = versions_by_hand(landed, changes.collect())
+    want = versions_by_hand(landed, fed.collect())
     assert len(got) == len(want)
     assert {(r.sink_table, r.id, r.version): (r.from_seq, r.to_seq, {k: number(v) for k, v in r.row.items()}) for r in got} == want
     if folder == "sf0.001":
         same(dimension_job.current_rows(spark, root).where("sink_table <> 'dim_new'"), q.dimension_snapshot(spark, base))
 
 
+def route_by_hand(base, spark):
+    """Dimension changes, each routed by the rule in force when it was received."""
+    rules, out = defaultdict(set), []
+    for r in read_table(spark, base, "table_process").collect():
+        rules[r.source_table, r.operate_type].add((r.sink_type, r.sink_table, r.sink_columns, r.sink_pk))
+    edits = sorted(read_table(spark, base, "table_process_changes").collect(), key=lambda e: e.change_time)
+    parsed = changes.valid_changes(changes.parse_changes(read_table(spark, base, "db_changes")))
+    for c in sorted(parsed.collect(), key=lambda c: c.recv_time):
+        while edits and edits[0].change_time <= c.recv_time:
+            e = edits.pop(0)
+            if e.action in ("set", "remove"):
+                usable = e.action == "set" and e.sink_type and e.sink_table
+                rules[e.source_table, e.operate_type] = {(e.sink_type, e.sink_table, e.sink_columns, e.sink_pk)} if usable else set()
+        found = rules[c.table, c.op]
+        if len(found) == 1 and (rule := next(iter(found)))[0].upper() == "HBASE":
+            data = {k: v for k, v in c.data.items() if not rule[2] or k in rule[2].split(",")}
+            if data.get(rule[3] or "id") is not None:
+                out.append(Row(sink_table=rule[1], key=data[rule[3] or "id"], seq=c.seq, op=c.op, data=data))
+    return out
+
+
+def test_dimensions_follow_edited_rules(spark, data_root):
+    base = f"{data_root}/odd"
+    landed = {name: read_table(spark, base, name) for name in DIM_COLUMNS}
+    made = route_by_hand(base, spark)
+    want = {key[:2]: row for key, (_, until, row) in versions_by_hand(landed, made).items() if until is None}
+    got = {(r.sink_table, r.id): r.row for r in sq.evolving_dimensions(spark, base).collect()}
+    assert {key: {k: number(v) for k, v in row.items() if v is not None} for key, row in got.items()} == {
+        key: {k: v for k, v in row.items() if v is not None} for key, row in want.items()}
+    columns = defaultdict(set)
+    for table in ("table_process", "table_process_changes"):
+        for r in read_table(spark, base, table).where("upper(sink_type) = 'HBASE'").collect():
+            columns[r.sink_table] |= set((r.sink_columns or "").split(",")) - {""}
+    for c in made:
+        columns[c.sink_table] |= set(c.data) if c.op != "delete" else set()
+    assert all(set(row) == columns[table] | set(DIM_COLUMNS.get(table, ())) for (table, _), row in got.items())
+    assert {"dim_user_info"} <= {table for table, _ in got}
+
+
 @pytest.mark.parametrize("size", [7, 10**6])
 def test_rows_meet_the_version_of_their_time(spark, size):
     # Made-up versions: key 1 changes at 10 and 30 and is deleted at 50; key 2 appears at 20.

@@ -8,7 +8,7 @@ the changes with the (small, deduplicated) rule table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemart.operators.logs import ONLY, arrival, is_json_object, parse_once
@@ -62,8 +62,6 @@ def rule_state(rules: DataFrame) -> DataFrame:
     for hbase (any case) and null for other sink types.
     """
     distinct = rules.distinct()
-    kind = (F.when(F.upper("sink_type") == "KAFKA", F.lit("fact"))
-            .when(F.upper("sink_type") == "HBASE", F.lit("dim")))
     grouped = distinct.groupBy("source_table", "operate_type").agg(
         F.count(F.lit(1)).alias("n_rules"),
         F.first("sink_type").alias("sink_type"),
@@ -73,7 +71,11 @@ def rule_state(rules: DataFrame) -> DataFrame:
     return grouped.select(
         "source_table", "operate_type", "n_rules", "sink_type", "sink_table", "sink_columns",
         F.coalesce(F.col("sink_pk"), F.lit("id")).alias("pk"),
-        F.when(F.col("n_rules") == 1, kind).alias("kind"))
+        F.when(F.col("n_rules") == 1, _kind()).alias("kind"))
+
+
+def _kind():
+    return F.when(F.upper("sink_type") == "KAFKA", F.lit("fact")).when(F.upper("sink_type") == "HBASE", F.lit("dim"))
 
 
 def usable_rules(rules: DataFrame) -> DataFrame:
@@ -81,6 +83,28 @@ def usable_rules(rules: DataFrame) -> DataFrame:
     return rule_state(rules).where(F.col("kind").isNotNull())
 
 
+def rules_in_force(rules: DataFrame, edits: DataFrame) -> DataFrame:
+    """Usable rules with the time that each holds for: from ``since`` to before ``until``, null for no limit.
+
+    An edit with action ``set`` replaces all rules of its source table and operation from its ``change_time`` on;
+    ``remove``, or ``set`` without a sink, ends them.  Other actions do nothing.  Records go by the time they were
+    received, so a record is routed alike whenever it is read.
+    """
+    routes = ["source_table", "operate_type", "kind", "sink_table", "sink_columns", "pk"]
+    first = usable_rules(rules).select(*routes, F.lit(None).cast("timestamp").alias("since"))
+    kind = F.when((F.col("action") == "set") & F.col("sink_table").isNotNull(), _kind())
+    later = (edits.where(F.col("action").isin("set", "remove")).withColumns({"kind": kind, "pk": F.coalesce("sink_pk", F.lit("id"))})
+             .select(*routes, F.col("change_time").alias("since")))
+    ends = F.lead("since").over(Window.partitionBy("source_table", "operate_type").orderBy(F.asc_nulls_first("since")))
+    return first.unionByName(later).withColumn("until", ends).where(F.col("kind").isNotNull())
+
+
+def named_columns(routes: DataFrame) -> DataFrame:
+    """The columns that rules name for dimension tables: ``sink_table, column_name``."""
+    names = routes.where(F.col("kind") == "dim").select("sink_table", F.explode(F.split("sink_columns", ",")).alias("column_name"))
+    return names.where(F.col("column_name") != "").distinct()
+
+
 def project_payload(data, columns):
     """Keep only the payload keys listed in ``columns`` (comma list, exact match).
 
@@ -94,13 +118,20 @@ def project_payload(data, columns):
 def route_changes(valid: DataFrame, rules: DataFrame) -> DataFrame:
     """Valid changes joined to their usable rule, payload projected.
 
+    ``rules`` is the rule table, or ``rules_in_force`` where the rules change.
+
     The rule table is a configuration table of a few rows per source table;
     the planner broadcasts it by its measured size.
     """
-    routes = usable_rules(rules).select(
+    timed = "since" in rules.columns
+    routes = (rules if timed else usable_rules(rules)).select(
         F.col("source_table").alias("_st"), F.col("operate_type").alias("_op"),
-        "kind", "sink_table", "sink_columns", "pk")
-    joined = valid.join(routes, (valid["table"] == routes["_st"]) & (valid["op"] == routes["_op"]), "inner")
+        "kind", "sink_table", "sink_columns", "pk", *(["since", "until"] if timed else []))
+    matches = (valid["table"] == routes["_st"]) & (valid["op"] == routes["_op"])
+    if timed:
+        matches &= (F.coalesce(valid["recv_time"] >= routes["since"], F.lit(True))
+                    & F.coalesce(valid["recv_time"] < routes["until"], F.lit(True)))
+    joined = valid.join(routes, matches, "inner")
     return joined.select(
         "seq", F.col("table").alias("source_table"), "op", "kind", "sink_table", "pk",
         project_payload(F.col("data"), F.col("sink_columns")).alias("data"), *arrival(valid))

@@ -627,6 +627,15 @@ SELECT TRY_CAST(id AS BIGINT) AS id, TRY_CAST(arg_min(spu_id, id) AS BIGINT) AS
        TRY_STRPTIME(arg_min(create_time, id), '%Y-%m-%d %H:%M:%S') AS create_time
 FROM dim_sku_info_rows WHERE TRY_CAST(id AS BIGINT) IS NOT NULL GROUP BY 1"""
 
+ORDERS_OVER_SPANS_SQL = _with(_CHANGES, _TYPED, _dim_sql("dim_sku_info", ["id", "spu_id"]), """
+families AS (SELECT TRY_CAST(id AS BIGINT) AS id, TRY_CAST(min_by(spu_id, id) AS BIGINT) AS spu_id
+             FROM dim_sku_info_rows WHERE TRY_CAST(id AS BIGINT) IS NOT NULL GROUP BY 1),
+ordered AS (SELECT create_date, spu_id, order_id, user_id FROM wide LEFT JOIN families ON sku_id = id WHERE sku_id IS NOT NULL),
+days AS (SELECT CAST(unnest(generate_series(min(create_date), max(create_date), INTERVAL 1 DAY)) AS DATE) AS day FROM ordered),
+spans AS (SELECT unnest([1, 3, 7]) AS span_days)""") + """
+SELECT day, span_days, spu_id, count(DISTINCT order_id) AS orders, count(DISTINCT user_id) AS buyers
+FROM days CROSS JOIN spans JOIN ordered ON create_date <= day AND create_date > day - span_days GROUP BY ALL"""
+
 # The raw slice ranks brands straight from the wide rows: the same statement.
 BRAND_SALES_FROM_RAW_SQL = TOP_BRANDS_SQL
 TOP_CATEGORIES_SQL = _top_sql("category3_id", "category3_name", "cats", 4)
@@ -637,6 +646,7 @@ TOP_SPUS_SQL = _top_sql("spu_id", "spu_name", "spus", 10,
 
 # Every statement by the query it states.
 BY_QUERY = {
+    "orders_over_spans": ORDERS_OVER_SPANS_SQL,
     "log_rejects": LOG_REJECTS_SQL,
     "log_cleaning": LOG_CLEANING_SQL,
     "stream_log_cleaning": STREAM_LOG_CLEANING_SQL,

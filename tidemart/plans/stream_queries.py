@@ -51,7 +51,7 @@ def restart_log_cleaning(spark: SparkSession, base_dir: str) -> DataFrame:
     return log_job.output(spark, root, "clean_logs").select("seq", "mid", "is_new", "kind", "page_id", "ts")
 
 
-def _change_stream(spark: SparkSession, base_dir: str, root: str, files: int | None = None) -> None:
+def _change_stream(spark: SparkSession, base_dir: str, root: str, files: int | None = None, load_edits=None) -> None:
     """Land db_changes as a topic and run the change stream, re-reading the rules for every micro-batch.
 
     With ``files``, the topic has so many files and a micro-batch takes one.
@@ -59,7 +59,7 @@ def _change_stream(spark: SparkSession, base_dir: str, root: str, files: int | N
     replay_as_topic(read_table(spark, base_dir, "db_changes"), f"{root}/landed/db_changes", files)
     landed = {name: read_table(spark, base_dir, name) for name in DIM_COLUMNS}
     change_job.run_change_job(spark, f"{root}/landed/db_changes", root, lambda: read_table(spark, base_dir, "table_process"), landed,
-                              files_per_batch=files and 1)
+                              files_per_batch=files and 1, load_edits=load_edits)
 
 
 def stream_change_routing(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -76,6 +76,13 @@ def dimension_history(spark: SparkSession, base_dir: str) -> DataFrame:
     return dimension_job.versions(spark, root)
 
 
+def evolving_dimensions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The dimension tables at the end of a feed during which the routing rules were edited."""
+    root = run_dir(spark, "evolving_dimensions")
+    _change_stream(spark, base_dir, root, 2, lambda: read_table(spark, base_dir, "table_process_changes"))
+    return dimension_job.full_rows(spark, root)
+
+
 def order_lines_as_sold(spark: SparkSession, base_dir: str) -> DataFrame:
     """Order lines with price, brand and category as they stood when the line arrived, from the stored history."""
     root = run_dir(spark, "order_lines_as_sold")

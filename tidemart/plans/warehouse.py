@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemart.functions.timecols import utc_day, utc_day_of_ms
-from tidemart.operators import changes, logs, reports
+from tidemart.operators import changes, dimensions, logs, reports, spans
 from tidemart.plans.layers import Layers
 from tidemart.session import run_dir
 
@@ -154,6 +154,14 @@ def daily_dashboard(spark: SparkSession, base_dir: str, day: str = reports.DEFAU
     return dashboard(backfill(spark, base_dir, run_dir(spark, "warehouse")), day)
 
 
+def orders_over_spans(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Store a summary of orders and buyers per day and product family, and answer every span of days from it alone."""
+    wh, L = Warehouse(spark, run_dir(spark, "order_spans")), Layers(spark, base_dir)
+    L.share("routed")
+    summary = spans.daily_members(L.order_wide, dimensions.typed_sku(L.lookup_snapshot))
+    return spans.over_spans(wh.store("dws_daily_members", summary, F.col("day")))
+
+
 def summary_replay_idempotence(spark: SparkSession, base_dir: str, day: str = reports.DEFAULT_DAY) -> DataFrame:
     """Store the visitor summary, retry the writes of one day, read the table back.
 

@@ -23,6 +23,7 @@ APP_LOG = _schema(("seq", L), ("line", S), ("recv_time", TS))
 DB_CHANGES = _schema(("seq", L), ("value", S), ("recv_time", TS))
 TABLE_PROCESS = _schema(("source_table", S), ("operate_type", S), ("sink_type", S), ("sink_table", S),
                         ("sink_columns", S), ("sink_pk", S), ("sink_extend", S))
+TABLE_PROCESS_CHANGES = _schema(("change_time", TS), ("action", S), *((f.name, S) for f in TABLE_PROCESS))
 SEGMENT_DICT = _schema(("word", S), ("freq", L))
 
 # Dimension tables as stored: every column is text, the first one is the key.
@@ -39,6 +40,7 @@ SCHEMAS = {
     "app_log": APP_LOG,
     "db_changes": DB_CHANGES,
     "table_process": TABLE_PROCESS,
+    "table_process_changes": TABLE_PROCESS_CHANGES,
     "segment_dict": SEGMENT_DICT,
     **{name: _schema(*[(c, S) for c in cols]) for name, cols in DIM_COLUMNS.items()},
 }

@@ -29,19 +29,23 @@ class EmptyRules(RuntimeError):
     """The routing rule table has no rows."""
 
 
-def route_batch(batch: DataFrame, batch_id: int, root: str, load_rules) -> None:
-    """Route one micro-batch of change records by the rules as they are now."""
+def route_batch(batch: DataFrame, batch_id: int, root: str, load_rules, load_edits=None) -> None:
+    """Route one micro-batch of change records by the rules as they are now, or as their edits say for each record's time."""
     rules = load_rules()
     if rules.limit(1).count() == 0:
         raise EmptyRules("the routing rule table is empty")
     parsed = changes.parse_changes(batch).persist()
     try:
-        routed = changes.route_changes(changes.valid_changes(parsed), rules).persist()
+        routes = changes.usable_rules(rules) if load_edits is None else changes.rules_in_force(rules, load_edits())
+        routed = changes.route_changes(changes.valid_changes(parsed), rules if load_edits is None else routes).persist()
         facts = routed.where(F.col("kind") == "fact").withColumn("topic", F.col("sink_table"))
         write_batch(facts, f"{root}/facts", batch_id, ("topic",))
         write_batch(facts.select(F.upper("sink_table").alias("topic"), F.to_json("data").alias("value")), f"{root}/topics", batch_id, ("topic",))
         write_batch(routed.where(F.col("kind") == "dim"), f"{root}/dim_changes", batch_id)
-        dimension_job.store_changes(batch.sparkSession, root, dimensions.dim_changes(routed), batch_id)
+        dims = dimensions.dim_changes(routed)
+        dimension_job.store_changes(batch.sparkSession, root, dims, batch_id)
+        stored = dims.where("op <> 'delete'").select("sink_table", F.explode(F.map_keys("data")).alias("column_name"))
+        write_batch(changes.named_columns(routes).union(stored).distinct(), f"{root}/dim_columns", batch_id)
         write_batch(changes.change_rejects(parsed), f"{root}/change_rejects", batch_id)
         routed.unpersist()
     finally:
@@ -69,15 +73,17 @@ def ensure_dim_tables(spark: SparkSession, rules: DataFrame, root: str) -> dict[
 
 
 def run_change_job(spark: SparkSession, topic: str, root: str, load_rules, landed: dict[str, DataFrame],
-                   files_per_batch: int | None = None, trigger: dict | None = None):
+                   files_per_batch: int | None = None, trigger: dict | None = None, load_edits=None):
     """Run the change stream; ``load_rules()`` returns the rule table when called, ``landed`` are the dimension tables before the feed.
 
+    ``load_edits()`` returns the timed edits of the rules, if these are kept (``changes.rules_in_force``).
+
     Run it with ``trigger=LIVE`` in production so the rules are re-read at least every five seconds.
     """
     ensure_dim_tables(spark, load_rules(), root)
     dimension_job.seed(spark, root, landed)
     return run_batches(once_per_seq(read_topic(spark, topic, DB_CHANGES, files_per_batch)), "change_routing", root,
-                       lambda batch, batch_id: route_batch(batch, batch_id, root, load_rules), trigger)
+                       lambda batch, batch_id: route_batch(batch, batch_id, root, load_rules, load_edits), trigger)
 
 
 def routed_rows(spark: SparkSession, root: str) -> DataFrame:
