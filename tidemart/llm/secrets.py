@@ -136,6 +136,7 @@ def scan(docs: DataFrame, key: str = "doc_id", text: str = "text", ledger_path:
     addressed = address(docs, key, text).checkpoint()
     ledger = None
     if ledger_path is not None:
+        spark.createDataFrame([], LEDGER).write.mode("ignore").parquet(ledger_path)  # starts a ledger that isn't there yet
         ledger = spark.read.schema(LEDGER).parquet(ledger_path)
     path = ledger_path or run_dir(spark, "secret-ledger")
     scan_unseen(docs, addressed, ledger, rules, key, text).write.mode("append").parquet(path)
