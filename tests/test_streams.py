@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from decimal import Decimal, InvalidOperation
+from functools import partial
 
 import pytest
 from pyspark.sql import Row
@@ -12,10 +13,11 @@ from pyspark.sql import functions as F
 from tidemart.operators import changes, dimensions, history
 from tidemart.plans import queries as q
 from tidemart.plans import stream_queries as sq
+from tidemart.plans.warehouse import report_rows
 from tidemart.session import run_dir
 from tidemart.sources.tables import DIM_COLUMNS, SCHEMAS, read_table
 from tidemart.sources.topics import replay_as_topic
-from tidemart.streaming import change_job, dimension_job, log_job, order_jobs, summary_jobs
+from tidemart.streaming import change_job, dimension_job, log_job, order_jobs, rollup_job, summary_jobs
 from tidemart.streaming.runner import read_stored, write_batch
 
 from ._compare import as_bag, bag_diff
@@ -91,6 +93,23 @@ def test_daily_totals_equal_the_batch_summaries(spark, small, warehouse):
     assert got == {day: {"day": day, **row} for day, row in want.items()}
 
 
+def test_rollups_follow_the_summaries(spark, warehouse):
+    rollup_job.run_rollups(spark, warehouse)
+    read = partial(summary_jobs.read_summary, spark, warehouse)
+    for name in rollup_job.LEVELS:
+        levels = [level for level, *_ in rollup_job.LEVELS[name]]
+        same(rollup_job.read_rollups(spark, warehouse).where(F.col("level").isin(levels)).select(*rollup_job.COLUMNS), rollup_job.roll_up(read(name), name))
+    files = set(spark.read.parquet(f"{warehouse}/rollups").inputFiles())
+    day, product = "2024-03-06", read("product_stats")
+    want = report_rows(day, product, product, product, read("keyword_stats"), read("province_stats"), read("visitor_stats"))
+    same(rollup_job.dashboard(spark, warehouse, day), want)
+    # A made-up late page view: its hour alone is written anew.
+    late = summary_jobs.stored_sums(spark, warehouse, "visitor_stats").drop("batch_id", "dt").orderBy("_t").limit(1)
+    summary_jobs._store(late, warehouse, "visitor_stats", "_t", 10**6)
+    rollup_job.run_rollups(spark, warehouse)
+    assert len({f.rsplit("/", 1)[0] for f in files - set(spark.read.parquet(f"{warehouse}/rollups").inputFiles())}) == 1
+
+
 def test_order_lines_are_stored_once(spark, small, warehouse):
     path = f"{warehouse}/order_lines"
     stored = order_jobs.read_lines(spark, path).checkpoint()

@@ -17,7 +17,7 @@ from tidemart.operators.visits import BOUNCE_COLUMNS
 from tidemart.session import run_dir
 from tidemart.sources.tables import DIM_COLUMNS, read_table
 from tidemart.sources.topics import replay_as_topic, seq_bounds
-from tidemart.streaming import change_job, dimension_job, log_job, order_jobs, summary_jobs, visit_jobs
+from tidemart.streaming import change_job, dimension_job, log_job, order_jobs, rollup_job, summary_jobs, visit_jobs
 from tidemart.streaming.runner import read_stored
 
 
@@ -234,3 +234,13 @@ def realtime_warehouse(spark: SparkSession, base_dir: str) -> DataFrame:
     _change_stream(spark, base_dir, root)
     run_warehouse(spark, root)
     return summary_jobs.daily_totals(spark, root)
+
+
+def dashboard_rollups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The stored hourly rollups that every dashboard report reads, kept up to date behind the summary streams."""
+    root = run_dir(spark, "dashboard_rollups")
+    _log_stream(spark, base_dir, root)
+    _change_stream(spark, base_dir, root)
+    run_warehouse(spark, root)
+    rollup_job.run_rollups(spark, root)
+    return rollup_job.read_rollups(spark, root).select(*rollup_job.COLUMNS)

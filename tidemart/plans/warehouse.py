@@ -117,16 +117,24 @@ def table_counts(wh: Warehouse) -> DataFrame:
 
 
 def dashboard(wh: Warehouse, day: str = reports.DEFAULT_DAY) -> DataFrame:
-    """Every dashboard report of ``day`` as ``(report, row_no, row)`` with the row as JSON."""
+    """Every dashboard report of ``day`` from the stored summaries."""
     product = wh.read("dws_product_stats")
-    visitor = wh.read("dws_visitor_stats")
+    return report_rows(day, product, product, product, wh.read("dws_keyword_stats"), wh.read("dws_province_stats"), wh.read("dws_visitor_stats"))
+
+
+def report_rows(day, spus: DataFrame, categories: DataFrame, brands: DataFrame, keywords: DataFrame, provinces: DataFrame,
+                visitor: DataFrame) -> DataFrame:
+    """Every dashboard report of ``day`` as ``(day, report, row)`` with the row as JSON.
+
+    Product families, categories and brands may come from one summary or each from its own.
+    """
     made = {
-        "gmv": reports.gmv(product, day),
-        "top_spus": reports.top_spus(product, day),
-        "top_categories": reports.top_categories(product, day),
-        "top_brands": reports.top_brands(product, day),
-        "top_keywords": reports.top_keywords(wh.read("dws_keyword_stats"), day),
-        "sales_by_province": reports.sales_by_province(wh.read("dws_province_stats"), day),
+        "gmv": reports.gmv(spus, day),
+        "top_spus": reports.top_spus(spus, day),
+        "top_categories": reports.top_categories(categories, day),
+        "top_brands": reports.top_brands(brands, day),
+        "top_keywords": reports.top_keywords(keywords, day),
+        "sales_by_province": reports.sales_by_province(provinces, day),
         "visitors_by_type": reports.visitors_by_type(visitor, day),
         "visitor_ratios": reports.visitor_ratios(visitor, day),
         "new_vs_returning": reports.new_vs_returning(visitor, day),

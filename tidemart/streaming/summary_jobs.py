@@ -8,12 +8,12 @@ micro-batch and day, with the time it was loaded.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemart.functions.timecols import WINDOW_MS, utc_day
 from tidemart.operators import dimensions, facts, keywords, stats
-from tidemart.sources.topics import ensure_folder, once_per_seq
+from tidemart.sources.topics import ensure_folder, follow, once_per_seq
 from tidemart.streaming import dimension_job
 from tidemart.streaming.change_job import fact_stream
 from tidemart.streaming.runner import run_batches, stored_stream, write_batch
@@ -38,10 +38,29 @@ def _store(sums: DataFrame, root: str, name: str, time_col: str, batch_id: int)
     write_batch(dated, f"{root}/{name}", batch_id, ("dt",))
 
 
-def stored_sums(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """All partial sums of a summary, with ``batch_id``, day ``dt`` and ``load_time``."""
+def hour_number(time: Column) -> Column:
+    """Hours since 1970 UTC."""
+    return F.floor(F.unix_seconds(time) / 3600)
+
+
+def _time_of(name: str) -> str:
+    return next(part.split()[0] for part in STORED[name].split(", ") if part.endswith(" timestamp"))
+
+
+def stored_sums(spark: SparkSession, root: str, name: str, hours: list[int] | None = None) -> DataFrame:
+    """The partial sums of a summary, with ``batch_id``, day ``dt`` and ``load_time``; all, or those of some hours."""
     schema = f"{STORED[name]}, load_time timestamp, batch_id long, dt date"
-    return spark.read.schema(schema).parquet(ensure_folder(spark, f"{root}/{name}"))
+    found = spark.read.schema(schema).parquet(ensure_folder(spark, f"{root}/{name}"))
+    if hours is None:
+        return found
+    days = sorted({hour // 24 for hour in hours})
+    return found.where(F.unix_date("dt").isin(days) & hour_number(F.col(_time_of(name))).isin(hours))
+
+
+def touched_hours(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """The hours that new partial sums of a summary belong to, as a stream: ``hour_number``."""
+    return follow(spark, f"{root}/{name}", stored_sums(spark, root, name).drop("batch_id", "dt").schema).select(
+        hour_number(F.col(_time_of(name))).alias("hour_number"))
 
 
 def _pages(spark: SparkSession, root: str) -> DataFrame:
@@ -113,12 +132,12 @@ def _latest_names(sums: DataFrame, totals: DataFrame, time_col: str, key: str, n
     return totals.join(found.select("stt", key, "n.*"), ["stt", key])
 
 
-def read_summary(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """A summary as the batch job gives it, added up from all that is stored."""
+def read_summary(spark: SparkSession, root: str, name: str, hours: list[int] | None = None) -> DataFrame:
+    """A summary as the batch job gives it, added up from all that is stored; whole, or only some of its hours."""
     if name == "keyword_stats":
-        search = keywords.search_keyword_totals(stored_sums(spark, root, "search_keyword_stats"))
-        return keywords.keyword_stats(search, stored_sums(spark, root, "product_keyword_stats"))
-    sums = stored_sums(spark, root, name)
+        search = keywords.search_keyword_totals(stored_sums(spark, root, "search_keyword_stats", hours))
+        return keywords.keyword_stats(search, stored_sums(spark, root, "product_keyword_stats", hours))
+    sums = stored_sums(spark, root, name, hours)
     if name == "province_stats":
         return _latest_names(sums, stats.province_measures(sums), "create_time", "province_id", PROVINCE_NAMES).select(*stats.PROVINCE_COLUMNS)
     if name == "product_stats":
