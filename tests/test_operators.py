@@ -9,6 +9,7 @@ import json
 import os
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from tidemart.functions.tokens import tokens
@@ -234,3 +235,14 @@ def test_visits_go_on_over_slices_and_days(spark):
         want[seq] = current[mid]
     got = journeys.with_visits(spark.createDataFrame(rows, "seq long, mid string, last_page_id string, ts long"))
     assert {r.seq: r.visit_seq for r in got.collect()} == want
+
+
+def test_routing_without_rules_is_an_error(spark, data_root, tmp_path):
+    from tidemart.operators.changes import EmptyRules
+    from tidemart.plans import queries
+    from tidemart.sources.tables import read_table
+
+    for name in ("db_changes", "table_process"):
+        read_table(spark, f"{data_root}/sf0.001", name).limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
+    with pytest.raises(EmptyRules):
+        queries.change_routing(spark, str(tmp_path))

@@ -17,6 +17,17 @@ MIN_FIELDS = 3  # a payload needs at least this many fields to be routed
 ROUTED_COLUMNS = ["seq", "source_table", "op", "kind", "sink_table", "pk", "data"]
 
 
+class EmptyRules(RuntimeError):
+    """The routing rule table has no rows."""
+
+
+def require_rules(rules: DataFrame) -> DataFrame:
+    """``rules``, or an error if there are none, as nothing would be routed."""
+    if rules.isEmpty():
+        raise EmptyRules("the routing rule table is empty")
+    return rules
+
+
 def parse_changes(raw: DataFrame, min_fields: int = MIN_FIELDS) -> DataFrame:
     """Distinct change records with ``table, op, data, ts`` (seconds) and a reject ``reason``.
 

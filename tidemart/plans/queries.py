@@ -22,7 +22,8 @@ DAY = reports.DEFAULT_DAY
 # -- change feed ---------------------------------------------------------------
 def change_routing(spark: SparkSession, base_dir: str) -> DataFrame:
     """Valid changes routed by the rule table to a fact stream or a dimension table."""
-    return Layers(spark, base_dir).routed.select(*changes.ROUTED_COLUMNS)
+    changes.require_rules(read_table(spark, base_dir, "table_process"))
+    return Layers(spark, base_dir).routed
 
 
 def change_rejects(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -25,15 +25,9 @@ ROUTED = ("seq long, source_table string, op string, kind string, sink_table str
           "recv_time timestamp, batch_id long, topic string")
 
 
-class EmptyRules(RuntimeError):
-    """The routing rule table has no rows."""
-
-
 def route_batch(batch: DataFrame, batch_id: int, root: str, load_rules, load_edits=None) -> None:
     """Route one micro-batch of change records by the rules as they are now, or as their edits say for each record's time."""
-    rules = load_rules()
-    if rules.limit(1).count() == 0:
-        raise EmptyRules("the routing rule table is empty")
+    rules = changes.require_rules(load_rules())
     parsed = changes.parse_changes(batch).persist()
     try:
         routes = changes.usable_rules(rules) if load_edits is None else changes.rules_in_force(rules, load_edits())
