@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemart.functions.timecols import utc_day_of_ms
+from tidemart.operators.keywords import phrase_tokens
+from tidemart.operators.logs import starts_visit
 
 SLICE_MS = 60_000
 FUNNEL = {"viewed": "good_detail", "carted": "cart", "checked_out": "trade", "paid": "payment"}  # steps and their pages
@@ -28,10 +30,17 @@ def with_visits(pages: DataFrame) -> DataFrame:
     """Page logs with ``visit_seq``, the ``seq`` of the first page of their visit.
 
     A visit starts at a page without a previous page and lasts until the device's next such page; pages before a
-    device's first start are a visit too.  Devices are cut into slices of a minute, so that a busy one is spread over
-    many tasks; what a slice must know of earlier ones comes from one row per slice.
+    device's first start are a visit too.
+    """
+    return with_newest(pages, starts_visit(), "visit_seq")
+
+
+def with_newest(pages: DataFrame, begins: Column, name: str) -> DataFrame:
+    """Page logs with ``name``, the ``seq`` of their device's newest page up to them for which ``begins`` holds.
+
+    Pages before the device's first such page get that of its very first page.  Devices are cut into slices of a minute,
+    so that a busy one is spread over many tasks; what a slice must know of earlier ones comes from one row per slice.
     """
-    begins = F.col("last_page_id").isNull() | (F.col("last_page_id") == "")
     rows = pages.withColumn("_slice", F.floor(F.col("ts") / F.lit(SLICE_MS))).withColumn("_start", F.when(begins, F.col("seq")))
     upto = Window.partitionBy("mid", "_slice").orderBy("ts", "seq").rowsBetween(Window.unboundedPreceding, 0)
     slices = rows.groupBy("mid", "_slice").agg(
@@ -42,7 +51,7 @@ def with_visits(pages: DataFrame) -> DataFrame:
         F.last("_newest", ignorenulls=True).over(earlier),
         F.first("_first").over(device.rowsBetween(Window.unboundedPreceding, 0)))["seq"].alias("_carried"))
     return (rows.withColumn("_own", F.last("_start", ignorenulls=True).over(upto)).join(carried, ["mid", "_slice"])
-            .withColumn("visit_seq", F.coalesce("_own", "_carried")).drop("_slice", "_start", "_own", "_carried"))
+            .withColumn(name, F.coalesce("_own", "_carried")).drop("_slice", "_start", "_own", "_carried"))
 
 
 def visit_summary(pages: DataFrame) -> DataFrame:
@@ -83,3 +92,19 @@ def purchase_funnel(pages: DataFrame) -> DataFrame:
     per_day = found.groupBy(utc_day_of_ms(F.col("first.at.ts")).alias("day"), F.col("first.ch").alias("ch"))
     return (per_day.agg(F.count("*").alias("visits"), *[F.count(step).alias(step) for step in FUNNEL])
             .withColumn("paid_rate", F.col("paid") / F.col("visits")))
+
+
+def search_outcomes(pages: DataFrame) -> DataFrame:
+    """Per search keyword, how many searches lead on to a product page or the cart, and how many end the visit.
+
+    What follows a search are the visit's pages up to its next result list.  A keyword counts once for each search.
+    """
+    begins = starts_visit() | (F.col("page_id") == "good_list")
+    after = with_newest(pages, begins, "search").groupBy("search").agg(
+        *[F.max(F.when(F.col("page_id") == page, 1)).alias(name) for name, page in (("_viewed", "good_detail"), ("_carted", "cart"))])
+    last = with_visits(pages).groupBy("visit_seq").agg(F.max(F.struct("ts", "seq"))["seq"].alias("search"))
+    searches = phrase_tokens(pages).select(F.col("seq").alias("search"), "keyword").distinct()
+    found = searches.join(after, "search").join(last.select("search", F.lit(1).alias("_ended")), "search", "left")
+    return (found.groupBy("keyword").agg(F.count("*").alias("searches"), F.count("_viewed").alias("viewed"),
+                                         F.count("_carted").alias("carted"), F.count("_ended").alias("ended"))
+            .withColumn("viewed_rate", F.col("viewed") / F.col("searches")))

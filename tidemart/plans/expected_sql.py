@@ -448,6 +448,40 @@ FROM orders1 o FULL JOIN (
   SELECT order_id, sum(coalesce(total_amount, 0)) AS paid, count(*) AS n, min(payment_time) AS first_paid
   FROM payments1 WHERE order_id IS NOT NULL GROUP BY order_id) p ON o.id = p.order_id"""
 
+# A buyer's visit starts up to the order, the oldest and the newest of them.
+ORDER_ATTRIBUTION_SQL = _with(_LOGS, _CHANGES, _TYPED, _LATEST, """
+starts AS (SELECT uid, ch, seq, make_timestamp(ts * 1000) AS at FROM clean
+           WHERE kind = 'page' AND coalesce(last_page_id, '') = '' AND uid IS NOT NULL)""") + """
+SELECT o.id AS order_id, any_value(o.user_id) AS user_id, any_value(o.create_time) AS create_time,
+       any_value(o.total_amount) AS total_amount, first(s.ch ORDER BY s.at, s.seq) AS first_ch,
+       first(s.ch ORDER BY s.at DESC, s.seq) AS last_ch, first(s.seq ORDER BY s.at DESC, s.seq) AS entry_seq, max(s.at) AS entry_time
+FROM orders1 o LEFT JOIN starts s ON s.uid = CAST(o.user_id AS VARCHAR) AND s.at <= o.create_time GROUP BY o.id"""
+
+CART_OUTCOMES_SQL = _with(_CHANGES, _TYPED, r"""
+edits AS (SELECT seq, op, TRY_CAST(json_extract_string(j, '$.data.id') AS BIGINT) AS cart_id, json_extract(j, '$.data') AS d,
+                 CASE WHEN json_type(j, '$.ts') IN ('UBIGINT', 'BIGINT') THEN TRY_CAST(json_extract(j, '$.ts') AS BIGINT) END AS ts
+          FROM cgraded WHERE reason IS NULL AND tbl = 'cart_info'),
+carts AS (SELECT cart_id, TRY_CAST(d->>'user_id' AS BIGINT) AS user_id, TRY_CAST(d->>'sku_id' AS BIGINT) AS sku_id,
+                 TRY_CAST(d->>'sku_num' AS BIGINT) AS sku_num, TRY_CAST(d->>'cart_price' AS DECIMAL(16,2)) AS cart_price,
+                 TRY_CAST(d->>'create_time' AS TIMESTAMP) AS added_time,
+                 CASE WHEN op = 'delete' THEN make_timestamp(ts * 1000000) END AS removed_time
+          FROM edits WHERE ts IS NOT NULL AND cart_id IS NOT NULL
+          QUALIFY row_number() OVER (PARTITION BY cart_id ORDER BY ts DESC, seq DESC) = 1),
+bought AS (SELECT o.id, o.user_id, l.sku_id, o.create_time FROM t_orders o JOIN t_lines l ON l.order_id = o.id)""") + """
+SELECT carts.*, order_id, CASE WHEN order_id IS NOT NULL THEN 'bought' WHEN removed_time IS NOT NULL THEN 'removed' ELSE 'left' END AS state
+FROM carts LEFT JOIN (
+  SELECT cart_id, first(b.id ORDER BY b.create_time, b.id) AS order_id
+  FROM carts c JOIN bought b ON b.user_id = c.user_id AND b.sku_id = c.sku_id AND b.create_time >= added_time
+       AND (removed_time IS NULL OR b.create_time <= removed_time) GROUP BY cart_id) USING (cart_id)"""
+
+CUSTOMER_SEGMENTS_SQL = _with(_CHANGES, _TYPED, _LATEST, """
+people AS (SELECT user_id, first(id ORDER BY create_time, id) AS first_order_id, min(create_time) AS first_time,
+                  max(create_time) AS last_time, count(*) AS orders, sum(coalesce(total_amount, 0)) AS amount
+           FROM orders1 WHERE user_id IS NOT NULL AND create_time IS NOT NULL GROUP BY user_id)""") + """
+SELECT *, 1 + 5 * (rank() OVER (ORDER BY last_time) - 1) // count(*) OVER () AS recency,
+       1 + 5 * (rank() OVER (ORDER BY orders) - 1) // count(*) OVER () AS frequency,
+       1 + 5 * (rank() OVER (ORDER BY amount) - 1) // count(*) OVER () AS monetary FROM people"""
+
 _BASKETS = """
 items AS (SELECT DISTINCT order_id, sku_id FROM t_lines WHERE order_id IS NOT NULL AND sku_id IS NOT NULL),
 sold AS (SELECT sku_id, count(*) AS n FROM items GROUP BY sku_id)"""
@@ -707,4 +741,7 @@ BY_QUERY = {
     "order_freight_split": ORDER_FREIGHT_SPLIT_SQL,
     "order_settlement": ORDER_SETTLEMENT_SQL,
     "bought_together": BOUGHT_TOGETHER_SQL,
+    "order_attribution": ORDER_ATTRIBUTION_SQL,
+    "cart_outcomes": CART_OUTCOMES_SQL,
+    "customer_segments": CUSTOMER_SEGMENTS_SQL,
 }

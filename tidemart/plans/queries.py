@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemart.functions.timecols import utc_day, utc_day_of_ms
-from tidemart.operators import changes, dimensions, facts, journeys, keywords, logs, orders, reports, sales, stats, visits
+from tidemart.operators import (changes, customers, dimensions, facts, journeys, keywords, logs, offers, orders, reports, sales, stats,
+                                visits)
 from tidemart.plans.layers import Layers
 from tidemart.sources.tables import read_table
 
@@ -344,6 +345,38 @@ def purchase_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
     return journeys.purchase_funnel(L.page_logs)
 
 
+def search_outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per search keyword, how often a search leads to a product page or the cart, and how often the visit ends there."""
+    L = Layers(spark, base_dir)
+    L.share("logs")
+    return journeys.search_outcomes(L.page_logs)
+
+
+def visit_payment_odds(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The odds that a visit reaches payment, judged after its third page by what earlier visits did."""
+    return offers.payment_odds(Layers(spark, base_dir).page_logs)
+
+
+# -- customers -------------------------------------------------------------------
+def order_attribution(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Orders with the channels of the buyer's first and last app visit before them."""
+    L = Layers(spark, base_dir)
+    L.share("logs")
+    return customers.attribute_orders(L.orders, L.session_entries)
+
+
+def cart_outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What became of every item put into a cart: bought, removed or left behind."""
+    L = Layers(spark, base_dir)
+    L.share("routed")
+    return customers.cart_outcomes(L.parsed_changes.where("reason is null"), L.orders, L.order_lines)
+
+
+def customer_segments(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Customers with their first order, orders, amount and grades for recency, frequency and value."""
+    return customers.customer_segments(Layers(spark, base_dir).orders)
+
+
 # -- checks --------------------------------------------------------------------
 def amount_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per day, order amounts of the order-wide, product and province layers side by side."""
