@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from tidemart.llm.components import components
-from tidemart.llm.embeddings import STEPS, link_embeddings, nearest_lattice_point
+from tidemart.llm.embeddings import GRIDS, STEPS, cells, grid_for, link_embeddings, nearest_lattice_point
 from tidemart.llm.near_duplicates import drop_duplicates, duplicate_classes
 
 
@@ -115,8 +115,30 @@ def test_lattice_points_are_the_nearest():
     assert (own <= around + 1e-9).all()
 
 
-@pytest.mark.parametrize("block", [1024, 8])
-def test_embedding_links_equal_brute_force(spark, block):
+@pytest.mark.parametrize("grid", GRIDS.values())
+def test_alike_vectors_share_a_cell(grid):
+    random = np.random.default_rng(6)
+    a, b = (x / np.linalg.norm(x, axis=1)[:, None] for x in random.normal(size=(2, 1000, 64)))
+    b -= (a * b).sum(axis=1)[:, None] * a
+    b = 0.9 * a + (1 - 0.81) ** 0.5 * b / np.linalg.norm(b, axis=1)[:, None]
+    found = [len(np.intersect1d(x, y)) > 0 for x, y in zip(cells(a, grid), cells(b, grid), strict=True)]
+    assert np.mean(found) > 0.95
+
+
+def test_vectors_that_share_a_cell_stay_few():
+    """Ten times the vectors must not mean ten times the comparisons."""
+    x = np.random.default_rng(8).normal(size=(100_000, 64))
+    x /= np.linalg.norm(x, axis=1)[:, None]
+
+    def compared(n):
+        together = np.unique(cells(x[:n], grid_for(n)), return_counts=True)[1].astype(float)
+        return (together * (together - 1)).sum() / 2 / n
+
+    assert compared(100_000) < compared(10_000) < 200
+
+
+@pytest.mark.parametrize("block, grid", [(1024, None), (8, None), (8, GRIDS[500_000]), (1024, GRIDS[None])])
+def test_embedding_links_equal_brute_force(spark, block, grid):
     random = np.random.default_rng(2)
     centres = random.normal(size=(20, 32))
     x = np.concatenate([c + random.normal(0, 0.12, (n, 32)) for n, c in enumerate(centres, 1)]).astype(np.float32)
@@ -128,7 +150,7 @@ def test_embedding_links_equal_brute_force(spark, block):
     linked = units @ units.T >= 0.9
     np.fill_diagonal(linked, False)
     table = spark.createDataFrame(list(zip(ids, vectors + odd, strict=True)), "vec_id long, embedding array<float>")
-    found = {r.vec_id: (r.n_links, r.component_id, r.kept) for r in link_embeddings(table, block=block).collect()}
+    found = {r.vec_id: (r.n_links, r.component_id, r.kept) for r in link_embeddings(table, block=block, grid=grid).collect()}
     smallest = brute_components(ids[:len(vectors)], lambda i, j: linked[i, j])
     expected = {i: (int(n), c, i == c) for i, n, c in zip(ids, linked.sum(axis=1), smallest, strict=False)}
     missed = sum(expected[i] != found[i] for i in expected)

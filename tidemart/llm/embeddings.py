@@ -2,13 +2,16 @@
 
 Each table projects the vectors to eight dimensions at random and rounds them to the nearest point of the E8
 lattice.  A vector is filed under that cell and the neighbouring cells nearest to it.  Vectors that share a cell are
-compared exactly, by their cosine.
+compared exactly, by their cosine.  The more vectors there are, the more lattices a table combines into one cell, so that
+the vectors that share one stay few.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 from itertools import combinations, product
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,9 +23,27 @@ from tidemart.llm.words import mix
 from tidemart.session import shared_dir
 
 SIMILARITY = 0.9
-TABLES, NEIGHBOURS, SCALE = 8, 3, 0.75  # over 0.99 of random pairs at a cosine of 0.9 share a cell
 BLOCK = 1024  # vectors compared with each other at once
 DEAL = 4_000  # filed vectors that a task gets at once
+KEYS = 4096  # cells looked through at once for those that a pair shares
+
+
+class Grid(NamedTuple):
+    """How finely vectors are filed: tables, lattices combined in each, neighbours probed in each lattice, and their scale."""
+
+    tables: int
+    lattices: int
+    neighbours: int
+    scale: float
+
+
+# By the number of vectors up to which each serves.  Of random pairs at a cosine of 0.9, at least 0.97 share a cell in each.
+GRIDS = {20_000: Grid(8, 1, 3, 0.75), 500_000: Grid(6, 2, 6, 0.6), 20_000_000: Grid(10, 3, 8, 0.55), None: Grid(18, 4, 8, 0.5)}
+
+
+def grid_for(vectors: int) -> Grid:
+    """The grid for a table of so many different vectors."""
+    return next(grid for most, grid in GRIDS.items() if most is None or vectors <= most)
 
 # The 240 shortest vectors of E8 lead from a cell to its neighbours: two entries of 1 or -1, or eight of a half with
 # an even number of minus signs.
@@ -48,27 +69,33 @@ def nearest_lattice_point(x: np.ndarray) -> np.ndarray:
     return np.where(closer[:, None], half, whole)
 
 
-def cells(units: np.ndarray, tables: int = TABLES, neighbours: int = NEIGHBOURS, scale: float = SCALE,
-          seed: int = 7) -> np.ndarray:
-    """Hashes of the cells that each unit vector is filed under, ``1 + neighbours`` for each table."""
+def _points(units: np.ndarray, grid: Grid, seed: tuple[int, ...]) -> np.ndarray:
+    """Hashes of each vector's lattice point and of the neighbouring points nearest to it."""
+    random = np.random.default_rng((*seed, units.shape[1]))
+    x = units @ random.normal(0, grid.scale, (units.shape[1], 8))
+    home = nearest_lattice_point(x)
+    near = np.argpartition(-((x - home) @ STEPS.T), grid.neighbours - 1, axis=1)[:, :grid.neighbours]
+    points = np.concatenate([home[:, None], home[:, None] + STEPS[near]], axis=1)
+    keys = np.full(points.shape[:2], random.integers(2**63), dtype=np.uint64)
+    for k in range(8):
+        keys = mix(keys * np.uint64(0x9E3779B97F4A7C15) + (2 * points[:, :, k]).astype(np.int64).view(np.uint64))
+    return keys
+
+
+def cells(units: np.ndarray, grid: Grid, seed: int = 7) -> np.ndarray:
+    """Hashes of the cells that each unit vector is filed under.
+
+    A cell is one point of each lattice.  Besides its own a vector gets those where one lattice's point is a neighbour.
+    """
     out = []
-    for t in range(tables):
-        random = np.random.default_rng((seed, t, units.shape[1]))
-        x = units @ random.normal(0, scale, (units.shape[1], 8))
-        home = nearest_lattice_point(x)
-        if neighbours:
-            near = np.argpartition(-((x - home) @ STEPS.T), neighbours - 1, axis=1)[:, :neighbours]
-            points = np.concatenate([home[:, None], home[:, None] + STEPS[near]], axis=1)
-        else:
-            points = home[:, None]
-        keys = np.full(points.shape[:2], t + 1, dtype=np.uint64)
-        for k in range(8):
-            keys = mix(keys * np.uint64(0x9E3779B97F4A7C15) + (2 * points[:, :, k]).astype(np.int64).view(np.uint64))
-        out.append(keys)
+    for t in range(grid.tables):
+        points = [_points(units, grid, (seed, t, k)) for k in range(grid.lattices)]
+        home = sum(p[:, :1] for p in points)
+        out += [mix(home), *[mix(home - p[:, :1] + p[:, 1:]) for p in points]]
     return np.concatenate(out, axis=1)
 
 
-def _file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _file(batches: Iterator[pa.RecordBatch], grid: Grid) -> Iterator[pa.RecordBatch]:
     """Vectors with their cells; none for null, zero or non-finite vectors."""
     for whole in batches:
         for at in range(0, whole.num_rows, 2000):
@@ -80,12 +107,29 @@ def _file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for size in np.unique(lengths[good]).tolist():  # vectors of different lengths never meet
                 own = np.flatnonzero(good & (lengths == size))
                 units = np.stack([rows[i] / norms[i] for i in own])
-                keys = cells(units).view(np.int64)
+                keys = cells(units, grid).view(np.int64)
                 yield pa.RecordBatch.from_arrays(
                     [batch["node"].take(pa.array(own)), batch["embedding"].take(pa.array(own)),
                      pa.array(list(keys), pa.list_(pa.int64()))], ["node", "embedding", "keys"])
 
 
+def _share_earlier(keys: np.ndarray, cell: int) -> np.ndarray:
+    """Which pairs of rows share a key smaller than ``cell``."""
+    values, which, times = np.unique(keys, return_inverse=True, return_counts=True)
+    which = which.reshape(keys.shape)
+    wanted = np.flatnonzero((values < cell) & (times > 1))
+    place = np.full(len(values), -1)
+    place[wanted] = np.arange(len(wanted))
+    row, place = np.repeat(np.arange(len(keys)), keys.shape[1]), place[which].ravel()
+    shared = np.zeros((len(keys), len(keys)), dtype=bool)
+    for at in range(0, len(wanted), KEYS):
+        now = (place >= at) & (place < at + KEYS)
+        held = np.zeros((len(keys), min(KEYS, len(wanted) - at)), dtype=np.float32)
+        held[row[now], place[now] - at] = 1
+        shared |= held @ held.T > 0
+    return shared
+
+
 def _compare(table: pa.Table) -> pa.Table:
     """For each cell's vectors, how many others they link with and the first that they reach.
 
@@ -111,30 +155,28 @@ def _compare(table: pa.Table) -> pa.Table:
             continue
         roots = local_roots(linked)
         own = keys.slice(a, b - a).flatten().to_numpy().reshape(b - a, -1)
-        earlier, which = np.unique(own, return_inverse=True)
-        held = np.zeros((b - a, len(earlier)), dtype=np.float32)
-        held[np.arange(b - a)[:, None], which.reshape(own.shape)] = 1
-        held = held[:, earlier < cell[a]]
-        counted = linked & (held @ held.T == 0)
+        counted = linked & ~_share_earlier(own, cell[a])
         some = linked.any(axis=1)
         found.append(np.stack([nodes[a:b], nodes[a:b][roots], (counted * copies[None, a:b]).sum(axis=1)])[:, some])
     all_found = np.concatenate([*found, np.zeros((3, 0), np.int64)], axis=1)
     return pa.table(dict(zip(("a", "b", "links"), all_found.astype(np.int64), strict=True)))
 
 
-def link_embeddings(vectors: DataFrame, key: str = "vec_id", block: int = BLOCK) -> DataFrame:
+def link_embeddings(vectors: DataFrame, key: str = "vec_id", block: int = BLOCK, grid: Grid | None = None) -> DataFrame:
     """The id, ``n_links``, ``component_id`` and ``kept`` for every row of ``vectors`` (id, embedding).
 
     ``n_links`` counts the other rows with a cosine of at least 0.9; ``component_id`` is the smallest id reachable by
     links and ``kept`` tells whether it is the row's own.  Null, zero and non-finite vectors link with nothing, nor do
     vectors of different lengths.  Rows that repeat an id are rows of their own; equal vectors are compared once.
+    ``grid`` follows the number of different vectors unless given.
     """
     shared_dir(vectors.sparkSession)
     rows = vectors.select(F.col(key).cast("long").alias("id"), "embedding")
     rows, kind = rows.withColumn("node", F.xxhash64("embedding")), vectors.schema["embedding"].dataType.simpleString()
     nodes = rows.groupBy("node").agg(F.count("*").alias("copies"), F.min("id").alias("first")).checkpoint()
+    file = partial(_file, grid=grid or grid_for(nodes.count()))
     filed = (rows.join(nodes, "node").where(F.col("id").eqNullSafe(F.col("first"))).dropDuplicates(["node"])
-             .select("node", "embedding").mapInArrow(_file, f"node long, embedding {kind}, keys array<long>")
+             .select("node", "embedding").mapInArrow(file, f"node long, embedding {kind}, keys array<long>")
              .join(nodes, "node").checkpoint())
     placed = filed.select("node", F.explode("keys").alias("cell"))
     sizes = (placed.groupBy("cell").agg(F.count("*").alias("n")).where("n > 1")
