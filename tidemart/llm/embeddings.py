@@ -179,7 +179,9 @@ def link_embeddings(vectors: DataFrame, key: str = "vec_id", block: int = BLOCK,
              .select("node", "embedding").mapInArrow(file, f"node long, embedding {kind}, keys array<long>")
              .join(nodes, "node").checkpoint())
     placed = filed.select("node", F.explode("keys").alias("cell"))
-    sizes = (placed.groupBy("cell").agg(F.count("*").alias("n")).where("n > 1")
+    held = [F.bit_xor(F.xxhash64("node", F.lit(k))).alias(f"held{k}") for k in range(2)]
+    sizes = (placed.groupBy("cell").agg(F.count("*").alias("n"), *held).where("n > 1")
+             .groupBy("n", "held0", "held1").agg(F.min("cell").alias("cell"))  # cells that hold the same vectors are compared once
              .select("cell", F.ceil(F.col("n") / block).alias("blocks")).checkpoint())
     own = F.pmod(F.xxhash64("node"), F.col("blocks"))
     met = (placed.join(sizes, "cell").withColumn("block", own)
