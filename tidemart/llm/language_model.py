@@ -12,10 +12,13 @@ from collections.abc import Iterator
 
 import numpy as np
 
-CLASSES, WIDTH = 64, 64  # classes and symbols in each
+# Symbols in each class, the most frequent first: narrow classes where most tokens are, so that few outputs are worked out.
+WIDTHS = np.repeat([1, 8, 32, 176], [32, 8, 15, 20])
+EDGES = np.concatenate([[0], np.cumsum(WIDTHS)])
+CLASSES, SYMBOLS = len(WIDTHS), int(EDGES[-1])
+CLASS = np.repeat(np.arange(CLASSES, dtype=np.uint8), WIDTHS)  # of each symbol
 GROUPS = 128  # symbols for groups of less frequent words
-SYMBOLS = CLASSES * WIDTH
-HIDDEN, WINDOW, LANES = 32, 16, 256
+HIDDEN, WINDOW, LANES = 32, 32, 256
 RATE = 0.05
 
 
@@ -35,7 +38,7 @@ class Model:
     """Parameters in one flat array, so that copies trained apart can be averaged."""
 
     SHAPES = {"inputs": (SYMBOLS, 3 * HIDDEN), "state": (HIDDEN, 3 * HIDDEN), "classes": (HIDDEN, CLASSES),
-              "class_bias": (CLASSES,), "words": (CLASSES, HIDDEN, WIDTH), "word_bias": (CLASSES, WIDTH)}
+              "class_bias": (CLASSES,), "words": (SYMBOLS, HIDDEN), "word_bias": (SYMBOLS,)}
 
     def __init__(self, flat: np.ndarray):
         self.flat, at = flat, 0
@@ -50,41 +53,44 @@ class Model:
         """A model that predicts each symbol by its count alone."""
         size = sum(int(np.prod(s)) for s in cls.SHAPES.values())
         model = cls(np.random.default_rng(seed).normal(0, 0.05, size).astype(np.float32))
-        share = ((counts + 0.5) / (counts + 0.5).sum()).reshape(CLASSES, WIDTH)
-        model.parts["class_bias"][:] = np.log(share.sum(axis=1))
-        model.parts["word_bias"][:] = np.log(share / share.sum(axis=1, keepdims=True))
+        share = (counts + 0.5) / (counts + 0.5).sum()
+        classes = np.add.reduceat(share, EDGES[:-1])
+        model.parts["class_bias"][:] = np.log(classes)
+        model.parts["word_bias"][:] = np.log(share / classes[CLASS])
         model.parts["inputs"][:, :HIDDEN] -= 1  # open the gate slowly, so that the state remembers
         return model
 
-    def run(self, seen: np.ndarray, state: np.ndarray, learning: bool = False) -> tuple[np.ndarray, list]:
-        """States after each of a window's symbols (step, lane, unit), and when learning what the gradient needs."""
-        weights, kept = self.parts["state"], []
-        states = np.empty((len(seen), *state.shape), dtype=np.float32)
-        for t, x in enumerate(self.parts["inputs"].take(seen, axis=0)):
-            s = state @ weights
-            gates = x[:, :2 * HIDDEN] + s[:, :2 * HIDDEN]
+    def run(self, seen: np.ndarray, state: np.ndarray, learning: bool = False) -> tuple[np.ndarray, tuple | None]:
+        """States after each of a window's symbols (step, unit, lane), and when learning what the gradient needs."""
+        weights, steps = np.ascontiguousarray(self.parts["state"].T), len(seen)
+        x = np.ascontiguousarray(self.parts["inputs"].take(seen, axis=0).transpose(0, 2, 1))  # becomes gates and new values
+        states = np.empty((steps + 1, *state.shape), dtype=np.float32)
+        states[0] = state
+        inner = np.empty((steps if learning else 1, *state.shape), dtype=np.float32)
+        for t in range(steps):
+            s = weights @ states[t]
+            gates, new, held = x[t, :2 * HIDDEN], x[t, 2 * HIDDEN:], inner[t if learning else 0]
+            gates += s[:2 * HIDDEN]
             gates *= 0.5
             np.tanh(gates, out=gates)
             gates += 1
             gates *= 0.5
-            update, reset = gates[:, :HIDDEN], gates[:, HIDDEN:]
-            new = reset * s[:, 2 * HIDDEN:]
-            new += x[:, 2 * HIDDEN:]
+            held[:] = s[2 * HIDDEN:]
+            new += gates[HIDDEN:] * held
             np.tanh(new, out=new)
-            if learning:
-                kept.append((state, update, reset, new, s[:, 2 * HIDDEN:]))
-            moved = np.subtract(new, state, out=states[t])
-            moved *= update
-            moved += state
-            state = moved
-        return states, kept
-
-    def output(self, states: np.ndarray, symbols: np.ndarray, gradient: dict | None = None):
-        """Log probability of each symbol given its state; with ``gradient``, also adds to it and returns the states'."""
-        order = np.argsort(symbols // WIDTH, kind="stable")  # so that each class is one run of rows
-        symbols, states = symbols[order], states.take(order, axis=0)
-        kinds, place = symbols // WIDTH, symbols % WIDTH
-        edges = np.searchsorted(kinds, np.arange(CLASSES + 1))
+            moved = np.subtract(new, states[t], out=states[t + 1])
+            moved *= gates[:HIDDEN]
+            moved += states[t]
+        return states[1:], (states[:-1], x, inner) if learning else None
+
+    def output(self, states: np.ndarray, wanted: np.ndarray, real: np.ndarray, gradient: dict | None = None):
+        """Log probability of each real symbol (step, lane); with ``gradient``, also adds to it and returns the states'."""
+        at = np.flatnonzero(real)
+        at = at[np.argsort(CLASS[wanted.ravel()[at]], kind="stable")]  # so that each class is one run of rows
+        symbols = wanted.ravel()[at]
+        kinds = CLASS[symbols].astype(np.int64)
+        place, edges = symbols - EDGES[kinds], np.searchsorted(kinds, np.arange(CLASSES + 1))
+        states = np.ascontiguousarray(states.transpose(0, 2, 1)).reshape(-1, HIDDEN).take(at, axis=0)
         p = self.parts
         found, (exps, total) = _softmax(states, p["classes"], p["class_bias"], kinds)
         if gradient is not None:
@@ -93,43 +99,55 @@ class Model:
             gradient["classes"] += states.T @ error
             gradient["class_bias"] += error.sum(axis=0)
             back = error @ p["classes"].T
-        for k in np.flatnonzero(np.diff(edges)):
-            own = slice(edges[k], edges[k + 1])
-            logs, (exps, total) = _softmax(states[own], p["words"][k], p["word_bias"][k], place[own])
+        for k in np.flatnonzero((np.diff(edges) > 0) & (WIDTHS > 1)):  # a class of one symbol leaves no choice
+            own, words = slice(edges[k], edges[k + 1]), slice(EDGES[k], EDGES[k + 1])
+            logs, (exps, total) = _softmax(states[own], p["words"][words].T, p["word_bias"][words], place[own])
             found[own] += logs
             if gradient is not None:
                 error = np.divide(exps, total[:, None], out=exps)
                 error[np.arange(len(error)), place[own]] -= 1
-                gradient["words"][k] += states[own].T @ error
-                gradient["word_bias"][k] += error.sum(axis=0)
-                back[own] += error @ p["words"][k].T
-        logs = np.empty_like(found)
-        logs[order] = found
+                gradient["words"][words] += error.T @ states[own]
+                gradient["word_bias"][words] += error.sum(axis=0)
+                back[own] += error @ p["words"][words]
+        logs = np.zeros(real.shape)
+        logs.ravel()[at] = found
         if gradient is None:
             return logs
-        errors = np.empty_like(back)
-        errors[order] = back
-        return logs, errors
-
-    def back(self, seen: np.ndarray, kept: list, errors: np.ndarray, gradient: dict) -> np.ndarray:
-        """Carry the states' errors back through the window; returns the symbols whose inputs have a gradient."""
-        weights, later = self.parts["state"], np.zeros_like(errors[0])
-        into = np.empty((*seen.shape, 3 * HIDDEN), dtype=np.float32)
+        errors = np.zeros((real.size, HIDDEN), dtype=np.float32)
+        errors[at] = back
+        return logs, np.ascontiguousarray(errors.reshape(*real.shape, HIDDEN).transpose(0, 2, 1))
+
+    def back(self, seen: np.ndarray, kept: tuple, errors: np.ndarray, gradient: dict) -> np.ndarray:
+        """Carry the states' errors back through the window; returns the symbols whose inputs have a gradient.
+
+        ``errors`` and ``kept`` are used up.
+        """
+        before, x, inner = kept
+        update, reset, new = x[:, :HIDDEN], x[:, HIDDEN:2 * HIDDEN], x[:, 2 * HIDDEN:]
+        through = np.empty_like(x)  # slopes, then gradients, of what the state's weights give
         for t in reversed(range(len(seen))):
-            state, update, reset, new, inner = kept[t]
-            error = errors[t] + later
-            d_new = error * update * (1 - new * new)
-            d_update = error * (new - state) * update * (1 - update)
-            d_reset = d_new * inner * reset * (1 - reset)
-            into[t] = np.concatenate([d_update, d_reset, d_new], axis=1)
-            through = np.concatenate([d_update, d_reset, d_new * reset], axis=1)
-            gradient["state"] += state.T @ through
-            later = error * (1 - update) + through @ weights.T
-        flat, into = seen.ravel(), into.reshape(-1, 3 * HIDDEN)
+            stay, own = 1 - update[t], through[t].reshape(3, HIDDEN, -1)
+            slope = update[t] * (1 - new[t] * new[t])
+            np.multiply((new[t] - before[t]) * update[t], stay, out=own[0])
+            np.multiply(slope, reset[t], out=own[2])
+            np.multiply(own[2] * inner[t], 1 - reset[t], out=own[1])
+            own *= errors[t]
+            if t:
+                stay *= errors[t]
+                errors[t - 1] += stay
+                errors[t - 1] += self.parts["state"] @ through[t]
+            slope *= errors[t]
+            new[t] = slope
+        into = through.transpose(0, 2, 1).reshape(-1, 3 * HIDDEN)
+        gradient["state"] += before.transpose(1, 0, 2).reshape(HIDDEN, -1) @ into
+        into[:, 2 * HIDDEN:] = new.transpose(0, 2, 1).reshape(-1, HIDDEN)
+        flat = seen.ravel().astype(np.uint16)
         order = np.argsort(flat, kind="stable")
-        symbols, first = np.unique(flat[order], return_index=True)
-        gradient["inputs"][symbols] = np.add.reduceat(into.take(order, axis=0), first, axis=0)
-        return symbols
+        flat = flat[order]
+        first = np.flatnonzero(np.diff(flat, prepend=flat[0] + 1))
+        pairs = into.take(order, axis=0).view(np.complex64)  # two neighbouring values add up as one number, far faster
+        gradient["inputs"][flat[first]] = np.add.reduceat(pairs, first, axis=0).view(np.float32)
+        return flat[first]
 
 
 def windows(symbols: np.ndarray, first: np.ndarray, end: int, size: int, least: int = 0) -> Iterator[tuple]:
@@ -165,12 +183,11 @@ def train(model: Model, symbols: np.ndarray, first: np.ndarray, end: int, square
         own = groups[g]
         lanes = np.concatenate([symbols[first[i]:first[i + 1]] for i in own])
         edges = np.concatenate([[0], np.cumsum(lengths[own])])
-        state = np.zeros((len(own), HIDDEN), dtype=np.float32)
+        state = np.zeros((HIDDEN, len(own)), dtype=np.float32)
         for going, seen, wanted, real in windows(lanes, edges, end, WINDOW, WINDOW * LANES):
             flat[others] = 0
-            states, kept = model.run(seen, state[:len(going)], learning=True)
-            errors = np.zeros_like(states)
-            _, errors[real] = model.output(states[real], wanted[real], gradient)
+            states, kept = model.run(seen, state[:, :len(going)], learning=True)
+            _, errors = model.output(states, wanted, real, gradient)
             used = model.back(seen, kept, errors, gradient)
             for values, sums, slope, at in ((model.flat, squares, flat, others),
                                             (model.parts["inputs"], inputs, gradient["inputs"], used)):
@@ -180,15 +197,13 @@ def train(model: Model, symbols: np.ndarray, first: np.ndarray, end: int, square
             state = states[-1]
 
 
-def log_likelihood(model: Model, symbols: np.ndarray, first: np.ndarray, end: int, size: int = 32,
+def log_likelihood(model: Model, symbols: np.ndarray, first: np.ndarray, end: int, size: int = 8,
                    least: int = 16384) -> np.ndarray:
     """Natural log probability of each whole text's symbols."""
     total = np.zeros(len(first) - 1)
-    state = np.zeros((len(total), HIDDEN), dtype=np.float32)
+    state = np.zeros((HIDDEN, len(total)), dtype=np.float32)
     for going, seen, wanted, real in windows(symbols, first, end, size, least):
-        states, _ = model.run(seen, state[:len(going)])
-        logs = np.zeros(real.shape)
-        logs[real] = model.output(states[real], wanted[real])
-        total[going] += logs.sum(axis=0)
+        states, _ = model.run(seen, state[:, :len(going)])
+        total[going] += model.output(states, wanted, real).sum(axis=0)
         state = states[-1]
     return total

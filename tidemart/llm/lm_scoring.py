@@ -22,6 +22,7 @@ COMMON = 1 << 17  # at most so many words' counts are held by every task; the co
 # Training texts (by hash of the text) that each round takes, of PARTS: all of them, each once, ever more.
 ROUNDS, PARTS = ((0, 1), (1, 3), (3, 7), (7, 15)), 15
 END = np.uint64(1)  # stands for the end of a text, among the words' hashes
+PORTION = 8 << 20  # bytes of text handled side by side: the more texts, the fewer steps for few of them
 BLOCKS = 64  # runs of parameters that are averaged apart
 
 
@@ -117,7 +118,7 @@ def fit(texts: DataFrame, vocabulary: Vocabulary) -> Model:
             own, seen = start.value.copy(), 0
             half = len(own) // 2
             for whole in batches:
-                for batch in portions(whole):
+                for batch in portions(whole, size=PORTION):
                     words, groups, first = tokens(batch["text"])
                     train(Model(own[:half]), shared.value.read(words, groups)[0], first, shared.value.end, own[half:])
                     seen += len(words)
@@ -161,7 +162,7 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
         known, flat = shared.value
         model = Model(flat)
         for whole in batches:
-            for batch in portions(whole):
+            for batch in portions(whole, size=PORTION):
                 words, groups, first = tokens(batch["text"])
                 symbols, seen = known.read(words, groups)
                 logs = np.where(seen >= 0, np.log10(np.maximum(seen, 0) + 1), 0.0)
