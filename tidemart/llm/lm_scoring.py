@@ -22,7 +22,7 @@ COMMON = 1 << 17  # at most so many words' counts are held by every task; the co
 # Training texts (by hash of the text) that each round takes, of PARTS: all of them, each once, ever more.
 ROUNDS, PARTS = ((0, 1), (1, 3), (3, 7), (7, 15)), 15
 END = np.uint64(1)  # stands for the end of a text, among the words' hashes
-PORTION = 8 << 20  # bytes of text handled side by side: the more texts, the fewer steps for few of them
+PORTION = 16 << 20  # bytes of text handled side by side: the more texts, the fewer steps for few of them
 BLOCKS = 64  # runs of parameters that are averaged apart
 
 
