@@ -15,6 +15,7 @@ from tidemart.plans import queries as q
 from tidemart.plans import stream_queries as sq
 from tidemart.plans.warehouse import report_rows
 from tidemart.session import run_dir
+from tidemart.sources import topics
 from tidemart.sources.tables import DIM_COLUMNS, SCHEMAS, read_table
 from tidemart.sources.topics import replay_as_topic
 from tidemart.streaming import change_job, dimension_job, log_job, order_jobs, rollup_job, summary_jobs
@@ -320,6 +321,14 @@ def test_files_follow_the_topic_order(spark, tmp_path):
     assert all(a[1] < b[0] for a, b in zip(ranges, ranges[1:], strict=False))
 
 
+def test_no_task_lands_more_than_a_file_holds(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(topics, "ROWS_PER_FILE", 1000)
+    rows = spark.range(8000).withColumnRenamed("id", "seq").repartition(7)
+    assert replay_as_topic(rows, str(tmp_path), files=2) == 8
+    sizes = [spark.read.parquet(str(f)).count() for f in tmp_path.glob("part-*")]
+    assert sum(sizes) == 8000 and max(sizes) < 2000
+
+
 def test_payments_wait_for_their_order(spark, small):
     root = run_dir(spark, "test_early_payments")
     sq._change_stream(spark, small, root)
