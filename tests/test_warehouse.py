@@ -43,3 +43,9 @@ def test_retried_day_replaces_its_partition(spark, small):
     got = wh.summary_replay_idempotence(spark, small).collect()
     want = q.visitor_stats(spark, small).collect()
     assert as_bag(got) == as_bag(want), bag_diff(got, want)
+
+
+def test_parsed_changes_are_stored_with_the_text_of_rejects_only(spark, small, stored):
+    parsed = stored.read("ods_parsed_changes")
+    assert parsed.where("(reason is null) = (value is null)").count() == parsed.count() > 0
+    assert as_bag(stored.read("ods_change_rejects").collect()) == as_bag(q.change_rejects(spark, small).collect())

@@ -23,13 +23,16 @@ from tidemart.plans.layers import Layers
 from tidemart.session import run_dir
 
 
-def write_by_day(df: DataFrame, path: str, day: Column | None) -> None:
+def write_by_day(df: DataFrame, path: str, day: Column | None, together: bool = False) -> None:
     """Write ``df`` partitioned by ``dt = day``, replacing only the days it carries.
 
     Rows are brought together by day first, so files follow the size of a day and not the number of tasks; Spark splits
-    large days over several tasks.
+    large days over several tasks.  Rows that are ``together`` already, as they are read row by row from a table stored by
+    the same day, are written without a shuffle.
     """
-    out = df.withColumn("dt", day).hint("rebalance", "dt") if day is not None else df
+    out = df if day is None else df.withColumn("dt", day)
+    if day is not None and not together:
+        out = out.hint("rebalance", "dt")
     writer = out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     (writer.partitionBy("dt") if day is not None else writer).parquet(path)
 
@@ -44,9 +47,9 @@ class Warehouse:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def store(self, name: str, df: DataFrame, day: Column | None = None) -> DataFrame:
+    def store(self, name: str, df: DataFrame, day: Column | None = None, together: bool = False) -> DataFrame:
         """Write a layer and return the stored table (lineage starts here)."""
-        write_by_day(df, self.path(name), day)
+        write_by_day(df, self.path(name), day, together)
         return self.read(name)
 
     def read(self, name: str) -> DataFrame:
@@ -68,12 +71,14 @@ def backfill(spark: SparkSession, base_dir: str, root: str) -> Warehouse:
     wh.store("dwd_log_rejects", logs.log_rejects(parsed))
     repaired = wh.store("dwd_logs", L.logs, _day_of_ts()).drop("dt")
     L.use("logs", repaired)
-    wh.store("dwd_clean_logs", L.clean_logs, _day_of_ts())
-    wh.store("dwd_start_logs", L.start_logs, _day_of_ts())
-    L.use("page_logs", wh.store("dwd_page_logs", L.page_logs, _day_of_ts()).drop("dt"))
-    L.use("display_logs", wh.store("dwd_display_logs", L.display_logs, _day_of_ts()).drop("dt"))
-    # Change feed: route once; facts by sink table, dimensions as one snapshot.
-    parsed_changes = L.parsed_changes
+    wh.store("dwd_clean_logs", L.clean_logs, _day_of_ts(), together=True)
+    wh.store("dwd_start_logs", L.start_logs, _day_of_ts(), together=True)
+    L.use("page_logs", wh.store("dwd_page_logs", L.page_logs, _day_of_ts(), together=True).drop("dt"))
+    L.use("display_logs", wh.store("dwd_display_logs", L.display_logs, _day_of_ts(), together=True).drop("dt"))
+    # Change feed: parse and route once; facts by sink table, dimensions as one snapshot.  Only rejects need their text.
+    text = F.when(F.col("reason").isNotNull(), F.col("value"))
+    parsed_changes = wh.store("ods_parsed_changes", L.parsed_changes.withColumn("value", text))
+    L.use("parsed_changes", parsed_changes)
     wh.store("ods_change_rejects", changes.change_rejects(parsed_changes))
     routed = L.routed
     write_routed = routed.hint("rebalance", "kind", "sink_table").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
