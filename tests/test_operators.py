@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidemart.functions.tokens import tokens
-from tidemart.operators import journeys, keywords, logs, orders, reports, sales, visits
+from tidemart.operators import changes, journeys, keywords, logs, orders, reports, sales, visits
 from tidemart.plans import queries
 from tidemart.sources.tables import APP_LOG
 
@@ -246,3 +246,10 @@ def test_routing_without_rules_is_an_error(spark, data_root, tmp_path):
         read_table(spark, f"{data_root}/sf0.001", name).limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
     with pytest.raises(EmptyRules):
         queries.change_routing(spark, str(tmp_path))
+
+
+def test_a_change_payload_is_read_once_however_often_it_is_used(spark):
+    raw = spark.createDataFrame([(1, '{"table":"t","type":"insert","ts":1,"data":{"id":1,"a":2,"b":3}}')], "seq long, value string")
+    valid = changes.valid_changes(changes.parse_changes(raw))
+    assert valid.first()["data"] == {"id": "1", "a": "2", "b": "3"}
+    assert valid._jdf.queryExecution().optimizedPlan().toString().count("MapType(StringType,StringType,true)") == 1
