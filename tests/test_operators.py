@@ -54,6 +54,13 @@ def test_parse_rules_and_reject_reasons(spark):
     assert [r["kind"] for r in parsed if r["reason"] is None] == ["page", "page", "page", "start", "page"]
 
 
+def test_launch_fields_come_from_a_start_object(spark):
+    starts = [{"entry": "icon", "loading_time": 12, "open_ad_id": 3}, {"loading_time": 5}, {}, None, "icon"]
+    parsed = logs.parse_lines(_raw(spark, [_line("m1", 1, start=s) for s in starts])).orderBy("seq").collect()
+    assert [(r["kind"], r["entry"], r["loading_time"], r["open_ad_id"], r["open_ad_ms"]) for r in parsed] == [
+        ("start", "icon", 12, 3, None), ("start", None, 5, None, None), *[("page", None, None, None, None)] * 3]
+
+
 def test_copies_of_a_seq_count_once(spark):
     line = _line("m1", 1000, page="home")
     raw = spark.createDataFrame([(7, line, None), (7, line, None), (8, line, None)], APP_LOG)
