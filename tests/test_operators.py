@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tidemart.functions.tokens import tokens
 from tidemart.operators import changes, journeys, keywords, logs, orders, reports, sales, visits
 from tidemart.plans import queries
+from tidemart.plans.layers import Layers
 from tidemart.sources.tables import APP_LOG
 
 
@@ -260,3 +261,13 @@ def test_a_change_payload_is_read_once_however_often_it_is_used(spark):
     valid = changes.valid_changes(changes.parse_changes(raw))
     assert valid.first()["data"] == {"id": "1", "a": "2", "b": "3"}
     assert valid._jdf.queryExecution().optimizedPlan().toString().count("MapType(StringType,StringType,true)") == 1
+
+
+def test_shared_logs_are_parsed_once(spark):
+    lines = [_line("m1", day * 86_400_000, page="home", is_new="1") for day in (1, 2)] + ["{"]
+    L = Layers(spark, "", {"app_log": _raw(spark, lines)})
+    L.share("logs")
+    for found in (L.parsed_logs, L.logs, L.page_logs):
+        assert "parse_json" not in found._jdf.queryExecution().optimizedPlan().toString()
+    assert {(r.seq, r.is_new) for r in L.logs.collect()} == {(0, "1"), (1, "0")}
+    assert {(r.seq, r.line) for r in L.parsed_logs.collect()} == {(0, None), (1, None), (2, "{")}
