@@ -16,7 +16,7 @@ from tidemart.functions.tokens import tokens
 from tidemart.operators import changes, journeys, keywords, logs, orders, reports, sales, visits
 from tidemart.plans import queries
 from tidemart.plans.layers import Layers
-from tidemart.sources.tables import APP_LOG
+from tidemart.sources.tables import APP_LOG, TABLE_PROCESS
 
 
 def _line(mid, ts, page=None, last=None, start=None, is_new="0", display=None):
@@ -271,3 +271,13 @@ def test_shared_logs_are_parsed_once(spark):
         assert "parse_json" not in found._jdf.queryExecution().optimizedPlan().toString()
     assert {(r.seq, r.is_new) for r in L.logs.collect()} == {(0, "1"), (1, "0")}
     assert {(r.seq, r.line) for r in L.parsed_logs.collect()} == {(0, None), (1, None), (2, "{")}
+
+
+def test_the_columns_of_a_rule_are_split_once_for_the_rule(spark):
+    valid = spark.createDataFrame([(1, "t", "insert", {"id": "1", "a": "2", "b": "3"}), (2, "u", "insert", {"id": "4", "b": "5"})],
+                                  "seq long, table string, op string, data map<string,string>")
+    rules = spark.createDataFrame([("t", "insert", "hbase", "dim_t", "id,a", None, None), ("u", "insert", "kafka", "dwd_u", "", None, None)], TABLE_PROCESS)
+    routed = changes.route_changes(valid, rules)
+    filters = [step for step in routed._jdf.queryExecution().optimizedPlan().toString().splitlines() if "map_filter" in step]
+    assert filters and not any("split(" in step for step in filters)
+    assert {r.seq: r.data for r in routed.collect()} == {1: {"id": "1", "a": "2"}, 2: {"id": "4", "b": "5"}}
