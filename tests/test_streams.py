@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections import defaultdict
 from decimal import Decimal, InvalidOperation
 from functools import partial
@@ -363,3 +364,14 @@ def test_dimension_tables_are_created_once_with_the_columns_of_all_rules(spark,
     assert spark.read.schema("id string").parquet(f"{tmp_path}/dims/dim_x").count() == 0
     more = rules.withColumn("sink_columns", F.lit("id,other"))
     assert change_job.ensure_dim_tables(spark, more, str(tmp_path)) == stored
+
+
+def test_all_levels_are_rolled_up_in_one_pass(spark):
+    hour = dt.datetime(2024, 3, 6, 10)
+    rows = [(hour, 1, "p", 10, "c", None, None, 5, 1), (hour.replace(minute=5), 1, "q", 11, "d", None, None, 7, 2)]
+    summary = spark.createDataFrame(rows, "stt timestamp, spu_id long, spu_name string, category3_id long, category3_name string, tm_id long, "
+                                          "tm_name string, order_amount int, order_ct long").checkpoint()
+    rolled = rollup_job.roll_up(summary, "product_stats")
+    assert rolled._jdf.queryExecution().optimizedPlan().toString().count("LogicalRDD") == 1
+    assert {(r.level, r.member, r.name, int(r.order_amount), r.order_ct) for r in rolled.collect()} == {
+        ("spu", "1", "q", 12, 3), ("category3", "10", "c", 5, 1), ("category3", "11", "d", 7, 2), ("brand", None, None, 12, 3)}
